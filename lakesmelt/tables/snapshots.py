@@ -1,0 +1,93 @@
+"""Tables that keep their earlier versions, and freeing the storage of those no longer needed."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakesmelt.sources.literals import literal_rows
+from lakesmelt.tables.compaction import file_statistics
+from lakesmelt.tables.loads import LOAD_COLUMN, load_table
+from lakesmelt.tables.table import Table, as_read
+from lakesmelt.workspace import materialise
+
+log = logging.getLogger(__name__)
+
+
+class VersionedTable:
+    """A table whose refreshes and appends each make a new version while the older ones stay readable.
+
+    Version n stores its rows as load n of ``<name>_loads``. It consists of the loads from its
+    ``first_load`` up to n, which ``<name>_versions`` records once the rows are complete. So a refresh that
+    stops midway is never seen, and an append shares the files of the version before it.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.loads = load_table(spark, f"{name}_loads")
+        self.versions = Table(spark, f"{name}_versions", ("version",))
+        self._own_versions: set[int] = set()
+
+    def refresh(self, rows: DataFrame) -> int:
+        """Make ``rows`` the whole content of a new version, and return its number."""
+        return self._commit(rows, extend=False)
+
+    def append(self, rows: DataFrame) -> int:
+        """Make a new version of the newest one and ``rows``, and return its number."""
+        return self._commit(rows, extend=True)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of ``version``, by default of the newest."""
+        first_loads = self._first_loads()
+        if version is None:
+            version = max(first_loads, default=1)
+        if version not in first_loads:
+            raise LookupError(f"{self.versions.name} has no version {version}")
+        return self.loads.read().where(F.col(LOAD_COLUMN).between(first_loads[version], version)).drop(LOAD_COLUMN)
+
+    def expire(self, keep_last: int) -> DataFrame:
+        """Expire all but the newest ``keep_last`` versions, and remove the loads that no version uses then.
+
+        Only what this handle wrote is removed: versions of other runs may still have readers, so they stay.
+        Returns one row per load with its ``row_count``, ``files``, ``bytes`` and ``status``. That is ``kept``
+        if one of the newest versions uses it, ``removed``, or ``reclaimable`` if it only stays for another
+        run's sake and its owner may drop the partition.
+        """
+        if keep_last < 1:
+            raise ValueError("The newest version cannot be expired")
+        first_loads = self._first_loads()
+        newest = set(sorted(first_loads)[-keep_last:])
+        expired = (self._own_versions & set(first_loads)) - newest
+
+        def loads_of(versions: set[int]) -> set[int]:
+            return {load for version in versions for load in range(first_loads[version], version + 1)}
+
+        removed = self._own_versions - loads_of(set(first_loads) - expired)
+        report = materialise(self._describe_loads(loads_of(newest), removed), "expiry")
+        # Versions go first, so that a stop in between never leaves one that lacks its rows.
+        self.versions.drop_partitions([(str(version),) for version in expired])
+        self.loads.drop_partitions([(str(load),) for load in removed])
+        self._own_versions -= removed
+        log.info("Expired %d versions and removed %d loads of %s", len(expired), len(removed), self.loads.name)
+        return report
+
+    def _describe_loads(self, kept: set[int], removed: set[int]) -> DataFrame:
+        load = F.col(LOAD_COLUMN)
+        status = F.when(load.isin(kept), "kept").when(load.isin(removed), "removed").otherwise("reclaimable")
+        counts = self.loads.read().groupBy(load).agg(F.count("*").alias("row_count"))
+        return counts.join(file_statistics(self.loads), LOAD_COLUMN).withColumn("status", status)
+
+    def _first_loads(self) -> dict[int, int]:
+        if not self.versions.exists():
+            return {}
+        return dict(self.versions.read().select("version", "first_load").collect())
+
+    def _commit(self, rows: DataFrame, *, extend: bool) -> int:
+        first_loads = self._first_loads()
+        version = max(first_loads, default=0) + 1
+        first_load = first_loads.get(version - 1, version) if extend else version
+        self.loads.overwrite_partitions(rows.withColumn(LOAD_COLUMN, F.lit(version)), [(str(version),)], as_read)
+        entry = literal_rows(self.spark, [(version, first_load)], "version int, first_load int")
+        self.versions.overwrite_filled_partitions(entry.withColumn("committed_at", F.current_timestamp()), as_read)
+        self._own_versions.add(version)
+        return version
