@@ -13,8 +13,8 @@ _OFFSET_TIME = (
     rf"\A({_ISO_DATE}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:\.[0-9]{{1,6}})?)"
     r"(?:Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])\z"
 )
-# Start and length of year, month, day, hour and minute in yyyyMMddHHmm.
-_COMPACT_FIELDS = ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2))
+# Place value and range of year, month, day, hour and minute in the number yyyyMMddHHmm.
+_COMPACT_FIELDS = ((10**8, 10_000), (10**6, 100), (10**4, 100), (100, 100), (1, 100))
 
 
 def minutes(count: int) -> Column:
@@ -24,8 +24,14 @@ def minutes(count: int) -> Column:
 
 def parse_compact_time(text: Column) -> Column:
     """The time written as exactly twelve digits, ``yyyyMMddHHmm``; null unless it is a real one."""
-    fields = [text.substr(start, length).try_cast("int") for start, length in _COMPACT_FIELDS]
-    return F.when(text.rlike(rf"\A{COMPACT_TIME}\z"), F.try_make_timestamp_ntz(*fields, F.lit(0)))
+    return F.when(text.rlike(rf"\A{COMPACT_TIME}\z"), time_of_digits(text))
+
+
+def time_of_digits(digits: Column) -> Column:
+    """Like ``parse_compact_time``, for text that is known to match ``COMPACT_TIME``."""
+    number = digits.try_cast("bigint")
+    fields = [F.call_function("div", number, F.lit(place)) % size for place, size in _COMPACT_FIELDS]
+    return F.try_make_timestamp_ntz(*[field.cast("int") for field in fields], F.lit(0))
 
 
 def parse_iso_date(text: Column) -> Column:

@@ -6,6 +6,7 @@ leaves out the boxes that cannot hold one of its neighbours. Boxes adapt to the
 and seekers far outside the area both cost a few boxes per level.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,18 +38,15 @@ def nearest_neighbours(
     eligible = top_rows(candidates, ["east", "north"], candidate_keys, count)
     eligible = eligible.select(*candidate_keys, "east", "north")
     entries = with_position(eligible, [_curve_position(), "east", "north"]).select(
-        (F.col("position") - 1).alias("node"),
-        F.lit(1).cast("bigint").alias("size"),
-        box_of_spot().alias("box"),
-        *candidate_keys,
+        (F.col("position") - 1).alias("node"), box_of_spot().alias("box"), *candidate_keys
     )
-    top, levels = _pack(entries)
+    top, levels = _pack(entries, count)
 
-    here = box_of_spot().alias("here")
-    frontier = seekers.select(*seeker_keys, here, F.inline(_as_literal(top)))
+    start = seekers.select(*seeker_keys, box_of_spot().alias("here"), F.lit(math.inf).alias("reach"))
+    frontier = start.select("*", F.inline(_as_literal(top)))
     for level in levels:
-        promising = _promising(frontier, seeker_keys, count).select(*seeker_keys, "here", "node", "reach")
-        members = promising.join(level, "node").select(*seeker_keys, "here", "reach", F.inline("members"))
+        promising = _promising(frontier, seeker_keys).select(*start.columns, "node")
+        members = promising.join(level, "node").select(*start.columns, F.inline("members"))
         frontier = members.where(_closest() <= F.col("reach"))
 
     measured = frontier.select(*seeker_keys, *candidate_keys, _closest().alias("distance"))
@@ -71,17 +69,27 @@ def _curve_position() -> Column:
     return position
 
 
-def _pack(entries: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """The at most ``FAN_OUT`` outermost boxes, and from there inwards the ``members`` of each ``node``."""
-    levels = []
-    nodes, node_count = entries, entries.count()
+def _pack(entries: DataFrame, count: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The at most ``FAN_OUT`` outermost boxes, and from there inwards the ``members`` of each ``node``.
+
+    A box also carries its ``core``: the smallest box inside it that holds at least ``count`` candidates.
+    """
+    box, core = F.col("box"), F.col("core")
+    levels, node_count = [], entries.count()
+    members = entries.columns
+    nodes = entries.withColumns({"size": F.lit(1), "core": F.when(F.lit(count == 1), box)})
     while node_count > FAN_OUT:
-        node_count = -(-node_count // FAN_OUT)
+        node_count = math.ceil(node_count / FAN_OUT)
         parents = nodes.groupBy(F.expr(f"node div {FAN_OUT}").alias("node"))
-        level = parents.agg(F.collect_list(F.struct(*nodes.columns)).alias("members"))
+        level = parents.agg(F.collect_list(F.struct(*members)).alias("members"))
         levels.insert(0, F.broadcast(level) if node_count <= _BROADCAST_BOXES else level)
-        nodes = parents.agg(F.sum("size").alias("size"), enclosing_box(F.col("box")).alias("box"))
-    return nodes, levels
+        nodes = parents.agg(
+            F.sum("size").alias("size"),
+            enclosing_box(box).alias("box"),
+            F.min_by(core, greatest_distance(core, core)).alias("core"),
+        ).withColumn("core", F.coalesce(core, F.when(F.col("size") >= count, box)))
+        members = ["node", "box", "core"]
+    return nodes.select(*members), levels
 
 
 def _as_literal(top: DataFrame) -> Column:
@@ -89,15 +97,8 @@ def _as_literal(top: DataFrame) -> Column:
     return F.from_json(F.lit(text), f"array<{top.schema.simpleString()}>")
 
 
-def _promising(frontier: DataFrame, seeker_keys: Sequence[str], count: int) -> DataFrame:
-    """The boxes within a seeker's ``reach``: the distance at which it is sure of ``count`` candidates."""
-    farthest = F.col("farthest")
-    outwards = Window.partitionBy(*seeker_keys).orderBy(farthest)
-    everything = outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sure = F.when(F.sum("size").over(outwards) >= count, farthest).otherwise(float("inf"))
-    return (
-        frontier.withColumn("farthest", greatest_distance(F.col("here"), F.col("box")))
-        .withColumn("reach", sure)
-        .withColumn("reach", F.min("reach").over(everything))
-        .where(_closest() <= F.col("reach"))
-    )
+def _promising(frontier: DataFrame, seeker_keys: Sequence[str]) -> DataFrame:
+    """The boxes within a seeker's ``reach``: the distance at which it is sure of enough candidates."""
+    sure = F.least("reach", greatest_distance(F.col("here"), F.col("core")))
+    bounds = frontier.select(*seeker_keys, "here", "node", sure.alias("reach"), _closest().alias("closest"))
+    return bounds.withColumn("reach", F.min("reach").over(Window.partitionBy(*seeker_keys))).where("closest <= reach")

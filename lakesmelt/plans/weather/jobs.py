@@ -18,7 +18,6 @@ from lakesmelt.sources.forecast_files import (
     files_of_parameters,
     landed_files,
     read_forecast_files,
-    with_issue,
 )
 from lakesmelt.sources.topics import Topic
 from lakesmelt.tables.table import Table, TableReport
@@ -78,7 +77,7 @@ class WeatherJobs:
     ) -> list[TableReport]:
         """Take the files of ``days`` and ``parameters``, by default all, through bronze and silver to gold."""
         names = files_of_parameters(landed_files(self.spark, raw_folder, days), parameters)
-        rows = with_issue(read_forecast_files(self.spark, raw_folder, names, self.dialect))
+        rows = read_forecast_files(self.spark, raw_folder, names, self.dialect)
         issued = add_lineage(rows.dropna(subset="issued_at"), F.concat(F.lit(f"{raw_folder}/"), "source_file"))
         bronze = issued.select("parameter", "issued_at", *POINT_KEYS, "Date", "forecast_value", *LINEAGE_COLUMNS)
         self.forecast_bronze.overwrite(bronze, drop_if_exists=True)

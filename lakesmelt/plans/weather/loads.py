@@ -17,6 +17,7 @@ from lakesmelt.sources.csv_files import CsvDialect
 from lakesmelt.sources.forecast_files import (
     WEATHER_DIALECT,
     expected_files,
+    is_issued_on,
     landed_files,
     read_forecast_files,
     with_issue,
@@ -61,9 +62,9 @@ def ingest_days(
     expected = set(collect_names(manifest.select("source_file"), "expected files"))
     present = expected.intersection(landed_files(bronze.spark, raw_folder, days))
 
-    rows = read_forecast_files(bronze.spark, raw_folder, sorted(present), dialect)
-    # Listing the manifest has checked its size.
-    issued = rows.join(F.broadcast(manifest), "source_file")
+    issued = read_forecast_files(
+        bronze.spark, raw_folder, sorted(present), dialect, lambda files: files.join(manifest, "source_file")
+    )
     traced = add_lineage(issued, F.concat(F.lit(f"{raw_folder}/"), "source_file")).drop("source_file")
     bronze.overwrite_partitions(traced, _day_partitions(days), as_read)
 
@@ -86,8 +87,8 @@ def is_late() -> Column:
 
 def reload_days(table: Table, feed: DataFrame, days: Sequence[date]) -> None:
     """Replace the issue ``days`` by all that the feed holds for them by now. Other days stay untouched."""
-    rows = with_issue_day(feed).where(F.col("issue_day").isin(list(days)))
-    table.overwrite_partitions(rows, _day_partitions(days))
+    chosen = feed.where(is_issued_on(F.col("source_file"), days))
+    table.overwrite_partitions(with_issue_day(chosen), _day_partitions(days))
 
 
 def count_by_issue_day(rows: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def with_refusal_reason(feed: DataFrame, catalogue: DataFrame, points: DataFrame
         .when((value < F.col("lowest")) | (value > F.col("highest")), "out_of_range")
         .when(F.col("is_located").isNull(), "unknown_point")
     )
-    return rows.select(*feed.columns, reason.alias("reason"))
+    return rows.select(*feed.columns, once(reason).alias("reason"))
 
 
 def quarantine_rows(judged: DataFrame, accepted: Table, refused: Table) -> None:

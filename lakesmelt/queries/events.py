@@ -41,18 +41,7 @@ def completion_event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COMPLETION_EVENT_PUBLISH_SQL = f"""
-WITH {sql.COMPLETIONS}, pending AS (
-    SELECT * REPLACE (
-        replace(strftime(coalesce(logical_date, data_interval_start), '%Y-%m-%dT%H:%M:%S.%f+00:00'), '.000000', '')
-        AS logical_date), 'PIPELINE_COMPLETE' AS event, 'success' AS status
-    FROM flow_runs ANTI JOIN completions USING (dag_id, run_id) WHERE run_state = 'success')
-SELECT dag_id, run_id, dag_id AS msg_key,
-       json_object(
-           'event', event, 'dag_id', dag_id, 'run_id', run_id, 'logical_date', logical_date,
-           'tables', json_object('bronze', bronze_table, 'silver', silver_table, 'gold', gold_table),
-           'status', status)::VARCHAR AS msg_value,
-       event, logical_date, bronze_table, silver_table, gold_table, status
-FROM pending
+WITH {sql.COMPLETIONS}, {sql.ANNOUNCEMENTS} SELECT * FROM announcements ANTI JOIN completions USING (dag_id, run_id)
 """
 
 

@@ -153,6 +153,21 @@ ORDERS = """objects AS (
     SELECT payload_id, count(order_id) AS order_count, coalesce(sum(amount), 0) AS total_order_value
     FROM sound_payloads LEFT JOIN order_rows USING (payload_id) GROUP BY ALL)"""
 
+ANNOUNCEMENTS = """successes AS (
+    SELECT * REPLACE (replace(
+               strftime(coalesce(logical_date, data_interval_start), '%Y-%m-%dT%H:%M:%S.%f+00:00'),
+               '.000000', '') AS logical_date),
+           'PIPELINE_COMPLETE' AS event, run_state AS status
+    FROM flow_runs WHERE run_state = 'success'
+), announcements AS (
+    SELECT dag_id, run_id, dag_id AS msg_key,
+           json_object(
+               'event', event, 'dag_id', dag_id, 'run_id', run_id, 'logical_date', logical_date,
+               'tables', json_object('bronze', bronze_table, 'silver', silver_table, 'gold', gold_table),
+               'status', status)::VARCHAR AS msg_value,
+           event, logical_date, bronze_table, silver_table, gold_table, status
+    FROM successes)"""
+
 
 def _json_string(path: str) -> str:
     return f"CASE WHEN json_type(body, '$.{path}') = 'VARCHAR' THEN body ->> '$.{path}' END"

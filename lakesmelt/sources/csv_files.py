@@ -51,8 +51,10 @@ class CsvDialect:
         return {**self._common_options(), "multiLine": self.multi_line, **self.options}
 
     def writer_options(self) -> dict[str, object]:
-        """The options for ``DataFrame.write``."""
-        return {**self._common_options(), "lineSep": "\n"}
+        """The options for ``DataFrame.write``. By default, Spark would cut times to milliseconds."""
+        clock_time = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+        times = {"timestampNTZFormat": clock_time, "timestampFormat": f"{clock_time}XXX"}
+        return {**self._common_options(), **times, "lineSep": "\n"}
 
     def encodable(self, rows: DataFrame) -> DataFrame:
         """``rows`` with a question mark for each character that a Latin-1 file cannot hold."""

@@ -7,7 +7,7 @@ of a file.
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from urllib.parse import unquote
 
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from lakesmelt import storage
 from lakesmelt.functions.columns import once
-from lakesmelt.functions.times import COMPACT_TIME, parse_compact_time
+from lakesmelt.functions.times import COMPACT_TIME, parse_compact_time, time_of_digits
 from lakesmelt.operators.cleaning import nullify_missing
+from lakesmelt.operators.joins import lookup_join
 from lakesmelt.sources.csv_files import CsvDialect
 from lakesmelt.sources.literals import literal_rows
 
@@ -32,12 +33,18 @@ _FILE_NAME = rf"{_DAY_FOLDER}/{re.escape(FILE_PREFIX)}{COMPACT_TIME}\.([a-z0-9_]
 _STORABLE_NAME = rf"\A{_DAY_FOLDER}/(?![._])[^/\\:*?\[\]{{}}\p{{Cntrl}}]{{1,120}}\z"
 _UNSTORABLE_NAMES_FILE = "unnamed/rows.csv"
 _COLUMN_TYPES = {"point_id": "bigint", "point_type_id": "bigint", "Date": "string", "forecast_value": "double"}
+_TEXT_SCHEMA = ", ".join(f"{name} string" for name in _COLUMN_TYPES)
+
+
+def _issue_digits(source_file: Column, count: int) -> Column:
+    """A well-formed name is ASCII, and bytes are much cheaper to cut than characters."""
+    return source_file.cast("binary").substr(len(f"yyyyMMdd/{FILE_PREFIX}") + 1, count).cast("string")
 
 
 def issue_time_of(source_file: Column) -> Column:
     """When the file was issued; null unless its whole name is well-formed."""
-    written = source_file.substr(len(f"yyyyMMdd/{FILE_PREFIX}") + 1, len("yyyyMMddHHmm"))
-    return F.when(source_file.rlike(rf"\A{_FILE_NAME}\z"), parse_compact_time(written))
+    digits = _issue_digits(source_file, len("yyyyMMddHHmm"))
+    return F.when(source_file.rlike(rf"\A{_FILE_NAME}\z"), time_of_digits(digits))
 
 
 def parameter_part_of(source_file: Column) -> Column:
@@ -50,6 +57,11 @@ def is_file_of(source_file: Column, parameter: str) -> Column:
     return source_file.endswith(f".{parameter}.csv")
 
 
+def is_issued_on(source_file: Column, days: Sequence[date]) -> Column:
+    """Whether a well-formed name belongs to one of ``days``, without parsing it."""
+    return _issue_digits(source_file, len("yyyyMMdd")).isin([f"{day:%Y%m%d}" for day in days])
+
+
 def with_issue(rows: DataFrame) -> DataFrame:
     """Add ``issued_at`` and ``parameter`` from ``source_file``; both are null if the name is malformed."""
     name = F.col("source_file")
@@ -91,20 +103,44 @@ def files_of_parameters(names: Sequence[str], parameters: Sequence[str] | None =
 
 
 def read_forecast_files(
-    spark: SparkSession, raw_folder: str, names: Sequence[str], dialect: CsvDialect = WEATHER_DIALECT
+    spark: SparkSession,
+    raw_folder: str,
+    names: Sequence[str],
+    dialect: CsvDialect = WEATHER_DIALECT,
+    describe: Callable[[DataFrame], DataFrame] = with_issue,
 ) -> DataFrame:
-    """The rows of the files ``names`` with their ``source_file``, read by position and with ``Date`` as text."""
-    text_schema = ", ".join(f"{name} string" for name in _COLUMN_TYPES)
+    """The rows of the files ``names``, read by position and with ``Date`` as text.
+
+    Each row also gets its ``source_file`` and the columns that ``describe`` adds to a table of those. They
+    are worked out once per file rather than once per row.
+    """
     if names:
-        reader = spark.read.schema(text_schema).options(recursiveFileLookup=True, **dialect.reader_options())
-        text = reader.csv([f"{raw_folder}/{name}" for name in names]).select("*", "_metadata.file_path")
+        paths = [f"{raw_folder}/{name}" for name in names]
+        reader = spark.read.options(recursiveFileLookup=True, **dialect.reader_options())
+        listing = reader.format("binaryFile").load(paths).select("_metadata.file_path")
+        text = reader.schema(_TEXT_SCHEMA).csv(paths).select("*", "_metadata.file_path")
     else:
-        text = literal_rows(spark, [], f"{text_schema}, file_path string")
-    encoded_name = F.regexp_extract("file_path", rf"/({_DAY_FOLDER}/{re.escape(FILE_PREFIX)}[^/]+)", 1)
-    return nullify_missing(text, dialect.missing_words).select(
-        *[F.col(name).try_cast(kind).alias(name) for name, kind in _COLUMN_TYPES.items()],
-        F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("source_file"),
-    )
+        listing = literal_rows(spark, [], "file_path string")
+        text = literal_rows(spark, [], f"{_TEXT_SCHEMA}, file_path string")
+    files = describe(listing.withColumn("source_file", _name_in(F.col("file_path"))))
+    return lookup_join(_typed(text, dialect), files, ["file_path"]).drop("file_path")
+
+
+def stream_forecast_files(spark: SparkSession, raw_folder: str, dialect: CsvDialect = WEATHER_DIALECT) -> DataFrame:
+    """The rows of all forecast files as a stream, like those of ``read_forecast_files``."""
+    reader = spark.readStream.schema(_TEXT_SCHEMA).options(recursiveFileLookup=True, **dialect.reader_options())
+    text = reader.csv(f"{raw_folder}/{'[0-9]' * 8}/{FILE_PREFIX}*.csv")
+    return with_issue(_typed(text.withColumn("source_file", _name_in(F.col("_metadata.file_path"))), dialect))
+
+
+def _name_in(file_uri: Column) -> Column:
+    encoded = F.regexp_extract(file_uri, rf".*/({_DAY_FOLDER}/{re.escape(FILE_PREFIX)}[^/]+)", 1)
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
+def _typed(text: DataFrame, dialect: CsvDialect) -> DataFrame:
+    present = nullify_missing(text, dialect.missing_words)
+    return present.withColumns({name: F.col(name).try_cast(kind) for name, kind in _COLUMN_TYPES.items()})
 
 
 def land_forecast_files(rows: DataFrame, raw_folder: str, dialect: CsvDialect = WEATHER_DIALECT) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakesmelt.functions.numbers import is_finite
 from lakesmelt.functions.times import month_of, parse_compact_time, seconds_in
-from lakesmelt.operators.cleaning import stamp
+from lakesmelt.operators.cleaning import add_lineage, stamp
 from lakesmelt.plans.weather.forecasts import (
     FEED_SCHEMA,
     clean_forecasts,
@@ -15,7 +15,8 @@ from lakesmelt.plans.weather.forecasts import (
 )
 from lakesmelt.plans.weather.loads import current_by_day, current_table
 from lakesmelt.plans.weather.points import POINT_KEYS
-from lakesmelt.sources.forecast_files import is_file_of, with_issue
+from lakesmelt.sources.csv_files import CsvDialect
+from lakesmelt.sources.forecast_files import WEATHER_DIALECT, is_file_of, stream_forecast_files, with_issue
 from lakesmelt.streaming.feeds import Feed
 from lakesmelt.streaming.sinks import append_stream, for_each_batch, keep_totals
 from lakesmelt.tables.loads import append_load, load_table
@@ -26,12 +27,22 @@ STORM_GUST = 70.0
 
 
 def ingest_new_files(raw_folder: str, bronze: Table, progress: str) -> Table:
-    """Append the feed files in ``raw_folder`` that no earlier run has loaded."""
+    """Append the Parquet files in ``raw_folder`` that no earlier run has loaded."""
     feed = Feed(bronze.spark, raw_folder, FEED_SCHEMA).stream()
     append_stream(stamp(feed, "_ingested_at"), bronze, progress)
     return bronze
 
 
+def ingest_new_csv_files(
+    raw_folder: str, bronze: Table, progress: str, dialect: CsvDialect = WEATHER_DIALECT
+) -> Table:
+    """Like ``ingest_new_files``, for a raw zone that holds the forecast files as they were issued."""
+    rows = stream_forecast_files(bronze.spark, raw_folder, dialect)
+    traced = add_lineage(rows, F.concat(F.lit(f"{raw_folder}/"), "source_file")).drop("source_file")
+    append_stream(traced, bronze, progress)
+    return bronze
+
+
 def follow_gold(feed: DataFrame, points: DataFrame, namespace: str, progress: str) -> Table:
     """Append new feed rows to the gold table, joined to the silver ``points``."""
     gold = load_table(feed.sparkSession, f"{namespace}.forecast_gold_live")

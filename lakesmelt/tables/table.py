@@ -5,8 +5,9 @@ import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,6 +53,12 @@ class Table:
     name: str
     partition_by: tuple[str, ...] = ()
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, name: str) -> Self:
+        """An existing table, with the partitioning that the catalog records."""
+        columns = spark.catalog.listColumns(name)
+        return cls(spark, name, tuple(column.name for column in columns if column.isPartition))
+
     @property
     def namespace(self) -> str:
         """The namespace in the name, or else the session's current one."""
@@ -113,7 +120,8 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` fall in. Only their names are fetched, one per table folder."""
-        return [tuple(name) for (name,) in rows.select(self.partition_name()).distinct().collect()]
+        names = rows.select(*map(named, self.partition_by)).distinct().select(self.partition_name())
+        return [tuple(name) for (name,) in names.collect()]
 
     def within(self, partitions: Sequence[Partition]) -> Column:
         """The condition that a row lies in one of ``partitions``. Scans prune by it."""
@@ -131,8 +139,14 @@ class Table:
 
         Those of them that get no row are dropped. All other partitions stay untouched.
         """
-        filled = set(self.partitions_of(rows))
-        self.overwrite_filled_partitions(rows, layout)
+        written = Observation()
+
+        def observed(fitted: DataFrame) -> DataFrame:
+            names = F.collect_set(self.partition_name()).alias("names")
+            return (layout or self._by_partition)(fitted).observe(written, names)
+
+        self.overwrite_filled_partitions(rows, observed)
+        filled = set(map(tuple, written.get["names"]))
         self.drop_partitions([partition for partition in partitions if partition not in filled])
 
     def drop_partitions(self, partitions: Sequence[Partition]) -> None:
