@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -60,3 +62,9 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     wanted = [(name, SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types, strict=True)]
     assert stated.dtypes == wanted, f"found {stated.dtypes}, expected {wanted}"
     assert_same_rows(stated, expected.fetchall())
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as output:
+        frame.explain("formatted")
+    return output.getvalue()
