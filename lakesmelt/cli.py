@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -103,7 +103,7 @@ def _compact(options: argparse.Namespace) -> None:
 
 def _inventory(options: argparse.Namespace) -> None:
     """List the namespaces and their tables."""
-    take_inventory(_session(options)).show(options.rows, truncate=False)
+    take_inventory(_session(options), options.prefix).show(options.rows, truncate=False)
 
 
 def _preview(options: argparse.Namespace) -> None:
@@ -135,6 +135,11 @@ def _pair(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+
+
 _PAIRS = {"type": _pair, "action": "append", "default": []}
 _ARGUMENTS = {
     "paths": {"nargs": "+", "help": "CSV files or folders"},
@@ -146,13 +151,14 @@ _ARGUMENTS = {
     "--topic": {"required": True, "help": _TOPIC_HELP},
     "--progress": {"required": True, "help": "the folder that records what has been read"},
     "--run-id": {"required": True},
-    "--logical-date": {"type": datetime.fromisoformat, "help": "the UTC time that the run stands for"},
+    "--logical-date": {"type": _utc_time, "help": "the time that the run stands for; UTC unless stated"},
     "--separator": {"default": WEATHER_DIALECT.separator, "help": "default: %(default)s"},
     "--encoding": {"default": "utf-8", "help": "default: %(default)s"},
     "--type": {**_PAIRS, "metavar": "COLUMN=TYPE", "help": "fix a column's type instead of inferring it"},
     "--drop-if-exists": {"action": "store_true", "help": "let the table follow changed columns"},
     "--day": {"type": date.fromisoformat, "action": "append", "help": "a day of issue; may be repeated"},
     "--parameter": {"action": "append", "help": "may be repeated; default: all"},
+    "--prefix": {"default": "", "help": "only namespaces that start like this"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
     "--output": {"help": "a new folder for the whole result"},
 }
@@ -181,7 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     add("sync", _sync, "source", "--table", "--progress")
     add("consume", _consume, "--topic", "--namespace", "--progress")
     add("compact", _compact, "--table")
-    add("inventory", _inventory, "--rows")
+    add("inventory", _inventory, "--prefix", "--rows")
     add("preview", _preview, "--table", "--rows")
     add("query", _query, "name", "data_dir", "--rows", "--output")
     add("queries", _queries)

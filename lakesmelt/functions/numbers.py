@@ -43,6 +43,11 @@ def parse_whole_part(text: Column) -> Column:
     return parse_number(text).try_cast("int")
 
 
+def signed_log(number: Column) -> Column:
+    """``log(1 + |number|)`` with the sign of ``number``. It keeps the order, and lies within -710 and 710."""
+    return F.signum(number) * F.log1p(F.abs(number))
+
+
 def grid_index(coordinate: Column, cell_size: float) -> Column:
     """The number of the grid cell that holds ``coordinate``, as a double so that nothing overflows."""
     scaled = coordinate / cell_size

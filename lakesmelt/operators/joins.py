@@ -17,6 +17,8 @@ BROADCAST_LIMIT_BYTES = 32 * 2**20
 _BYTES_PER_FIELD = 16
 # A key that is not among this many most frequent ones holds at most a thousandth of the rows.
 _SALTED_KEYS = 1000
+# Pieces reach tasks by their hash, so several may meet in one. Small pieces even that out.
+_PIECES_PER_TASK = 4
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -72,14 +74,14 @@ def lookup_join(
 
 
 def _pieces_per_key(facts: DataFrame, key_hash: Column) -> Column:
-    """Into how many pieces a row's key is cut so that no piece exceeds an average task.
+    """Into how many pieces a row's key is cut so that each is a fraction of an average task.
 
     The frequent keys come from a sketch over the key columns, which needs no shuffle.
     """
     frequent = F.call_function("approx_top_k", key_hash, F.lit(_SALTED_KEYS))
     total, counts = facts.agg(F.count("*"), frequent).first()
-    task_rows = max(total / shuffle_partitions(facts.sparkSession), 1)
-    pieces = {item: math.ceil(count / task_rows) for item, count in counts if count > task_rows}
+    piece_rows = max(total / shuffle_partitions(facts.sparkSession) / _PIECES_PER_TASK, 1)
+    pieces = {item: math.ceil(count / piece_rows) for item, count in counts if count > piece_rows}
     if not pieces:
         return F.lit(1)
     lookup = F.create_map(*map(F.lit, chain.from_iterable(pieces.items()))).cast("map<bigint, int>")

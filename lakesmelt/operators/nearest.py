@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakesmelt.functions.numbers import signed_log
 from lakesmelt.operators.boxes import box_of_spot, enclosing_box, greatest_distance, least_distance
 from lakesmelt.operators.ranking import top_rows
 from lakesmelt.operators.sequencing import with_position
@@ -58,11 +59,11 @@ def _closest() -> Column:
 
 
 def _curve_position() -> Column:
-    """The place on a Z-order curve. Coordinates are scaled by ``asinh``, so that any finite one fits."""
-    limit = 711.0
+    """The place on a Z-order curve. The scale is logarithmic, so that any finite coordinate fits."""
+    limit = 710.0
     position = F.lit(0).cast("bigint")
     for axis, name in enumerate(("east", "north")):
-        bits = F.floor((F.asinh(name) + limit) / (2 * limit) * 2**_CURVE_BITS)
+        bits = F.floor((signed_log(F.col(name)) + limit) / (2 * limit) * 2**_CURVE_BITS)
         # Binary digits read in base four end up on every second bit.
         spaced = F.conv(F.bin(bits), 4, 10).cast("bigint")
         position = position.bitwiseOR(F.shiftleft(spaced, axis))

@@ -8,6 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from lakesmelt.functions.numbers import signed_log
 from lakesmelt.functions.times import parse_iso_date
 from lakesmelt.plans.customers.layers import identified, type_customers
 
@@ -47,16 +48,16 @@ def revenue_examples(export: DataFrame) -> DataFrame:
 def train_revenue_model(examples: DataFrame) -> PipelineModel:
     """Fit a model on the ``train`` rows that adds ``estimated_revenue`` to any examples.
 
-    It is linear in ``asinh(revenue)``. Like a logarithm, that makes effects multiply and aims at the typical
-    customer, but it also takes negative revenue. The outer percent at either end is pulled in, so that a few
-    wild values steer neither the fit nor the estimates.
+    It is linear in the signed logarithm of revenue, so effects multiply and it aims at the typical customer.
+    The outer percent at either end is pulled in, so that a few wild values steer neither fit nor estimates.
     """
-    training = examples.where(F.col("role") == "train").withColumn("label", F.asinh("known_revenue"))
+    training = examples.where(F.col("role") == "train").withColumn("label", signed_log(F.col("known_revenue")))
     low, high = training.agg(F.percentile_approx("label", [0.01, 0.99])).first()[0] or (0.0, 0.0)
 
     def estimate(label: str) -> SQLTransformer:
         bounded = f"least(greatest({label}, {low!r}D), {high!r}D)"
-        return SQLTransformer(statement=f"SELECT *, sinh({bounded}) AS estimated_revenue FROM __THIS__")
+        revenue = f"signum({bounded}) * expm1(abs({bounded}))"
+        return SQLTransformer(statement=f"SELECT *, {revenue} AS estimated_revenue FROM __THIS__")
 
     if low == high:
         return PipelineModel([estimate("0D")])

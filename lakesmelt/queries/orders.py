@@ -67,7 +67,9 @@ def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily order totals after the documents were replayed as a stream."""
     namespace = scratch_namespace(spark, "orders")
     payloads = read_dataset(spark, data_dir, "order_payloads")
-    return replay(payloads, "payload_id", lambda feed, progress: follow_daily_totals(feed.stream(), namespace, progress))
+    return replay(
+        payloads, "payload_id", lambda feed, progress: follow_daily_totals(feed.stream(), namespace, progress)
+    )
 
 
 STREAM_ORDER_TOTALS_SQL = f"""

@@ -104,8 +104,9 @@ def _forecasts(random: Random) -> list[tuple]:
                 for ahead in range(-1, 3):
                     day = issue.replace(hour=0) + timedelta(days=ahead)
                     send(point, day, issue, parameter, [-2.0, -0.0, 0.0, 1.5, 3.25, 4.0, 60.0, NAN, None])
+    hourly_values = {"temp_h": [-2.0, -1.0, -1.0, 0.0, 4.0], "rain_h": [0.1, -0.2], "gust_h": [5.0, 70.0, 99.0]}
     for issue in issues[1:4]:
-        for parameter, values in (("temp_h", [-2.0, -1.0, -1.0, 0.0, 4.0]), ("rain_h", [0.1, -0.2]), ("gust_h", [5.0, 70.0, 99.0])):
+        for parameter, values in hourly_values.items():
             for point, share in (((1, 1), 1.0), ((2, 1), 0.7), ((9, 1), 0.1)):
                 for minutes in [*range(0, 40 * 60, 60), 70]:
                     if random.random() < share:
@@ -127,8 +128,8 @@ def _forecasts(random: Random) -> list[tuple]:
 def _points() -> list[tuple]:
     east, north, latitude, longitude = 2_600_000.0, 1_200_000.0, 46.95108, 7.43864
     return [
-        (1, 1, "Zürich; \"Süd\"", "0071", 500.0, east, north, latitude, longitude),
-        (1, 1, "Zürich; \"Süd\"", "0071", 500.0, east, north, latitude, longitude),
+        (1, 1, 'Zürich; "Süd"', "0071", 500.0, east, north, latitude, longitude),
+        (1, 1, 'Zürich; "Süd"', "0071", 500.0, east, north, latitude, longitude),
         (1, 2, " padded ", None, 900.0, east, north, latitude + 1, longitude),
         (2, 1, "NA", "", NAN, east + 30, north + 40, None, longitude),
         (2, 1, "moved", "1000", 700.0, east + 9000, north, latitude, NAN),
@@ -189,7 +190,7 @@ def _places() -> list[tuple]:
 
 
 def _runs(random: Random) -> list[tuple]:
-    times = [datetime(2026, 3, 29, 2, 30), datetime(2026, 2, 28, 23, 55, 1, 500), datetime(2026, 3, 1, 0, 0, 0, 120_000)]
+    times = [datetime(2026, 3, 29, 2, 30), datetime(2026, 2, 28, 23, 55, 1, 500), FEBRUARY.replace(microsecond=1200)]
     tables = ["t1", "t2", "t3", "t4", "t5", "t6", "T1", 'q"é', None]
     return [
         (
@@ -209,12 +210,13 @@ def _messages(random: Random, runs: list[tuple]) -> list[tuple]:
     dates += ["2026-03-29T02:30:00", "2026-03-29T24:00:00Z", "2026-03-29T02:30:00.1234567Z", 5, None]
     sent = []
     for flow, run_id, _, _, _, ended_at, _, bronze, silver, gold in random.choices(runs[6:], k=45):
+        tables = {"bronze": bronze, "silver": silver, "gold": gold}
         body = {
             "event": "PIPELINE_COMPLETE",
             "dag_id": flow,
             "run_id": random.choice([run_id] * 9 + ["purged"]),
             "logical_date": random.choice(dates),
-            "tables": random.choice([{"bronze": bronze, "silver": silver, "gold": gold}, {"bronze": 1, "gold": gold}, "{}"]),
+            "tables": random.choice([tables, {"bronze": 1, "gold": gold}, "{}"]),
             "status": random.choice(["success", "", True, None]),
             "unknown": {"dag_id": ["}"]},
         }
@@ -226,7 +228,7 @@ def _messages(random: Random, runs: list[tuple]) -> list[tuple]:
     sent += [(FEBRUARY, value) for value in broken]
     random.shuffle(sent)
     keys = [b"daily", "é".encode(), b"\xff", None]
-    return [(number % 3, number // 3 * 2, time, random.choice(keys), value) for number, (time, value) in enumerate(sent)]
+    return [(at % 3, at // 3 * 2, time, random.choice(keys), value) for at, (time, value) in enumerate(sent)]
 
 
 def _uploads(random: Random) -> list[tuple]:
@@ -260,7 +262,8 @@ def _uploads(random: Random) -> list[tuple]:
         labels = [(";", "UTF-8", b"a\n"), (";", "utf-8", b"a\n\xfc\n"), (";;", "utf-8", b"a\n"), ("", "utf-8", b"")]
         files += [(dataset, *label) for label in [*labels, ('"', "utf-8", b"a\n")]]
     random.shuffle(files)
-    return [
-        (number, f"org/{random.choice([dataset, dataset, 'any'])}/{random.randrange(7)}.csv", dataset, FEBRUARY + timedelta(days=random.choice([0, 1, 40])), *rest)
-        for number, (dataset, *rest) in enumerate(files)
-    ]
+    uploads = []
+    for number, (dataset, *content) in enumerate(files):
+        key = f"org/{random.choice([dataset, dataset, 'any'])}/{random.randrange(7)}.csv"
+        uploads.append((number, key, dataset, FEBRUARY + timedelta(days=random.choice([0, 1, 40])), *content))
+    return uploads

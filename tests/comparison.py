@@ -68,3 +68,13 @@ def physical_plan(frame: DataFrame) -> str:
     with redirect_stdout(StringIO()) as output:
         frame.explain("formatted")
     return output.getvalue()
+
+
+def groups_of(nodes: Iterable, links: Iterable[tuple]) -> dict[object, set]:
+    """For each node, all nodes that ``links`` connect it to."""
+    groups = {node: {node} for node in nodes}
+    for one, other in links:
+        if groups[one] is not groups[other]:
+            united = groups[one] | groups[other]
+            groups.update(dict.fromkeys(united, united))
+    return groups

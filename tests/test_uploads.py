@@ -86,7 +86,8 @@ def test_schema_drift(spark, data_dir, readable_uploads):
     for old, new in successive(readable_uploads, "dataset"):
         added, removed = sorted({*new.header} - {*old.header}), sorted({*old.header} - {*new.header})
         if old.header != new.header:
-            expected.append((new.upload_id, new.dataset, old.upload_id, ",".join(added), ",".join(removed), bool(added)))
+            change = ",".join(added), ",".join(removed), bool(added)
+            expected.append((new.upload_id, new.dataset, old.upload_id, *change))
     assert_same_rows(queries.csv_schema_drift(spark, data_dir), expected)
 
 
