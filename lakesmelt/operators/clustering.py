@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from lakesmelt.functions.columns import quoted
 from lakesmelt.operators.sequencing import with_position
 from lakesmelt.sources.literals import literal_rows
 
@@ -26,13 +27,11 @@ class Clusters:
         """A struct of the squared ``distance`` to a row's nearest centre and that centre's ``cluster``."""
         options = []
         for cluster, centre in enumerate(self.centres):
-            steps = [
-                (F.col(name) - value) * weight
-                for name, value, weight in zip(self.features, centre, self.weights, strict=True)
-            ]
-            distance = sum(step * step for step in steps)
-            options.append(F.struct(distance.alias("distance"), F.lit(cluster).alias("cluster")))
-        return F.array_min(F.array(*options).cast("array<struct<distance: double, cluster: int>>"))
+            terms = zip(self.features, centre, self.weights, strict=True)
+            steps = [f"(({quoted(name)} - double('{value}')) * double('{weight}'))" for name, value, weight in terms]
+            distance = " + ".join(f"{step} * {step}" for step in steps)
+            options.append(f"struct({distance}, {cluster})")
+        return F.array_min(F.array(*map(F.expr, options)).cast("array<struct<distance: double, cluster: int>>"))
 
     def as_rows(self, spark: SparkSession) -> DataFrame:
         """One row per ``cluster`` with its centre and, as ``<feature>_weight``, the weights."""

@@ -25,9 +25,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     moves = []
     remaining = materialise(_simplified(links), "links")
     for number in count():
-        ends = remaining.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
-        choices = [F.struct(F.xxhash64(F.lit(number), end), F.col(end).alias("to")) for end in ends.columns]
-        move = materialise(ends.groupBy("node").agg(F.min(F.least(*choices))["to"].alias("group")), "moves")
+        move = materialise(_choose_moves(remaining, seed=number), "moves")
         moves.append(move)
         remaining = materialise(_simplified(_moved(_moved(remaining, "source", move), "target", move)), "links")
         if remaining.isEmpty():
@@ -40,6 +38,14 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return groups
 
 
+def _choose_moves(links: DataFrame, seed: int) -> DataFrame:
+    ends = links.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
+    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("to")) for end in ends.columns]
+    # A node with a single link goes by plain order instead, which folds a star into its smallest node at once.
+    choice = F.when(F.count("*") == 1, F.min(F.least(*ends.columns))).otherwise(F.min(F.least(*ranked))["to"])
+    return ends.groupBy("node").agg(choice.alias("group"))
+
+
 def _simplified(links: DataFrame) -> DataFrame:
     ends = ("source", "target")
     proper = links.where(F.col("source") != F.col("target"))

@@ -22,7 +22,11 @@ _PIECES_PER_TASK = 4
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """``left.join(right, keys, how)``, except that null keys match each other."""
+    """``left.join(right, keys, how)``, except that null keys match each other.
+
+    Unless one side is broadcast, both get a shuffle of their own, even one that was just grouped by ``keys``.
+    Only then can adaptive execution split the partition of a frequent key.
+    """
     aliases = {key: f"_right_{key}" for key in keys}
     matches = all_of(named(key).eqNullSafe(named(alias)) for key, alias in aliases.items())
     joined = left.join(right.withColumnsRenamed(aliases), matches, how)

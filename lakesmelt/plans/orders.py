@@ -69,8 +69,8 @@ def totals_by_country(payloads: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def ledger_table(spark: SparkSession, namespace: str) -> Table:
-    """One row per order. A load touches the months in which its orders were first seen."""
-    return Table(spark, f"{namespace}.order_ledger", ("first_month",))
+    """One row per order. A load touches only the days on which its orders were first seen."""
+    return Table(spark, f"{namespace}.order_ledger", ("first_day",))
 
 
 def merge_into_ledger(ledger: Table, payloads: DataFrame) -> None:
@@ -84,5 +84,5 @@ def _current_orders(orders: DataFrame) -> DataFrame:
         F.max(F.struct("received_at", "payload_id", "amount", "customer_id")).alias("latest"),
         F.min("first_received_at").alias("first_received_at"),
     )
-    first_month = month_of(F.col("first_received_at")).alias("first_month")
-    return current.select("order_id", "latest.*", "first_received_at", first_month)
+    first_day = F.col("first_received_at").cast("date").alias("first_day")
+    return current.select("order_id", "latest.*", "first_received_at", first_day)

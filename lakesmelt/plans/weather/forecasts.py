@@ -13,20 +13,18 @@ from lakesmelt.functions.columns import any_of, once
 from lakesmelt.functions.numbers import is_finite, nan_to_null
 from lakesmelt.functions.times import is_full_hour, parse_compact_time
 from lakesmelt.operators.cleaning import drop_null_keys, parse_time_column
-from lakesmelt.operators.joins import lookup_join
+from lakesmelt.operators.joins import join_null_safe, lookup_join
 from lakesmelt.operators.ranking import keep_greatest
 from lakesmelt.plans.weather.points import POINT_KEYS
+from lakesmelt.sources.datasets import SCHEMAS
 from lakesmelt.sources.forecast_files import is_file_of, issue_time_of, parameter_part_of, with_issue
 
-FEED_SCHEMA = (
-    "point_id bigint, point_type_id bigint, date_text string, forecast_value double, "
-    "source_file string, landed_at timestamp_ntz"
-)
+FEED_SCHEMA = SCHEMAS["raw_forecasts"]
 HOURLY_PARAMETERS = ("temp_h", "rain_h", "wind_h", "gust_h", "wdir_h")
 DAILY_PARAMETERS = ("tmin_d", "tmax_d", "rain_d")
 
 SLOT_KEYS = [*POINT_KEYS, "parameter", "date"]
-_NEWEST_FIRST = ("issued_at", "landed_at", "forecast_value")
+_PRECEDENCE = ("issued_at", "landed_at", "forecast_value")
 
 
 def lacks_key() -> Column:
@@ -71,7 +69,7 @@ def usable_forecasts(feed: DataFrame, parameters: Sequence[str] | None = None) -
 
 def newest_per_slot(forecasts: DataFrame) -> DataFrame:
     """Per point, parameter and date, the row of the newest issue that landed last; the higher one of a tie."""
-    return keep_greatest(forecasts, SLOT_KEYS, _NEWEST_FIRST)
+    return keep_greatest(forecasts, SLOT_KEYS, _PRECEDENCE)
 
 
 def current_forecasts(feed: DataFrame, parameters: Sequence[str] | None = None) -> DataFrame:
@@ -86,4 +84,13 @@ def current_at_full_hours(feed: DataFrame, parameters: Sequence[str]) -> DataFra
 
 def issued_forecasts(feed: DataFrame, parameters: Sequence[str] | None = None) -> DataFrame:
     """The one value that each issue finally gave per point, parameter and date."""
-    return keep_greatest(usable_forecasts(feed, parameters), [*SLOT_KEYS, "issued_at"], _NEWEST_FIRST[1:])
+    return keep_greatest(usable_forecasts(feed, parameters), [*SLOT_KEYS, "issued_at"], _PRECEDENCE[1:])
+
+
+def with_point(values: DataFrame, per_point: DataFrame, how: str = "inner") -> DataFrame:
+    """Join settled values to one row per point.
+
+    A point that floods the feed is down to one row per slot by now, so unlike ``denormalise`` this needs no
+    pass to find frequent keys. Should one series still be very long, Spark splits its join partition.
+    """
+    return join_null_safe(values, per_point, POINT_KEYS, how)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from lakesmelt.functions.times import minutes
 from lakesmelt.operators.cleaning import add_lineage, drop_null_keys
 from lakesmelt.plans.weather.forecasts import current_forecasts, newest_per_slot
-from lakesmelt.session import shuffle_partitions
 from lakesmelt.sources.csv_files import CsvDialect
 from lakesmelt.sources.forecast_files import (
     WEATHER_DIALECT,
@@ -116,9 +115,9 @@ def store_by_landing_hour(table: Table, feed: DataFrame) -> None:
     Each hour of the day gets tasks of its own, more of them the busier it is.
     """
     hour = F.hour("landed_at")
-    counts = dict(feed.groupBy(hour).count().collect())
-    task_rows = max(sum(counts.values()) / shuffle_partitions(table.spark), 1)
-    tasks = [max(math.ceil(counts.get(number, 0) / task_rows), 1) for number in range(24)]
+    hourly = [F.count_if(hour == number) for number in range(24)]
+    last_split, *counts = feed.withColumn("split", F.spark_partition_id()).agg(F.max("split"), *hourly).first()
+    tasks = [math.ceil(count / sum(counts) * (last_split + 1)) if count else 1 for count in counts]
     first_tasks = list(accumulate(tasks, initial=0))
     task = F.lit(first_tasks)[hour] + F.pmod(F.hash(*feed.columns), F.lit(tasks)[hour])
     rows = feed.withColumn("landing_day", F.col("landed_at").cast("date"))

@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lakesmelt.operators.clustering import fit_clusters
-from lakesmelt.operators.joins import lookup_join
 from lakesmelt.plans.weather.forecasts import (
     SLOT_KEYS,
     current_forecasts,
     issued_forecasts,
     lead_days,
     value_of,
+    with_point,
 )
 from lakesmelt.plans.weather.points import POINT_KEYS, point_heights
 from lakesmelt.tables.table import Table
@@ -42,7 +42,7 @@ def lapse_rates(feed: DataFrame, points: DataFrame) -> DataFrame:
     }
     is_determined = (F.count("*") >= 3) & (F.min(height) < F.max(height))
     return (
-        lookup_join(current_forecasts(feed, TEMPERATURES), point_heights(points), POINT_KEYS, "inner")
+        with_point(current_forecasts(feed, TEMPERATURES), point_heights(points))
         .groupBy("parameter", "date")
         .agg(
             F.count("*").alias("point_count"),
@@ -65,7 +65,7 @@ def drift_examples(feed: DataFrame, points: DataFrame, parameter: str = "tmax_d"
     )
     examples = labelled.where((F.col("lead_days") > 0) & F.col("label").isNotNull())
     heights = point_heights(points).where(F.col("height").between(*_PLAUSIBLE_HEIGHTS))
-    return lookup_join(examples, heights, POINT_KEYS)
+    return with_point(examples, heights, "left")
 
 
 def train_drift_model(training: DataFrame) -> PipelineModel:

@@ -15,6 +15,7 @@ from lakesmelt.plans.weather.loads import PUNCTUAL_MINUTES
 from lakesmelt.plans.weather.points import POINT_KEYS
 from lakesmelt.sources.forecast_files import expected_files, with_issue
 from lakesmelt.tables.table import Table
+from lakesmelt.workspace import materialise
 
 
 def check_deliveries(feed: DataFrame, catalogue: DataFrame, run_dates: Sequence[date]) -> DataFrame:
@@ -40,33 +41,33 @@ def file_quality(feed: DataFrame) -> DataFrame:
     A slot is a point and time among the sound rows of a file; it should have exactly one row.
     """
     value = F.col("forecast_value")
-    rows = feed.withColumn("bad_date", once(parse_compact_time(F.col("date_text")).isNull()))
-    faults = {"null_key_rows": lacks_key(), "bad_date_rows": F.col("bad_date"), "missing_value_rows": ~is_finite(value)}
+    due = (F.min("landed_at") + minutes(PUNCTUAL_MINUTES)).alias("due")
+    deadlines = materialise(feed.groupBy("source_file").agg(due), "deadlines")
     groups = (
-        rows.withColumns(faults)
-        .groupBy("source_file", *POINT_KEYS, "date_text", *faults)
-        .agg(F.count("*").alias("rows"), (F.min(value) < F.max(value)).alias("conflicting"))
+        lookup_join(feed, deadlines, ["source_file"])
+        .groupBy("source_file", *POINT_KEYS, "date_text", is_finite(value).alias("has_value"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(F.col("landed_at") > F.col("due")).alias("late_rows"),
+            (F.min(value) < F.max(value)).alias("conflicting"),
+        )
+        .withColumn("has_date", once(parse_compact_time(F.col("date_text")).isNotNull()))
     )
-    is_slot = ~F.greatest(*faults)
+    is_slot = ~lacks_key() & F.col("has_date") & F.col("has_value")
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
-    content = groups.groupBy("source_file").agg(
+    return groups.groupBy("source_file").agg(
         F.sum("rows").alias("row_count"),
-        *[rows_where(F.col(fault)).alias(fault) for fault in faults],
+        rows_where(lacks_key()).alias("null_key_rows"),
+        rows_where(~F.col("has_date")).alias("bad_date_rows"),
+        rows_where(~F.col("has_value")).alias("missing_value_rows"),
         F.count_if(is_slot).alias("slot_count"),
         (rows_where(is_slot) - F.count_if(is_slot)).alias("surplus_rows"),
         F.count_if(is_slot & F.col("conflicting")).alias("conflict_slots"),
+        F.sum("late_rows").alias("late_rows"),
     )
-    return content.join(_late_rows(feed), "source_file")
-
-
-def _late_rows(feed: DataFrame) -> DataFrame:
-    landings = feed.select("source_file", "landed_at")
-    deadlines = landings.groupBy("source_file").agg((F.min("landed_at") + minutes(PUNCTUAL_MINUTES)).alias("due"))
-    late = F.count_if(F.col("landed_at") > F.col("due")).alias("late_rows")
-    return lookup_join(landings, deadlines, ["source_file"]).groupBy("source_file").agg(late)
 
 
 def with_refusal_reason(feed: DataFrame, catalogue: DataFrame, points: DataFrame) -> DataFrame:

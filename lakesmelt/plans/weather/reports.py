@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lakesmelt.operators.joins import lookup_join
 from lakesmelt.operators.ranking import top_rows
 from lakesmelt.operators.series import fill_gaps, rolling_totals, unbroken_runs
 from lakesmelt.plans.weather.forecasts import (
@@ -17,6 +16,7 @@ from lakesmelt.plans.weather.forecasts import (
     issued_forecasts,
     lead_days,
     value_of,
+    with_point,
 )
 from lakesmelt.plans.weather.points import POINT_KEYS, point_locations
 
@@ -31,7 +31,7 @@ def side_by_side(feed: DataFrame, points: DataFrame, parameters: Sequence[str] =
         .groupBy(*POINT_KEYS, "date")
         .agg(*[F.max(value_of(parameter)).alias(parameter) for parameter in parameters])
     )
-    return lookup_join(wide, point_locations(points), POINT_KEYS)
+    return with_point(wide, point_locations(points), "left")
 
 
 def local_days(feed: DataFrame, time_zone: str = "Europe/Zurich") -> DataFrame:
@@ -77,7 +77,7 @@ def gapless_temperatures(feed: DataFrame, longest_step: int = 7) -> DataFrame:
     return fill_gaps(current_at_full_hours(feed, ["temp_h"]), POINT_KEYS, "date", "forecast_value", longest_step)
 
 
-def _by_issue() -> Window:
+def _by_issue() -> WindowSpec:
     """A slot's values in the order of their issues. Repeats are gone by then: one row is left per issue."""
     return Window.partitionBy(*SLOT_KEYS).orderBy("issued_at")
 

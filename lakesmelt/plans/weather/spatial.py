@@ -9,7 +9,7 @@ from lakesmelt.operators.geometry import decode_points
 from lakesmelt.operators.joins import lookup_join
 from lakesmelt.operators.nearest import nearest_neighbours
 from lakesmelt.operators.sequencing import exact_median
-from lakesmelt.plans.weather.forecasts import DAILY_PARAMETERS, current_forecasts
+from lakesmelt.plans.weather.forecasts import DAILY_PARAMETERS, current_forecasts, with_point
 from lakesmelt.plans.weather.points import (
     CRS,
     EAST,
@@ -58,7 +58,7 @@ def interpolate_at_places(
     nearest = nearest_neighbours(_located(places), ["place_id"], candidates, POINT_KEYS, neighbours)
     weight = F.pow(F.greatest("distance", F.lit(1.0)), -2)
     return (
-        nearest.join(values, POINT_KEYS)
+        lookup_join(materialise(nearest, "neighbours"), values, POINT_KEYS, "inner")
         .groupBy("place_id", "date")
         .agg(
             F.count("*").alias("neighbour_count"),
@@ -78,7 +78,7 @@ def grid_summary(feed: DataFrame, points: DataFrame, cell_metres: int = 10_000)
         *POINT_KEYS, *[(F.floor(F.col(axis) / cell_metres) * cell_metres).alias(f"cell_{axis}") for axis in axes]
     )
     return (
-        lookup_join(current_forecasts(feed, DAILY_PARAMETERS), cells, POINT_KEYS, "inner")
+        with_point(current_forecasts(feed, DAILY_PARAMETERS), cells)
         .groupBy("parameter", "date", "cell_east", "cell_north")
         .agg(
             F.count("*").alias("point_count"),
@@ -94,7 +94,7 @@ def spatial_outliers(
 ) -> DataFrame:
     """Compare each daily maximum, reduced to sea level, with the exact median of its date and grid cell."""
     sites = one_per_point(points, {"east": EAST, "north": NORTH, "height": HEIGHT})
-    values = lookup_join(current_forecasts(feed, ["tmax_d"]), sites, POINT_KEYS, "inner").select(
+    values = with_point(current_forecasts(feed, ["tmax_d"]), sites).select(
         *POINT_KEYS,
         "date",
         (F.col("forecast_value") + LAPSE_RATE * F.col("height")).alias("sea_level_value"),

@@ -97,7 +97,8 @@ SELECT source AS upstream_table, target AS downstream_table, hops FROM paths
 
 def stream_completion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The completed runs and their repeated messages per flow and day, after the topic was replayed."""
-    return _replay_topic(spark, data_dir, streams.follow_completion_counts).drop("completed_month")
+    counts = _replay_topic(spark, data_dir, streams.follow_completion_counts)
+    return counts.select("dag_id", "completed_day", "run_count", "repeat_messages")
 
 
 STREAM_COMPLETION_COUNTS_SQL = f"""

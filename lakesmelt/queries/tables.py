@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lakesmelt.operators.profiling import profile_tables
 from lakesmelt.queries.scratch import scratch_table, scratch_table_name
+from lakesmelt.session import concurrently
 from lakesmelt.sources.datasets import read_dataset, read_datasets
 from lakesmelt.streaming.feeds import split_by_arrival
 from lakesmelt.tables.catalog import scratch_namespace, scratch_prefix, take_inventory
@@ -76,11 +77,11 @@ def table_snapshot_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw tables in their ``NAMESPACES``, then list what the catalog holds there."""
-    prefix = scratch_prefix()
+    prefix, tables = scratch_prefix(), {}
     for label, names in NAMESPACES.items():
         namespace = scratch_namespace(spark, label, prefix)
-        for name in names:
-            Table(spark, f"{namespace}.{name}").replace(read_dataset(spark, data_dir, name))
+        tables |= {name: Table(spark, f"{namespace}.{name}") for name in names}
+    concurrently(spark, lambda name: tables[name].replace(read_dataset(spark, data_dir, name)), tables)
     return take_inventory(spark, prefix)
 
 

@@ -68,4 +68,4 @@ def csv_changed_file_sync(spark: SparkSession, data_dir: str) -> DataFrame:
         customer_files = feed.stream().where(F.col("dataset") == "customers")
         return sync_uploads(customer_files, list(EXPORT_TYPES), name, progress)
 
-    return replay(read_dataset(spark, data_dir, "csv_objects"), "upload_id", sync).drop("modified_month")
+    return replay(read_dataset(spark, data_dir, "csv_objects"), "upload_id", sync).drop("modified_day")

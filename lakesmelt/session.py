@@ -1,10 +1,18 @@
 """A Spark session suited to the jobs. They also run on any session that the caller brings."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -30,4 +38,24 @@ def build_session(
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def at_most_shuffle_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Lower the session's shuffle partitions for the block. A stream started in it keeps that number."""
+    before = shuffle_partitions(spark)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(before, limit))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+
+
+def concurrently(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
+) -> list[Result]:
+    """Run ``job`` for independent ``items``, a few at once, so that small ones do not leave executors idle."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in running]

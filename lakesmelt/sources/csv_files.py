@@ -4,7 +4,7 @@ import codecs
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from lakesmelt.functions.columns import named
 from lakesmelt.functions.text import MISSING_WORDS, restrict_to_latin1
@@ -56,14 +56,14 @@ class CsvDialect:
         times = {"timestampNTZFormat": clock_time, "timestampFormat": f"{clock_time}XXX"}
         return {**self._common_options(), **times, "lineSep": "\n"}
 
-    def encodable(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with a question mark for each character that a Latin-1 file cannot hold."""
-        return map_text(rows, restrict_to_latin1) if self.charset == "iso-8859-1" else rows
+    def encodable(self, text: Column) -> Column:
+        """``text`` with a question mark for each character that a Latin-1 file cannot hold."""
+        return restrict_to_latin1(text) if self.charset == "iso-8859-1" else text
 
 
 def land_csv(rows: DataFrame, path: str, dialect: CsvDialect = CsvDialect()) -> None:
     """Write ``rows`` to the folder ``path`` in place of what was there, one file per task."""
-    dialect.encodable(rows).write.mode("overwrite").options(**dialect.writer_options()).csv(path)
+    map_text(rows, dialect.encodable).write.mode("overwrite").options(**dialect.writer_options()).csv(path)
 
 
 def read_csv(
@@ -71,14 +71,16 @@ def read_csv(
     paths: str | Sequence[str],
     dialect: CsvDialect = CsvDialect(),
     types: Mapping[str, str] | None = None,
+    preferred_types: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read files that share one header; a file with another header fails the read.
 
-    ``types`` fixes the SQL type of some columns, for instance to keep leading zeros. The others are inferred
-    from all their values, which takes one more pass. A value that does not fit its type becomes null.
+    ``types`` fixes the SQL type of some columns, for instance to keep leading zeros; a value that does not fit
+    becomes null. The others are inferred from all their values, trying ``preferred_types`` first, which takes
+    one more pass.
     """
     reader = spark.read.option("enforceSchema", False).options(**dialect.reader_options())
     text = nullify_missing(reader.csv(paths if isinstance(paths, str) else list(paths)), dialect.missing_words)
     fixed = types or {}
-    kinds = {**infer_types(text, [name for name in text.columns if name not in fixed]), **fixed}
+    kinds = {**infer_types(text, [name for name in text.columns if name not in fixed], preferred_types), **fixed}
     return text.select(*[named(name).try_cast(kinds[name]).alias(name) for name in text.columns])

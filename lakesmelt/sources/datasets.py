@@ -1,11 +1,48 @@
-"""A data folder: one Parquet file or folder per input table."""
+"""A data folder: one Parquet file or folder, ``<name>.parquet``, per input table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+_CUSTOMER = "id bigint, name string, email string, age string, country string, revenue string, signup_date string"
+
+# All times are UTC clock times.
+SCHEMAS = {
+    # The rows of the forecast files, with the name of their file and the time at which they landed.
+    "raw_forecasts": """
+        point_id bigint, point_type_id bigint, date_text string, forecast_value double, source_file string,
+        landed_at timestamp_ntz""",
+    # The rows of the location file. Only the id and the type together name a point.
+    "raw_points": """
+        point_id bigint, point_type_id bigint, point_name string, postal_code string, point_height_masl double,
+        point_coordinates_lv95_east double, point_coordinates_lv95_north double,
+        point_coordinates_wgs84_lat double, point_coordinates_wgs84_lon double""",
+    # The catalogue of forecast parameters and their plausible values.
+    "forecast_parameters": """
+        parameter_code string, description string, unit string, step_minutes int, valid_min double,
+        valid_max double""",
+    # Places with a WKB geometry on the plane of the forecast points.
+    "stored_places": "place_id bigint, place_name string, geometry_wkb binary",
+    # The full customer export, and the later exports of changed and new customers.
+    "raw_customers": _CUSTOMER,
+    "customer_updates": f"update_seq bigint, {_CUSTOMER}, exported_at timestamp_ntz",
+    # JSON objects of order id and amount.
+    "order_payloads": "payload_id bigint, customer_id bigint, received_at timestamp_ntz, payload string",
+    # One row per run of a flow, with the tables that it writes.
+    "flow_runs": """
+        dag_id string, run_id string, logical_date timestamp_ntz, data_interval_start timestamp_ntz,
+        started_at timestamp_ntz, ended_at timestamp_ntz, run_state string, bronze_table string,
+        silver_table string, gold_table string""",
+    # The event topic as a consumer gets it.
+    "topic_messages": "msg_partition int, msg_offset bigint, msg_time timestamp_ntz, msg_key binary, msg_value binary",
+    # Whole CSV files as they were uploaded to the raw zone.
+    "csv_objects": """
+        upload_id bigint, object_key string, dataset string, modified_at timestamp_ntz, csv_sep string,
+        csv_encoding string, body binary""",
+}
+
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of the data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_datasets(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -151,7 +151,7 @@ def land_forecast_files(rows: DataFrame, raw_folder: str, dialect: CsvDialect =
     """
     spark = rows.sparkSession
     name = F.col("source_file")
-    parts = dialect.encodable(rows).withColumns(
+    parts = rows.withColumns(
         {
             "source_file": F.when(name.rlike(_STORABLE_NAME), name).otherwise(_UNSTORABLE_NAMES_FILE),
             "part": F.spark_partition_id(),
@@ -170,7 +170,8 @@ def land_forecast_files(rows: DataFrame, raw_folder: str, dialect: CsvDialect =
     lines = F.when(F.col("line") == 1, F.array(header, record)).otherwise(F.array(record))
 
     incoming = f"{raw_folder}/_incoming-{uuid.uuid4().hex}"
-    ordered = numbered.select(*part, F.inline(lines)).sortWithinPartitions(*part, "line").drop("line")
+    written = numbered.withColumn("date_text", dialect.encodable(F.col("date_text"))).select(*part, F.inline(lines))
+    ordered = written.sortWithinPartitions(*part, "line").drop("line")
     ordered.write.partitionBy(*part).options(**{**dialect.writer_options(), "header": False}).csv(incoming)
     for folder in storage.list_names(spark, incoming):
         if folder.startswith("source_file="):

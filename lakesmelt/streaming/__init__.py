@@ -2,5 +2,5 @@
 
 Each takes what has arrived since its last run, records that in its progress folder and stops, so it can be
 scheduled at any interval. None has a watermark: a row counts however late it comes. Spark's state store only
-holds totals that grow with the calendar; whatever grows with the data is kept in tables.
+holds totals per period or per table; whatever grows with the rows of a feed is kept in partitioned tables.
 """

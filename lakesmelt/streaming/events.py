@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesmelt.functions.times import minutes, month_of, seconds_in
+from lakesmelt.functions.times import minutes, seconds_in
 from lakesmelt.plans.events import LAYERS, RUN_KEYS, SUCCESS, completions, parse_messages
 from lakesmelt.streaming.sinks import append_stream, for_each_batch, keep_totals
 from lakesmelt.tables.loads import LOAD_COLUMN, append_load, load_table
@@ -45,15 +45,14 @@ def follow_completion_counts(messages: DataFrame, namespace: str, progress: str)
 
     Every announced run is stored, so a repeat is recognised however late it comes.
     """
-    runs = Table(messages.sparkSession, f"{namespace}.announced_runs", ("completed_month",))
+    runs = Table(messages.sparkSession, f"{namespace}.announced_runs", ("completed_day",))
     counts = Table(messages.sparkSession, f"{namespace}.completion_counts", runs.partition_by)
 
     def store(batch: DataFrame, number: int) -> None:
         announced = batch.groupBy(*RUN_KEYS).agg(
-            F.min("msg_time").alias("first_msg_time"),
             F.count("*").alias("message_count"),
             F.lit(None).cast("bigint").alias("counted_through"),
-            month_of(F.min("msg_time")).alias("completed_month"),
+            F.min("msg_time").cast("date").alias("completed_day"),
         )
         with staged_merge(runs, announced, lambda rows: _add_batch(rows, number), RUN_KEYS) as pending:
             counts.overwrite_partitions(_count_runs(pending.after), pending.partitions)
@@ -66,16 +65,14 @@ def _add_batch(rows: DataFrame, number: int) -> DataFrame:
     """Add a batch's counts to the stored ones, except to those that are ``counted_through`` it already."""
     already_counted = F.max(F.when(F.col("counted_through") >= number, F.col("message_count")))
     return rows.groupBy(*RUN_KEYS).agg(
-        F.min("first_msg_time").alias("first_msg_time"),
         F.coalesce(already_counted, F.sum("message_count")).alias("message_count"),
         F.lit(number).cast("bigint").alias("counted_through"),
-        F.min("completed_month").alias("completed_month"),
+        F.min("completed_day").alias("completed_day"),
     )
 
 
 def _count_runs(runs: DataFrame) -> DataFrame:
-    day = F.col("first_msg_time").cast("date").alias("completed_day")
-    return runs.groupBy("dag_id", day, "completed_month").agg(
+    return runs.groupBy("dag_id", "completed_day").agg(
         F.count("*").alias("run_count"), F.sum(F.col("message_count") - 1).alias("repeat_messages")
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakesmelt.operators.ranking import keep_greatest
+from lakesmelt.session import at_most_shuffle_partitions
 from lakesmelt.tables.catalog import create_namespace
 from lakesmelt.tables.merge import merge
 from lakesmelt.tables.table import Table
@@ -24,11 +25,9 @@ def append_stream(stream: DataFrame, table: Table, progress: str) -> None:
     _up_to_now(stream, progress).toTable(table.name, format="parquet").awaitTermination()
 
 
-def for_each_batch(
-    stream: DataFrame, progress: str, handle: Callable[[DataFrame, int], object], mode: str = "append"
-) -> None:
+def for_each_batch(stream: DataFrame, progress: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Pass each new batch and its number to ``handle``, which may get the last one again after a stop."""
-    _up_to_now(stream, progress).outputMode(mode).foreachBatch(handle).start().awaitTermination()
+    _up_to_now(stream, progress).foreachBatch(handle).start().awaitTermination()
 
 
 def keep_totals(totals: DataFrame, table: Table, keys: Sequence[str], counter: str, progress: str) -> None:
@@ -40,4 +39,8 @@ def keep_totals(totals: DataFrame, table: Table, keys: Sequence[str], counter: s
     def store(changed: DataFrame, _: int) -> None:
         merge(table, changed, lambda rows: keep_greatest(rows, keys, [counter]))
 
-    for_each_batch(totals, progress, store, mode="update")
+    # Every shuffle partition becomes a state store that commits in every batch, however little it holds.
+    spark = totals.sparkSession
+    with at_most_shuffle_partitions(spark, spark.sparkContext.defaultParallelism):
+        query = _up_to_now(totals, progress).outputMode("update").foreachBatch(store).start()
+    query.awaitTermination()

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesmelt.functions.times import month_of
 from lakesmelt.operators.joins import lookup_join
 from lakesmelt.operators.ranking import keep_greatest
 from lakesmelt.sources.csv_uploads import VERSION_ORDER, field_named, loadable_records, open_uploads, readable
@@ -22,7 +21,7 @@ def sync_uploads(uploads: DataFrame, columns: Sequence[str], name: str, progress
     arrives late never brings rows back.
     """
     spark = uploads.sparkSession
-    bronze = Table(spark, name, ("modified_month",))
+    bronze = Table(spark, name, ("modified_day",))
     versions = Table(spark, f"{name}_files", bronze.partition_by)
 
     def newest(files: DataFrame) -> DataFrame:
@@ -30,20 +29,20 @@ def sync_uploads(uploads: DataFrame, columns: Sequence[str], name: str, progress
 
     def store(batch: DataFrame, _: int) -> None:
         with staged_copy(spark, batch, "uploads") as (_, files):
-            offered = files.select("object_key", *VERSION_ORDER, "modified_month")
+            offered = files.select("object_key", *VERSION_ORDER, "modified_day")
             with staged_merge(versions, offered, newest, moving_keys=["object_key"]) as pending:
                 _replace_records(bronze, files, columns, pending)
 
-    opened = readable(open_uploads(uploads)).withColumn("modified_month", month_of(F.col("modified_at")))
+    opened = readable(open_uploads(uploads)).withColumn("modified_day", F.col("modified_at").cast("date"))
     for_each_batch(opened, progress, store)
     return bronze
 
 
 def _replace_records(bronze: Table, files: DataFrame, columns: Sequence[str], pending: PendingMerge) -> None:
-    """In the touched months, keep the rows of versions that still stand and add those of the new ones."""
+    """In the touched days, keep the rows of versions that still stand and add those of the new ones."""
     standing = pending.after.select("upload_id")
     added = loadable_records(files.join(standing, "upload_id", "left_semi")).select(
-        "object_key", "upload_id", *[field_named(column).alias(column) for column in columns], "modified_month"
+        "object_key", "upload_id", *[field_named(column).alias(column) for column in columns], "modified_day"
     )
     added = bronze.fitted(added)
     bronze.recover()

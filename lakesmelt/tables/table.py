@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakesmelt.functions.columns import named, quoted
+from lakesmelt.session import shuffle_partitions
 from lakesmelt.storage import staged_copy
 from lakesmelt.tables.catalog import create_namespace
 from lakesmelt.tables.schemas import conform
+from lakesmelt.workspace import collect_names
 
 log = logging.getLogger(__name__)
 
@@ -121,7 +123,7 @@ class Table:
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` fall in. Only their names are fetched, one per table folder."""
         names = rows.select(*map(named, self.partition_by)).distinct().select(self.partition_name())
-        return [tuple(name) for (name,) in names.collect()]
+        return [tuple(name) for name in collect_names(names, f"partitions for {self.name}")]
 
     def within(self, partitions: Sequence[Partition]) -> Column:
         """The condition that a row lies in one of ``partitions``. Scans prune by it."""
@@ -191,7 +193,7 @@ class Table:
     def _finish_rewrite(
         self, staged: DataFrame, partitions: Sequence[Partition], layout: Layout | None
     ) -> None:
-        self.overwrite_partitions(staged, partitions, layout)
+        self.overwrite_partitions(staged, partitions, layout or self._by_ranges)
         self.spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES ('{_PENDING_REWRITE}')")
 
     def _create_like(self, rows: DataFrame) -> None:
@@ -204,6 +206,13 @@ class Table:
         """The default layout: few files per partition, yet a large partition is split over many tasks."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
+    def _by_ranges(self, rows: DataFrame) -> DataFrame:
+        """The same effect for stored rows, which are cheap to sample. It keeps all tasks busy on small partitions."""
+        if not self.partition_by:
+            return rows
+        splits = rows.withColumn("_split", F.spark_partition_id())
+        return splits.repartitionByRange(shuffle_partitions(self.spark), *self.partition_by, "_split").drop("_split")
+
     def _insert(self, rows: DataFrame, overwrite_mode: str, layout: Layout | None = None) -> None:
         rows.sparkSession.sql(
             f"INSERT OVERWRITE {self.name} WITH ('partitionOverwriteMode' = '{overwrite_mode}') "

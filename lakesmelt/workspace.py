@@ -46,7 +46,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def collect_names(names: DataFrame, what: str) -> list[str]:
+def collect_names(names: DataFrame, what: str) -> list:
     """Fetch the one column of ``names`` that a job plans with, such as those of columns or files.
 
     So many that they can only be data raise an error, rather than being fetched or cut short.

@@ -92,7 +92,7 @@ def test_a_late_earlier_message_moves_its_run_despite_a_stop(deliver, namespace,
     follow(message(0, MARCH, "a"))
     with stop_at(method, "announced_runs", afterwards=afterwards):
         follow(message(1, FEBRUARY, "a"))
-    counts = follow().read().drop("completed_month")
+    counts = follow().read()["dag_id", "completed_day", "run_count", "repeat_messages"]
     assert rows_of(counts) == [("flow", FEBRUARY.date(), 1, 1)]
 
 

@@ -177,6 +177,17 @@ def test_a_wider_file_needs_the_drop_option(spark, tmp_path, namespace):
     assert_same_rows(table.read().drop("_ingested_at"), [(2, "008", "x", str(path))])
 
 
+def test_a_later_file_is_read_in_the_stored_types_if_its_values_allow(spark, tmp_path, namespace):
+    path, table = tmp_path / "rows.csv", Table(spark, f"{namespace}.rows")
+    for records in ("x,1.5,1", "007,2,"):
+        path.write_text(f"word,real,whole\n{records}\n")
+        import_csv(str(path), table)
+    assert_same_rows(table.read()["word", "real", "whole"], [("007", 2.0, None)])
+    path.write_text("word,real,whole\nx,1.5,1.5\n")
+    with pytest.raises(SchemaMismatch, match="whole is double"):
+        import_csv(str(path), table)
+
+
 def test_datasets_that_differ_only_in_case_or_signs_get_different_tables():
     names = [bronze_table_name(dataset) for dataset in ("a_b", "a-b", "A_B", "a.b")]
     assert names[0] == "bronze_a_b"
