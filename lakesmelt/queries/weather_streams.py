@@ -7,10 +7,12 @@ from lakesmelt.plans.weather.points import POINT_KEYS, clean_points
 from lakesmelt.queries import sql_parts as sql
 from lakesmelt.queries.scratch import scratch_table
 from lakesmelt.sources.datasets import read_dataset
+from lakesmelt.sources.forecast_files import land_forecast_files, with_issue
 from lakesmelt.streaming import forecasts
-from lakesmelt.streaming.feeds import StreamingJob, replay
+from lakesmelt.streaming.feeds import StreamingJob, replay, split_by_arrival
 from lakesmelt.tables.catalog import scratch_namespace
 from lakesmelt.tables.loads import LOAD_COLUMN
+from lakesmelt.workspace import scratch_path
 
 
 def _replay_feed(spark: SparkSession, data_dir: str, job: StreamingJob) -> DataFrame:
@@ -28,6 +30,24 @@ def incremental_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 INCREMENTAL_FILE_INGEST_SQL = "SELECT * FROM raw_forecasts"
 
 
+def incremental_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze table after the issues landed as Latin-1 files in two deliveries, each loaded on arrival."""
+    raw_folder, progress = scratch_path(spark, "raw"), scratch_path(spark, "progress")
+    bronze = scratch_table(spark, "forecast_bronze")
+    for issues in split_by_arrival(with_issue(read_dataset(spark, data_dir, "raw_forecasts")), "issued_at"):
+        land_forecast_files(issues, raw_folder)
+        forecasts.ingest_new_csv_files(raw_folder, bronze, progress)
+    return bronze.read().withColumnRenamed("Date", "date_text")
+
+
+INCREMENTAL_CSV_INGEST_SQL = f"""
+WITH {sql.FEED}
+SELECT point_id, point_type_id, {sql.through_latin1_csv("date_text")} AS date_text,
+       {sql.without_nan("forecast_value")} AS forecast_value, issued_at, parameter
+FROM feed WHERE parameter IS NOT NULL
+"""
+
+
 def stream_forecast_denormalise(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table after each delivery was cleaned, joined to the locations and appended."""
     namespace = scratch_namespace(spark, "weather")

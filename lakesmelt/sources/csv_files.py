@@ -75,12 +75,15 @@ def read_csv(
 ) -> DataFrame:
     """Read files that share one header; a file with another header fails the read.
 
+    Missing trailing fields are null and surplus ones are ignored, unless the dialect's options set a ``mode``.
     ``types`` fixes the SQL type of some columns, for instance to keep leading zeros; a value that does not fit
     becomes null. The others are inferred from all their values, trying ``preferred_types`` first, which takes
     one more pass.
     """
     reader = spark.read.option("enforceSchema", False).options(**dialect.reader_options())
     text = nullify_missing(reader.csv(paths if isinstance(paths, str) else list(paths)), dialect.missing_words)
+    if not text.columns:
+        raise ValueError(f"Found no header in {paths}")
     fixed = types or {}
     kinds = {**infer_types(text, [name for name in text.columns if name not in fixed], preferred_types), **fixed}
     return text.select(*[named(name).try_cast(kinds[name]).alias(name) for name in text.columns])

@@ -6,7 +6,6 @@ of a file.
 """
 
 import re
-import uuid
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from urllib.parse import unquote
@@ -32,6 +31,7 @@ _FILE_NAME = rf"{_DAY_FOLDER}/{re.escape(FILE_PREFIX)}{COMPACT_TIME}\.([a-z0-9_]
 # Names that cannot leave their day folder, hide from a reader or be taken for a pattern.
 _STORABLE_NAME = rf"\A{_DAY_FOLDER}/(?![._])[^/\\:*?\[\]{{}}\p{{Cntrl}}]{{1,120}}\z"
 _UNSTORABLE_NAMES_FILE = "unnamed/rows.csv"
+_PART_KEYS = ("source_file", "part")
 _COLUMN_TYPES = {"point_id": "bigint", "point_type_id": "bigint", "Date": "string", "forecast_value": "double"}
 _TEXT_SCHEMA = ", ".join(f"{name} string" for name in _COLUMN_TYPES)
 
@@ -127,10 +127,11 @@ def read_forecast_files(
 
 
 def stream_forecast_files(spark: SparkSession, raw_folder: str, dialect: CsvDialect = WEATHER_DIALECT) -> DataFrame:
-    """The rows of all forecast files as a stream, like those of ``read_forecast_files``."""
+    """The rows of all well-named files as a stream, like those of ``read_forecast_files``."""
     reader = spark.readStream.schema(_TEXT_SCHEMA).options(recursiveFileLookup=True, **dialect.reader_options())
     text = reader.csv(f"{raw_folder}/{'[0-9]' * 8}/{FILE_PREFIX}*.csv")
-    return with_issue(_typed(text.withColumn("source_file", _name_in(F.col("_metadata.file_path"))), dialect))
+    named = text.withColumn("source_file", _name_in(F.col("_metadata.file_path")))
+    return with_issue(_typed(named, dialect)).dropna(subset="issued_at")
 
 
 def _name_in(file_uri: Column) -> Column:
@@ -149,31 +150,33 @@ def land_forecast_files(rows: DataFrame, raw_folder: str, dialect: CsvDialect =
     Each name becomes a folder with one part per input split, so a huge file is written and later read by
     many tasks. Rows whose name is no safe path are kept together in ``unnamed/rows.csv``.
     """
-    spark = rows.sparkSession
-    name = F.col("source_file")
+    spark, name = rows.sparkSession, F.col("source_file")
     parts = rows.withColumns(
         {
             "source_file": F.when(name.rlike(_STORABLE_NAME), name).otherwise(_UNSTORABLE_NAMES_FILE),
             "part": F.spark_partition_id(),
+            "date_text": dialect.encodable(F.col("date_text")),
         }
     )
-    part = ["source_file", "part"]
-    numbered = parts.withColumn("line", F.row_number().over(Window.partitionBy(*part).orderBy("part")))
+    writer = _with_own_headers(parts).write.options(**dialect.writer_options()).option("header", False)
+    with storage.temporary_folder(spark, raw_folder, "_incoming") as incoming:
+        writer.partitionBy(*_PART_KEYS).csv(incoming)
+        for folder in storage.list_names(spark, incoming):
+            if folder.startswith("source_file="):
+                final_name = unquote(folder.removeprefix("source_file="))
+                storage.move(spark, f"{incoming}/{folder}", f"{raw_folder}/{final_name}")
+
+
+def _with_own_headers(parts: DataFrame) -> DataFrame:
+    """The fields of each part as text, after a first record that is its header. Spark's own is the same for all."""
 
-    # Spark would give all files one header, so each part gets its own as a first record.
     def line(number: Column, *fields: Column) -> Column:
         texts = [text.cast("string").alias(column) for text, column in zip(fields, _COLUMN_TYPES, strict=True)]
         return F.struct(number.alias("line"), *texts)
 
-    header = line(F.lit(0), *map(F.lit, ("point_id", "point_type_id", "Date")), parameter_part_of(name))
+    parameter = parameter_part_of(F.col("source_file"))
+    header = line(F.lit(0), *map(F.lit, ("point_id", "point_type_id", "Date")), parameter)
     record = line(*map(F.col, ("line", "point_id", "point_type_id", "date_text", "forecast_value")))
     lines = F.when(F.col("line") == 1, F.array(header, record)).otherwise(F.array(record))
-
-    incoming = f"{raw_folder}/_incoming-{uuid.uuid4().hex}"
-    written = numbered.withColumn("date_text", dialect.encodable(F.col("date_text"))).select(*part, F.inline(lines))
-    ordered = written.sortWithinPartitions(*part, "line").drop("line")
-    ordered.write.partitionBy(*part).options(**{**dialect.writer_options(), "header": False}).csv(incoming)
-    for folder in storage.list_names(spark, incoming):
-        if folder.startswith("source_file="):
-            final_name = unquote(folder.removeprefix("source_file="))
-            storage.move(spark, f"{incoming}/{folder}", f"{raw_folder}/{final_name}")
+    numbered = parts.withColumn("line", F.row_number().over(Window.partitionBy(*_PART_KEYS).orderBy("part")))
+    return numbered.select(*_PART_KEYS, F.inline(lines)).sortWithinPartitions(*_PART_KEYS, "line").drop("line")

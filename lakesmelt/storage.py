@@ -1,11 +1,12 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakesmelt.workspace import scratch_path
+from lakesmelt.workspace import shared_folder
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -45,13 +46,20 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 @contextmanager
-def staged_copy(spark: SparkSession, rows: DataFrame, label: str) -> Iterator[tuple[str, DataFrame]]:
-    """Write ``rows`` to a new scratch folder, yield its path and content, and remove it afterwards.
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Yield a new path inside ``parent`` for the block to write to, and remove it once the block succeeds.
 
-    After a failure the folder stays, because it may hold the only complete copy of the rows.
+    After a failure the folder stays, because it may hold the only complete copy of some rows.
     """
-    folder = scratch_path(spark, label)
-    rows.write.parquet(folder)
-    yield folder, spark.read.schema(rows.schema).parquet(folder)
+    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+    yield folder
     file_system, location = _resolve(spark, folder)
     file_system.delete(location, True)
+
+
+@contextmanager
+def staged_copy(spark: SparkSession, rows: DataFrame, label: str) -> Iterator[tuple[str, DataFrame]]:
+    """Write ``rows`` to a temporary folder in the shared one, and yield its path and content."""
+    with temporary_folder(spark, shared_folder(spark), label) as folder:
+        rows.write.parquet(folder)
+        yield folder, spark.read.schema(rows.schema).parquet(folder)

@@ -5,13 +5,14 @@ import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Self
+from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakesmelt.functions.columns import named, quoted
+from lakesmelt.functions.text import empty_to_null
 from lakesmelt.session import shuffle_partitions
 from lakesmelt.storage import staged_copy
 from lakesmelt.tables.catalog import create_namespace
@@ -58,8 +59,7 @@ class Table:
     @classmethod
     def from_catalog(cls, spark: SparkSession, name: str) -> Self:
         """An existing table, with the partitioning that the catalog records."""
-        columns = spark.catalog.listColumns(name)
-        return cls(spark, name, tuple(column.name for column in columns if column.isPartition))
+        return cls(spark, name, _stored_layout(spark, name)[1])
 
     @property
     def namespace(self) -> str:
@@ -83,15 +83,17 @@ class Table:
         return report
 
     def fitted(self, rows: DataFrame) -> DataFrame:
-        """``rows`` in the stored schema. A missing table is first created, empty, with their schema."""
-        if not self.exists():
+        """Get the table ready for ``rows`` and return them in its schema. A missing table is created, empty."""
+        if self.exists():
+            self.recover()
+        else:
             self._create_like(rows)
         return conform(rows, self.read().schema, self.name)
 
     def replace(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Drop the table if it exists and create it from ``rows``, so that their schema wins."""
         self._create_like(rows)
-        self._insert(rows, "static", layout)
+        self._insert((layout or self._by_partition)(rows), "static")
 
     def overwrite(self, rows: DataFrame, *, drop_if_exists: bool = False) -> None:
         """Replace all rows and keep the stored schema, unless the caller opts to drop the table.
@@ -101,7 +103,7 @@ class Table:
         if drop_if_exists:
             self.replace(rows)
         else:
-            self._insert(self.fitted(rows), "static")
+            self._insert(self._by_partition(self.fitted(rows)), "static")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` and leave the stored ones as they are."""
@@ -117,8 +119,9 @@ class Table:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
 
     def partition_name(self) -> Column:
-        """The partition of a row, as an array."""
-        return F.array(*[named(name).cast("string") for name in self.partition_by]).cast("array<string>")
+        """The partition of a row, as an array. Spark files empty text under null."""
+        values = [empty_to_null(named(name).cast("string")) for name in self.partition_by]
+        return F.array(*values).cast("array<string>")
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` fall in. Only their names are fetched, one per table folder."""
@@ -132,7 +135,7 @@ class Table:
 
     def overwrite_filled_partitions(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Replace the partitions that ``rows`` fall in. All others stay untouched."""
-        self._insert(self.fitted(rows), "dynamic", layout)
+        self._insert((layout or self._by_partition)(self.fitted(rows)), "dynamic")
 
     def overwrite_partitions(
         self, rows: DataFrame, partitions: Sequence[Partition], layout: Layout | None = None
@@ -141,15 +144,7 @@ class Table:
 
         Those of them that get no row are dropped. All other partitions stay untouched.
         """
-        written = Observation()
-
-        def observed(fitted: DataFrame) -> DataFrame:
-            names = F.collect_set(self.partition_name()).alias("names")
-            return (layout or self._by_partition)(fitted).observe(written, names)
-
-        self.overwrite_filled_partitions(rows, observed)
-        filled = set(map(tuple, written.get["names"]))
-        self.drop_partitions([partition for partition in partitions if partition not in filled])
+        self._swap(self.fitted(rows), partitions, layout or self._by_partition)
 
     def drop_partitions(self, partitions: Sequence[Partition]) -> None:
         """Remove ``partitions`` from the table."""
@@ -182,7 +177,7 @@ class Table:
             self._finish_rewrite(staged, partitions, layout)
 
     def recover(self) -> None:
-        """Finish a rewrite that stopped midway. Call this before reading rows that will be rewritten."""
+        """Finish a rewrite that stopped midway. Writes do so themselves; call it before reading rows to rewrite."""
         pending = self.properties().get(_PENDING_REWRITE)
         if pending:
             log.warning("Finishing an interrupted rewrite of %s", self.name)
@@ -190,12 +185,16 @@ class Table:
             staged = self.spark.read.parquet(rewrite["folder"])
             self._finish_rewrite(staged, [tuple(values) for values in rewrite["partitions"]], None)
 
-    def _finish_rewrite(
-        self, staged: DataFrame, partitions: Sequence[Partition], layout: Layout | None
-    ) -> None:
-        self.overwrite_partitions(staged, partitions, layout or self._by_ranges)
+    def _finish_rewrite(self, staged: DataFrame, partitions: Sequence[Partition], layout: Layout | None) -> None:
+        self._swap(staged, partitions, layout or self._by_ranges)
         self.spark.sql(f"ALTER TABLE {self.name} UNSET TBLPROPERTIES ('{_PENDING_REWRITE}')")
 
+    def _swap(self, rows: DataFrame, partitions: Sequence[Partition], layout: Layout) -> None:
+        written = Observation()
+        self._insert(layout(rows).observe(written, F.collect_set(self.partition_name()).alias("names")), "dynamic")
+        filled = set(map(tuple, written.get["names"]))
+        self.drop_partitions([partition for partition in partitions if partition not in filled])
+
     def _create_like(self, rows: DataFrame) -> None:
         """Register the table before filling it, so that a stopped first load leaves no orphan folder."""
         create_namespace(self.spark, self.namespace)
@@ -213,9 +212,19 @@ class Table:
         splits = rows.withColumn("_split", F.spark_partition_id())
         return splits.repartitionByRange(shuffle_partitions(self.spark), *self.partition_by, "_split").drop("_split")
 
-    def _insert(self, rows: DataFrame, overwrite_mode: str, layout: Layout | None = None) -> None:
+    def _insert(self, rows: DataFrame, overwrite_mode: Literal["static", "dynamic"]) -> None:
+        # On any other kind of table, a dynamic overwrite could reach beyond the partitions that are meant.
+        if overwrite_mode == "dynamic" and _stored_layout(self.spark, self.name) != ("parquet", self.partition_by):
+            raise ValueError(f"{self.name} is not a Parquet table partitioned by {list(self.partition_by)}")
         rows.sparkSession.sql(
             f"INSERT OVERWRITE {self.name} WITH ('partitionOverwriteMode' = '{overwrite_mode}') "
             "BY NAME SELECT * FROM {rows}",
-            rows=(layout or self._by_partition)(rows),
+            rows=rows,
         )
+
+
+def _stored_layout(spark: SparkSession, name: str) -> tuple[str | None, tuple[str, ...]]:
+    """The file format and the partition columns of a table, according to the catalog."""
+    ((text,),) = spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()
+    description = json.loads(text)
+    return description.get("provider"), tuple(description.get("partition_columns", ()))

@@ -74,3 +74,17 @@ def test_kafka_records_become_messages(spark):
     messages = from_kafka_records(spark.createDataFrame([record], schema))
     assert messages.dtypes == spark.createDataFrame([], MESSAGE_SCHEMA).dtypes
     assert rows_of(messages) == [(2, 17, datetime(2026, 3, 29, 2, 30), b"k", b"v")]
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize(("encoding", "written_as"), [("utf-8", "utf-8-sig"), ("latin-1", "latin-1")])
+def test_a_header_may_have_a_byte_order_mark_or_latin1_letters(spark, tmp_path, multi_line, encoding, written_as):
+    (tmp_path / "rows.csv").write_bytes("Höhe,a.b\r\n007,é\r\n".encode(written_as))
+    rows = read_csv(spark, str(tmp_path), CsvDialect(encoding=encoding, multi_line=multi_line), {"Höhe": "string"})
+    assert (rows.columns, rows_of(rows)) == (["Höhe", "a.b"], [("007", "é")])
+
+
+def test_a_file_without_a_header_is_refused(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text("\n")
+    with pytest.raises(ValueError, match="no header"):
+        read_csv(spark, str(tmp_path))

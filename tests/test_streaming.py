@@ -83,7 +83,7 @@ def test_a_withdrawn_warning_is_not_revived_by_an_older_issue(deliver, namespace
 
 
 @pytest.mark.parametrize(
-    ("method", "afterwards"), [("set_properties", False), ("overwrite_partitions", False), ("drop_partitions", True)]
+    ("method", "afterwards"), [("set_properties", False), ("_swap", False), ("drop_partitions", True)]
 )
 def test_a_late_earlier_message_moves_its_run_despite_a_stop(deliver, namespace, progress, method, afterwards):
     def follow(*messages):

@@ -72,7 +72,7 @@ def test_a_merge_moves_keys_and_touches_only_their_partitions(spark, table, rows
 
 
 def test_a_merge_that_stops_while_partitions_are_swapped_loses_nothing(table, rows):
-    with stop_at("overwrite_partitions", "things"):
+    with stop_at("_swap", "things"):
         merge(table, rows([(5, 1, "a")]), newest)
     table.drop_partitions([("a",)])
     merge(table, rows([(6, 1, "b")]), newest)
@@ -80,6 +80,20 @@ def test_a_merge_that_stops_while_partitions_are_swapped_loses_nothing(table, ro
     assert table.properties() == {}
 
 
+def test_an_interrupted_rewrite_never_undoes_a_later_load(table, rows):
+    with stop_at("_swap", "things"):
+        merge(table, rows([(5, 1, "a")]), newest)
+    table.append(rows([(6, 1, "a")]))
+    table.recover()
+    assert_same_rows(table.read(), [*ROWS, (5, 1, "a"), (6, 1, "a")])
+
+
+def test_partitions_are_not_replaced_in_a_table_that_is_partitioned_otherwise(spark, table, rows):
+    with pytest.raises(ValueError, match="partitioned by"):
+        Table(spark, table.name, ("id",)).overwrite_partitions(rows([(9, 1, "a")]), [("9",)])
+    assert_same_rows(table.read(), ROWS)
+
+
 def test_loads_are_added_once_and_leave_earlier_files_alone(spark, namespace, rows):
     table = load_table(spark, f"{namespace}.loads")
     assert append_load(table, rows(ROWS[:1]), 1)
@@ -96,7 +110,7 @@ def test_compaction_keeps_all_rows_even_after_a_stop(spark, namespace, partition
     content = spark.range(3000, numPartitions=6).selectExpr("id % 700 AS id", "nullif(id % 3, 0) AS part")
     Table(spark, f"{namespace}.small", partition_by).replace(content, as_read)
     table = Table.from_catalog(spark, f"{namespace}.small")
-    with stop_at("overwrite_partitions", "small"):
+    with stop_at("_swap", "small"):
         compact(table)
     table.drop_partitions([("1",)])
     compact(table)

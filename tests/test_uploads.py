@@ -172,9 +172,9 @@ def test_a_wider_file_needs_the_drop_option(spark, tmp_path, namespace):
     path.write_text("a;code;extra\n2;008;x\n")
     with pytest.raises(SchemaMismatch, match="extra"):
         import_csv(str(path), table, dialect, {"code": "string"})
-    assert_same_rows(table.read().drop("_ingested_at"), [(1, "007", str(path))])
+    assert_same_rows(table.read().drop("_ingested_at"), [(1, "007", f"file:{path}")])
     import_csv(str(path), table, dialect, {"code": "string"}, drop_if_exists=True)
-    assert_same_rows(table.read().drop("_ingested_at"), [(2, "008", "x", str(path))])
+    assert_same_rows(table.read().drop("_ingested_at"), [(2, "008", "x", f"file:{path}")])
 
 
 def test_a_later_file_is_read_in_the_stored_types_if_its_values_allow(spark, tmp_path, namespace):
