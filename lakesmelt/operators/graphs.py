@@ -5,7 +5,6 @@ to the shared folder, so neither long chains nor lost executors make them start
 """
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,44 +15,44 @@ from lakesmelt.workspace import materialise
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
-    """For every ``node`` linked to another, a ``group`` label: some one node of its connected group.
+    """For every ``node`` that is connected to a smaller one, the smallest of those as its ``group``.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, "In-database Connected Component Analysis",
-    2020). In each pass every node moves to whichever of itself and its neighbours has the smallest hash.
-    That choice is an aggregate, so a node with very many links is never gathered in one task.
+    In each pass, every node hooks onto its smallest neighbour, and the trees so formed collapse into their
+    roots, after Shiloach and Vishkin, "An O(log n) Parallel Connectivity Algorithm" (1982). The choice is an
+    aggregate, so a node with very many links is never gathered in one task.
     """
-    moves = []
+    groups = None
     remaining = materialise(_simplified(links), "links")
-    for number in count():
-        move = materialise(_choose_moves(remaining, seed=number), "moves")
-        moves.append(move)
-        remaining = materialise(_simplified(_moved(_moved(remaining, "source", move), "target", move)), "links")
-        if remaining.isEmpty():
-            break
-
-    # Later passes are the smaller ones, so following the moves backwards joins each table only once.
-    groups = moves.pop()
-    while moves:
-        groups = _moved(moves.pop(), "group", groups)
+    while groups is None or not remaining.isEmpty():
+        hooks = remaining.groupBy(F.col("target").alias("node")).agg(F.min("source").alias("group"))
+        roots = materialise(_follow_to_roots(hooks), "roots")
+        groups = roots if groups is None else _moved(groups, "group", roots).unionByName(roots)
+        remaining = materialise(_simplified(_moved(_moved(remaining, "source", roots), "target", roots)), "links")
     return groups
 
 
-def _choose_moves(links: DataFrame, seed: int) -> DataFrame:
-    ends = links.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("to")) for end in ends.columns]
-    # A node with a single link goes by plain order instead, which folds a star into its smallest node at once.
-    choice = F.when(F.count("*") == 1, F.min(F.least(*ends.columns))).otherwise(F.min(F.least(*ranked))["to"])
-    return ends.groupBy("node").agg(choice.alias("group"))
+def _follow_to_roots(hooks: DataFrame) -> DataFrame:
+    """Point each node at the root of its tree. Only the inner nodes iterate, each time going four times as far."""
+    inner = hooks.join(hooks.select(F.col("group").alias("node")).distinct(), "node", "left_semi")
+    inner = materialise(inner, "hooks")
+    while not inner.join(inner.select(F.col("node").alias("group")), "group", "left_semi").isEmpty():
+        farther = inner
+        for _ in range(3):
+            farther = _moved(farther, "group", inner)
+        inner = materialise(farther, "hooks")
+    return _moved(hooks, "group", inner)
 
 
 def _simplified(links: DataFrame) -> DataFrame:
+    """Each link once, from its smaller to its larger end."""
     ends = ("source", "target")
     proper = links.where(F.col("source") != F.col("target"))
     return proper.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
 
 
-def _moved(rows: DataFrame, column: str, move: DataFrame) -> DataFrame:
-    steps = move.select(F.col("node").alias(column), F.col("group").alias("_to"))
+def _moved(rows: DataFrame, column: str, hooks: DataFrame) -> DataFrame:
+    """``rows`` with the node in ``column`` replaced by the one that it hooks onto, if any."""
+    steps = hooks.select(F.col("node").alias(column), F.col("group").alias("_to"))
     return rows.join(steps, column, "left").withColumn(column, F.coalesce("_to", column)).drop("_to")
 
 

@@ -134,8 +134,8 @@ def test_unbroken_runs(hourly):
     assert_same_rows(series.unbroken_runs(frame, ["key"], "time", "value"), expected)
 
 
-def test_connected_groups_of_a_chain_a_star_and_loners(spark):
-    chain = Random(6).sample(range(200), 200)
+@pytest.mark.parametrize("chain", [range(200), Random(6).sample(range(200), 200)], ids=["sorted", "shuffled"])
+def test_connected_groups_of_a_chain_a_star_and_loners(spark, chain):
     shared = [(node, f"link {at + step}") for at, node in enumerate(chain) for step in (0, 1)]
     shared += [(node, "hub") for node in range(200, 500)] + [(500, "own")]
     links = graphs.links_through(spark.createDataFrame(shared, "id bigint, value string"), "id", ["value"])
