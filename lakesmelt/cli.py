@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 from lakesmelt.operators.ranking import preview_rows
 from lakesmelt.plans.customers.job import CustomerJob
+from lakesmelt.plans.customers.layers import gold_table, silver_table
+from lakesmelt.plans.customers.updates import apply_updates, read_updates
 from lakesmelt.plans.imports import import_csv
 from lakesmelt.plans.weather.jobs import RawZone, WeatherJobs
 from lakesmelt.plans.weather.loads import ingest_days, issue_day_table
@@ -38,7 +40,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
-    return SparkSession.getActiveSession() or build_session(master=options.master, settings=dict(options.conf))
+    spark = SparkSession.getActiveSession() or build_session(master=options.master, settings=dict(options.conf))
+    if options.command is not _query and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("The catalog is in memory, so no later command will know the tables that this one writes")
+    return spark
 
 
 def _topic(spark: SparkSession, address: str) -> Topic:
@@ -60,6 +65,13 @@ def _customers(options: argparse.Namespace) -> None:
     job.resume(options.run_id, options.logical_date)
 
 
+def _updates(options: argparse.Namespace) -> None:
+    """Merge an export of changed customers into the stored silver and gold tables."""
+    spark = _session(options)
+    tables = silver_table(spark, options.namespace), gold_table(spark, options.namespace)
+    apply_updates(read_updates(spark, options.source), *tables)
+
+
 def _points(options: argparse.Namespace) -> None:
     """Refresh the location tables."""
     WeatherJobs(_session(options), options.namespace, options.separator).refresh_points(options.source)
@@ -180,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     announced = ("--topic", "--run-id", "--logical-date")
     add("import", _import, "paths", "--table", "--separator", "--encoding", "--type", "--drop-if-exists", separator=",")
     add("customers", _customers, "source", "--namespace", *announced)
+    add("updates", _updates, "source", "--namespace")
     add("points", _points, "source", "--namespace", "--separator")
     add("forecasts", _forecasts, "source", "--namespace", "--separator", "--day", "--parameter")
     add("weather", _weather, "source", "--namespace", "--separator", *announced)

@@ -28,6 +28,7 @@ EXPORT_TYPES = {
 }
 REQUIRED_COLUMNS = ("id", "name", "email")
 SUMMARY_KEYS = ["country", "signup_year"]
+CLEANED_AT, AGGREGATED_AT = "_cleaned_at", "_aggregated_at"
 
 
 def bronze_table(spark: SparkSession, namespace: str) -> Table:

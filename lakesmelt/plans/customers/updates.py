@@ -1,35 +1,44 @@
 """Following later exports of changed customers instead of refreshing everything."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesmelt.operators.cleaning import stamp
 from lakesmelt.operators.joins import join_null_safe
 from lakesmelt.operators.ranking import keep_greatest
 from lakesmelt.operators.sequencing import in_sequence
-from lakesmelt.plans.customers.layers import SUMMARY_KEYS, clean_customers, summarise_revenue
+from lakesmelt.plans.customers.layers import (
+    AGGREGATED_AT,
+    CLEANED_AT,
+    EXPORT_DIALECT,
+    EXPORT_TYPES,
+    SUMMARY_KEYS,
+    clean_customers,
+    summarise_revenue,
+)
+from lakesmelt.sources.csv_files import read_csv
 from lakesmelt.tables.merge import PendingMerge, staged_merge
 from lakesmelt.tables.table import Table
 from lakesmelt.workspace import materialise
 
-UPDATE_ORDER = ("exported_at", "update_seq")
+UPDATE_TYPES = {"exported_at": "timestamp_ntz", "update_seq": "bigint"}
+UPDATE_ORDER = tuple(UPDATE_TYPES)
 TRACKED_COLUMNS = ("email", "country", "revenue")
 
 
-def store_first_export(export: DataFrame, silver: Table, gold: Table | None = None) -> None:
-    """Start silver, and gold if given, from a full export, ready to take updates."""
-    never_updated = {"exported_at": F.lit(None).cast("timestamp_ntz"), "update_seq": F.lit(None).cast("bigint")}
-    silver.replace(clean_customers(export).withColumns(never_updated))
-    if gold:
-        gold.replace(summarise_revenue(silver.read()))
+def read_updates(spark: SparkSession, source: str) -> DataFrame:
+    """A CSV export of changed customers: whole rows, each with its arrival number and time of export."""
+    return read_csv(spark, source, EXPORT_DIALECT, EXPORT_TYPES | UPDATE_TYPES)
 
 
 def apply_updates(updates: DataFrame, silver: Table, gold: Table | None = None) -> None:
-    """Merge ``updates`` into silver, and recompute the gold groups that their customers leave or enter.
+    """Merge ``updates`` into the stored silver, and recompute the gold groups that their customers leave or enter.
 
-    The newest update of an id replaces all rows of that id. Silver remembers which update that was, so an
-    older one that arrives later, or the same one again, changes nothing.
+    The newest update of an id replaces all rows of that id. Silver gains two columns to remember which update
+    that was, so an older one that arrives later, or the same one again, changes nothing.
     """
-    changes = keep_greatest(clean_customers(updates), ["id"], UPDATE_ORDER)
+    silver.add_columns(UPDATE_TYPES)
+    changes = stamp(keep_greatest(clean_customers(updates), ["id"], UPDATE_ORDER), CLEANED_AT)
     with staged_merge(silver, changes, _newest_per_id, moving_keys=["id"]) as pending:
         if gold:
             _update_groups(gold, silver, pending)
@@ -37,7 +46,9 @@ def apply_updates(updates: DataFrame, silver: Table, gold: Table | None = None)
 
 def _newest_per_id(customers: DataFrame) -> DataFrame:
     is_update = F.col("update_seq").isNotNull()
-    updated = keep_greatest(customers.where(is_update), ["id"], UPDATE_ORDER)
+    # Of two copies of one update, the one that was cleaned first stays.
+    ranked = customers.where(is_update).withColumn("_seniority", -F.unix_micros(CLEANED_AT))
+    updated = keep_greatest(ranked, ["id"], [*UPDATE_ORDER, "_seniority"]).drop("_seniority")
     untouched = join_null_safe(customers.where(~is_update), updated.select("id"), ["id"], "left_anti")
     return untouched.unionByName(updated)
 
@@ -56,7 +67,7 @@ def _update_groups(gold: Table, silver: Table, pending: PendingMerge) -> None:
     gold.recover()
     countries = gold.partitions_of(groups)
     kept = join_null_safe(gold.read().where(gold.within(countries)), groups, SUMMARY_KEYS, "left_anti")
-    gold.rewrite_partitions(kept.unionByName(summarise_revenue(members)), countries)
+    gold.rewrite_partitions(kept.unionByName(stamp(summarise_revenue(members), AGGREGATED_AT)), countries)
 
 
 def customer_versions(updates: DataFrame) -> DataFrame:

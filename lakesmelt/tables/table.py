@@ -109,6 +109,13 @@ class Table:
         """Add ``rows`` and leave the stored ones as they are."""
         self._by_partition(self.fitted(rows)).write.insertInto(self.name)
 
+    def add_columns(self, types: Mapping[str, str]) -> None:
+        """Add those of the columns that the table lacks. Stored rows are not rewritten; they read as null there."""
+        stored = self.read().columns
+        missing = [f"{quoted(name)} {kind}" for name, kind in types.items() if name not in stored]
+        if missing:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({', '.join(missing)})")
+
     def set_properties(self, properties: Mapping[str, str]) -> None:
         """Record ``properties`` with the table in the catalog."""
         for key, value in properties.items():

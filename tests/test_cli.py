@@ -6,6 +6,8 @@ from lakesmelt.cli import main
 from tests.comparison import rows_of
 from tests.raw_zone import write_raw_zone
 
+CUSTOMER_HEADER = "id,name,email,age,country,revenue,signup_date"
+
 
 def run(*arguments):
     main([str(argument) for argument in arguments])
@@ -22,15 +24,20 @@ def test_import_preview_and_inventory(spark, tmp_path, namespace, capsys):
     assert "code,n,_ingested_at,_source_file" in shown
 
 
-def test_customers_then_consume(spark, tmp_path, namespace):
+def test_customer_commands(spark, tmp_path, namespace):
     export = tmp_path / "customers.csv"
-    export.write_text("id,name,email,age,country,revenue,signup_date\n1,Ona,ona@x.test,30,CH,5,2023-01-15\n")
+    export.write_text(f"{CUSTOMER_HEADER}\n1,Ona,ona@x.test,30,CH,5,2023-01-15\n")
     places = ("--namespace", namespace, "--topic", tmp_path / "topic")
     run("customers", export, *places, "--run-id", "nightly", "--logical-date", "2026-03-01T01:00+01:00")
     run("consume", *places, "--progress", tmp_path / "progress")
     announced = spark.table(f"{namespace}.topic_events").selectExpr("run_id", "string(logical_date)", "gold_table")
     assert rows_of(announced) == [("nightly", "2026-03-01 00:00:00", f"{namespace}.gold_customer_summary")]
 
+    changes = tmp_path / "updates.csv"
+    changes.write_text(f"update_seq,{CUSTOMER_HEADER},exported_at\n1,1,Ona,ona@x.test,30,DE,7,,2026-03-02 06:00:00\n")
+    run("updates", changes, "--namespace", namespace)
+    assert rows_of(spark.table(f"{namespace}.gold_customer_summary")["country", "total_revenue"]) == [("DE", 7.0)]
+
 
 def test_weather_commands(spark, tmp_path, namespace):
     raw = write_raw_zone(tmp_path / "raw")

@@ -16,7 +16,7 @@ from lakesmelt.plans.customers.identity import likely_duplicates
 from lakesmelt.plans.customers.job import CustomerJob, land_export
 from lakesmelt.plans.customers.reports import export_sorted
 from lakesmelt.plans.customers.revenue_model import estimate_revenue, revenue_examples
-from lakesmelt.plans.customers.updates import apply_updates, store_first_export
+from lakesmelt.plans.customers.updates import apply_updates
 from lakesmelt.queries import customer_loads, customer_reports
 from lakesmelt.sources.datasets import read_dataset
 from lakesmelt.sources.topics import FileTopic
@@ -93,9 +93,9 @@ def test_a_resumed_run_does_not_build_on_a_layer_that_was_replaced_since(spark,
     assert_same_rows(summary(job.gold), GOLD)
 
 
-def test_updates_may_come_late_twice_or_after_a_stop(spark, namespace):
-    silver, gold = layers.silver_table(spark, namespace), layers.gold_table(spark, namespace)
-    store_first_export(spark.createDataFrame(EXPORT + EXPORT[3:], EXPORT_SCHEMA), silver, gold)
+def test_updates_may_come_late_twice_or_after_a_stop(spark, job):
+    job.run("full", export=spark.createDataFrame(EXPORT + EXPORT[3:], EXPORT_SCHEMA))
+    silver, gold = job.silver, job.gold
     schema = f"update_seq bigint, {EXPORT_SCHEMA}, exported_at timestamp_ntz"
     newer = [
         (1, 4, "Rue Marn", "rue@x.test", None, "DE", "8", "2024-01-01", datetime(2026, 3, 2)),
@@ -104,8 +104,10 @@ def test_updates_may_come_late_twice_or_after_a_stop(spark, namespace):
     older = [(3, 4, "Rue Marn", "rue@x.test", "9", "FR", "9", "2022-01-01", datetime(2026, 3, 1))]
     with stop_at("set_properties", "silver_customers"):
         apply_updates(spark.createDataFrame(newer, schema), silver, gold)
-    for load in (newer, older + newer[1:]):
-        apply_updates(spark.createDataFrame(load, schema), silver, gold)
+    apply_updates(spark.createDataFrame(newer, schema), silver, gold)
+    settled = rows_of(silver.read())
+    apply_updates(spark.createDataFrame(older + newer[1:], schema), silver, gold)
+    assert_same_rows(silver.read(), settled)
     assert_same_rows(silver.read().select("id", "update_seq"), [(1, 2), (2, None), (4, 1)])
     assert_same_rows(
         summary(gold), [("CH", 2023, 2, 40.0, 20.0, 30.0, 40.0, 0.0), ("DE", 2024, 1, 8.0, 8.0, None, 8.0, 8.0)]
