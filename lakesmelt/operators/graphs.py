@@ -64,10 +64,11 @@ def label_groups(members: DataFrame, member: str, node: str, links: DataFrame) -
     groups = connected_groups(links).withColumnsRenamed({"node": node, "group": "_group"})
     labelled = members.join(groups, node, "left").withColumn("_group", F.coalesce("_group", node))
     labelled = materialise(labelled, "groups")
-    sizes = labelled.groupBy("_group").agg(
-        F.min(member).alias("first_member"), F.count("*").alias("group_size")
-    )
-    return lookup_join(labelled, sizes, ["_group"]).drop("_group")
+    sizes = labelled.groupBy("_group").agg(F.min(member).alias("first_member"), F.count("*").alias("group_size"))
+    # Most members are alone, and leaving them out keeps the lookup small.
+    shared = materialise(sizes.where(F.col("group_size") > 1), "sizes")
+    defaults = {"first_member": F.coalesce("first_member", member), "group_size": F.coalesce("group_size", F.lit(1))}
+    return lookup_join(labelled, shared, ["_group"]).withColumns(defaults).drop("_group")
 
 
 def links_through(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:

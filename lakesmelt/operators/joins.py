@@ -21,7 +21,9 @@ _SALTED_KEYS = 1000
 _PIECES_PER_TASK = 4
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: Literal["inner", "left", "left_semi", "left_anti"]
+) -> DataFrame:
     """``left.join(right, keys, how)``, except that null keys match each other.
 
     Unless one side is broadcast, both get a shuffle of their own, even one that was just grouped by ``keys``.
@@ -29,10 +31,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     """
     aliases = {key: f"_right_{key}" for key in keys}
     matches = all_of(named(key).eqNullSafe(named(alias)) for key, alias in aliases.items())
-    joined = left.join(right.withColumnsRenamed(aliases), matches, how)
-    if how in ("right", "full"):
-        joined = joined.withColumns({key: F.coalesce(named(key), named(aliases[key])) for key in keys})
-    return joined.drop(*aliases.values())
+    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
 def measured_bytes(rows: DataFrame) -> int:

@@ -15,6 +15,7 @@ from lakesmelt.operators.graphs import shortest_paths
 from lakesmelt.sources.literals import literal_rows
 from lakesmelt.sources.topics import Topic
 
+# The message format that consumers of the topic rely on.
 COMPLETION_EVENT = "PIPELINE_COMPLETE"
 SUCCESS = "success"
 RUN_KEYS = ["dag_id", "run_id"]

@@ -5,6 +5,7 @@ overlap and rows are sent again or corrected, so reports first settle on one val
 """
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,7 +88,7 @@ def issued_forecasts(feed: DataFrame, parameters: Sequence[str] | None = None) -
     return keep_greatest(usable_forecasts(feed, parameters), [*SLOT_KEYS, "issued_at"], _PRECEDENCE[1:])
 
 
-def with_point(values: DataFrame, per_point: DataFrame, how: str = "inner") -> DataFrame:
+def with_point(values: DataFrame, per_point: DataFrame, how: Literal["inner", "left"] = "inner") -> DataFrame:
     """Join settled values to one row per point.
 
     A point that floods the feed is down to one row per slot by now, so unlike ``denormalise`` this needs no

@@ -115,10 +115,14 @@ def store_by_landing_hour(table: Table, feed: DataFrame) -> None:
     Each hour of the day gets tasks of its own, more of them the busier it is.
     """
     hour = F.hour("landed_at")
-    hourly = [F.count_if(hour == number) for number in range(24)]
-    last_split, *counts = feed.withColumn("split", F.spark_partition_id()).agg(F.max("split"), *hourly).first()
-    tasks = [math.ceil(count / sum(counts) * (last_split + 1)) if count else 1 for count in counts]
-    first_tasks = list(accumulate(tasks, initial=0))
-    task = F.lit(first_tasks)[hour] + F.pmod(F.hash(*feed.columns), F.lit(tasks)[hour])
-    rows = feed.withColumn("landing_day", F.col("landed_at").cast("date"))
-    table.replace(rows, lambda arranged: arranged.repartitionById(sum(tasks), task))
+    hours = feed.withColumn("split", F.spark_partition_id()).groupBy(hour).agg(F.count("*"), F.max("split")).collect()
+    total, tasks = sum(count for _, count, _ in hours), [1] * 24
+    for number, count, last_split in hours:
+        tasks[number] = math.ceil(count / total * (last_split + 1))
+    first_task = F.lit(list(accumulate(tasks, initial=0)))[hour]
+    task = first_task + F.pmod(F.hash(*feed.columns, F.spark_partition_id()), F.lit(tasks)[hour])
+
+    def by_hour(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_task", task).repartitionById(sum(tasks), "_task").drop("_task")
+
+    table.replace(feed.withColumn("landing_day", F.col("landed_at").cast("date")), by_hour)

@@ -17,7 +17,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every expression more than doubles the time to build a plan.
+    # Recording the Python call site of every expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a skewed join even where that costs another shuffle: one key may hold a third of a table.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

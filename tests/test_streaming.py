@@ -54,6 +54,14 @@ def test_deliveries_hold_every_row_once_and_in_order(spark):
     assert [row for delivery in deliveries for row in delivery] == sorted(rows_of(rows.fillna(-1)))
 
 
+def test_a_backlog_may_be_taken_in_several_batches(spark, deliver, tmp_path, namespace, progress):
+    for offset, time in enumerate((MARCH, FEBRUARY, FEBRUARY)):
+        deliver(MESSAGE_SCHEMA, message(offset, time, f"run {offset}"))
+    backlog = Feed(spark, str(tmp_path / "feed"), MESSAGE_SCHEMA).stream(max_bytes_per_batch=1)
+    assert rows_of(events.follow_freshness(backlog, namespace, progress).read()) == [("t", "flow", "run 0", MARCH, 3)]
+    assert len(list((tmp_path / "progress" / "commits").glob("[0-9]"))) == 3
+
+
 def test_only_new_csv_files_are_loaded(spark, tmp_path, namespace, progress):
     folder, bronze = write_raw_zone(tmp_path / "raw"), Table(spark, f"{namespace}.bronze")
     assert forecasts.ingest_new_csv_files(folder, bronze, progress).read().count() == 4

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakesmelt.operators.ranking import keep_greatest
+from lakesmelt.plans.weather.loads import landing_day_table, store_by_landing_hour
 from lakesmelt.queries.tables import table_snapshot_expiry
 from lakesmelt.queries.weather_loads import forecast_table_compaction
 from lakesmelt.sources.datasets import read_dataset
@@ -131,6 +132,13 @@ def test_compacting_the_feed(spark, data_dir):
     assert all(files_before[day] >= hours for day, *_, hours in expected)
 
 
+def test_no_hourly_file_holds_two_landing_hours(spark, small_dir, namespace):
+    table = landing_day_table(spark, f"{namespace}.hourly")
+    store_by_landing_hour(table, read_dataset(spark, small_dir, "raw_forecasts").repartition(3))
+    files = table.read().selectExpr("_metadata.file_path", "hour(landed_at)").distinct()
+    assert files.count() == len(files_of(table))
+
+
 def test_expiry_removes_only_files_that_no_kept_version_uses(spark, namespace, rows):
     table = VersionedTable(spark, f"{namespace}.things")
     table.refresh(rows(ROWS[:1]))
