@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import SparkSession
@@ -23,10 +24,9 @@ from lakesmelt.streaming.events import consume_messages
 from lakesmelt.streaming.forecasts import ingest_new_csv_files
 from lakesmelt.tables.catalog import take_inventory
 from lakesmelt.tables.compaction import compact
+from lakesmelt.tables.saved_catalog import saved_catalog
 from lakesmelt.tables.table import Table
 
-log = logging.getLogger(__name__)
-
 _KAFKA_SCHEME = "kafka://"
 _TOPIC_HELP = f"a folder, or {_KAFKA_SCHEME}SERVERS/TOPIC"
 
@@ -36,14 +36,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lakesmelt").setLevel(logging.INFO)
-    options.command(options)
-
-
-def _session(options: argparse.Namespace) -> SparkSession:
-    spark = SparkSession.getActiveSession() or build_session(master=options.master, settings=dict(options.conf))
-    if options.command is not _query and spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        log.warning("The catalog is in memory, so no later command will know the tables that this one writes")
-    return spark
+    if options.command is _queries:
+        _queries()
+    elif spark := SparkSession.getActiveSession():
+        options.command(spark, options)
+    else:
+        spark = build_session(master=options.master, settings=dict(options.conf))
+        # The tables of a query are scratch, so no later command needs to know them.
+        with nullcontext() if options.command is _query else saved_catalog(spark):
+            options.command(spark, options)
 
 
 def _topic(spark: SparkSession, address: str) -> Topic:
@@ -52,89 +53,85 @@ def _topic(spark: SparkSession, address: str) -> Topic:
     return FileTopic(spark, address)
 
 
-def _import(options: argparse.Namespace) -> None:
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load CSV files into a bronze table."""
-    table, dialect = Table(_session(options), options.table), CsvDialect(options.separator, options.encoding)
+    table, dialect = Table(spark, options.table), CsvDialect(options.separator, options.encoding)
     import_csv(options.paths, table, dialect, dict(options.type), drop_if_exists=options.drop_if_exists)
 
 
-def _customers(options: argparse.Namespace) -> None:
+def _customers(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh the customer tables and announce it. The same run id resumes a run that stopped."""
-    spark = _session(options)
     job = CustomerJob(spark, options.source, options.namespace, _topic(spark, options.topic))
     job.resume(options.run_id, options.logical_date)
 
 
-def _updates(options: argparse.Namespace) -> None:
+def _updates(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge an export of changed customers into the stored silver and gold tables."""
-    spark = _session(options)
     tables = silver_table(spark, options.namespace), gold_table(spark, options.namespace)
     apply_updates(read_updates(spark, options.source), *tables)
 
 
-def _points(options: argparse.Namespace) -> None:
+def _points(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh the location tables."""
-    WeatherJobs(_session(options), options.namespace, options.separator).refresh_points(options.source)
+    WeatherJobs(spark, options.namespace, options.separator).refresh_points(options.source)
 
 
-def _forecasts(options: argparse.Namespace) -> None:
+def _forecasts(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh the forecast tables. The locations must be stored already."""
-    jobs = WeatherJobs(_session(options), options.namespace, options.separator)
+    jobs = WeatherJobs(spark, options.namespace, options.separator)
     jobs.refresh_forecasts(options.source, options.day, options.parameter)
 
 
-def _weather(options: argparse.Namespace) -> None:
+def _weather(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh the catalogue, location and forecast tables and announce it."""
-    spark = _session(options)
     jobs = WeatherJobs(spark, options.namespace, options.separator)
     jobs.refresh_all(RawZone(options.source), _topic(spark, options.topic), options.run_id, options.logical_date)
 
 
-def _fetch(options: argparse.Namespace) -> None:
+def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the forecast files that the catalogue expects on some days, by default yesterday."""
-    spark = _session(options)
     catalogue = read_csv(spark, RawZone(options.source).parameters, WEATHER_DIALECT)
     days = options.day or [date.today() - timedelta(days=1)]
     ingest_days(issue_day_table(spark, options.table), options.source, catalogue, days)
 
 
-def _sync(options: argparse.Namespace) -> None:
+def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the forecast files that no earlier run has loaded."""
-    ingest_new_csv_files(options.source, Table(_session(options), options.table), options.progress).report()
+    ingest_new_csv_files(options.source, Table(spark, options.table), options.progress).report()
 
 
-def _consume(options: argparse.Namespace) -> None:
+def _consume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the topic's new messages to a typed table."""
-    consume_messages(_topic(_session(options), options.topic).stream(), options.namespace, options.progress).report()
+    consume_messages(_topic(spark, options.topic).stream(), options.namespace, options.progress).report()
 
 
-def _compact(options: argparse.Namespace) -> None:
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the small files of a table."""
-    compact(Table.from_catalog(_session(options), options.table))
+    compact(Table.from_catalog(spark, options.table))
 
 
-def _inventory(options: argparse.Namespace) -> None:
+def _inventory(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the namespaces and their tables."""
-    take_inventory(_session(options), options.prefix).show(options.rows, truncate=False)
+    take_inventory(spark, options.prefix).show(options.rows, truncate=False)
 
 
-def _preview(options: argparse.Namespace) -> None:
+def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the schema, the row count and the first rows of a table."""
-    table = Table(_session(options), options.table)
+    table = Table(spark, options.table)
     table.report()
     preview_rows(table.read(), count=options.rows).show(options.rows, truncate=False)
 
 
-def _query(options: argparse.Namespace) -> None:
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a query on a data folder, and show its result or save it as Parquet."""
-    result = all_queries()[options.name].run(_session(options), options.data_dir)
+    result = all_queries()[options.name].run(spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(options.rows, truncate=False)
 
 
-def _queries(_: argparse.Namespace) -> None:
+def _queries() -> None:
     """List the queries."""
     for name, query in all_queries().items():
         print(f"{name}: {query.summary}")
@@ -182,7 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting; may be repeated", **_PAIRS)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Callable[[argparse.Namespace], None], *arguments: str, **defaults: str) -> None:
+    def add(name: str, command: Callable[..., None], *arguments: str, **defaults: str) -> None:
         sub_parser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         for argument in arguments:
             choices = {"choices": list(all_queries())} if argument == "name" else {}

@@ -1,5 +1,6 @@
 """Namespaces, and taking stock of their tables."""
 
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -36,25 +37,34 @@ def scratch_namespace(spark: SparkSession, label: str, prefix: str | None = None
     return name
 
 
+def list_tables(spark: SparkSession, prefix: str = "") -> dict[str, list[str]]:
+    """The names of the tables in each namespace that starts with ``prefix``."""
+    namespaces = [name for (name,) in spark.sql("SHOW NAMESPACES").collect() if name.startswith(prefix)]
+    listings = {namespace: spark.sql(f"SHOW TABLES IN {namespace}").collect() for namespace in namespaces}
+    return {namespace: [row.tableName for row in rows if not row.isTemporary] for namespace, rows in listings.items()}
+
+
+def describe_table(spark: SparkSession, name: str) -> dict:
+    """What the catalog records of a table, such as its ``provider``, ``location`` and ``partition_columns``."""
+    ((description,),) = spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()
+    return {"partition_columns": [], **json.loads(description)}
+
+
 def take_inventory(spark: SparkSession, prefix: str = "") -> DataFrame:
     """One row per table, with its columns and exact row count, in the namespaces that start with ``prefix``.
 
     Namespaces are named without the prefix. One without tables gives a row that is null otherwise.
     """
     described, vacant = [], []
-    for (namespace,) in spark.sql("SHOW NAMESPACES").collect():
-        if not namespace.startswith(prefix):
-            continue
+    for namespace, tables in list_tables(spark, prefix).items():
         label = namespace.removeprefix(prefix)
-        listed = spark.sql(f"SHOW TABLES IN {namespace}").collect()
-        tables = [entry.tableName for entry in listed if not entry.isTemporary]
-        described += [_describe(spark.table(f"{namespace}.{quoted(name)}"), label, name) for name in tables]
+        described += [_count(spark.table(f"{namespace}.{quoted(name)}"), label, name) for name in tables]
         if not tables:
             vacant.append((label, None, None, None, None))
     return _union([literal_rows(spark, vacant, _INVENTORY_SCHEMA), *described])
 
 
-def _describe(rows: DataFrame, namespace: str, table: str) -> DataFrame:
+def _count(rows: DataFrame, namespace: str, table: str) -> DataFrame:
     return rows.agg(
         F.lit(namespace).alias("namespace_name"),
         F.lit(table).alias("table_name"),

@@ -1,0 +1,76 @@
+"""Carrying Spark's in-memory catalog over from one process to the next, for running without a metastore."""
+
+import json
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+from lakesmelt import storage
+from lakesmelt.tables.catalog import create_namespace, describe_table, list_tables
+from lakesmelt.tables.table import Table
+from lakesmelt.workspace import shared_folder
+
+log = logging.getLogger(__name__)
+
+
+@contextmanager
+def saved_catalog(spark: SparkSession) -> Iterator[None]:
+    """Register the tables that the last process knew, and list the present ones again when the block ends.
+
+    The list is a file in the warehouse folder, for one process at a time. It is also written after a failure,
+    but not if the process is killed. A persistent catalog needs none of this and is left alone.
+    """
+    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        yield
+        return
+    path = f"{spark.conf.get('spark.sql.warehouse.dir')}/_catalog.json"
+    log.info("There is no metastore, so the list of tables is kept in %s", path)
+    if storage.exists(spark, path):
+        for namespace in json.loads(storage.read_text(spark, path)):
+            _register_namespace(spark, **namespace)
+    try:
+        yield
+    finally:
+        storage.write_text(spark, path, json.dumps(_namespaces(spark), indent=1))
+
+
+def _namespaces(spark: SparkSession) -> list[dict]:
+    return [
+        {
+            "name": namespace,
+            "location": unquote(spark.catalog.getDatabase(namespace).locationUri),
+            "tables": [_entry(Table.from_catalog(spark, f"{namespace}.{name}")) for name in names],
+        }
+        for namespace, names in list_tables(spark).items()
+    ]
+
+
+def _entry(table: Table) -> dict:
+    return {
+        "name": table.name,
+        "partition_by": table.partition_by,
+        "schema": table.read().schema.jsonValue(),
+        "location": describe_table(table.spark, table.name)["location"],
+        "properties": table.properties(),
+    }
+
+
+def _register_namespace(spark: SparkSession, name: str, location: str, tables: list[dict]) -> None:
+    """Spark creates no table over existing files, so each is created empty elsewhere and then pointed at them."""
+    create_namespace(spark, name, location)
+    with storage.temporary_folder(spark, shared_folder(spark), "empty-tables") as elsewhere:
+        spark.sql(f"ALTER NAMESPACE {name} SET LOCATION ?", args=[elsewhere])
+        for entry in tables:
+            if not storage.exists(spark, entry["location"]):
+                continue
+            table = Table(spark, entry["name"], tuple(entry["partition_by"]))
+            table.fitted(spark.createDataFrame([], StructType.fromJson(entry["schema"])))
+            spark.sql(f"ALTER TABLE {table.name} SET LOCATION ?", args=[entry["location"]])
+            table.set_properties(entry["properties"])
+            if table.partition_by:
+                spark.catalog.recoverPartitions(table.name)
+        spark.sql(f"ALTER NAMESPACE {name} SET LOCATION ?", args=[location])

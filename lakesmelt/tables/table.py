@@ -15,7 +15,7 @@ from lakesmelt.functions.columns import named, quoted
 from lakesmelt.functions.text import empty_to_null
 from lakesmelt.session import shuffle_partitions
 from lakesmelt.storage import staged_copy
-from lakesmelt.tables.catalog import create_namespace
+from lakesmelt.tables.catalog import create_namespace, describe_table
 from lakesmelt.tables.schemas import conform
 from lakesmelt.workspace import collect_names
 
@@ -59,7 +59,7 @@ class Table:
     @classmethod
     def from_catalog(cls, spark: SparkSession, name: str) -> Self:
         """An existing table, with the partitioning that the catalog records."""
-        return cls(spark, name, _stored_layout(spark, name)[1])
+        return cls(spark, name, tuple(describe_table(spark, name)["partition_columns"]))
 
     @property
     def namespace(self) -> str:
@@ -219,19 +219,17 @@ class Table:
         splits = rows.withColumn("_split", F.spark_partition_id())
         return splits.repartitionByRange(shuffle_partitions(self.spark), *self.partition_by, "_split").drop("_split")
 
-    def _insert(self, rows: DataFrame, overwrite_mode: Literal["static", "dynamic"]) -> None:
-        # On any other kind of table, a dynamic overwrite could reach beyond the partitions that are meant.
-        if overwrite_mode == "dynamic" and _stored_layout(self.spark, self.name) != ("parquet", self.partition_by):
+    def _check_partitioning(self) -> None:
+        """On any other kind of table, replacing some partitions could reach beyond those that are meant."""
+        stored = describe_table(self.spark, self.name)
+        if (stored.get("provider"), stored["partition_columns"]) != ("parquet", list(self.partition_by)):
             raise ValueError(f"{self.name} is not a Parquet table partitioned by {list(self.partition_by)}")
+
+    def _insert(self, rows: DataFrame, overwrite_mode: Literal["static", "dynamic"]) -> None:
+        if overwrite_mode == "dynamic":
+            self._check_partitioning()
         rows.sparkSession.sql(
             f"INSERT OVERWRITE {self.name} WITH ('partitionOverwriteMode' = '{overwrite_mode}') "
             "BY NAME SELECT * FROM {rows}",
             rows=rows,
         )
-
-
-def _stored_layout(spark: SparkSession, name: str) -> tuple[str | None, tuple[str, ...]]:
-    """The file format and the partition columns of a table, according to the catalog."""
-    ((text,),) = spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()
-    description = json.loads(text)
-    return description.get("provider"), tuple(description.get("partition_columns", ()))

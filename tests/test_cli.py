@@ -1,5 +1,10 @@
 """Each command on small, made-up files."""
 
+import subprocess
+import sys
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from lakesmelt.cli import main
@@ -39,6 +44,23 @@ def test_customer_commands(spark, tmp_path, namespace):
     assert rows_of(spark.table(f"{namespace}.gold_customer_summary")["country", "total_revenue"]) == [("DE", 7.0)]
 
 
+def test_later_processes_go_on_with_the_tables_of_earlier_ones(tmp_path):
+    export, changes, warehouse = tmp_path / "export.csv", tmp_path / "updates.csv", tmp_path / "ware house"
+    export.write_text(f"{CUSTOMER_HEADER}\n1,Ona,ona@x.test,30,CH,5,2023-01-15\n2,Tam,tam@x.test,,US,6,2024-01-15\n")
+    changes.write_text(f"update_seq,{CUSTOMER_HEADER},exported_at\n1,1,Ona,ona@x.test,30,DE,7,,2026-03-02 06:00:00\n")
+
+    def countries_after(*arguments):
+        settings = ["--conf", f"spark.sql.warehouse.dir={warehouse}", "--conf", f"spark.checkpoint.dir={tmp_path}/work"]
+        command = [sys.executable, "-m", "lakesmelt", *settings, *arguments, "--namespace", "crm"]
+        subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=300)
+        return sorted(pq.read_table(warehouse / "crm.db" / "gold_customer_summary")["country"].to_pylist())
+
+    refresh = ("customers", export, "--topic", tmp_path / "topic", "--run-id")
+    assert countries_after(*refresh, "first") == ["CH", "US"]
+    assert countries_after("updates", changes) == ["DE", "US"]
+    assert countries_after(*refresh, "second") == ["CH", "US"]
+
+
 def test_weather_commands(spark, tmp_path, namespace):
     raw = write_raw_zone(tmp_path / "raw")
     run("weather", raw, "--namespace", namespace, "--topic", tmp_path / "topic", "--run-id", "nightly")
