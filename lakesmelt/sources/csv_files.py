@@ -2,31 +2,37 @@
 
 import codecs
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from lakesmelt.functions.columns import named
+from lakesmelt.functions.csv_text import has_bad_quoting, split_lines
 from lakesmelt.functions.text import MISSING_WORDS, restrict_to_latin1
 from lakesmelt.operators.cleaning import map_text, nullify_missing
 from lakesmelt.operators.inference import infer_types
 
+# A file up to this size may as well be read by one task.
+WHOLE_FILE_BYTES = 512 * 2**20
+
 # Python's canonical names of the encodings that Spark spells differently.
 _CHARSETS = {"iso8859-1": "iso-8859-1", "ascii": "us-ascii", "utf-16-le": "utf-16le", "utf-16-be": "utf-16be"}
+_ASCII_BASED_CHARSETS = ("utf-8", "iso-8859-1", "us-ascii")
 
 
 @dataclass(frozen=True)
 class CsvDialect:
     """How files with a header are written. Quotes inside a field are doubled; backslashes are plain text.
 
-    ``multi_line`` allows line breaks inside quoted fields, at the price of one task per file. Turn it off
-    for very large files without them. ``options`` go to Spark's CSV reader as they are.
+    ``multi_line`` says whether quoted fields hold line breaks, in which case a file cannot be split over tasks.
+    Left open, it is found out where that matters. ``options`` go to Spark's CSV reader as they are.
     """
 
     separator: str = ","
     encoding: str = "utf-8"
     missing_words: tuple[str, ...] = MISSING_WORDS
-    multi_line: bool = True
+    multi_line: bool | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
     @property
@@ -48,7 +54,7 @@ class CsvDialect:
 
     def reader_options(self) -> dict[str, object]:
         """The options for ``spark.read``."""
-        return {**self._common_options(), "multiLine": self.multi_line, **self.options}
+        return {**self._common_options(), "multiLine": self.multi_line is not False, **self.options}
 
     def writer_options(self) -> dict[str, object]:
         """The options for ``DataFrame.write``. By default, Spark would cut times to milliseconds."""
@@ -66,6 +72,27 @@ def land_csv(rows: DataFrame, path: str, dialect: CsvDialect = CsvDialect()) ->
     map_text(rows, dialect.encodable).write.mode("overwrite").options(**dialect.writer_options()).csv(path)
 
 
+def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The ``file_path`` and ``length`` of every file at or below ``paths``. No content is read."""
+    return spark.read.format("binaryFile").load(paths, recursiveFileLookup=True).select("_metadata.file_path", "length")
+
+
+def csv_reader(files: DataFrame, paths: list[str], dialect: CsvDialect) -> DataFrameReader:
+    """A reader for the ``files`` at ``paths``, which splits large ones over many tasks if no record spans lines."""
+    if dialect.multi_line is None:
+        dialect = replace(dialect, multi_line=not _is_worth_splitting(files, paths, dialect))
+    return files.sparkSession.read.options(recursiveFileLookup=True, **dialect.reader_options())
+
+
+def _is_worth_splitting(files: DataFrame, paths: list[str], dialect: CsvDialect) -> bool:
+    large = files.where(F.col("length") > WHOLE_FILE_BYTES)
+    if dialect.charset not in _ASCII_BASED_CHARSETS or not dialect.separator.isascii() or large.isEmpty():
+        return False
+    line = F.col("value")
+    quoted = files.sparkSession.read.text(paths, recursiveFileLookup=True).where(line.contains('"'))
+    return quoted.where(has_bad_quoting(split_lines(line, F.lit(dialect.separator)))).isEmpty()
+
+
 def read_csv(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -80,8 +107,9 @@ def read_csv(
     becomes null. The others are inferred from all their values, trying ``preferred_types`` first, which takes
     one more pass.
     """
-    reader = spark.read.option("enforceSchema", False).options(**dialect.reader_options())
-    text = nullify_missing(reader.csv(paths if isinstance(paths, str) else list(paths)), dialect.missing_words)
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    reader = csv_reader(list_files(spark, paths), paths, dialect).option("enforceSchema", False)
+    text = nullify_missing(reader.csv(paths), dialect.missing_words)
     if not text.columns:
         raise ValueError(f"Found no header in {paths}")
     fixed = types or {}

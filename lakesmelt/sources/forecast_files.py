@@ -18,7 +18,7 @@ from lakesmelt.functions.columns import once
 from lakesmelt.functions.times import COMPACT_TIME, parse_compact_time, time_of_digits
 from lakesmelt.operators.cleaning import nullify_missing
 from lakesmelt.operators.joins import lookup_join
-from lakesmelt.sources.csv_files import CsvDialect
+from lakesmelt.sources.csv_files import CsvDialect, csv_reader, list_files
 from lakesmelt.sources.literals import literal_rows
 
 WEATHER_DIALECT = CsvDialect(separator=";", encoding="latin-1")
@@ -116,9 +116,8 @@ def read_forecast_files(
     """
     if names:
         paths = [f"{raw_folder}/{name}" for name in names]
-        reader = spark.read.options(recursiveFileLookup=True, **dialect.reader_options())
-        listing = reader.format("binaryFile").load(paths).select("_metadata.file_path")
-        text = reader.schema(_TEXT_SCHEMA).csv(paths).select("*", "_metadata.file_path")
+        listing = list_files(spark, paths)
+        text = csv_reader(listing, paths, dialect).schema(_TEXT_SCHEMA).csv(paths).select("*", "_metadata.file_path")
     else:
         listing = literal_rows(spark, [], "file_path string")
         text = literal_rows(spark, [], f"{_TEXT_SCHEMA}, file_path string")

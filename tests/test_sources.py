@@ -41,6 +41,16 @@ def test_types_are_inferred_from_all_values_past_missing_words(spark, tmp_path):
     assert rows_of(rows.where("word = 'x'")) == [(None, 1.5, None, "x", None, "008")]
 
 
+@pytest.mark.parametrize(("last_note", "is_split"), [('say ""hi"", go', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_a_record_spans_lines(spark, tmp_path, monkeypatch, last_note, is_split):
+    monkeypatch.setattr("lakesmelt.sources.csv_files.WHOLE_FILE_BYTES", 1000)
+    (tmp_path / "rows.csv").write_text("\n".join(["n,note", *['1,a 5" nail'] * 200_000, f'2,"{last_note}"']))
+    rows = read_csv(spark, str(tmp_path))
+    assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+    expected = [(1, 'a 5" nail', 200_000), (2, last_note.replace('""', '"'), 1)]
+    assert_same_rows(rows.groupBy("n", "note").count(), expected)
+
+
 def test_a_file_with_another_header_fails_instead_of_shifting_columns(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
