@@ -12,8 +12,10 @@ from lakesmelt.functions.json_text import parse_string_fields
 from lakesmelt.functions.text import decode_utf8
 from lakesmelt.functions.times import format_iso_utc, parse_offset_time
 from lakesmelt.operators.graphs import shortest_paths
+from lakesmelt.operators.joins import lookup_join
 from lakesmelt.sources.literals import literal_rows
 from lakesmelt.sources.topics import Topic
+from lakesmelt.workspace import materialise
 
 # The message format that consumers of the topic rely on.
 COMPLETION_EVENT = "PIPELINE_COMPLETE"
@@ -141,3 +143,36 @@ def downstream_tables(messages: DataFrame) -> DataFrame:
         "stack(2, bronze_table, silver_table, silver_table, gold_table) AS (source, target)"
     )
     return shortest_paths(links).toDF("upstream_table", "downstream_table", "hops")
+
+
+def last_refreshes(messages: DataFrame) -> DataFrame:
+    """For each table that completion messages name, the run that refreshed it last and when."""
+    names = F.array_distinct(F.array_compact(F.array(*[f"{layer}_table" for layer in LAYERS])))
+    newest = F.max(F.struct("msg_time", "msg_partition", "msg_offset", *RUN_KEYS))
+    return (
+        completions(messages)
+        .withColumn("table_name", F.explode(names))
+        .groupBy("table_name")
+        .agg(
+            *[newest[key].alias(key) for key in RUN_KEYS],
+            newest["msg_time"].alias("refreshed_at"),
+            F.count("*").alias("message_count"),
+        )
+    )
+
+
+def stale_tables(messages: DataFrame) -> DataFrame:
+    """The tables that are older than one that feeds them, with the flow to run and the newest such source."""
+    refreshes = materialise(last_refreshes(messages).select("table_name", "dag_id", "refreshed_at"), "refreshes")
+    sources = refreshes.select(F.col("table_name").alias("upstream_table"), F.col("refreshed_at").alias("changed_at"))
+    pairs = downstream_tables(messages).withColumnRenamed("downstream_table", "table_name")
+    dated = lookup_join(lookup_join(pairs, refreshes, ["table_name"]), sources, ["upstream_table"])
+    return (
+        dated.where(F.col("changed_at") > F.col("refreshed_at"))
+        .groupBy(*refreshes.columns)
+        .agg(
+            F.count("*").alias("newer_sources"),
+            F.max(F.struct("changed_at", "upstream_table"))["upstream_table"].alias("newest_source"),
+            F.max("changed_at").alias("source_refreshed_at"),
+        )
+    )

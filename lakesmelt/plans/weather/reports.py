@@ -22,6 +22,9 @@ from lakesmelt.plans.weather.points import POINT_KEYS, point_locations
 
 # A compass direction and a symbol number: their differences mean nothing.
 UNORDERED_PARAMETERS = ("wdir_h", "icon_d")
+COMPASS_POINTS = ["N", "NE", "E", "SE", "S", "SW", "W", "NW"]
+
+_NO_PREVAILING_WIND = 1e-9
 
 
 def side_by_side(feed: DataFrame, points: DataFrame, parameters: Sequence[str] = HOURLY_PARAMETERS) -> DataFrame:
@@ -52,6 +55,33 @@ def local_days(feed: DataFrame, time_zone: str = "Europe/Zurich") -> DataFrame:
     )
 
 
+def daily_wind(feed: DataFrame) -> DataFrame:
+    """Per point and day, the mean wind speed and the prevailing direction, over the hours that have both.
+
+    Directions are averaged as vectors, so 350 and 10 degrees give north rather than south. ``steadiness`` is 1
+    if the wind never turns and 0 if it cancels out; the direction is then null.
+    """
+    hours = (
+        current_at_full_hours(feed, ["wind_h", "wdir_h"])
+        .groupBy(*POINT_KEYS, "date")
+        .agg(F.max(value_of("wind_h")).alias("speed"), F.radians(F.max(value_of("wdir_h"))).alias("angle"))
+    )
+    speed = F.col("speed")
+    east, north = F.avg(speed * F.sin("angle")), F.avg(speed * F.cos("angle"))
+    steadiness = F.try_divide(F.hypot(east, north), F.avg(speed))
+    direction = F.lit(COMPASS_POINTS)[F.pmod(F.floor(F.degrees(F.atan2(east, north)) / 45 + 0.5), F.lit(8))]
+    return (
+        hours.where((speed >= 0) & F.col("angle").isNotNull())
+        .groupBy(*POINT_KEYS, F.col("date").cast("date").alias("valid_day"))
+        .agg(
+            F.count("*").alias("wind_hours"),
+            F.avg(speed).alias("mean_speed"),
+            F.when(steadiness > _NO_PREVAILING_WIND, direction).alias("prevailing_direction"),
+            steadiness.alias("steadiness"),
+        )
+    )
+
+
 def rolling_rain(feed: DataFrame) -> DataFrame:
     """For each point and hour, the rain of the last 3 and 24 hours, and how many hours the latter holds."""
     totals = rolling_totals(current_at_full_hours(feed, ["rain_h"]), POINT_KEYS, "date", "forecast_value", [3, 24])

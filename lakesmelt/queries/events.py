@@ -1,11 +1,11 @@
-"""Queries that publish and follow the completion events."""
+"""Queries on the flow runs and their completion events."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesmelt.plans import events
+from lakesmelt.plans import events, flows
 from lakesmelt.queries import sql_parts as sql
 from lakesmelt.queries.scratch import scratch_topic
 from lakesmelt.sources.datasets import read_dataset, read_datasets
@@ -77,6 +77,27 @@ FROM (FROM flow_runs FULL JOIN completions USING (dag_id, run_id)) GROUP BY dag_
 """
 
 
+def flow_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per flow, how often it fails, whether it is failing now, and how many of its runs were unusually slow."""
+    return flows.flow_health(read_dataset(spark, data_dir, "flow_runs"))
+
+
+FLOW_RUN_HEALTH_SQL = """
+WITH timed AS (
+    SELECT *, CASE WHEN run_state = 'success' AND ended_at >= started_at
+                   THEN (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 END AS seconds,
+           median(seconds) OVER flow AS median_seconds,
+           max(started_at) FILTER (run_state = 'success') OVER flow AS last_success_at
+    FROM flow_runs WINDOW flow AS (PARTITION BY dag_id))
+SELECT dag_id, last_success_at, median_seconds, count(*) AS run_count,
+       count(*) FILTER (run_state = 'failed') AS failed_runs,
+       count(*) FILTER (run_state = 'failed' AND (last_success_at IS NULL OR started_at > last_success_at))
+           AS failures_since_success,
+       count(*) FILTER (seconds > 2 * median_seconds) AS slow_runs
+FROM timed GROUP BY ALL
+"""
+
+
 def table_lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table downstream of each table, according to the completion events."""
     return events.downstream_tables(read_dataset(spark, data_dir, "topic_messages"))
@@ -123,6 +144,22 @@ QUALIFY row_number() OVER (w ORDER BY msg_time DESC, msg_partition DESC, msg_off
 """
 
 
+def table_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables that need a refresh because one that feeds them, however indirectly, was refreshed later."""
+    return events.stale_tables(read_dataset(spark, data_dir, "topic_messages"))
+
+
+TABLE_STALENESS_SQL = f"""
+WITH refreshes AS ({STREAM_TABLE_FRESHNESS_SQL})
+SELECT t.table_name, t.dag_id, t.refreshed_at, count(*) AS newer_sources,
+       last(s.table_name ORDER BY s.refreshed_at, s.table_name) AS newest_source,
+       max(s.refreshed_at) AS source_refreshed_at
+FROM ({TABLE_LINEAGE_CLOSURE_SQL})
+JOIN refreshes t ON t.table_name = downstream_table JOIN refreshes s ON s.table_name = upstream_table
+WHERE s.refreshed_at > t.refreshed_at GROUP BY ALL
+"""
+
+
 def stream_run_event_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each successful run with its timely completion messages, after both were replayed as streams."""
     runs, messages = read_datasets(spark, data_dir, "flow_runs", "topic_messages")

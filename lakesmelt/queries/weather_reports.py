@@ -46,6 +46,30 @@ FROM hours GROUP BY ALL
 """
 
 
+def forecast_daily_wind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each point's mean wind speed per day, the direction it mostly comes from, and how steady it is."""
+    return reports.daily_wind(read_dataset(spark, data_dir, "raw_forecasts"))
+
+
+FORECAST_DAILY_WIND_SQL = f"""
+WITH {sql.CURRENT_VALUES}, days AS (
+    SELECT point_id, point_type_id, date::DATE AS valid_day, count(*) AS wind_hours,
+           avg(s.forecast_value) AS mean_speed,
+           avg(s.forecast_value * sin(radians(d.forecast_value))) AS east,
+           avg(s.forecast_value * cos(radians(d.forecast_value))) AS north
+    FROM current_values s JOIN current_values d USING (point_id, point_type_id, date)
+    WHERE s.parameter = 'wind_h' AND d.parameter = 'wdir_h' AND minute(date) = 0 AND s.forecast_value >= 0
+    GROUP BY ALL
+), measured AS (
+    SELECT *, sqrt(east ^ 2 + north ^ 2) / nullif(mean_speed, 0) AS steadiness,
+           floor((degrees(atan2(east, north)) + 382.5) / 45)::INTEGER % 8 AS sector
+    FROM days)
+SELECT point_id, point_type_id, valid_day, wind_hours, mean_speed,
+       if(steadiness > 1e-9, {reports.COMPASS_POINTS}[sector + 1], NULL) AS prevailing_direction, steadiness
+FROM measured
+"""
+
+
 def forecast_rolling_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rain of the last 3 and 24 hours for every point and hour."""
     return reports.rolling_rain(read_dataset(spark, data_dir, "raw_forecasts"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesmelt.functions.times import minutes, seconds_in
-from lakesmelt.plans.events import LAYERS, RUN_KEYS, SUCCESS, completions, parse_messages
+from lakesmelt.plans.events import RUN_KEYS, SUCCESS, completions, last_refreshes, parse_messages
 from lakesmelt.streaming.sinks import append_stream, for_each_batch, keep_totals
 from lakesmelt.tables.loads import LOAD_COLUMN, append_load, load_table
 from lakesmelt.tables.merge import staged_merge
@@ -23,20 +23,8 @@ def consume_messages(messages: DataFrame, namespace: str, progress: str) -> Tabl
 
 def follow_freshness(messages: DataFrame, namespace: str, progress: str) -> Table:
     """Keep, for each table that messages name, the run that refreshed it last and when."""
-    names = F.array_distinct(F.array_compact(F.array(*[f"{layer}_table" for layer in LAYERS])))
-    newest = F.max(F.struct("msg_time", "msg_partition", "msg_offset", *RUN_KEYS))
-    totals = (
-        completions(messages)
-        .withColumn("table_name", F.explode(names))
-        .groupBy("table_name")
-        .agg(
-            *[newest[key].alias(key) for key in RUN_KEYS],
-            newest["msg_time"].alias("refreshed_at"),
-            F.count("*").alias("message_count"),
-        )
-    )
     freshness = Table(messages.sparkSession, f"{namespace}.table_freshness")
-    keep_totals(totals, freshness, ["table_name"], "message_count", progress)
+    keep_totals(last_refreshes(messages), freshness, ["table_name"], "message_count", progress)
     return freshness
 
 

@@ -14,6 +14,7 @@ from lakesmelt.plans.weather.forecasts import FEED_SCHEMA
 from lakesmelt.plans.weather.jobs import MissingLayer, RawZone, WeatherJobs
 from lakesmelt.plans.weather.loads import ingest_days, issue_day_table
 from lakesmelt.plans.weather.points import POINT_TYPES
+from lakesmelt.plans.weather.reports import daily_wind
 from lakesmelt.plans.weather.sketches import sample_points
 from lakesmelt.queries import sql_parts as sql
 from lakesmelt.queries import weather_checks, weather_maps, weather_reports
@@ -87,6 +88,20 @@ def test_each_landed_part_is_headed_by_its_own_parameter(spark, tmp_path):
         assert [line for lines in parts for line in lines[1:]] == ["1;1;é;0.5"] * 20
 
 
+@pytest.mark.parametrize(
+    ("directions", "prevailing"), [((350.0, 10.0), "N"), ((250.0, 360.0), "NW"), ((0.0, 180.0), None)]
+)
+def test_wind_directions_are_averaged_around_the_compass(spark, directions, prevailing):
+    issue = datetime(2026, 3, 28, 10)
+    rows = [
+        (1, 1, f"202603290{hour}00", value, file_name(issue, parameter), issue)
+        for hour, direction in enumerate([*directions, None])
+        for parameter, value in (("wind_h", 8.0), ("wdir_h", direction))
+    ]
+    days = daily_wind(spark.createDataFrame(rows, FEED_SCHEMA))
+    assert rows_of(days["wind_hours", "mean_speed", "prevailing_direction"]) == [(2, 8.0, prevailing)]
+
+
 def test_features_hold_each_points_series(spark, data_dir):
     expected = connect(data_dir).sql(
         f"""WITH {sql.CURRENT_VALUES}, {sql.POINTS}, positions AS (
