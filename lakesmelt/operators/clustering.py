@@ -6,11 +6,12 @@ start is fixed: equal groups along a given order. Every step can only improve on
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lakesmelt.functions.columns import quoted
+from lakesmelt.functions.columns import any_of, quoted
 from lakesmelt.operators.sequencing import with_position
 from lakesmelt.sources.literals import literal_rows
 
@@ -77,7 +78,8 @@ def fit_clusters(
 
 
 def _deviation(name: str) -> Column:
-    return F.when(F.min(name) < F.max(name), F.stddev_pop(name))
+    """Null for a feature that is constant but for floating-point noise, which must not be magnified."""
+    return F.when(F.stddev_pop(name) > 1e-12 * F.max(F.abs(name)), F.stddev_pop(name))
 
 
 def _mean(features: Sequence[str]) -> Column:
@@ -97,7 +99,7 @@ def _describe_members(rows: DataFrame, current: Clusters, previous: Clusters) ->
     described = assigned.groupBy("now.cluster").agg(
         _mean(features),
         F.count_if(F.col("now.cluster") == F.col("before.cluster")).alias("stayed"),
-        (F.array(*map(F.min, features)) != F.array(*map(F.max, features))).alias("varied"),
+        any_of(F.min(name) < F.max(name) for name in compress(features, current.weights)).alias("varied"),
         F.max("now.distance").alias("radius"),
         F.array(*[F.max_by(name, "now.distance") for name in features]).alias("farthest"),
     )

@@ -61,29 +61,49 @@ def lookup_join(
     Null keys match each other. Other columns that both sides have get the endings ``_x`` and ``_y``.
 
     A dimension measured to fit ``broadcast_limit`` is broadcast and the facts are not shuffled. A larger
-    one is joined by shuffle, with the frequent keys of the facts split over several tasks.
+    one is joined by shuffle, with the frequent keys of either side split over several tasks.
     """
     shared = [name for name in facts.columns if name in dimension.columns and name not in keys]
     facts = facts.withColumnsRenamed({name: f"{name}_x" for name in shared})
     dimension = dimension.withColumnsRenamed({name: f"{name}_y" for name in shared})
     if measured_bytes(dimension) <= broadcast_limit:
         return join_null_safe(facts, F.broadcast(dimension), keys, how)
-
-    key_hash = F.xxhash64(*[named(key).try_cast(facts.schema[key].dataType) for key in keys])
-    pieces = _pieces_per_key(facts, key_hash)
-    salted = facts.withColumn("_salt", F.spark_partition_id() % pieces)
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return join_null_safe(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+    return _salted_join(facts, dimension, keys, how)
 
 
-def _pieces_per_key(facts: DataFrame, key_hash: Column) -> Column:
+def _salted_join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: Literal["left", "inner"]
+) -> DataFrame:
+    """Cut each side's frequent keys into pieces by input split, and repeat the other side's rows per piece."""
+    key_hash = F.xxhash64(*[named(key).try_cast(facts.schema[key].dataType) for key in keys])
+    fact_pieces = _pieces_per_key(facts, key_hash)
+    # At most _SALTED_KEYS keys. They are listed themselves, not by hash, so a fact found here surely has a match.
+    listed = dimension.select(*map(named, keys), _pieces_per_key(dimension, key_hash).alias("_pieces"))
+    frequent = F.broadcast(listed.where(F.col("_pieces") > 1).distinct())
+    dimension_pieces = F.coalesce("_pieces", F.lit(1))
+
+    def salted(rows: DataFrame, own: tuple[str, Column], other: tuple[str, Column]) -> DataFrame:
+        (own_salt, own_pieces), (other_salt, other_pieces) = own, other
+        marked = join_null_safe(rows, frequent, keys, "left").withColumn(own_salt, F.spark_partition_id() % own_pieces)
+        return marked.withColumn(other_salt, F.explode(F.sequence(F.lit(0), other_pieces - 1)))
+
+    salts = {"_fact_salt": fact_pieces, "_dimension_salt": dimension_pieces}
+    left = salted(facts, *salts.items())
+    right = salted(dimension, *reversed(salts.items())).drop("_pieces").withColumn("_matched", F.lit(True))
+    # Without the hint, the planner would go by the compressed size and might broadcast the dimension after all.
+    joined = join_null_safe(left, right.hint("merge"), [*keys, *salts], how)
+    # The copy of a fact that meets an empty piece is no unmatched fact.
+    return joined.where(F.col("_matched") | F.col("_pieces").isNull()).drop("_matched", "_pieces", *salts)
+
+
+def _pieces_per_key(rows: DataFrame, key_hash: Column) -> Column:
     """Into how many pieces a row's key is cut so that each is a fraction of an average task.
 
     The frequent keys come from a sketch over the key columns, which needs no shuffle.
     """
     frequent = F.call_function("approx_top_k", key_hash, F.lit(_SALTED_KEYS))
-    total, counts = facts.agg(F.count("*"), frequent).first()
-    piece_rows = max(total / shuffle_partitions(facts.sparkSession) / _PIECES_PER_TASK, 1)
+    total, counts = rows.agg(F.count("*"), frequent).first()
+    piece_rows = max(total / shuffle_partitions(rows.sparkSession) / _PIECES_PER_TASK, 1)
     pieces = {item: math.ceil(count / piece_rows) for item, count in counts if count > piece_rows}
     if not pieces:
         return F.lit(1)

@@ -1,6 +1,7 @@
 """The operators against brute force, on rows of which one key holds a third or more."""
 
 import math
+import re
 import statistics
 from collections import defaultdict
 from datetime import datetime, timedelta
@@ -44,7 +45,7 @@ def test_lookup_join(spark, limit, how):
     unmatched = [None] if how == "left" else []
     expected = [(*fact, note) for fact in facts for note in [n for key, n in dimension if key == fact[0]] or unmatched]
     assert joined.columns == ["key", "note_x", "note_y"]
-    assert ("BroadcastHashJoin" in physical_plan(joined)) == bool(limit)
+    assert re.search(r"\w+Join", physical_plan(joined))[0] == ("BroadcastHashJoin" if limit else "SortMergeJoin")
     assert_same_rows(joined, expected)
 
 
@@ -55,6 +56,14 @@ def test_a_salted_join_spreads_a_frequent_key(spark):
     assert lookup_join(facts.limit(0), dimension, ["key"], broadcast_limit=0).isEmpty()
 
 
+def test_a_salted_join_spreads_a_key_that_the_dimension_repeats(spark):
+    facts = spark.range(-2, 3).select(F.col("id").alias("key"))
+    dimension = spark.range(70_000, numPartitions=14).select(F.expr("if(id % 10 < 9, 0, id)").alias("key"), "id")
+    joined = lookup_join(facts, dimension, ["key"], broadcast_limit=0)
+    assert largest_task_share(joined) < 0.5
+    assert_same_rows(joined.groupBy("key").count(), [(-2, 1), (-1, 1), (0, 63_000), (1, 1), (2, 1)])
+
+
 def test_positions_spread_equal_rows_over_tasks(spark):
     rows = spark.range(9000, numPartitions=9).select(F.expr("if(id % 10 < 9, 50, id % 100)").alias("value"))
     numbered = with_position(rows, ["value"])
@@ -205,7 +214,8 @@ def test_proximity_groups_are_exact_where_witnesses_do_not_decide(spark):
     ("values", "clusters"), [([0.1] * 40 + [1.0, 2.0, 3.0, 9.0], 5), ([0.1] * 9 + [2.0], 2), ([4.0], 1)]
 )
 def test_every_cluster_is_used_if_enough_rows_differ(spark, values, clusters):
-    rows = spark.createDataFrame([(value, 7.0) for value in values], "value double, constant double")
+    nearly_constant = [(value, math.nextafter(7.0, number)) for number, value in enumerate(values)]
+    rows = spark.createDataFrame(nearly_constant, "value double, constant double")
     model = fit_clusters(rows, ["value", "constant"], 5, start_order=["value"])
     assert rows.select(model.nearest()["cluster"]).distinct().count() == clusters
 

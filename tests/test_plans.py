@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from lakesmelt.operators.joins import lookup_join
 from lakesmelt.queries.registry import all_queries
 from tests.comparison import physical_plan
 
@@ -61,3 +62,9 @@ def test_values_and_rankings_are_reduced_before_their_shuffles(plan_of):
 @pytest.mark.parametrize("name", ["order_total", "order_value_by_country", "run_event_reconciliation"])
 def test_a_document_is_parsed_in_one_place_only(plan_of, name):
     assert sum("from_json" in line for line in plan_of(name).splitlines()) == 1
+
+
+def test_a_dimension_goes_by_its_decoded_size_however_well_it_compresses(spark, tmp_path):
+    spark.range(5000).selectExpr("id", "repeat('x', 10000) AS note").write.mode("append").parquet(str(tmp_path))
+    joined = lookup_join(spark.range(10**6), spark.read.parquet(str(tmp_path)), ["id"])
+    assert "Broadcast" not in physical_plan(joined)
