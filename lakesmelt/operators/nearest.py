@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakesmelt.functions.numbers import signed_log
 from lakesmelt.operators.boxes import box_of_spot, enclosing_box, greatest_distance, least_distance
+from lakesmelt.operators.joins import join_null_safe
 from lakesmelt.operators.ranking import top_rows
 from lakesmelt.operators.sequencing import with_position
 
@@ -47,7 +48,7 @@ def nearest_neighbours(
     frontier = start.select("*", F.inline(_as_literal(top)))
     for level in levels:
         promising = _promising(frontier, seeker_keys).select(*start.columns, "node")
-        members = promising.join(level, "node").select(*start.columns, F.inline("members"))
+        members = join_null_safe(promising, level, ["node"], "inner").select(*start.columns, F.inline("members"))
         frontier = members.where(_closest() <= F.col("reach"))
 
     measured = frontier.select(*seeker_keys, *candidate_keys, _closest().alias("distance"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesmelt.functions.times import minutes, seconds_in
+from lakesmelt.operators.joins import join_null_safe
 from lakesmelt.plans.events import RUN_KEYS, SUCCESS, completions, last_refreshes, parse_messages
 from lakesmelt.streaming.sinks import append_stream, for_each_batch, keep_totals
 from lakesmelt.tables.loads import LOAD_COLUMN, append_load, load_table
@@ -95,7 +96,7 @@ def _new_matches(seen: DataFrame, number: int) -> DataFrame:
     runs = nearby.where(is_run).select(*RUN_KEYS, time.alias("ended_at"), is_new.alias("is_new_run"))
     delay = time - F.col("ended_at")
     pairs = (
-        runs.join(nearby.where(~is_run), RUN_KEYS)
+        join_null_safe(runs, nearby.where(~is_run), RUN_KEYS, "inner")
         .where((F.col("is_new_run") | is_new) & delay.between(minutes(-EARLY_MINUTES), minutes(LATE_MINUTES)))
         .select(
             *RUN_KEYS,
