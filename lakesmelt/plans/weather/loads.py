@@ -84,10 +84,15 @@ def is_late() -> Column:
     return F.col("landed_at") > F.col("issued_at") + minutes(PUNCTUAL_MINUTES)
 
 
+def store_punctual_rows(table: Table, feed: DataFrame) -> None:
+    """Replace the table by the rows that landed in time. They land issue by issue, so no shuffle is needed."""
+    table.replace(with_issue_day(feed).where(~is_late()), as_read)
+
+
 def reload_days(table: Table, feed: DataFrame, days: Sequence[date]) -> None:
     """Replace the issue ``days`` by all that the feed holds for them by now. Other days stay untouched."""
     chosen = feed.where(is_issued_on(F.col("source_file"), days))
-    table.overwrite_partitions(with_issue_day(chosen), _day_partitions(days))
+    table.overwrite_partitions(with_issue_day(chosen), _day_partitions(days), as_read)
 
 
 def count_by_issue_day(rows: DataFrame) -> DataFrame:

@@ -163,7 +163,7 @@ def forecast_day_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the punctual rows, reload ``RELOADED_DAYS`` in full, and count the rows per day and parameter."""
     feed = read_dataset(spark, data_dir, "raw_forecasts")
     table = loads.issue_day_table(spark, scratch_table_name(spark, "forecast_by_issue"))
-    table.replace(loads.with_issue_day(feed).where(~loads.is_late()))
+    loads.store_punctual_rows(table, feed)
     loads.reload_days(table, feed, RELOADED_DAYS)
     return loads.count_by_issue_day(table.read())
 

@@ -7,12 +7,13 @@ from datetime import date, datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lakesmelt.operators.geometry import crs_of
 from lakesmelt.plans.events import completions
 from lakesmelt.plans.weather.forecasts import FEED_SCHEMA
 from lakesmelt.plans.weather.jobs import MissingLayer, RawZone, WeatherJobs
-from lakesmelt.plans.weather.loads import ingest_days, issue_day_table
+from lakesmelt.plans.weather.loads import ingest_days, issue_day_table, reload_days, store_punctual_rows, with_issue_day
 from lakesmelt.plans.weather.points import POINT_TYPES
 from lakesmelt.plans.weather.reports import daily_wind
 from lakesmelt.plans.weather.sketches import sample_points
@@ -75,6 +76,17 @@ def test_loading_a_day_again_replaces_only_that_day(spark, raw, namespace):
     assert table.read().count() == 3
 
 
+def test_reloading_a_day_twice_leaves_the_files_of_other_days_alone(spark, small_dir, namespace):
+    feed, table = read_dataset(spark, small_dir, "raw_forecasts"), issue_day_table(spark, f"{namespace}.issued")
+    store_punctual_rows(table, feed)
+    others = {path for path in table.read().inputFiles() if f"issue_day={FIRST_DAY}" not in path}
+    for _ in range(2):
+        reload_days(table, feed, [FIRST_DAY])
+    on_that_day = F.col("issue_day") == FIRST_DAY
+    assert_same_rows(table.read().where(on_that_day), with_issue_day(feed).where(on_that_day))
+    assert others < set(table.read().inputFiles())
+
+
 def test_each_landed_part_is_headed_by_its_own_parameter(spark, tmp_path):
     issue = datetime(2026, 3, 28, 10)
     names = [file_name(issue, "temp_h"), file_name(issue, "rain_h"), "../escape.csv"]
