@@ -70,7 +70,8 @@ def train_revenue_model(examples: DataFrame) -> PipelineModel:
 def held_out_error(estimates: DataFrame) -> Row:
     """Log and return the number of ``test`` rows and their median and mean absolute error."""
     error = F.abs(F.col("estimated_revenue") - F.col("known_revenue"))
-    figures = estimates.where(F.col("role") == "test").agg(
+    held_out = estimates.where(F.col("role") == "test")
+    figures = held_out.agg(
         F.count("*").alias("rows"),
         F.percentile_approx(error, 0.5).alias("median_error"),
         F.avg(error).alias("mean_error"),

@@ -11,8 +11,8 @@ from lakesmelt.queries import sql_parts as sql
 from lakesmelt.queries.scratch import scratch_table
 from lakesmelt.sources.csv_files import CsvDialect, land_csv, read_csv
 from lakesmelt.sources.datasets import read_dataset, read_datasets
-from lakesmelt.sources.forecast_files import WEATHER_DIALECT, days_between, expected_files
-from lakesmelt.workspace import scratch_path
+from lakesmelt.sources.forecast_files import WEATHER_DIALECT, expected_files
+from lakesmelt.workspace import collect_names, scratch_path
 
 
 def _through_csv(rows: DataFrame, dialect: CsvDialect, types: Mapping[str, str] | None = None) -> DataFrame:
@@ -55,18 +55,16 @@ SELECT {", ".join(f"{_READ_BACK[kind](name)} AS {name}" for name, kind in POINT_
 
 
 def parameter_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The file expected for each catalogue parameter on every day from the feed's first to its last issue."""
+    """The file expected for each catalogue parameter on every day on which the feed has an issue."""
     feed, catalogue = read_datasets(spark, data_dir, "raw_forecasts", "forecast_parameters")
-    issues = with_issue_day(feed.select("source_file").distinct())
-    first, last = issues.selectExpr("min(issue_day)", "max(issue_day)").first()
-    return expected_files(catalogue, days_between(first, last) if first else [])
+    days = with_issue_day(feed.select("source_file").distinct()).select("issue_day").distinct()
+    return expected_files(catalogue, collect_names(days, "issue days"))
 
 
 PARAMETER_MANIFEST_SQL = f"""
-WITH {sql.FEED}, days AS (
-    SELECT unnest(generate_series(min(issued_at)::DATE, max(issued_at)::DATE, INTERVAL 1 DAY)) AS day FROM feed)
+WITH {sql.FEED}, days AS (SELECT DISTINCT issued_at::DATE AS day FROM feed WHERE issued_at IS NOT NULL)
 SELECT DISTINCT strftime(day, '%Y%m%d/locfc.demo.%Y%m%d1000.') || parameter_code || '.csv' AS source_file,
-       parameter_code AS parameter, day + INTERVAL 10 HOUR AS issued_at, day::DATE AS issue_day
+       parameter_code AS parameter, day + INTERVAL 10 HOUR AS issued_at, day AS issue_day
 FROM forecast_parameters, days WHERE parameter_code IS NOT NULL
 """
 

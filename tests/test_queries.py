@@ -1,5 +1,7 @@
 """Every query on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lakesmelt.queries.registry import all_queries
@@ -9,9 +11,20 @@ QUERIES = all_queries()
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, run a few at once: that is quicker, and shows that they do not disturb each other."""
+    tests = [item for item in request.session.items if item.function is test_query_matches_its_sql]
+    names = sorted({test.callspec.params["name"] for test in tests})
+    # PySpark sets up its callbacks for streams on first use and without a lock, so streams take turns.
+    with ThreadPoolExecutor(3) as batches, ThreadPoolExecutor(1) as streams:
+        pools = {name: streams if name.startswith("stream_") else batches for name in names}
+        return {name: pool.submit(QUERIES[name].run, spark, data_dir) for name, pool in pools.items()}
+
+
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.sql])
-def test_query_matches_its_sql(spark, data_dir, name):
-    result = QUERIES[name].run(spark, data_dir)
+def test_query_matches_its_sql(results, data_dir, name):
+    result = results[name].result()
     assert_matches_sql(result, QUERIES[name].sql, data_dir)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in physical_plan(result)]
     for column in AUDIT_COLUMNS.intersection(result.columns):
