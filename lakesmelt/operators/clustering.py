@@ -49,12 +49,12 @@ def fit_clusters(
     count: int,
     start_order: Sequence[str],
     settled_share: float = 0.98,
-    max_steps: int = 100,
+    max_steps: int = 1000,
 ) -> Clusters:
     """Find ``count`` clusters, or as many as there are different rows.
 
-    Stops once ``settled_share`` of the rows are nearest to the mean of their own cluster. Each step is one
-    aggregation of ``rows``, which should be stored or materialised.
+    Stops once ``settled_share`` of the rows are nearest to the mean of their own cluster, and raises if that takes
+    over ``max_steps``. Each step is one aggregation of ``rows``, which should be stored or materialised.
     """
     total, *deviations = rows.agg(F.count("*"), *[_deviation(name) for name in features]).first()
     weights = tuple(1 / deviation if deviation else 0.0 for deviation in deviations)
@@ -74,7 +74,7 @@ def fit_clusters(
         if not previous_is_complete:
             centres.append(tuple(max(divisible, key=lambda row: row.radius).farthest))
         previous, current = current, replace(current, centres=tuple(centres))
-    return current
+    raise RuntimeError(f"The clusters have not settled after {max_steps} steps")
 
 
 def _deviation(name: str) -> Column:

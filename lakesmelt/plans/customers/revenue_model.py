@@ -10,14 +10,21 @@ from pyspark.sql import functions as F
 
 from lakesmelt.functions.numbers import signed_log
 from lakesmelt.functions.times import parse_iso_date
+from lakesmelt.operators.stored_models import store_model
 from lakesmelt.plans.customers.layers import identified, type_customers
+from lakesmelt.workspace import materialise
 
 log = logging.getLogger(__name__)
 
 HOLD_OUT_EVERY = 5
 
-_FEATURES = ("market", "age_decades", "age_unknown", "signup_years", "signup_unknown")
+# In years from the median. Well within this, an input counts as it is; far beyond, inputs hardly differ.
+_SCALES = {"age": 60, "signup_time": 10}
 _FEATURE_SLOTS = 512
+# Labels that miss the fit by more than this, a factor of about seven in revenue, get less weight.
+_HUBER_LIMIT = 2.0
+# The logarithm of the largest finite double, rounded down.
+_LARGEST_LABEL = 709
 
 
 def revenue_examples(export: DataFrame) -> DataFrame:
@@ -25,9 +32,6 @@ def revenue_examples(export: DataFrame) -> DataFrame:
 
     The role is ``missing`` without revenue, ``test`` for the held-out ids, and else ``train``.
     """
-    age = F.when(F.col("age").between(0, 120), F.col("age") / 10)
-    signup = parse_iso_date(F.col("signup_date"))
-    years = F.when(F.col("signup_year").between(1970, 2100), F.unix_date(signup) / 365.25)
     role = (
         F.when(F.col("revenue").isNull(), "missing")
         .when(F.col("id") % HOLD_OUT_EVERY == 0, "test")
@@ -38,33 +42,44 @@ def revenue_examples(export: DataFrame) -> DataFrame:
         role.alias("role"),
         F.col("revenue").alias("known_revenue"),
         F.upper(F.trim("country")).alias("market"),
-        F.zeroifnull(age).alias("age_decades"),
-        age.isNull().cast("double").alias("age_unknown"),
-        F.zeroifnull(years).alias("signup_years"),
-        years.isNull().cast("double").alias("signup_unknown"),
+        F.col("age").cast("double"),
+        (F.unix_date(parse_iso_date(F.col("signup_date"))) / 365.25).alias("signup_time"),
     )
 
 
 def train_revenue_model(examples: DataFrame) -> PipelineModel:
     """Fit a model on the ``train`` rows that adds ``estimated_revenue`` to any examples.
 
-    It is linear in the signed logarithm of revenue, so effects multiply and it aims at the typical customer.
-    The outer percent at either end is pulled in, so that a few wild values steer neither fit nor estimates.
+    It is linear in the signed logarithm of revenue, so effects multiply and it aims at the typical customer. No
+    value is dropped or cut: wild inputs lose their leverage through ``tanh``, and wild labels through Huber weights.
     """
     training = examples.where(F.col("role") == "train").withColumn("label", signed_log(F.col("known_revenue")))
-    low, high = training.agg(F.percentile_approx("label", [0.01, 0.99])).first()[0] or (0.0, 0.0)
-
-    def estimate(label: str) -> SQLTransformer:
-        bounded = f"least(greatest({label}, {low!r}D), {high!r}D)"
-        revenue = f"signum({bounded}) * expm1(abs({bounded}))"
-        return SQLTransformer(statement=f"SELECT *, {revenue} AS estimated_revenue FROM __THIS__")
-
-    if low == high:
-        return PipelineModel([estimate("0D")])
-    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_FEATURE_SLOTS)
-    regression = LinearRegression(solver="normal", regParam=1e-6)
-    pulled_in = training.withColumn("label", F.least(F.greatest("label", F.lit(low)), F.lit(high)))
-    return Pipeline(stages=[hasher, regression, estimate("prediction")]).fit(pulled_in)
+    rows, *medians = training.agg(F.count("*"), *[F.percentile_approx(name, 0.5) for name in _SCALES]).first()
+    if not rows:
+        return PipelineModel([_adding("0D AS estimated_revenue")])
+    features = {"market_name": "coalesce(market, '')"}
+    for (name, scale), median in zip(_SCALES.items(), medians, strict=True):
+        features[f"{name}_level"] = f"coalesce(tanh(({name} - {median or 0.0!r}D) / {scale}), 0D)"
+        features[f"{name}_unknown"] = f"double({name} IS NULL)"
+
+    def regression(result: str, **options: str) -> LinearRegression:
+        return LinearRegression(solver="normal", regParam=1e-6, predictionCol=result, **options)
+
+    stages = [
+        _adding(*[f"{value} AS {name}" for name, value in features.items()]),
+        FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_FEATURE_SLOTS),
+        regression("first_fit"),
+        _adding(f"{_HUBER_LIMIT} / greatest(abs(label - first_fit), {_HUBER_LIMIT}) AS weight"),
+        regression("fit", weightCol="weight"),
+        _adding(f"signum(fit) * expm1(least(abs(fit), {_LARGEST_LABEL})) AS estimated_revenue"),
+    ]
+    fitted = Pipeline(stages=stages).fit(training).stages
+    # The first fit only serves to weigh the labels.
+    return PipelineModel(fitted[:2] + fitted[4:])
+
+
+def _adding(*columns: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
 
 
 def held_out_error(estimates: DataFrame) -> Row:
@@ -82,9 +97,9 @@ def held_out_error(estimates: DataFrame) -> Row:
 
 def estimate_revenue(export: DataFrame, model_folder: str) -> DataFrame:
     """Train the model, store it in ``model_folder``, report its error and estimate every customer."""
-    examples = revenue_examples(export)
+    examples = materialise(revenue_examples(export), "examples")
     model = train_revenue_model(examples)
-    model.save(model_folder)
+    store_model(export.sparkSession, model, model_folder)
     estimates = model.transform(examples).select("id", "role", "known_revenue", "estimated_revenue")
     held_out_error(estimates)
     return estimates

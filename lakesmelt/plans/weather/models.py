@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lakesmelt.operators.clustering import fit_clusters
+from lakesmelt.operators.stored_models import store_model
 from lakesmelt.plans.weather.forecasts import (
     SLOT_KEYS,
     current_forecasts,
@@ -27,7 +28,8 @@ log = logging.getLogger(__name__)
 TEMPERATURES = ("temp_h", "tmin_d", "tmax_d")
 CLIMATE_FEATURES = {"mean_tmin": "tmin_d", "mean_tmax": "tmax_d", "mean_rain": "rain_d"}
 
-_PLAUSIBLE_HEIGHTS = (-500, 9000)
+# Metres from the median height. Well within this, heights count as they are; far beyond, they hardly differ.
+_HEIGHT_SCALE = 5000
 
 
 def lapse_rates(feed: DataFrame, points: DataFrame) -> DataFrame:
@@ -64,19 +66,19 @@ def drift_examples(feed: DataFrame, points: DataFrame, parameter: str = "tmax_d"
         F.max_by("forecast_value", same_day_issue).over(Window.partitionBy(*SLOT_KEYS)).alias("label"),
     )
     examples = labelled.where((F.col("lead_days") > 0) & F.col("label").isNotNull())
-    heights = point_heights(points).where(F.col("height").between(*_PLAUSIBLE_HEIGHTS))
-    return with_point(examples, heights, "left")
+    return with_point(examples, point_heights(points), "left")
 
 
 def train_drift_model(training: DataFrame) -> PipelineModel:
     """Fit a model that adds ``corrected_value``. The drift is linear in the lead, the height and their product.
 
-    Heights are measured from their mean, which also stands in for an unknown one.
+    Heights are measured from their median, which also stands in for an unknown one. They pass through ``tanh``, so
+    that a wild one keeps its place in the order but cannot steer the fit.
     """
-    rows, mean_height = training.agg(F.count("*"), F.zeroifnull(F.avg("height"))).first()
+    rows, median = training.agg(F.count("*"), F.zeroifnull(F.percentile_approx("height", 0.5))).first()
     if not rows:
         return PipelineModel([SQLTransformer(statement="SELECT *, raw_value AS corrected_value FROM __THIS__")])
-    rise = f"coalesce(height - {round(mean_height)}, 0) / 1000"
+    rise = f"coalesce(tanh((height - {median!r}D) / {_HEIGHT_SCALE}), 0)"
     stages = [
         SQLTransformer(statement=f"SELECT *, {rise} AS rise, {rise} * lead_days AS rise_by_lead FROM __THIS__"),
         VectorAssembler(inputCols=["lead_days", "rise", "rise_by_lead"], outputCol="features"),
@@ -104,7 +106,7 @@ def correct_drift(feed: DataFrame, points: DataFrame, first_day: date, model_fol
     examples = materialise(drift_examples(feed, points), "examples")
     is_past = F.col("date").cast("date") < first_day
     model = train_drift_model(examples.where(is_past))
-    model.save(model_folder)
+    store_model(feed.sparkSession, model, model_folder)
     corrected = model.transform(examples.where(~is_past)).select(*examples.columns, "corrected_value")
     correction_error(corrected)
     return corrected.drop("height")
