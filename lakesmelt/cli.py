@@ -3,29 +3,34 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
+from lakesmelt.functions.csv_text import CsvSyntax
+from lakesmelt.functions.text import MISSING_WORDS
 from lakesmelt.operators.ranking import preview_rows
 from lakesmelt.plans.customers.job import CustomerJob
 from lakesmelt.plans.customers.layers import gold_table, silver_table
 from lakesmelt.plans.customers.updates import apply_updates, read_updates
-from lakesmelt.plans.imports import import_csv
+from lakesmelt.plans.imports import ImportRules, import_csv
 from lakesmelt.plans.weather.jobs import RawZone, WeatherJobs
 from lakesmelt.plans.weather.loads import ingest_days, issue_day_table
+from lakesmelt.plans.weather.parameter_tables import refresh_parameter_tables
 from lakesmelt.queries.registry import all_queries
 from lakesmelt.session import build_session
-from lakesmelt.sources.csv_files import CsvDialect, read_csv
+from lakesmelt.sources.csv_dialect import CsvDialect
+from lakesmelt.sources.csv_files import open_files, read_csv
 from lakesmelt.sources.forecast_files import WEATHER_DIALECT
+from lakesmelt.sources.forecast_names import FeedNames
 from lakesmelt.sources.topics import FileTopic, KafkaTopic, Topic
 from lakesmelt.streaming.events import consume_messages
 from lakesmelt.streaming.forecasts import ingest_new_csv_files
-from lakesmelt.tables.catalog import take_inventory
+from lakesmelt.tables.catalog import SESSION_CATALOG, take_inventory
 from lakesmelt.tables.compaction import compact
-from lakesmelt.tables.saved_catalog import saved_catalog
+from lakesmelt.tables.publishing import publish_namespace
 from lakesmelt.tables.table import Table
+from lakesmelt.tables.warehouse import attach_warehouse
 
 _KAFKA_SCHEME = "kafka://"
 _TOPIC_HELP = f"a folder, or {_KAFKA_SCHEME}SERVERS/TOPIC"
@@ -42,27 +47,51 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.command(spark, options)
     else:
         spark = build_session(master=options.master, settings=dict(options.conf))
-        # The tables of a query are scratch, so no later command needs to know them.
-        with nullcontext() if options.command is _query else saved_catalog(spark):
-            options.command(spark, options)
+        if options.command is not _query:
+            attach_warehouse(spark, _namespace_prefix(spark, options))
+        options.command(spark, options)
+
+
+def _namespace_prefix(spark: SparkSession, options: argparse.Namespace) -> str:
+    """How the names of all namespaces start that the command may use."""
+    if "table" in options:
+        return Table(spark, options.table).namespace
+    return "" if "target" in options else getattr(options, "namespace", None) or options.prefix
+
+
+def _topic(spark: SparkSession, options: argparse.Namespace) -> Topic:
+    if not options.topic.startswith(_KAFKA_SCHEME):
+        return FileTopic(spark, options.topic)
+    sending = {"retries": options.retries, "timeout_seconds": options.timeout} if "retries" in options else {}
+    return KafkaTopic(spark, *options.topic.removeprefix(_KAFKA_SCHEME).split("/", 1), **sending)
+
+
+def _dialect(options: argparse.Namespace) -> CsvDialect:
+    words = MISSING_WORDS if options.missing is None else tuple(options.missing)
+    syntax = CsvSyntax(options.quote, options.escape, options.comment)
+    return CsvDialect(options.separator, options.encoding, words, syntax, options.trim, options.infinities)
 
 
-def _topic(spark: SparkSession, address: str) -> Topic:
-    if address.startswith(_KAFKA_SCHEME):
-        return KafkaTopic(spark, *address.removeprefix(_KAFKA_SCHEME).split("/", 1))
-    return FileTopic(spark, address)
+def _feed(options: argparse.Namespace) -> FeedNames:
+    return FeedNames(options.file_prefix, options.issue_time)
+
+
+def _weather_jobs(spark: SparkSession, options: argparse.Namespace) -> WeatherJobs:
+    return WeatherJobs(spark, options.namespace, options.separator, _feed(options), allow_empty=options.allow_empty)
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load CSV files into a bronze table."""
-    table, dialect = Table(spark, options.table), CsvDialect(options.separator, options.encoding)
-    import_csv(options.paths, table, dialect, dict(options.type), drop_if_exists=options.drop_if_exists)
+    rules = ImportRules(dict(options.type), drop_if_exists=options.drop_if_exists, allow_empty=options.allow_empty)
+    report = import_csv(options.paths, Table(spark, options.table), _dialect(options), rules)
+    if report.unreadable_files or report.overlong_records:
+        report.left_out.show(truncate=False)
 
 
 def _customers(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh the customer tables and announce it. The same run id resumes a run that stopped."""
-    job = CustomerJob(spark, options.source, options.namespace, _topic(spark, options.topic))
-    job.resume(options.run_id, options.logical_date)
+    job = CustomerJob(spark, options.source, options.namespace, _topic(spark, options))
+    job.resume(options.run_id, options.logical_date, options.interval_start)
 
 
 def _updates(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -78,31 +107,37 @@ def _points(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _forecasts(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh the forecast tables. The locations must be stored already."""
-    jobs = WeatherJobs(spark, options.namespace, options.separator)
-    jobs.refresh_forecasts(options.source, options.day, options.parameter)
+    _weather_jobs(spark, options).refresh_forecasts(options.source, options.day, options.parameter)
+
+
+def _parameters(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Refresh one bronze and one silver table per parameter from forecast files of any name."""
+    files = open_files(spark, options.paths, _dialect(options))
+    catalogue = read_csv(spark, options.catalogue, files.dialect)
+    refresh_parameter_tables(files, catalogue, options.namespace, dict(options.type), allow_empty=options.allow_empty)
 
 
 def _weather(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh the catalogue, location and forecast tables and announce it."""
-    jobs = WeatherJobs(spark, options.namespace, options.separator)
-    jobs.refresh_all(RawZone(options.source), _topic(spark, options.topic), options.run_id, options.logical_date)
+    run = options.run_id, options.logical_date, options.interval_start
+    _weather_jobs(spark, options).refresh_all(RawZone(options.source), _topic(spark, options), *run)
 
 
 def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the forecast files that the catalogue expects on some days, by default yesterday."""
     catalogue = read_csv(spark, RawZone(options.source).parameters, WEATHER_DIALECT)
     days = options.day or [date.today() - timedelta(days=1)]
-    ingest_days(issue_day_table(spark, options.table), options.source, catalogue, days)
+    ingest_days(issue_day_table(spark, options.table), options.source, catalogue, days, _feed(options))
 
 
 def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the forecast files that no earlier run has loaded."""
-    ingest_new_csv_files(options.source, Table(spark, options.table), options.progress).report()
+    ingest_new_csv_files(options.source, Table(spark, options.table), options.progress, _feed(options)).report()
 
 
 def _consume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the topic's new messages to a typed table."""
-    consume_messages(_topic(spark, options.topic).stream(), options.namespace, options.progress).report()
+    consume_messages(_topic(spark, options).stream(), options.namespace, options.progress).report()
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -110,6 +145,11 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     compact(Table.from_catalog(spark, options.table))
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Create or replace all tables of a namespace in another catalog or namespace, and check the copies."""
+    publish_namespace(spark, options.namespace, options.catalog, options.target)
+
+
 def _inventory(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the namespaces and their tables."""
     take_inventory(spark, options.prefix).show(options.rows, truncate=False)
@@ -161,6 +201,21 @@ _ARGUMENTS = {
     "--progress": {"required": True, "help": "the folder that records what has been read"},
     "--run-id": {"required": True},
     "--logical-date": {"type": _utc_time, "help": "the time that the run stands for; UTC unless stated"},
+    "--interval-start": {"type": _utc_time, "help": "stands in for the logical date if there is none"},
+    "--retries": {"type": int, "default": KafkaTopic.retries, "help": "of a send to Kafka; default: %(default)s"},
+    "--timeout": {"type": float, "default": KafkaTopic.timeout_seconds, "help": "of a request to Kafka, in seconds"},
+    "--file-prefix": {"help": "what forecast file names have before their time of issue"},
+    "--issue-time": {"metavar": "HHMM", "help": "the time of day in forecast file names"},
+    "--catalogue": {"required": True, "help": "a CSV file whose first column lists the parameters"},
+    "--catalog": {"default": SESSION_CATALOG, "help": "the catalog to write to; default: the session's own"},
+    "--target": {"required": True, "help": "the namespace to write to; created if it is missing"},
+    "--allow-empty": {"action": "store_true", "help": "replace the rows even by a load with nothing usable"},
+    "--missing": {"action": "append", "metavar": "WORD", "help": f"may be repeated; default: {MISSING_WORDS}"},
+    "--quote": {"default": CsvSyntax.quote, "help": "default: %(default)s"},
+    "--escape": {"help": "what stands before a quote inside a field; default: another quote"},
+    "--comment": {"help": "lines that start with this character are skipped"},
+    "--trim": {"action": "store_true", "help": "remove the outer spaces of every field"},
+    "--infinities": {"action": "store_true", "help": "let a column fixed as double hold inf and Infinity"},
     "--separator": {"default": WEATHER_DIALECT.separator, "help": "default: %(default)s"},
     "--encoding": {"default": "utf-8", "help": "default: %(default)s"},
     "--type": {**_PAIRS, "metavar": "COLUMN=TYPE", "help": "fix a column's type instead of inferring it"},
@@ -179,22 +234,29 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting; may be repeated", **_PAIRS)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Callable[..., None], *arguments: str, **defaults: str) -> None:
+    def add(name: str, command: Callable, *arguments: str, needs: Sequence[str] = (), **defaults: str) -> None:
         sub_parser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         for argument in arguments:
-            choices = {"choices": list(all_queries())} if argument == "name" else {}
-            sub_parser.add_argument(argument, **_ARGUMENTS[argument], **choices)
+            extra = {"choices": list(all_queries())} if argument == "name" else {}
+            extra |= {"required": True} if argument in needs else {}
+            sub_parser.add_argument(argument, **_ARGUMENTS[argument], **extra)
         sub_parser.set_defaults(command=command, **defaults)
 
-    announced = ("--topic", "--run-id", "--logical-date")
-    add("import", _import, "paths", "--table", "--separator", "--encoding", "--type", "--drop-if-exists", separator=",")
+    announced = ("--topic", "--run-id", "--logical-date", "--interval-start", "--retries", "--timeout")
+    named = ("--file-prefix", "--issue-time")
+    weather = ("source", "--namespace", *named, "--separator", "--allow-empty")
+    syntax = ("--separator", "--encoding", "--quote", "--escape", "--comment")
+    read = (*syntax, "--missing", "--trim", "--infinities", "--type", "--allow-empty")
+    add("import", _import, "paths", "--table", *read, "--drop-if-exists", separator=",")
     add("customers", _customers, "source", "--namespace", *announced)
     add("updates", _updates, "source", "--namespace")
     add("points", _points, "source", "--namespace", "--separator")
-    add("forecasts", _forecasts, "source", "--namespace", "--separator", "--day", "--parameter")
-    add("weather", _weather, "source", "--namespace", "--separator", *announced)
-    add("fetch", _fetch, "source", "--table", "--day")
-    add("sync", _sync, "source", "--table", "--progress")
+    add("forecasts", _forecasts, *weather, "--day", "--parameter")
+    add("parameters", _parameters, "paths", "--namespace", "--catalogue", *read, encoding=WEATHER_DIALECT.encoding)
+    add("weather", _weather, *weather, *announced)
+    add("fetch", _fetch, "source", "--table", *named, "--day", needs=named)
+    add("sync", _sync, "source", "--table", *named, "--progress")
+    add("publish", _publish, "--namespace", "--catalog", "--target")
     add("consume", _consume, "--topic", "--namespace", "--progress")
     add("compact", _compact, "--table")
     add("inventory", _inventory, "--prefix", "--rows")

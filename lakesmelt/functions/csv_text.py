@@ -1,21 +1,92 @@
-"""Splitting CSV text whose separator differs from row to row, which ``from_csv`` cannot do.
+"""The one rule by which CSV text is split, wherever it comes from. The separator may differ from row to row.
 
-Lines end in LF or CRLF. A field that starts with a quote runs to its closing quote and may hold
-separators, line breaks and doubled quotes. The patterns never backtrack, so a file is read in one pass.
+Lines end in LF or CRLF, and empty ones are skipped. A field that starts with a quote runs to its closing quote and
+may hold separators, line breaks and doubled quotes. The patterns never backtrack, so text is read in one pass.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How a stretch of text ends: outside quotes, inside a quoted field, or after a quote that closed in mid-field.
+CLOSED, OPEN, BROKEN = range(3)
+
 _SEP = "<sep>"
-_FIELD = rf'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")(?:[^{_SEP}\r\n]++|\r(?!\n))*+)'
-# After bad quoting the last branch takes the rest of the text and captures nothing.
-_NEXT_LINE = rf"\G(?:\r?\n)*+(?!\z)(?:({_FIELD}(?:{_SEP}{_FIELD})*+)(?:\r?\n|\z)|(?s:.++))"
+_LINE_END = r"(?:\r?\n|\z)"
 
 
-def _pattern(template: str, separator: Column) -> Column:
-    escaped = F.concat(F.lit(r"\x{"), F.hex(F.ascii(separator)), F.lit("}"))
-    return F.replace(F.lit(template), F.lit(_SEP), escaped)
+@dataclass(frozen=True)
+class CsvSyntax:
+    """The ``quote``, the character that escapes it if it is not doubled, and the one that starts comment lines."""
+
+    quote: str = '"'
+    escape: str | None = None
+    comment: str | None = None
+
+    def split_lines(self, text: Column, separator: Column) -> Column:
+        """The header and the records of a file, each still as CSV text."""
+        # After bad quoting the last branch takes the rest of the text and captures nothing.
+        next_line = rf"\G{self._skipped}(?!\z)(?:({self._record}){_LINE_END}|(?s:.++))"
+        return F.regexp_extract_all(text, _pattern(next_line, separator), 1)
+
+    def split_fields(self, line: Column, separator: Column) -> Column:
+        """The fields of one line, without their quoting."""
+        fields = F.regexp_extract_all(F.concat(separator, line), _pattern(f"{_SEP}({self._field})", separator), 1)
+        quoteless = F.split(line, _pattern(_SEP, separator))
+        return F.when(line.contains(self.quote), F.transform(fields, self._unquote)).otherwise(quoteless)
+
+    def is_record(self, line: Column, separator: Column) -> Column:
+        """Whether the line, without its ending, is one whole record."""
+        return F.regexp_like(line, _pattern(rf"\A{self._record}\z", separator))
+
+    def ending(self, text: Column, separator: Column) -> Column:
+        """Whether text that starts at the start of a line ends ``CLOSED``, ``OPEN`` or ``BROKEN``."""
+        whole_fields = rf"(?:{self._skipped}{self._record}\r?\n)*+{self._skipped}(?:{self._field}{_SEP})*+"
+        # The length of what this captures is the answer.
+        rest = rf"(?:{self._field}\z|({_literal(self.quote)}(?={self._inside}\z)|(?s:..)))"
+        return F.length(self._first_group(text, rf"\A{whole_fields}{rest}", separator))
+
+    def first_line_length(self, text: Column, separator: Column) -> Column:
+        """The characters of the record that ``text`` starts with, with its ending; 0 if it does not end."""
+        return F.length(self._first_group(text, rf"\A({self._record}{_LINE_END})", separator))
+
+    @staticmethod
+    def _first_group(text: Column, template: str, separator: Column) -> Column:
+        return F.call_function("regexp_extract", text, _pattern(template, separator), F.lit(1))
+
+    @property
+    def _escapes(self) -> bool:
+        return self.escape not in (None, self.quote)
+
+    @property
+    def _inside(self) -> str:
+        quote = _literal(self.quote)
+        if self._escapes:
+            return f"(?:[^{quote}{_literal(self.escape)}]++|{_literal(self.escape)}(?s:.))*+"
+        return f"[^{quote}]*+(?:{quote}{quote}[^{quote}]*+)*+"
+
+    @property
+    def _field(self) -> str:
+        quote = _literal(self.quote)
+        return rf"(?:{quote}{self._inside}{quote}|(?!{quote})(?:[^{_SEP}\r\n]++|\r(?!\n))*+)"
+
+    @property
+    def _record(self) -> str:
+        return f"{self._field}(?:{_SEP}{self._field})*+"
+
+    @property
+    def _skipped(self) -> str:
+        return rf"(?:\r?\n|{_literal(self.comment)}[^\n]*+)*+" if self.comment else r"(?:\r?\n)*+"
+
+    def _unquote(self, field: Column) -> Column:
+        inner = field.substr(F.lit(2), F.length(field) - 2)
+        if self._escapes:
+            escape = _literal(self.escape)
+            plain = F.regexp_replace(inner, f"{escape}([{escape}{_literal(self.quote)}])", "$1")
+        else:
+            plain = F.replace(inner, F.lit(self.quote * 2), F.lit(self.quote))
+        return F.when(field.startswith(self.quote), plain).otherwise(field)
 
 
 def is_separator(separator: Column) -> Column:
@@ -23,22 +94,20 @@ def is_separator(separator: Column) -> Column:
     return (F.length(separator) == 1) & ~separator.isin('"', "\r", "\n")
 
 
-def split_lines(text: Column, separator: Column) -> Column:
-    """The header and the records of a file, each still as CSV text. Empty lines are skipped."""
-    return F.regexp_extract_all(text, _pattern(_NEXT_LINE, separator), 1)
-
-
 def has_bad_quoting(lines: Column) -> Column:
     """Whether ``split_lines`` met a quoted field that does not close at the end of its field."""
     return F.array_contains(lines, "")
 
 
-def split_fields(line: Column, separator: Column) -> Column:
-    """The fields of one line, without their quoting."""
-    fields = F.regexp_extract_all(F.concat(separator, line), _pattern(f"{_SEP}({_FIELD})", separator), 1)
-    return F.transform(fields, _unquote)
+def is_bad_header(names: Column) -> Column:
+    """Whether one of the names is empty or repeated."""
+    return F.array_contains(names, "") | (F.size(F.array_distinct(names)) < F.size(names))
+
+
+def _literal(character: str) -> str:
+    return rf"\x{{{ord(character):X}}}"
 
 
-def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _pattern(template: str, separator: Column) -> Column:
+    escaped = F.concat(F.lit(r"\x{"), F.hex(F.ascii(separator)), F.lit("}"))
+    return F.replace(F.lit(template), F.lit(_SEP), escaped)

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+_INFINITY = r"\A(?i)[+-]?inf(?:inity)?\z"
 _INTEGER = r"\A[+-]?+[0-9]++\z"
 
 
@@ -33,6 +34,11 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), finite_or_null(number))
 
 
+def parse_number_or_infinity(text: Column) -> Column:
+    """Like ``parse_number``, but ``inf`` and ``Infinity``, in any case and with any sign, are values too."""
+    return F.coalesce(parse_number(text), F.when(text.rlike(_INFINITY), text.try_cast("double")))
+
+
 def parse_integer(text: Column) -> Column:
     """A bigint from an optional sign and digits, and nothing else."""
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))

@@ -10,7 +10,7 @@ from lakesmelt.functions.numbers import parse_integer, parse_number, parse_whole
 from lakesmelt.functions.text import MISSING_WORDS, missing_to_null
 from lakesmelt.functions.times import parse_compact_time, parse_iso_date
 
-LINEAGE_COLUMNS = ("_ingested_at", "_source_file")
+LINEAGE_COLUMNS = INGESTED_AT, SOURCE_FILE = "_ingested_at", "_source_file"
 
 TEXT_PARSERS: dict[str, Callable[[Column], Column]] = {
     "int": parse_whole_part,
@@ -27,8 +27,8 @@ def stamp(rows: DataFrame, column: str, at: Column | None = None) -> DataFrame:
 
 def add_lineage(rows: DataFrame, source: str | Column, at: Column | None = None) -> DataFrame:
     """Add when and from where each row was loaded. ``source`` is one label, or an expression per row."""
-    ingested_at, source_file = LINEAGE_COLUMNS
-    return stamp(rows, ingested_at, at).withColumn(source_file, F.lit(source))
+    traced = stamp(rows, INGESTED_AT, at).withColumn(SOURCE_FILE, F.lit(source))
+    return traced.select(*[named(name) for name in rows.columns if name not in LINEAGE_COLUMNS], *LINEAGE_COLUMNS)
 
 
 def map_text(rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
@@ -53,13 +53,15 @@ def drop_null_keys(rows: DataFrame, keys: Sequence[str], missing_words: Sequence
     return rows.where(all_of(conditions))
 
 
-def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+def cast_columns(
+    rows: DataFrame, types: Mapping[str, str], parsers: Mapping[str, Callable[[Column], Column]] = TEXT_PARSERS
+) -> DataFrame:
     """Give columns the SQL ``types``. Text is read strictly, and what does not convert becomes null."""
     kinds = dict(rows.dtypes)
 
     def converted(name: str, kind: str) -> Column:
-        if kinds[name] == "string" and kind in TEXT_PARSERS:
-            return TEXT_PARSERS[kind](named(name))
+        if kinds[name] == "string" and kind in parsers:
+            return parsers[kind](named(name))
         return named(name).try_cast(kind)
 
     return rows.withColumns({name: converted(name, kind) for name, kind in types.items()})

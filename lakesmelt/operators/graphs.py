@@ -1,6 +1,6 @@
-"""Connected groups and shortest paths over a table of ``source`` and ``target`` links.
+"""Connected groups, shortest paths and inherited values over a table of ``source`` and ``target`` links.
 
-Both take a number of passes that grows with the logarithm of the longest chain, and every pass is written
+On a chain, each takes a number of passes that grows with the logarithm of its length. Every pass is written
 to the shared folder, so neither long chains nor lost executors make them start over.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakesmelt.operators.joins import lookup_join
 from lakesmelt.session import shuffle_partitions
-from lakesmelt.workspace import materialise
+from lakesmelt.workspace import materialise, materialise_counted
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -22,20 +22,21 @@ def connected_groups(links: DataFrame) -> DataFrame:
     aggregate, so a node with very many links is never gathered in one task.
     """
     groups = None
-    remaining = materialise(_simplified(links), "links")
-    while groups is None or not remaining.isEmpty():
+    remaining, count = materialise_counted(_simplified(links), "links")
+    while groups is None or count:
         hooks = remaining.groupBy(F.col("target").alias("node")).agg(F.min("source").alias("group"))
         roots = materialise(_follow_to_roots(hooks), "roots")
         groups = roots if groups is None else _moved(groups, "group", roots).unionByName(roots)
-        remaining = materialise(_simplified(_moved(_moved(remaining, "source", roots), "target", roots)), "links")
+        contracted = _moved(_moved(remaining, "source", roots), "target", roots)
+        remaining, count = materialise_counted(_simplified(contracted), "links")
     return groups
 
 
 def _follow_to_roots(hooks: DataFrame) -> DataFrame:
     """Point each node at the root of its tree. Only the inner nodes iterate, each time going four times as far."""
     inner = hooks.join(hooks.select(F.col("group").alias("node")).distinct(), "node", "left_semi")
-    inner = materialise(inner, "hooks")
-    while not inner.join(inner.select(F.col("node").alias("group")), "group", "left_semi").isEmpty():
+    inner, count = materialise_counted(inner, "hooks")
+    while count and not inner.join(inner.select(F.col("node").alias("group")), "group", "left_semi").isEmpty():
         farther = inner
         for _ in range(3):
             farther = _moved(farther, "group", inner)
@@ -94,13 +95,38 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     """
     different = F.col("source") != F.col("target")
     direct = links.select("source", "target").where(different).distinct()
-    paths = materialise(direct.withColumn("hops", F.lit(1)), "paths")
+    paths, longest = materialise_counted(direct.withColumn("hops", F.lit(1)), "paths")
     known = 1
-    while not (longest := paths.where(F.col("hops") == known)).isEmpty():
-        heads = longest.select("source", F.col("target").alias("via"))
+    while longest:
+        heads = paths.where(F.col("hops") == known).select("source", F.col("target").alias("via"))
         tails = paths.select(F.col("source").alias("via"), "target", (F.col("hops") + known).alias("hops"))
-        longer = heads.join(tails, "via").drop("via").where(different)
+        # A hub pairs all that enters it with all that leaves it, so what enters is spread over all tasks.
+        heads = heads.repartition(shuffle_partitions(links.sparkSession), "source")
+        longer = lookup_join(heads, tails, ["via"], "inner").drop("via").where(different)
         shortest = paths.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
-        paths = materialise(shortest, "paths")
         known *= 2
+        paths, longest = materialise_counted(shortest, "paths", F.col("hops") == known)
     return paths
+
+
+def greatest_upstream(links: DataFrame, values: DataFrame) -> DataFrame:
+    """For each ``node`` of ``values``, the greatest ``value`` among itself and all nodes that lead to it.
+
+    Values are handed along the links until none changes, so no pass holds more rows than nodes and links. Each
+    node also has one shortcut from further upstream, which reaches four times as far after every pass.
+    """
+    links = materialise(links.where(F.col("source") != F.col("target")).distinct(), "links")
+    origins = links.groupBy(F.col("target").alias("node")).agg(F.min("source").alias("group"))
+    state, changes = values.join(origins, "node", "left"), 1
+    while changes:
+        shortcuts = state.select("node", "group").dropna()
+        routes = links.unionByName(shortcuts.toDF("target", "source"))
+        offers = routes.join(state.select(F.col("node").alias("source"), "value"), "source")
+        best = offers.groupBy(F.col("target").alias("node")).agg(F.max("value").alias("offer"))
+        for _ in range(3):
+            state = _moved(state, "group", shortcuts)
+        improved = state.join(best, "node", "left").select(
+            "node", "group", F.greatest("value", "offer").alias("value"), (F.col("offer") > F.col("value")).alias("new")
+        )
+        state, changes = materialise_counted(improved, "upstream", F.col("new"))
+    return state.select("node", "value")

@@ -1,4 +1,4 @@
-"""Joins in which null equals null, and the lookup join that turns silver into gold."""
+"""Unions, joins in which null equals null, and the lookup join that turns silver into gold."""
 
 import math
 from collections.abc import Sequence
@@ -21,6 +21,15 @@ _SALTED_KEYS = 1000
 _PIECES_PER_TASK = 4
 
 
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all ``parts``, matched by column name. A part has null in the columns that it lacks."""
+    # One by one instead of by halves, planning time would grow with the square of the number of parts.
+    middle = len(parts) // 2
+    if not middle:
+        return parts[0]
+    return union_all(parts[:middle]).unionByName(union_all(parts[middle:]), allowMissingColumns=True)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: Literal["inner", "left", "left_semi", "left_anti"]
 ) -> DataFrame:
@@ -49,6 +58,11 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(sum(map(width, rows.schema)))).first()[0] or 0
 
 
+def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """``rows``, marked to be broadcast if they are measured to fit ``limit``, and else to be joined by shuffle."""
+    return F.broadcast(rows) if measured_bytes(rows) <= limit else rows.hint("merge")
+
+
 def lookup_join(
     facts: DataFrame,
     dimension: DataFrame,

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from lakesmelt.functions.columns import named
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row per column with its type and its exact row, null and distinct counts, from one scan."""
+def profile_columns(rows: DataFrame, *, count_distinct: bool = True) -> DataFrame:
+    """One row per column with its type and its exact row, null and distinct counts, from one scan.
+
+    Only the distinct counts shuffle values. Without ``count_distinct`` they are null.
+    """
     profiles = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -18,7 +21,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
             F.lit(kind).alias("data_type"),
             F.count("*").alias("row_count"),
             (F.count("*") - F.count(named(name))).alias("null_count"),
-            F.count_distinct(named(name)).alias("distinct_count"),
+            (F.count_distinct(named(name)) if count_distinct else F.lit(None).cast("bigint")).alias("distinct_count"),
         )
         for position, (name, kind) in enumerate(rows.dtypes, start=1)
     ]

@@ -1,4 +1,4 @@
-"""Positions, neighbours and medians in groups of any size.
+"""Positions, neighbours, as-of joins and medians in groups of any size.
 
 A window puts a whole group into one task. Here the rows are cut into slices of similar size along the sort
 order instead. Windows run within a slice, and a few summary rows per slice link the slices up.
@@ -80,6 +80,30 @@ def in_sequence(
     )
 
 
+def as_of_join(
+    facts: DataFrame, states: DataFrame, keys: Sequence[str], time: str, tie_order: Sequence[str] = ()
+) -> DataFrame:
+    """Add to each fact, as the struct ``state``, the last row of ``states`` with its key up to its ``time``.
+
+    ``tie_order`` orders states of the same time. A state without a time holds from the start, and a fact without one
+    sees no other. Null keys match each other. The two sides are merged into one sequence, so no pairs are formed.
+    """
+    offered = states.select(*keys, time, F.lit(False).alias("_is_fact"), *tie_order, F.struct("*").alias("state"))
+    asked = facts.select(*keys, time, F.lit(True).alias("_is_fact"), F.struct("*").alias("_fact"))
+    sliced = _sliced(offered.unionByName(asked, allowMissingColumns=True), [*keys, time, "_is_fact", *tie_order])
+
+    # Only the last state of a slice can hold in a later one: one row per slice.
+    last = F.max_by("state", F.when(~F.col("_is_fact"), F.col("_row"))).alias("last")
+    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sliced.groupBy("_slice").agg(last).select("_slice", F.last("last", True).over(before).alias("_carried"))
+    carried = carried.withColumns({key: F.col("_carried")[key] for key in keys})
+
+    within = Window.partitionBy("_slice", *keys).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    linked = join_null_safe(sliced, F.broadcast(carried), ["_slice", *keys], "left")
+    known = linked.withColumn("state", F.coalesce(F.last("state", True).over(within), "_carried"))
+    return known.where("_is_fact").select("_fact.*", "state")
+
+
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key, the ``group_size`` and ``median`` of the non-null column ``value``.
 

@@ -11,8 +11,7 @@ from lakesmelt.functions.columns import once
 from lakesmelt.functions.json_text import parse_string_fields
 from lakesmelt.functions.text import decode_utf8
 from lakesmelt.functions.times import format_iso_utc, parse_offset_time
-from lakesmelt.operators.graphs import shortest_paths
-from lakesmelt.operators.joins import lookup_join
+from lakesmelt.operators.graphs import greatest_upstream, shortest_paths
 from lakesmelt.sources.literals import literal_rows
 from lakesmelt.sources.topics import Topic
 from lakesmelt.workspace import materialise
@@ -137,12 +136,16 @@ def reconcile_runs(runs: DataFrame, messages: DataFrame) -> DataFrame:
     return both.withColumn("status", status)
 
 
-def downstream_tables(messages: DataFrame) -> DataFrame:
-    """Every pair of tables of which the first feeds the second, with the fewest ``hops`` between them."""
-    links = completions(messages).selectExpr(
+def table_links(messages: DataFrame) -> DataFrame:
+    """For each completion message, the ``source`` tables that directly feed a ``target``."""
+    return completions(messages).selectExpr(
         "stack(2, bronze_table, silver_table, silver_table, gold_table) AS (source, target)"
     )
-    return shortest_paths(links).toDF("upstream_table", "downstream_table", "hops")
+
+
+def downstream_tables(messages: DataFrame) -> DataFrame:
+    """Every pair of tables of which the first feeds the second, with the fewest ``hops`` between them."""
+    return shortest_paths(table_links(messages)).toDF("upstream_table", "downstream_table", "hops")
 
 
 def last_refreshes(messages: DataFrame) -> DataFrame:
@@ -164,15 +167,14 @@ def last_refreshes(messages: DataFrame) -> DataFrame:
 def stale_tables(messages: DataFrame) -> DataFrame:
     """The tables that are older than one that feeds them, with the flow to run and the newest such source."""
     refreshes = materialise(last_refreshes(messages).select("table_name", "dag_id", "refreshed_at"), "refreshes")
-    sources = refreshes.select(F.col("table_name").alias("upstream_table"), F.col("refreshed_at").alias("changed_at"))
-    pairs = downstream_tables(messages).withColumnRenamed("downstream_table", "table_name")
-    dated = lookup_join(lookup_join(pairs, refreshes, ["table_name"]), sources, ["upstream_table"])
+    dated = refreshes.select(F.col("table_name").alias("node"), F.struct("refreshed_at", "table_name").alias("value"))
+    newest = greatest_upstream(table_links(messages), dated).withColumnRenamed("node", "table_name")
     return (
-        dated.where(F.col("changed_at") > F.col("refreshed_at"))
-        .groupBy(*refreshes.columns)
-        .agg(
-            F.count("*").alias("newer_sources"),
-            F.max(F.struct("changed_at", "upstream_table"))["upstream_table"].alias("newest_source"),
-            F.max("changed_at").alias("source_refreshed_at"),
+        refreshes.join(newest, "table_name")
+        .where(F.col("value.refreshed_at") > F.col("refreshed_at"))
+        .select(
+            *refreshes.columns,
+            F.col("value.table_name").alias("newest_source"),
+            F.col("value.refreshed_at").alias("source_refreshed_at"),
         )
     )

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from lakesmelt.functions.columns import once
 from lakesmelt.functions.json_text import parse_number_entries, sum_of_values
 from lakesmelt.functions.numbers import format_amount
+from lakesmelt.functions.text import empty_to_null
 from lakesmelt.functions.times import month_of
+from lakesmelt.operators.sequencing import as_of_join
 from lakesmelt.plans.customers.layers import identified
 from lakesmelt.tables.merge import merge
 from lakesmelt.tables.table import Table
@@ -68,6 +70,22 @@ def totals_by_country(payloads: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def totals_with_customer(payloads: DataFrame, export: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each payload's total, with the ``name`` and ``country`` that its customer had when it was received.
+
+    Those come from the last update exported by then, which gives its ``update_seq``, or else from the full export.
+    Of several export rows of one id, the one with the smallest name and country counts.
+    """
+    country, customer_id = empty_to_null(F.col("country")).alias("country"), F.col("id").alias("customer_id")
+    smallest = F.min(F.struct("name", country.isNull(), country)).alias("row")
+    initial = identified(export).groupBy(customer_id).agg(smallest).select("customer_id", "row.name", "row.country")
+    changed = identified(updates).select(customer_id, "name", country, "update_seq", "exported_at")
+    states = changed.unionByName(initial, allowMissingColumns=True).withColumnRenamed("exported_at", "received_at")
+    totals = with_totals(payloads).select("payload_id", "customer_id", "received_at", "total_order_value")
+    known = as_of_join(totals, states, ["customer_id"], "received_at", ["update_seq"])
+    return known.select(*totals.columns, "state.name", "state.country", "state.update_seq")
+
+
 def ledger_table(spark: SparkSession, namespace: str) -> Table:
     """One row per order. A load touches only the days on which its orders were first seen."""
     return Table(spark, f"{namespace}.order_ledger", ("first_day",))

@@ -8,19 +8,24 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesmelt.operators.cleaning import LINEAGE_COLUMNS, add_lineage, drop_columns, parse_time_column
+from lakesmelt.operators.cleaning import parse_time_column
 from lakesmelt.plans.events import FinishedRun, announce
-from lakesmelt.plans.imports import import_csv
+from lakesmelt.plans.imports import ImportReport, ImportRules, NothingToLoad, import_csv, import_files
 from lakesmelt.plans.weather.forecasts import denormalise
-from lakesmelt.plans.weather.points import POINT_KEYS, POINT_TYPES, clean_points
+from lakesmelt.plans.weather.loads import issue_day_table
+from lakesmelt.plans.weather.points import EAST, NORTH, POINT_KEYS, POINT_TYPES, clean_points
 from lakesmelt.sources.forecast_files import (
+    FORECAST_TYPES,
     WEATHER_DIALECT,
-    files_of_parameters,
+    issue_columns,
     landed_files,
-    read_forecast_files,
+    open_named_files,
+    report_skipped,
+    with_value_column,
 )
+from lakesmelt.sources.forecast_names import FeedNames
 from lakesmelt.sources.topics import Topic
-from lakesmelt.tables.table import Table, TableReport
+from lakesmelt.tables.table import Table, TableReport, as_read
 
 POINT_FLOW_ID = "point_refresh"
 FORECAST_FLOW_ID = "forecast_refresh"
@@ -49,63 +54,129 @@ class RawZone:
         return f"{self.folder}/{self.parameters_file}"
 
 
-class WeatherJobs:
-    """Refreshes the six weather tables of ``namespace`` from Latin-1 files with the given ``separator``."""
+@dataclass(frozen=True)
+class ForecastReport:
+    """What a refresh of the forecasts stored, and the files that it skipped for their names."""
+
+    bronze: ImportReport
+    silver: TableReport
+    gold: TableReport
+    skipped_files: list[str]
 
-    def __init__(self, spark: SparkSession, namespace: str, separator: str = WEATHER_DIALECT.separator):
-        self.spark = spark
+
+class WeatherJobs:
+    """Refreshes the six weather tables of ``namespace`` from Latin-1 files with the given ``separator``.
+
+    ``feed`` tells how the forecast files are named. A refresh that finds nothing to load raises ``NothingToLoad``
+    before any table changes, unless ``allow_empty`` asks for empty tables then.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        namespace: str,
+        separator: str = WEATHER_DIALECT.separator,
+        feed: FeedNames = FeedNames(),
+        *,
+        allow_empty: bool = False,
+    ):
+        self.spark, self.feed, self.allow_empty = spark, feed, allow_empty
         self.dialect = replace(WEATHER_DIALECT, separator=separator)
         self.parameters_bronze = Table(spark, f"{namespace}.parameters_bronze")
         self.points_bronze = Table(spark, f"{namespace}.points_bronze")
         self.points_silver = Table(spark, f"{namespace}.points_silver")
-        self.forecast_bronze = Table(spark, f"{namespace}.forecast_bronze")
-        self.forecast_silver = Table(spark, f"{namespace}.forecast_silver")
-        self.forecast_gold = Table(spark, f"{namespace}.forecast_gold")
+        self.forecast_bronze = issue_day_table(spark, f"{namespace}.forecast_bronze")
+        self.forecast_silver = issue_day_table(spark, f"{namespace}.forecast_silver")
+        self.forecast_gold = issue_day_table(spark, f"{namespace}.forecast_gold")
 
     def refresh_parameters(self, path: str) -> TableReport:
         """Load the parameter catalogue, following its columns as they change."""
-        return import_csv(path, self.parameters_bronze, self.dialect, drop_if_exists=True)
+        rules = ImportRules(drop_if_exists=True, allow_empty=self.allow_empty)
+        return import_csv(path, self.parameters_bronze, self.dialect, rules).table
 
     def refresh_points(self, path: str) -> list[TableReport]:
         """Load the location file into bronze, and from there into silver with geometry."""
-        bronze = import_csv(path, self.points_bronze, self.dialect, POINT_TYPES)
-        self.points_silver.overwrite(clean_points(self.points_bronze.read()))
-        return [bronze, self.points_silver.report()]
+        rules = ImportRules(POINT_TYPES, [*POINT_KEYS, EAST, NORTH], allow_empty=self.allow_empty)
+        bronze = import_csv(path, self.points_bronze, self.dialect, rules)
+        return [bronze.table, self.points_silver.overwrite(clean_points(self.points_bronze.read()))]
 
     def refresh_forecasts(
         self, raw_folder: str, days: Sequence[date] | None = None, parameters: Sequence[str] | None = None
-    ) -> list[TableReport]:
-        """Take the files of ``days`` and ``parameters``, by default all, through bronze and silver to gold."""
-        names = files_of_parameters(landed_files(self.spark, raw_folder, days), parameters)
-        rows = read_forecast_files(self.spark, raw_folder, names, self.dialect)
-        issued = add_lineage(rows.dropna(subset="issued_at"), F.concat(F.lit(f"{raw_folder}/"), "source_file"))
-        bronze = issued.select("parameter", "issued_at", *POINT_KEYS, "Date", "forecast_value", *LINEAGE_COLUMNS)
-        self.forecast_bronze.overwrite(bronze, drop_if_exists=True)
+    ) -> ForecastReport:
+        """Take the files of ``days`` and ``parameters``, by default all, through bronze and silver to gold.
 
-        stored = drop_columns(self.forecast_bronze.read(), LINEAGE_COLUMNS)
-        self.forecast_silver.overwrite(parse_time_column(stored, "Date", "date"))
-        return [self.forecast_bronze.report(), self.forecast_silver.report(), self.refresh_gold()]
+        Bronze follows the columns of the files, while silver and gold keep theirs.
+        """
+        return self._load_forecasts(raw_folder, *self._find_forecasts(raw_folder, days, parameters))
 
-    def refresh_gold(self) -> TableReport:
-        """Join the two stored silver tables. Raises ``MissingLayer`` if either is not there."""
+    def gold_rows(self) -> DataFrame:
+        """The join of the two stored silver tables. Raises ``MissingLayer`` if either is not there."""
         missing = [table.name for table in (self.forecast_silver, self.points_silver) if not table.exists()]
         if missing:
             raise MissingLayer(f"{self.forecast_gold.name} needs {' and '.join(missing)}")
-        self.forecast_gold.overwrite(denormalise(self.forecast_silver.read(), self.points_silver.read()))
-        return self.forecast_gold.report()
+        return denormalise(self.forecast_silver.read(), self.points_silver.read())
+
+    def refresh_gold(self) -> TableReport:
+        """Store the ``gold_rows``."""
+        return self.forecast_gold.overwrite(self.gold_rows(), as_read)
+
+    def run_forecasts(
+        self,
+        raw_folder: str,
+        topic: Topic,
+        run_id: str,
+        logical_date: datetime | None = None,
+        interval_start: datetime | None = None,
+    ) -> ForecastReport:
+        """Refresh the forecast tables from all files, and announce the run once gold is stored."""
+        report = self.refresh_forecasts(raw_folder)
+        self._announce(topic, FORECAST_FLOW_ID, run_id, logical_date, interval_start)
+        return report
 
     def refresh_all(
-        self, raw: RawZone, topic: Topic, run_id: str, logical_date: datetime | None = None
+        self,
+        raw: RawZone,
+        topic: Topic,
+        run_id: str,
+        logical_date: datetime | None = None,
+        interval_start: datetime | None = None,
     ) -> list[TableReport]:
         """Refresh all six tables in dependency order, announcing the locations and then the forecasts."""
+        found = self._find_forecasts(raw.folder)
         reports = [self.refresh_parameters(raw.parameters), *self.refresh_points(raw.points)]
-        names = (self.points_bronze.name, self.points_silver.name, None)
-        announce(self.spark, topic, FinishedRun(POINT_FLOW_ID, run_id, *names, logical_date))
+        self._announce(topic, POINT_FLOW_ID, run_id, logical_date, interval_start)
+        forecasts = self._load_forecasts(raw.folder, *found)
+        self._announce(topic, FORECAST_FLOW_ID, run_id, logical_date, interval_start)
+        return [*reports, forecasts.bronze.table, forecasts.silver, forecasts.gold]
 
-        forecasts = self.refresh_forecasts(raw.folder)
-        names = [report.name for report in forecasts]
-        announce(self.spark, topic, FinishedRun(FORECAST_FLOW_ID, run_id, *names, logical_date))
-        return reports + forecasts
+    def _find_forecasts(
+        self, raw_folder: str, days: Sequence[date] | None = None, parameters: Sequence[str] | None = None
+    ) -> tuple[list[str], list[str]]:
+        """The names of the files to load, and of those that are skipped for their names."""
+        landed = landed_files(self.spark, raw_folder, days)
+        skipped = report_skipped(landed, self.feed)
+        known = {name: parameter for name in landed if (parameter := self.feed.parameter_of(name))}
+        chosen = [name for name, parameter in known.items() if parameters is None or parameter in parameters]
+        if not chosen and not self.allow_empty:
+            raise NothingToLoad(f"{raw_folder} has no file to load; {len(skipped)} were skipped for their names")
+        return chosen, skipped
+
+    def _load_forecasts(self, raw_folder: str, names: list[str], skipped: list[str]) -> ForecastReport:
+        """A file holds one issue, so the rows come grouped by day and no layer needs a shuffle."""
+        files = with_value_column(open_named_files(self.spark, raw_folder, names, self.dialect))
+        rules = ImportRules(FORECAST_TYPES, list(FORECAST_TYPES), drop_if_exists=True, allow_empty=self.allow_empty)
+        issue = issue_columns(self.spark, raw_folder)
+        bronze = import_files(files, self.forecast_bronze, rules, issue, as_read)
+        stored = self.forecast_bronze.read().select(*issue, *FORECAST_TYPES)
+        silver = self.forecast_silver.overwrite(parse_time_column(stored, "Date", "date"), as_read)
+        return ForecastReport(bronze, silver, self.refresh_gold(), skipped)
+
+    def _announce(self, topic: Topic, flow_id: str, run_id: str, *times: datetime | None) -> None:
+        layers = {
+            POINT_FLOW_ID: (self.points_bronze.name, self.points_silver.name, None),
+            FORECAST_FLOW_ID: (self.forecast_bronze.name, self.forecast_silver.name, self.forecast_gold.name),
+        }
+        announce(self.spark, topic, FinishedRun(flow_id, run_id, *layers[flow_id], *times))
 
 
 def count_gaps(tables: Sequence[Table]) -> DataFrame:

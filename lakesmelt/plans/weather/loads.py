@@ -10,19 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmelt.functions.times import minutes
-from lakesmelt.operators.cleaning import add_lineage, drop_null_keys
+from lakesmelt.operators.cleaning import drop_null_keys
 from lakesmelt.plans.weather.forecasts import current_forecasts, newest_per_slot
-from lakesmelt.sources.csv_files import CsvDialect
+from lakesmelt.sources.csv_dialect import CsvDialect
 from lakesmelt.sources.forecast_files import (
     WEATHER_DIALECT,
-    expected_files,
-    is_issued_on,
+    forecast_rows,
     landed_files,
-    read_forecast_files,
-    with_issue,
+    open_named_files,
+    report_skipped,
 )
+from lakesmelt.sources.forecast_names import FeedNames, is_issued_on, with_issue
+from lakesmelt.sources.literals import literal_rows
 from lakesmelt.tables.merge import merge
-from lakesmelt.tables.table import Partition, Table, as_read
+from lakesmelt.tables.table import Table, as_read
+from lakesmelt.tables.writers import Partition
 from lakesmelt.workspace import collect_names
 
 log = logging.getLogger(__name__)
@@ -54,22 +56,32 @@ def ingest_days(
     raw_folder: str,
     catalogue: DataFrame,
     days: Sequence[date],
+    feed: FeedNames,
     dialect: CsvDialect = WEATHER_DIALECT,
-) -> list[str]:
-    """Load the files that the catalogue expects on ``days`` in place of those days, and list the absent ones."""
-    manifest = expected_files(catalogue, days)
-    expected = set(collect_names(manifest.select("source_file"), "expected files"))
-    present = expected.intersection(landed_files(bronze.spark, raw_folder, days))
-
-    issued = read_forecast_files(
-        bronze.spark, raw_folder, sorted(present), dialect, lambda files: files.join(manifest, "source_file")
-    )
-    traced = add_lineage(issued, F.concat(F.lit(f"{raw_folder}/"), "source_file")).drop("source_file")
-    bronze.overwrite_partitions(traced, _day_partitions(days), as_read)
+    *,
+    allow_empty: bool = False,
+) -> DataFrame:
+    """Load the files that the catalogue expects on ``days`` in place of those days, and return the absent ones.
 
-    absent = sorted(expected - present)
-    if absent:
-        log.warning("%d expected files are absent: %s", len(absent), ", ".join(absent))
+    A missing raw folder raises. A day for which no row is found keeps its stored rows, unless ``allow_empty``.
+    """
+    spark, expected = bronze.spark, feed.expected_files(catalogue, days)
+    names = landed_files(spark, raw_folder, days)
+    report_skipped(names, feed)
+    landed = literal_rows(spark, [(name,) for name in names], "source_file string")
+    present = collect_names(landed.join(expected, "source_file", "left_semi"))
+    rows = forecast_rows(open_named_files(spark, raw_folder, present, dialect), raw_folder)
+    if bronze.exists():
+        bronze.add_columns(dict(rows.dtypes))
+    if allow_empty:
+        bronze.overwrite_partitions(rows, _day_partitions(days), as_read)
+    else:
+        bronze.overwrite_filled_partitions(rows, as_read)
+
+    absent = expected.join(landed, "source_file", "left_anti")
+    count, example = absent.agg(F.count("*"), F.min("source_file")).first()
+    if count:
+        log.warning("%d expected files are absent, such as %s", count, example)
     return absent
 
 

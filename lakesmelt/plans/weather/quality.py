@@ -13,14 +13,14 @@ from lakesmelt.operators.joins import lookup_join
 from lakesmelt.plans.weather.forecasts import current_at_full_hours, lacks_key, value_of
 from lakesmelt.plans.weather.loads import PUNCTUAL_MINUTES
 from lakesmelt.plans.weather.points import POINT_KEYS
-from lakesmelt.sources.forecast_files import expected_files, with_issue
+from lakesmelt.sources.forecast_names import FeedNames, with_issue
 from lakesmelt.tables.table import Table
 from lakesmelt.workspace import materialise
 
 
-def check_deliveries(feed: DataFrame, catalogue: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+def check_deliveries(feed: DataFrame, catalogue: DataFrame, run_dates: Sequence[date], names: FeedNames) -> DataFrame:
     """Compare the files that landed with those expected. The run of a day fetches the day before's issue."""
-    expected = expected_files(catalogue, [day - timedelta(days=1) for day in run_dates]).select(
+    expected = names.expected_files(catalogue, [day - timedelta(days=1) for day in run_dates]).select(
         "source_file", F.date_add("issue_day", 1).alias("run_date"), "parameter"
     )
     landed = feed.groupBy("source_file").agg(

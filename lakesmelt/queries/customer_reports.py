@@ -6,7 +6,7 @@ from lakesmelt.plans.customers import identity, reports
 from lakesmelt.plans.customers.layers import clean_customers
 from lakesmelt.plans.customers.revenue_model import estimate_revenue
 from lakesmelt.queries import sql_parts as sql
-from lakesmelt.sources.datasets import read_dataset
+from lakesmelt.queries.inputs import read_dataset
 from lakesmelt.workspace import scratch_path
 
 

@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 
 from lakesmelt.plans import events, flows
 from lakesmelt.queries import sql_parts as sql
+from lakesmelt.queries.inputs import read_dataset, read_datasets
 from lakesmelt.queries.scratch import scratch_topic
-from lakesmelt.sources.datasets import read_dataset, read_datasets
 from lakesmelt.streaming import events as streams
-from lakesmelt.streaming.feeds import replay, scratch_feed, split_by_arrival
+from lakesmelt.streaming.feeds import few_state_partitions, replay, scratch_feed, split_by_arrival
 from lakesmelt.tables.catalog import scratch_namespace
+from lakesmelt.tables.loads import BATCH_COLUMNS
 from lakesmelt.tables.table import Table
 from lakesmelt.workspace import scratch_path
 
 
-def _replay_topic(spark: SparkSession, data_dir: str, job: Callable[[DataFrame, str, str], Table]) -> DataFrame:
+def _replay_topic(
+    spark: SparkSession, data_dir: str, job: Callable[[DataFrame, str, str], Table], **options: int
+) -> DataFrame:
     namespace = scratch_namespace(spark, "events")
     messages = read_dataset(spark, data_dir, "topic_messages")
-    return replay(messages, "msg_offset", lambda feed, progress: job(feed.stream(), namespace, progress))
+    return replay(messages, "msg_offset", lambda feed, progress: job(feed.stream(), namespace, progress), **options)
 
 
 def completion_event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +50,7 @@ WITH {sql.COMPLETIONS}, {sql.ANNOUNCEMENTS} SELECT * FROM announcements ANTI JOI
 
 def completion_event_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic replayed from its beginning into a table of one typed row per message."""
-    return _replay_topic(spark, data_dir, streams.consume_messages)
+    return _replay_topic(spark, data_dir, streams.consume_messages).drop(*BATCH_COLUMNS)
 
 
 COMPLETION_EVENT_CONSUME_SQL = rf"""
@@ -132,7 +135,7 @@ SELECT dag_id, completed_day, count(*) AS run_count, sum(repeats)::BIGINT AS rep
 
 def stream_table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run that last refreshed each table and when, after the topic was replayed."""
-    return _replay_topic(spark, data_dir, streams.follow_freshness)
+    return _replay_topic(spark, data_dir, streams.follow_freshness, state_partitions=few_state_partitions(spark))
 
 
 STREAM_TABLE_FRESHNESS_SQL = f"""
@@ -151,7 +154,7 @@ def table_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TABLE_STALENESS_SQL = f"""
 WITH refreshes AS ({STREAM_TABLE_FRESHNESS_SQL})
-SELECT t.table_name, t.dag_id, t.refreshed_at, count(*) AS newer_sources,
+SELECT t.table_name, t.dag_id, t.refreshed_at,
        last(s.table_name ORDER BY s.refreshed_at, s.table_name) AS newest_source,
        max(s.refreshed_at) AS source_refreshed_at
 FROM ({TABLE_LINEAGE_CLOSURE_SQL})

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakesmelt.plans import orders
 from lakesmelt.queries import sql_parts as sql
-from lakesmelt.sources.datasets import read_dataset, read_datasets
-from lakesmelt.streaming.feeds import replay, split_by_arrival
+from lakesmelt.queries.inputs import read_dataset, read_datasets
+from lakesmelt.queries.scratch import scratch_table
+from lakesmelt.streaming.feeds import few_state_partitions, replay, split_by_arrival
 from lakesmelt.streaming.orders import follow_daily_totals
 from lakesmelt.tables.catalog import scratch_namespace
 
@@ -46,6 +47,25 @@ FROM order_payloads JOIN payload_totals USING (payload_id) LEFT JOIN countries U
 """
 
 
+def order_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return each document's total with its customer's details as they stood when it arrived."""
+    gold = scratch_table(spark, "orders_with_customer")
+    sources = read_datasets(spark, data_dir, "order_payloads", "raw_customers", "customer_updates")
+    gold.overwrite(orders.totals_with_customer(*sources))
+    return gold.read()
+
+
+ORDER_CUSTOMER_AS_OF_SQL = f"""
+WITH {sql.ORDERS}, states AS (
+    {sql.cleaned_customers("customer_updates")} UNION ALL BY NAME {sql.cleaned_customers("raw_customers")})
+SELECT payload_id, customer_id, received_at, total_order_value, name, country, update_seq
+FROM order_payloads LEFT JOIN payload_totals USING (payload_id)
+LEFT JOIN states ON id = customer_id AND coalesce(exported_at <= received_at, true)
+QUALIFY row_number() OVER (
+    PARTITION BY payload_id ORDER BY exported_at DESC NULLS LAST, update_seq DESC, name, country NULLS LAST) = 1
+"""
+
+
 def order_ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the documents load by load into a ledger of one current amount per order, and return it."""
     ledger = orders.ledger_table(spark, scratch_namespace(spark, "orders"))
@@ -68,7 +88,10 @@ def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     namespace = scratch_namespace(spark, "orders")
     payloads = read_dataset(spark, data_dir, "order_payloads")
     return replay(
-        payloads, "payload_id", lambda feed, progress: follow_daily_totals(feed.stream(), namespace, progress)
+        payloads,
+        "payload_id",
+        lambda feed, progress: follow_daily_totals(feed.stream(), namespace, progress),
+        state_partitions=few_state_partitions(spark),
     )
 
 

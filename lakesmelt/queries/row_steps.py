@@ -11,7 +11,7 @@ from lakesmelt.plans.events import SUCCESS, completion_messages
 from lakesmelt.plans.weather.forecasts import denormalise
 from lakesmelt.plans.weather.points import clean_points
 from lakesmelt.queries import sql_parts as sql
-from lakesmelt.sources.datasets import read_dataset, read_datasets
+from lakesmelt.queries.inputs import read_dataset, read_datasets
 
 
 def _export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,11 @@ from lakesmelt.plans.customers.layers import EXPORT_DIALECT
 from lakesmelt.plans.weather.loads import with_issue_day
 from lakesmelt.plans.weather.points import POINT_TYPES
 from lakesmelt.queries import sql_parts as sql
+from lakesmelt.queries.inputs import DAILY_ISSUE, read_dataset, read_datasets
 from lakesmelt.queries.scratch import scratch_table
-from lakesmelt.sources.csv_files import CsvDialect, land_csv, read_csv
-from lakesmelt.sources.datasets import read_dataset, read_datasets
-from lakesmelt.sources.forecast_files import WEATHER_DIALECT, expected_files
+from lakesmelt.sources.csv_dialect import CsvDialect
+from lakesmelt.sources.csv_files import land_csv, read_csv
+from lakesmelt.sources.forecast_files import WEATHER_DIALECT
 from lakesmelt.workspace import collect_names, scratch_path
 
 
@@ -58,7 +59,7 @@ def parameter_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file expected for each catalogue parameter on every day on which the feed has an issue."""
     feed, catalogue = read_datasets(spark, data_dir, "raw_forecasts", "forecast_parameters")
     days = with_issue_day(feed.select("source_file").distinct()).select("issue_day").distinct()
-    return expected_files(catalogue, collect_names(days, "issue days"))
+    return DAILY_ISSUE.expected_files(catalogue, collect_names(days))
 
 
 PARAMETER_MANIFEST_SQL = f"""

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesmelt.operators.profiling import profile_tables
+from lakesmelt.operators.joins import union_all
+from lakesmelt.operators.profiling import profile_columns, profile_tables
+from lakesmelt.queries.inputs import read_dataset, read_datasets
 from lakesmelt.queries.scratch import scratch_table, scratch_table_name
 from lakesmelt.session import concurrently
-from lakesmelt.sources.datasets import read_dataset, read_datasets
-from lakesmelt.streaming.feeds import split_by_arrival
-from lakesmelt.tables.catalog import scratch_namespace, scratch_prefix, take_inventory
+from lakesmelt.tables.catalog import SESSION_CATALOG, scratch_namespace, scratch_prefix, take_inventory
 from lakesmelt.tables.loads import append_load, load_table, offer_overwrite
-from lakesmelt.tables.snapshots import VersionedTable
+from lakesmelt.tables.publishing import publish_namespace
 from lakesmelt.tables.table import Table
 
 SECOND_LOAD_START = "2026-03-01"
@@ -20,6 +20,8 @@ NAMESPACES = {
     "weather": ("raw_forecasts", "raw_points", "forecast_parameters"),
     "staging": (),
 }
+PUBLISHED_TABLES = {"raw_forecasts": ("point_type_id",), "raw_points": (), "raw_customers": ()}
+FORMAT_PROPERTY = "write.format.default"
 
 
 def table_overwrite_or_create(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,20 +63,6 @@ def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
 TABLE_APPEND_SQL = f"SELECT *, if(received_at < '{SECOND_LOAD_START}', 1, 2) AS load_no FROM order_payloads"
 
 
-def table_snapshot_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expire all but the last of three versions of the feed, and return what became of each load's files.
-
-    Two full refreshes are followed by an append. So the first load is freed, while the second outlives its
-    version because the third shares it.
-    """
-    first, second, third = split_by_arrival(read_dataset(spark, data_dir, "raw_forecasts"), "landed_at", 3)
-    table = VersionedTable(spark, scratch_table_name(spark, "forecasts"))
-    table.refresh(first)
-    table.refresh(first.unionByName(second))
-    table.append(third)
-    return table.expire(keep_last=1)
-
-
 def catalog_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw tables in their ``NAMESPACES``, then list what the catalog holds there."""
     prefix, tables = scratch_prefix(), {}
@@ -114,3 +102,36 @@ TABLE_PROFILE_SQL = " UNION ALL ".join(
          (SELECT [*COLUMNS(*)] AS different FROM (SELECT count(DISTINCT COLUMNS(*)) FROM {name}))"""
     for name in PROFILED_TABLES
 )
+
+
+def catalog_namespace_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a namespace of ``PUBLISHED_TABLES`` over an outdated copy, and describe the columns that arrive."""
+    source, target = (scratch_namespace(spark, label) for label in ("source", "target"))
+
+    def store(name: str) -> None:
+        table = Table(spark, f"{source}.{name}", PUBLISHED_TABLES[name])
+        table.replace(read_dataset(spark, data_dir, name), properties={FORMAT_PROPERTY: "parquet"})
+
+    def described(table: Table) -> DataFrame:
+        return profile_columns(table.read(), count_distinct=False).select(
+            F.lit(table.name.rpartition(".")[2]).alias("table_name"),
+            "column_name",
+            "data_type",
+            F.col("column_name").isin(*table.partition_by).alias("is_partition"),
+            F.lit(table.properties().get(FORMAT_PROPERTY)).cast("string").alias("default_format"),
+            "row_count",
+            "null_count",
+        )
+
+    concurrently(spark, store, PUBLISHED_TABLES)
+    Table(spark, f"{target}.raw_customers").replace(read_dataset(spark, data_dir, "customer_updates"))
+    reports = publish_namespace(spark, source, SESSION_CATALOG, target)
+    return union_all([described(Table.from_catalog(spark, report.name)) for report in reports])
+
+
+CATALOG_NAMESPACE_PUBLISH_SQL = f"""
+SELECT table_name, column_name, data_type,
+       (table_name, column_name) = ('raw_forecasts', 'point_type_id') AS is_partition, 'parquet' AS default_format,
+       row_count, null_count
+FROM ({TABLE_PROFILE_SQL}) WHERE table_name IN {list(PUBLISHED_TABLES)}
+"""

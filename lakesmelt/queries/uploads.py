@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmelt.operators.cleaning import LINEAGE_COLUMNS
+from lakesmelt.operators.joins import union_all
 from lakesmelt.plans import uploads
 from lakesmelt.plans.customers.layers import EXPORT_TYPES
-from lakesmelt.plans.imports import import_datasets
+from lakesmelt.plans.imports import ImportRules, import_datasets
+from lakesmelt.plans.weather.parameter_tables import refresh_parameter_tables
+from lakesmelt.queries.inputs import read_dataset, read_datasets
 from lakesmelt.queries.scratch import scratch_table_name
-from lakesmelt.sources.datasets import read_dataset
+from lakesmelt.sources.csv_dialect import CsvDialect
+from lakesmelt.sources.csv_uploads import latest_uploads, uploaded_files
+from lakesmelt.sources.literals import literal_rows
 from lakesmelt.streaming.feeds import Feed, replay
 from lakesmelt.streaming.uploads import sync_uploads
 from lakesmelt.tables.catalog import scratch_namespace
@@ -26,12 +31,20 @@ DATASET_TYPES = {
     },
     "forecasts": {"Date": "string"},
 }
+SECOND_RUN_START = "2026-03-01"
+
+_LONG_FORECASTS = """
+    parameter string, point_id bigint, point_type_id bigint, date timestamp_ntz, forecast_value double,
+    quality string"""
 
 
 def bronze_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the newest files into one bronze table per dataset, and return that of the points."""
     files = read_dataset(spark, data_dir, "csv_objects")
-    reports = import_datasets(files, scratch_namespace(spark, "raw"), DATASET_TYPES, source_prefix=RAW_BUCKET)
+    files = files.withColumn("object_key", F.concat(F.lit(RAW_BUCKET), "object_key"))
+    # The tables are new, so even a load without anything usable has no rows to destroy.
+    rules = {dataset: ImportRules(types, allow_empty=True) for dataset, types in DATASET_TYPES.items()}
+    reports = import_datasets(files, scratch_namespace(spark, "raw"), rules, ImportRules(allow_empty=True))
     return spark.table(reports["points"].table.name).select(*DATASET_TYPES["points"], *LINEAGE_COLUMNS)
 
 
@@ -60,6 +73,25 @@ def csv_forecast_positional_read(spark: SparkSession, data_dir: str) -> DataFram
     return uploads.read_forecast_uploads(read_dataset(spark, data_dir, "csv_objects"))
 
 
+def forecast_parameter_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver tables of all parameters together, after a run on the early uploads and one on all of them."""
+    files, catalogue = read_datasets(spark, data_dir, "csv_objects", "forecast_parameters")
+    namespace = scratch_namespace(spark, "weather")
+    for arrived in (files.where(F.col("modified_at") < F.lit(SECOND_RUN_START).cast("timestamp_ntz")), files):
+        newest = latest_uploads(arrived).where(F.col("dataset") == "forecasts")
+        opened = uploaded_files(newest, CsvDialect(missing_words=("",)))
+        stored = refresh_parameter_tables(opened, catalogue, namespace, allow_empty=True)
+    none = literal_rows(spark, [], _LONG_FORECASTS)
+
+    def in_long_form(parameter: str, silver: DataFrame) -> DataFrame:
+        # Its columns are the keys, the values under the parameter's name, any further ones, and the parsed time.
+        quality = silver["quality"] if "quality" in silver.columns[3:] else F.lit(None).cast("string")
+        return silver.select(F.lit(parameter), silver[0], silver[1], "date", silver[2], quality).toDF(*none.columns)
+
+    tables = [in_long_form(parameter, spark.table(report.name)) for parameter, report in stored.silver.items()]
+    return union_all([none, *tables])
+
+
 def csv_changed_file_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer records in bronze after the uploads were replayed, each correction replacing its file."""
     name = scratch_table_name(spark, "bronze_customers")

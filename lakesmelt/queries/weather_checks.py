@@ -8,9 +8,9 @@ from lakesmelt.operators.ranking import preview_rows
 from lakesmelt.plans.weather import quality, sketches
 from lakesmelt.plans.weather.points import POINT_KEYS, check_coordinates
 from lakesmelt.queries import sql_parts as sql
+from lakesmelt.queries.inputs import DAILY_ISSUE, read_dataset, read_datasets
 from lakesmelt.queries.scratch import scratch_table
-from lakesmelt.sources.datasets import read_dataset, read_datasets
-from lakesmelt.sources.forecast_files import days_between
+from lakesmelt.sources.forecast_names import days_between
 from lakesmelt.tables.table import Table
 
 RUN_DATES = days_between(date(2026, 3, 26), date(2026, 4, 1))
@@ -19,7 +19,7 @@ RUN_DATES = days_between(date(2026, 3, 26), date(2026, 4, 1))
 def parameter_manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files expected on ``RUN_DATES`` and those that landed, each with its status."""
     feed, catalogue = read_datasets(spark, data_dir, "raw_forecasts", "forecast_parameters")
-    return quality.check_deliveries(feed, catalogue, RUN_DATES)
+    return quality.check_deliveries(feed, catalogue, RUN_DATES, DAILY_ISSUE)
 
 
 PARAMETER_MANIFEST_CHECK_SQL = f"""

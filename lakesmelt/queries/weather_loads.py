@@ -13,10 +13,11 @@ from lakesmelt.plans.weather.forecasts import SLOT_KEYS, clean_forecasts, denorm
 from lakesmelt.plans.weather.jobs import RawZone, WeatherJobs, count_gaps
 from lakesmelt.plans.weather.points import POINT_KEYS, clean_points
 from lakesmelt.queries import sql_parts as sql
+from lakesmelt.queries.inputs import DAILY_ISSUE, FEED, read_dataset
 from lakesmelt.queries.scratch import scratch_table, scratch_table_name, scratch_topic
 from lakesmelt.sources.csv_files import land_csv
-from lakesmelt.sources.datasets import read_dataset
-from lakesmelt.sources.forecast_files import WEATHER_DIALECT, days_between, land_forecast_files
+from lakesmelt.sources.forecast_files import WEATHER_DIALECT, land_forecast_files
+from lakesmelt.sources.forecast_names import days_between
 from lakesmelt.streaming.feeds import split_by_arrival
 from lakesmelt.tables.catalog import scratch_namespace
 from lakesmelt.tables.compaction import compact, file_statistics
@@ -33,9 +34,14 @@ def _land_points(spark: SparkSession, data_dir: str) -> RawZone:
     return raw
 
 
+def _new_jobs(spark: SparkSession) -> WeatherJobs:
+    """Their tables are new, so an empty feed has no rows to destroy."""
+    return WeatherJobs(spark, scratch_namespace(spark, "weather"), feed=FEED, allow_empty=True)
+
+
 def point_csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the location job on a Latin-1 file of the points and return silver, its geometry as hex."""
-    jobs = WeatherJobs(spark, scratch_namespace(spark, "weather"))
+    jobs = _new_jobs(spark)
     jobs.refresh_points(_land_points(spark, data_dir).points)
     return geometry_as_hex(jobs.points_silver.read())
 
@@ -54,10 +60,10 @@ def forecast_csv_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the location and forecast jobs on Latin-1 files and return gold, its geometry as hex."""
     raw = _land_points(spark, data_dir)
     land_forecast_files(read_dataset(spark, data_dir, "raw_forecasts"), raw.folder)
-    jobs = WeatherJobs(spark, scratch_namespace(spark, "weather"))
+    jobs = _new_jobs(spark)
     jobs.refresh_points(raw.points)
     jobs.refresh_forecasts(raw.folder)
-    return geometry_as_hex(jobs.forecast_gold.read())
+    return geometry_as_hex(jobs.forecast_gold.read().drop("issue_day"))
 
 
 FORECAST_CSV_TO_GOLD_SQL = f"""
@@ -74,7 +80,7 @@ def weather_refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _land_points(spark, data_dir)
     land_csv(read_dataset(spark, data_dir, "forecast_parameters"), raw.parameters, WEATHER_DIALECT)
     land_forecast_files(read_dataset(spark, data_dir, "raw_forecasts"), raw.folder)
-    reports = WeatherJobs(spark, scratch_namespace(spark, "weather")).refresh_all(raw, scratch_topic(spark), "first")
+    reports = _new_jobs(spark).refresh_all(raw, scratch_topic(spark), "first")
     return count_gaps([Table(spark, report.name) for report in reports])
 
 
@@ -97,7 +103,7 @@ def forecast_multi_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_folder = scratch_path(spark, "raw")
     land_forecast_files(read_dataset(spark, data_dir, "raw_forecasts"), raw_folder)
     bronze = loads.issue_day_table(spark, scratch_table_name(spark, "forecast_long"))
-    loads.ingest_days(bronze, raw_folder, read_dataset(spark, data_dir, "forecast_parameters"), ISSUE_DAYS)
+    loads.ingest_days(bronze, raw_folder, read_dataset(spark, data_dir, "forecast_parameters"), ISSUE_DAYS, DAILY_ISSUE)
     date_text = F.col("Date").alias("date_text")
     return bronze.read().select("parameter", "issued_at", *POINT_KEYS, date_text, "forecast_value")
 

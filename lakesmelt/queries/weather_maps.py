@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakesmelt.plans.weather import spatial
 from lakesmelt.plans.weather.points import shared_sites
 from lakesmelt.queries import sql_parts as sql
-from lakesmelt.sources.datasets import read_dataset, read_datasets
+from lakesmelt.queries.inputs import read_dataset, read_datasets
 from lakesmelt.workspace import scratch_path
 
 _DISTANCE = "sqrt((a.east - b.east) * (a.east - b.east) + (a.north - b.north) * (a.north - b.north))"

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakesmelt.plans.weather import models, reports
 from lakesmelt.queries import sql_parts as sql
+from lakesmelt.queries.inputs import read_dataset, read_datasets
 from lakesmelt.queries.scratch import scratch_table
-from lakesmelt.sources.datasets import read_dataset, read_datasets
 from lakesmelt.workspace import scratch_path
 
 FIRST_CORRECTED_DAY = date(2026, 3, 30)

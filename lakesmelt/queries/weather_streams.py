@@ -2,21 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakesmelt.operators.cleaning import LINEAGE_COLUMNS
 from lakesmelt.operators.geometry import geometry_as_hex
 from lakesmelt.plans.weather.points import POINT_KEYS, clean_points
 from lakesmelt.queries import sql_parts as sql
+from lakesmelt.queries.inputs import FEED, read_dataset
 from lakesmelt.queries.scratch import scratch_table
-from lakesmelt.sources.datasets import read_dataset
-from lakesmelt.sources.forecast_files import land_forecast_files, with_issue
+from lakesmelt.sources.forecast_files import FORECAST_TYPES, land_forecast_files
+from lakesmelt.sources.forecast_names import with_issue
 from lakesmelt.streaming import forecasts
-from lakesmelt.streaming.feeds import StreamingJob, replay, split_by_arrival
+from lakesmelt.streaming.feeds import StreamingJob, few_state_partitions, replay, split_by_arrival
 from lakesmelt.tables.catalog import scratch_namespace
-from lakesmelt.tables.loads import LOAD_COLUMN
+from lakesmelt.tables.loads import BATCH_COLUMNS, LOAD_COLUMN
 from lakesmelt.workspace import scratch_path
 
 
-def _replay_feed(spark: SparkSession, data_dir: str, job: StreamingJob) -> DataFrame:
-    return replay(read_dataset(spark, data_dir, "raw_forecasts"), "landed_at", job)
+def _replay_feed(spark: SparkSession, data_dir: str, job: StreamingJob, **options: int) -> DataFrame:
+    return replay(read_dataset(spark, data_dir, "raw_forecasts"), "landed_at", job, **options)
 
 
 def incremental_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +26,7 @@ def incremental_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = scratch_table(spark, "forecast_bronze")
     return _replay_feed(
         spark, data_dir, lambda feed, progress: forecasts.ingest_new_files(feed.folder, bronze, progress)
-    )
+    ).drop(*BATCH_COLUMNS)
 
 
 INCREMENTAL_FILE_INGEST_SQL = "SELECT * FROM raw_forecasts"
@@ -36,8 +38,9 @@ def incremental_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = scratch_table(spark, "forecast_bronze")
     for issues in split_by_arrival(with_issue(read_dataset(spark, data_dir, "raw_forecasts")), "issued_at"):
         land_forecast_files(issues, raw_folder)
-        forecasts.ingest_new_csv_files(raw_folder, bronze, progress)
-    return bronze.read().withColumnRenamed("Date", "date_text")
+        forecasts.ingest_new_csv_files(raw_folder, bronze, progress, FEED)
+    stored = bronze.read().select(*FORECAST_TYPES, "issued_at", "parameter", *LINEAGE_COLUMNS)
+    return stored.withColumnRenamed("Date", "date_text")
 
 
 INCREMENTAL_CSV_INGEST_SQL = f"""
@@ -70,7 +73,10 @@ def stream_forecast_arrival_windows(spark: SparkSession, data_dir: str) -> DataF
     """Rows, faults and the longest delay per parameter, over an hour that slides by 15 minutes."""
     namespace = scratch_namespace(spark, "weather")
     windows = _replay_feed(
-        spark, data_dir, lambda feed, progress: forecasts.watch_arrivals(feed.stream(), namespace, progress)
+        spark,
+        data_dir,
+        lambda feed, progress: forecasts.watch_arrivals(feed.stream(), namespace, progress),
+        state_partitions=few_state_partitions(spark),
     )
     return windows.drop("window_month")
 

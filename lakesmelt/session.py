@@ -1,8 +1,7 @@
 """A Spark session suited to the jobs. They also run on any session that the caller brings."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -41,15 +40,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
-@contextmanager
-def at_most_shuffle_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
-    """Lower the session's shuffle partitions for the block. A stream started in it keeps that number."""
-    before = shuffle_partitions(spark)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(before, limit))
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+def with_shuffle_partitions(spark: SparkSession, count: int) -> SparkSession:
+    """A session with the catalog and settings of ``spark``, but ``count`` shuffle partitions."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for key, value in {**spark.conf.getAll, _SHUFFLE_PARTITIONS: count}.items():
+        if initial.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
+def execute(spark: SparkSession, statement: str, values: Sequence[object]) -> None:
+    """Run a statement in which ``:v0``, ``:v1`` and so on stand for the ``values``.
+
+    Spark 4.1 mixes up the arguments of a statement that has more than four question marks.
+    """
+    spark.sql(statement, args={f"v{place}": value for place, value in enumerate(values)})
 
 
 def concurrently(

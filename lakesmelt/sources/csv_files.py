@@ -1,96 +1,182 @@
-"""CSV files in the raw zone, read and written with Spark's own CSV source."""
-
-import codecs
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+"""CSV files with a header. The same bytes give the same rows at any size, in a folder or held as uploads.
+
+Columns match by exact header name. Missing trailing fields are null. A record with more fields than its header is
+left out, since none of them is sure of its place, and so is a file that has a problem: ``bad_encoding``, ``empty``
+or ``malformed``.
+"""
+
+import logging
+import re
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import count
+from typing import NamedTuple, Self
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesmelt.functions.columns import named
-from lakesmelt.functions.csv_text import has_bad_quoting, split_lines
-from lakesmelt.functions.text import MISSING_WORDS, restrict_to_latin1
-from lakesmelt.operators.cleaning import map_text, nullify_missing
+from lakesmelt.functions.columns import named, quoted
+from lakesmelt.operators.cleaning import LINEAGE_COLUMNS, SOURCE_FILE, cast_columns, map_text
 from lakesmelt.operators.inference import infer_types
+from lakesmelt.operators.joins import union_all
+from lakesmelt.sources.csv_dialect import CsvDialect
+from lakesmelt.sources.csv_lines import read_lines, split_into_parts, survey
+from lakesmelt.sources.literals import literal_rows, literal_value
+from lakesmelt.storage import without_wildcards
+
+log = logging.getLogger(__name__)
+
+Header = tuple[str, ...]
 
-# A file up to this size may as well be read by one task.
-WHOLE_FILE_BYTES = 512 * 2**20
+_HEADERS = "array<array<string>>"
+_LISTING = "file string, problem string, header array<string>, overlong_records bigint"
 
-# Python's canonical names of the encodings that Spark spells differently.
-_CHARSETS = {"iso8859-1": "iso-8859-1", "ascii": "us-ascii", "utf-16-le": "utf-16le", "utf-16-be": "utf-16be"}
-_ASCII_BASED_CHARSETS = ("utf-8", "iso-8859-1", "us-ascii")
+
+class Tally(NamedTuple):
+    """How many ``files`` have a ``header``, which is None for unreadable ones, and their ``overlong_records``."""
+
+    header: Header | None
+    files: int
+    overlong_records: int
 
 
 @dataclass(frozen=True)
-class CsvDialect:
-    """How files with a header are written. Quotes inside a field are doubled; backslashes are plain text.
+class CsvFiles:
+    """Files whose headers and problems are known, ready to be read.
 
-    ``multi_line`` says whether quoted fields hold line breaks, in which case a file cannot be split over tasks.
-    Left open, it is found out where that matters. ``options`` go to Spark's CSV reader as they are.
+    Spark's own reader takes the ``plain`` ones where they lie. The others are split already, into ``parts``: rows
+    with a ``file``, its ``problem`` and ``header``, and some of its ``records``. ``blank`` ones have no bytes.
     """
 
-    separator: str = ","
-    encoding: str = "utf-8"
-    missing_words: tuple[str, ...] = MISSING_WORDS
-    multi_line: bool | None = None
-    options: Mapping[str, str] = field(default_factory=dict)
+    spark: SparkSession
+    dialect: CsvDialect
+    tallies: Sequence[Tally]
+    plain: Mapping[str, Header]
+    parts: DataFrame | None
+    blank: Sequence[str] = ()
 
-    @property
-    def charset(self) -> str:
-        """The name under which Spark knows the encoding."""
-        canonical = codecs.lookup(self.encoding).name
-        return _CHARSETS.get(canonical, canonical)
-
-    def _common_options(self) -> dict[str, object]:
-        return {
-            "header": True,
-            "sep": self.separator,
-            "encoding": self.charset,
-            "escape": '"',
-            "charToEscapeQuoteEscaping": '"',
-            "ignoreLeadingWhiteSpace": False,
-            "ignoreTrailingWhiteSpace": False,
-        }
-
-    def reader_options(self) -> dict[str, object]:
-        """The options for ``spark.read``."""
-        return {**self._common_options(), "multiLine": self.multi_line is not False, **self.options}
-
-    def writer_options(self) -> dict[str, object]:
-        """The options for ``DataFrame.write``. By default, Spark would cut times to milliseconds."""
-        clock_time = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-        times = {"timestampNTZFormat": clock_time, "timestampFormat": f"{clock_time}XXX"}
-        return {**self._common_options(), **times, "lineSep": "\n"}
-
-    def encodable(self, text: Column) -> Column:
-        """``text`` with a question mark for each character that a Latin-1 file cannot hold."""
-        return restrict_to_latin1(text) if self.charset == "iso-8859-1" else text
+    @classmethod
+    def of_parts(cls, parts: DataFrame, dialect: CsvDialect) -> Self:
+        """The files that the stored ``parts`` belong to."""
+        return cls(parts.sparkSession, dialect, _tallies(parts), {}, parts)
 
+    @property
+    def headers(self) -> list[Header]:
+        """The different headers of the readable files."""
+        return sorted({tally.header for tally in self.tallies if tally.header})
 
-def land_csv(rows: DataFrame, path: str, dialect: CsvDialect = CsvDialect()) -> None:
-    """Write ``rows`` to the folder ``path`` in place of what was there, one file per task."""
-    map_text(rows, dialect.encodable).write.mode("overwrite").options(**dialect.writer_options()).csv(path)
+    @property
+    def unreadable_files(self) -> int:
+        """The number of files that have a problem."""
+        return sum(tally.files for tally in self.tallies if not tally.header)
 
+    @property
+    def overlong_records(self) -> int:
+        """The number of records that are left out of readable files."""
+        return sum(tally.overlong_records for tally in self.tallies)
+
+    def listing(self) -> DataFrame:
+        """Each ``file`` with its ``problem``, or else with its ``header`` and number of ``overlong_records``."""
+        known = [(file, None, header, 0) for file, header in self.plain.items()]
+        listed = literal_rows(self.spark, known + [(file, "empty", None, None) for file in self.blank], _LISTING)
+        return listed if self.parts is None else listed.unionByName(_per_file(self.parts))
+
+    def left_out(self) -> DataFrame:
+        """The ``listing`` of the files that are not read in full."""
+        return self.listing().where("problem IS NOT NULL OR overlong_records > 0").drop("header")
+
+    def only(self, is_wanted: Callable[[Header], bool]) -> Self:
+        """The readable files whose header is wanted."""
+        wanted = set(filter(is_wanted, self.headers))
+        is_listed = F.col("problem").isNull() & F.array_contains(literal_value(list(wanted), _HEADERS), F.col("header"))
+        return replace(
+            self,
+            tallies=[tally for tally in self.tallies if tally.header in wanted],
+            plain={file: header for file, header in self.plain.items() if header in wanted},
+            parts=None if self.parts is None else self.parts.where(is_listed),
+            blank=(),
+        )
+
+    def renamed(self, rename: Callable[[Header], Header]) -> Self:
+        """The same files, under the names that ``rename`` gives to the columns of each header."""
+        changed = {header: rename(header) for header in self.headers}
+        old, new = (literal_value(list(side), _HEADERS) for side in (changed, changed.values()))
+        header = F.get(new, F.array_position(old, F.col("header")).cast("int") - 1)
+        return replace(
+            self,
+            tallies=[tally._replace(header=changed.get(tally.header)) for tally in self.tallies],
+            plain={file: changed[own] for file, own in self.plain.items()},
+            parts=None if self.parts is None else self.parts.withColumn("header", header),
+        )
+
+    def column_names(self, wanted: Sequence[str] = (), reserved: Sequence[str] = ()) -> dict[str, str]:
+        """The column for each header name, in the order of the files, and then for the ``wanted`` ones they lack.
+
+        Spark ignores case, so a name that would clash with another, or with a ``reserved`` one, gets a number.
+        """
+        places = sorted((place, name) for header in self.headers for place, name in enumerate(header))
+        found = [name for _, name in places]
+        taken, columns = {name.lower() for name in (*LINEAGE_COLUMNS, *reserved)}, {}
+        for name in dict.fromkeys([*wanted, *found]):
+            options = (name if number == 1 else f"{name}_{number}" for number in count(1))
+            columns[name] = next(option for option in options if option.lower() not in taken)
+            taken.add(columns[name].lower())
+        return {name: columns[name] for name in [*found, *wanted]}
+
+    def text(self, columns: Mapping[str, str]) -> DataFrame:
+        """One row per record, with the text under each header name in its column, and the ``_source_file``."""
+
+        def selected(records: DataFrame, field: Callable[[str], Column], file: Column) -> DataFrame:
+            values = [self.dialect.value(field(name)).alias(column) for name, column in columns.items()]
+            return records.select(*values, file.alias(SOURCE_FILE))
+
+        def in_place(header: Header, files: list[str]) -> DataFrame:
+            reader = self.spark.read.schema(", ".join(f"{quoted(columns[name])} string" for name in header))
+            records = reader.options(recursiveFileLookup=True, **self.dialect.spark_options()).csv(exact_paths(files))
+            absent = F.lit(None).cast("string")
+            file = records.metadataColumn("_metadata")["file_path"]
+            return selected(records, lambda name: named(columns[name]) if name in header else absent, file)
+
+        def of_record(name: str) -> Column:
+            return F.get("fields", F.array_position("header", name).cast("int") - 1)
+
+        alike = defaultdict(list)
+        for file, header in self.plain.items():
+            alike[header].append(file)
+        frames = [in_place(header, files) for header, files in alike.items()]
+        if self.parts is not None:
+            records = self.parts.where("problem IS NULL").select("file", "header", F.explode("records").alias("fields"))
+            frames.append(selected(records.where(F.size("fields") <= F.size("header")), of_record, F.col("file")))
+        schema = ", ".join(f"{quoted(column)} string" for column in [*columns.values(), SOURCE_FILE])
+        return union_all(frames or [literal_rows(self.spark, [], schema)])
 
-def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The ``file_path`` and ``length`` of every file at or below ``paths``. No content is read."""
-    return spark.read.format("binaryFile").load(paths, recursiveFileLookup=True).select("_metadata.file_path", "length")
 
+def land_csv(rows: DataFrame, path: str, dialect: CsvDialect = CsvDialect()) -> None:
+    """Write ``rows`` to the folder ``path`` in place of what was there, one file per task."""
+    writer = map_text(rows, dialect.encodable).write.mode("overwrite")
+    writer.options(lineSep="\n", **dialect.spark_options()).csv(path)
 
-def csv_reader(files: DataFrame, paths: list[str], dialect: CsvDialect) -> DataFrameReader:
-    """A reader for the ``files`` at ``paths``, which splits large ones over many tasks if no record spans lines."""
-    if dialect.multi_line is None:
-        dialect = replace(dialect, multi_line=not _is_worth_splitting(files, paths, dialect))
-    return files.sparkSession.read.options(recursiveFileLookup=True, **dialect.reader_options())
 
+def open_files(spark: SparkSession, paths: str | Sequence[str], dialect: CsvDialect = CsvDialect()) -> CsvFiles:
+    """The files at or below ``paths``, after one pass over their lines.
 
-def _is_worth_splitting(files: DataFrame, paths: list[str], dialect: CsvDialect) -> bool:
-    large = files.where(F.col("length") > WHOLE_FILE_BYTES)
-    if dialect.charset not in _ASCII_BASED_CHARSETS or not dialect.separator.isascii() or large.isEmpty():
-        return False
-    line = F.col("value")
-    quoted = files.sparkSession.read.text(paths, recursiveFileLookup=True).where(line.contains('"'))
-    return quoted.where(has_bad_quoting(split_lines(line, F.lit(dialect.separator)))).isEmpty()
+    A file in UTF-16 or UTF-32 cannot be cut at its line feeds, so one task reads it, and it must be below 2 GB.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    if not paths:
+        return CsvFiles(spark, dialect, [], {}, None)
+    lines = read_lines(spark, paths, dialect)
+    headers = dict(survey(lines, dialect).collect())
+    plain = {file: tuple(header) for file, header in sorted(headers.items()) if header}
+    blank = sorted({re.sub(r"\A(\w+):///", r"\1:/", file) for file in lines.inputFiles()} - headers.keys())
+    tallies = [Tally(header, 1, 0) for header in plain.values()] + [Tally(None, len(blank), 0)]
+    others = sorted(headers.keys() - plain.keys())
+    if not others:
+        return CsvFiles(spark, dialect, tallies, plain, None, blank)
+    parts = with_overlong_records(split_into_parts(read_lines(spark, exact_paths(others), dialect), dialect))
+    return CsvFiles(spark, dialect, tallies + _tallies(parts), plain, parts, blank)
 
 
 def read_csv(
@@ -98,20 +184,43 @@ def read_csv(
     paths: str | Sequence[str],
     dialect: CsvDialect = CsvDialect(),
     types: Mapping[str, str] | None = None,
-    preferred_types: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read files that share one header; a file with another header fails the read.
+    """The records of the files at ``paths``. An unreadable file raises, and overlong records are logged.
 
-    Missing trailing fields are null and surplus ones are ignored, unless the dialect's options set a ``mode``.
     ``types`` fixes the SQL type of some columns, for instance to keep leading zeros; a value that does not fit
-    becomes null. The others are inferred from all their values, trying ``preferred_types`` first, which takes
-    one more pass.
+    becomes null. The others are inferred from all their values, which takes one more pass.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    reader = csv_reader(list_files(spark, paths), paths, dialect).option("enforceSchema", False)
-    text = nullify_missing(reader.csv(paths), dialect.missing_words)
-    if not text.columns:
+    files = open_files(spark, paths, dialect)
+    if not files.headers:
         raise ValueError(f"Found no header in {paths}")
-    fixed = types or {}
-    kinds = {**infer_types(text, [name for name in text.columns if name not in fixed], preferred_types), **fixed}
-    return text.select(*[named(name).try_cast(kinds[name]).alias(name) for name in text.columns])
+    if files.unreadable_files:
+        file, problem, _ = files.left_out().dropna(subset="problem").first()
+        raise ValueError(f"{files.unreadable_files} files are unreadable, such as {file}: {problem}")
+    if files.overlong_records:
+        log.warning("Left out %d overlong records of %s", files.overlong_records, paths)
+    columns = files.column_names()
+    text = files.text(columns).drop(SOURCE_FILE)
+    fixed = {columns[name]: kind for name, kind in (types or {}).items() if name in columns}
+    inferred = infer_types(text, [column for column in text.columns if column not in fixed])
+    return cast_columns(text, fixed | inferred, dialect.parsers)
+
+
+def exact_paths(file_uris: Sequence[str]) -> list[str]:
+    """The paths under which Spark finds again exactly the files that it has listed."""
+    return [without_wildcards(unquote(uri)) for uri in file_uris]
+
+
+def with_overlong_records(parts: DataFrame) -> DataFrame:
+    """Add the number of ``overlong_records`` of each part; null if its file has a problem."""
+    overlong = F.array_size(F.filter("records", lambda fields: F.size(fields) > F.size("header")))
+    return parts.withColumn("overlong_records", F.when(F.col("problem").isNull(), overlong))
+
+
+def _per_file(parts: DataFrame) -> DataFrame:
+    header = F.when(F.col("problem").isNull(), F.col("header")).alias("header")
+    return parts.groupBy("file", "problem", header).agg(F.sum("overlong_records").alias("overlong_records"))
+
+
+def _tallies(parts: DataFrame) -> list[Tally]:
+    totals = _per_file(parts).groupBy("header").agg(F.count("*"), F.zeroifnull(F.sum("overlong_records")))
+    return [Tally(header and tuple(header), files, records) for header, files, records in totals.collect()]

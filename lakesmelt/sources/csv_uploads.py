@@ -10,9 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmelt.functions.columns import once
-from lakesmelt.functions.csv_text import has_bad_quoting, is_separator, split_fields, split_lines
+from lakesmelt.functions.csv_text import CsvSyntax, has_bad_quoting, is_bad_header, is_separator
 from lakesmelt.functions.text import decode_utf8, missing_to_null
+from lakesmelt.operators.joins import broadcast_if_small
 from lakesmelt.operators.ranking import keep_greatest
+from lakesmelt.sources.csv_dialect import CsvDialect
+from lakesmelt.sources.csv_files import CsvFiles, with_overlong_records
+from lakesmelt.workspace import materialise
 
 VERSION_ORDER = ("modified_at", "upload_id")
 
@@ -33,9 +37,15 @@ def read_uploads(
 
 
 def latest_uploads(uploads: DataFrame) -> DataFrame:
-    """The newest version of each object key. Versions are compared without moving their content."""
-    newest = keep_greatest(uploads.select("object_key", *VERSION_ORDER), ["object_key"], VERSION_ORDER)
-    return uploads.join(newest, ["upload_id", "object_key"], "left_semi")
+    """The newest version of each object key.
+
+    The versions are compared once and without their content. That stays where it is unless the ids of the
+    superseded ones, which are the fewer as a rule, are too many to broadcast.
+    """
+    versions = uploads.select("object_key", *VERSION_ORDER)
+    newest = keep_greatest(versions, ["object_key"], VERSION_ORDER).select("upload_id")
+    superseded = materialise(versions.select("upload_id").join(newest, "upload_id", "left_anti"), "superseded")
+    return uploads.join(broadcast_if_small(superseded), "upload_id", "left_anti")
 
 
 def _text() -> Column:
@@ -44,7 +54,7 @@ def _text() -> Column:
     return F.when(encoding == "utf-8", utf8).when(encoding == "latin-1", F.decode(body, "ISO-8859-1"))
 
 
-def open_uploads(uploads: DataFrame) -> DataFrame:
+def open_uploads(uploads: DataFrame, syntax: CsvSyntax = CsvSyntax()) -> DataFrame:
     """Replace ``body`` by the ``header`` names, the record ``lines`` and the file's ``problem``.
 
     The problem is ``bad_encoding``, ``empty``, ``malformed``, or null for a readable file.
@@ -54,19 +64,31 @@ def open_uploads(uploads: DataFrame) -> DataFrame:
     usable = F.when(is_separator(separator), separator).otherwise(",")
     opened = (
         uploads.withColumn("_text", _text())
-        .withColumn("lines", once(split_lines(text, usable)))
-        .withColumn("header", once(split_fields(F.get(lines, 0), usable)))
+        .withColumn("lines", once(syntax.split_lines(text, usable)))
+        .withColumn("header", once(syntax.split_fields(F.get(lines, 0), usable)))
     )
-    bad_header = F.array_contains(header, "") | (F.size(F.array_distinct(header)) < F.size(header))
     problem = (
         F.when(lines.isNull(), "bad_encoding")
         .when(F.size(lines) == 0, "empty")
-        .when(~is_separator(separator) | has_bad_quoting(lines) | bad_header, "malformed")
+        .when(~is_separator(separator) | has_bad_quoting(lines) | is_bad_header(header), "malformed")
     )
     records = F.slice(lines, 2, F.size(lines))
     return opened.withColumns({"problem": problem, "lines": records}).drop("body", "_text")
 
 
+def split_uploads(uploads: DataFrame, dialect: CsvDialect, *kept: str) -> DataFrame:
+    """Each upload as one of the parts of ``CsvFiles``, along with its ``kept`` columns."""
+    records = F.transform("lines", lambda line: dialect.syntax.split_fields(line, F.col("csv_sep")))
+    opened = open_uploads(uploads, dialect.syntax)
+    split = opened.withColumn("records", once(F.when(F.col("problem").isNull(), records)))
+    return with_overlong_records(split.select(F.col("object_key").alias("file"), "problem", "header", "records", *kept))
+
+
+def uploaded_files(uploads: DataFrame, dialect: CsvDialect = CsvDialect()) -> CsvFiles:
+    """The uploads, split once and ready to be read. Their own separators and encodings go before the dialect's."""
+    return CsvFiles.of_parts(materialise(split_uploads(uploads, dialect), "uploads"), dialect)
+
+
 def readable(opened: DataFrame) -> DataFrame:
     """The opened files that have no problem."""
     return opened.where(F.col("problem").isNull())
@@ -75,13 +97,13 @@ def readable(opened: DataFrame) -> DataFrame:
 def all_records(files: DataFrame) -> DataFrame:
     """One row per record of the readable ``files``, with its ``fields``."""
     lines = files.withColumn("_line", F.explode("lines")).drop("lines")
-    fields = split_fields(F.col("_line"), F.col("csv_sep"))
+    fields = CsvSyntax().split_fields(F.col("_line"), F.col("csv_sep"))
     return lines.withColumn("fields", once(fields)).drop("_line")
 
 
 def record_widths() -> Column:
     """The number of fields in each record of an opened file; null if the file is unreadable."""
-    widths = F.transform("lines", lambda line: F.size(split_fields(line, F.col("csv_sep"))))
+    widths = F.transform("lines", lambda line: F.size(CsvSyntax().split_fields(line, F.col("csv_sep"))))
     return F.when(F.col("problem").isNull(), widths)
 
 

@@ -1,6 +1,4 @@
-"""A data folder: one Parquet file or folder, ``<name>.parquet``, per input table."""
-
-from pyspark.sql import DataFrame, SparkSession
+"""The input tables of the jobs."""
 
 _CUSTOMER = "id bigint, name string, email string, age string, country string, revenue string, signup_date string"
 
@@ -38,13 +36,3 @@ SCHEMAS = {
         upload_id bigint, object_key string, dataset string, modified_at timestamp_ntz, csv_sep string,
         csv_encoding string, body binary""",
 }
-
-
-def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` of the data folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def read_datasets(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """The tables ``names`` of the data folder, in that order."""
-    return [read_dataset(spark, data_dir, name) for name in names]

@@ -1,181 +1,148 @@
 """The raw zone of the forecast feed: one CSV file per parameter and issue, in one folder per day.
 
-A file is named ``<yyyyMMdd>/locfc.demo.<yyyyMMddHHmm>.<parameter>.csv``. Its columns are the two point
-keys, ``Date``, and the values under the name of the parameter. A folder of part files may stand in the place
-of a file.
+A file's columns are the two point keys, ``Date``, the values under the name of the parameter, and any further
+ones. A folder of part files may stand in the place of a file.
 """
 
-import re
-from collections.abc import Callable, Sequence
-from datetime import date, timedelta
-from urllib.parse import unquote
+import logging
+import uuid
+from collections import defaultdict
+from collections.abc import Sequence
+from datetime import date
+from urllib.parse import unquote, urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmelt import storage
-from lakesmelt.functions.columns import once
-from lakesmelt.functions.times import COMPACT_TIME, parse_compact_time, time_of_digits
-from lakesmelt.operators.cleaning import nullify_missing
-from lakesmelt.operators.joins import lookup_join
-from lakesmelt.sources.csv_files import CsvDialect, csv_reader, list_files
-from lakesmelt.sources.literals import literal_rows
-
-WEATHER_DIALECT = CsvDialect(separator=";", encoding="latin-1")
-
-FILE_PREFIX = "locfc.demo."
-USUAL_ISSUE_TIME = "1000"
-
-_DAY_FOLDER = "[0-9]{8}"
-_FILE_NAME = rf"{_DAY_FOLDER}/{re.escape(FILE_PREFIX)}{COMPACT_TIME}\.([a-z0-9_]+)\.csv"
-# Names that cannot leave their day folder, hide from a reader or be taken for a pattern.
-_STORABLE_NAME = rf"\A{_DAY_FOLDER}/(?![._])[^/\\:*?\[\]{{}}\p{{Cntrl}}]{{1,120}}\z"
+from lakesmelt.functions.columns import quoted
+from lakesmelt.operators.cleaning import SOURCE_FILE, add_lineage, cast_columns
+from lakesmelt.session import concurrently, execute
+from lakesmelt.sources.csv_dialect import CsvDialect
+from lakesmelt.sources.csv_files import CsvFiles, Header, open_files
+from lakesmelt.sources.forecast_names import FeedNames, is_day_folder, issue_part_of, parameter_part_of
+from lakesmelt.workspace import collect_names
+
+log = logging.getLogger(__name__)
+
+WEATHER_DIALECT = CsvDialect(separator=";", encoding="latin-1", infinities=True)
+LEADING_TYPES = {"point_id": "bigint", "point_type_id": "bigint", "Date": "string"}
+VALUE = "forecast_value"
+FORECAST_TYPES = {**LEADING_TYPES, VALUE: "double"}
+
+# Other names that a file system holds, and that cannot leave their day folder, hide or be taken for a pattern.
+_STORABLE_NAME = r"\A[0-9]{8}/(?![._])[\p{Print}&&[^/\\:*?\[\]{}]]{1,255}\z"
 _UNSTORABLE_NAMES_FILE = "unnamed/rows.csv"
-_PART_KEYS = ("source_file", "part")
-_COLUMN_TYPES = {"point_id": "bigint", "point_type_id": "bigint", "Date": "string", "forecast_value": "double"}
-_TEXT_SCHEMA = ", ".join(f"{name} string" for name in _COLUMN_TYPES)
 
 
-def _issue_digits(source_file: Column, count: int) -> Column:
-    """A well-formed name is ASCII, and bytes are much cheaper to cut than characters."""
-    return source_file.cast("binary").substr(len(f"yyyyMMdd/{FILE_PREFIX}") + 1, count).cast("string")
-
-
-def issue_time_of(source_file: Column) -> Column:
-    """When the file was issued; null unless its whole name is well-formed."""
-    digits = _issue_digits(source_file, len("yyyyMMddHHmm"))
-    return F.when(source_file.rlike(rf"\A{_FILE_NAME}\z"), time_of_digits(digits))
-
-
-def parameter_part_of(source_file: Column) -> Column:
-    """The part of a file name before its ending, which is the parameter if the name is well-formed."""
-    return F.substring_index(F.substring_index(source_file, ".", -2), ".", 1)
-
-
-def is_file_of(source_file: Column, parameter: str) -> Column:
-    """Whether a well-formed name belongs to ``parameter``. A Parquet scan can apply this itself."""
-    return source_file.endswith(f".{parameter}.csv")
-
-
-def is_issued_on(source_file: Column, days: Sequence[date]) -> Column:
-    """Whether a well-formed name belongs to one of ``days``, without parsing it."""
-    return _issue_digits(source_file, len("yyyyMMdd")).isin([f"{day:%Y%m%d}" for day in days])
+def landed_files(spark: SparkSession, raw_folder: str, days: Sequence[date] | None = None) -> list[str]:
+    """The names of whatever lies in the folders of ``days``, by default of all days. Spark lists them in parallel."""
+    if not storage.exists(spark, raw_folder):
+        raise FileNotFoundError(f"The raw folder {raw_folder} does not exist")
+    folders = set(filter(is_day_folder, storage.list_names(spark, raw_folder)))
+    if days is not None:
+        folders &= {f"{day:%Y%m%d}" for day in days}
+    paths = [storage.without_wildcards(f"{raw_folder}/{folder}") for folder in folders]
+    listing = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True).inputFiles()
+    return sorted(set(names_in(spark, raw_folder, listing)))
 
 
-def with_issue(rows: DataFrame) -> DataFrame:
-    """Add ``issued_at`` and ``parameter`` from ``source_file``; both are null if the name is malformed."""
-    name = F.col("source_file")
-    dated = rows.withColumn("issued_at", once(issue_time_of(name)))
-    return dated.withColumn("parameter", F.when(F.col("issued_at").isNotNull(), parameter_part_of(name)))
+def names_in(spark: SparkSession, raw_folder: str, file_uris: Sequence[str]) -> list[str]:
+    """The name in the raw zone of each file, or of the file that it is a part of."""
+    depth = _path_depth(spark, raw_folder)
+    return ["/".join(unquote(urlparse(uri).path).split("/")[depth + 1 : depth + 3]) for uri in file_uris]
 
 
-def days_between(first: date, last: date) -> list[date]:
-    """All days from ``first`` to ``last``."""
-    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+def report_skipped(names: Sequence[str], feed: FeedNames) -> list[str]:
+    """Log and return those of ``names`` that are not named like files of the feed."""
+    skipped = sorted({name for name in names if not feed.parameter_of(name)})
+    if skipped:
+        log.warning("Skipped %d files whose names do not match %s, such as %s", len(skipped), feed, skipped[:5])
+    return skipped
 
 
-def expected_files(catalogue: DataFrame, issue_days: Sequence[date]) -> DataFrame:
-    """The ``source_file`` expected per ``issue_day`` and ``parameter``, the catalogue's first column."""
-    parameters = catalogue.select(catalogue[0].cast("string").alias("parameter")).dropna().distinct()
-    days = F.lit(sorted({f"{day:%Y%m%d}" for day in issue_days})).cast("array<string>")
-    issue = F.concat("folder", F.lit(USUAL_ISSUE_TIME))
-    return parameters.withColumn("folder", F.explode(days)).select(
-        F.format_string(f"%s/{FILE_PREFIX}%s.%s.csv", "folder", issue, "parameter").alias("source_file"),
-        "parameter",
-        parse_compact_time(issue).alias("issued_at"),
-        parse_compact_time(issue).cast("date").alias("issue_day"),
-    )
+def open_named_files(spark: SparkSession, raw_folder: str, names: Sequence[str], dialect: CsvDialect) -> CsvFiles:
+    """The files ``names`` of the raw zone."""
+    return open_files(spark, [storage.without_wildcards(f"{raw_folder}/{name}") for name in names], dialect)
 
 
-def landed_files(spark: SparkSession, raw_folder: str, days: Sequence[date] | None = None) -> list[str]:
-    """The names of whatever lies in the folders of ``days``, by default of all days."""
-    if days is None:
-        folders = [name for name in storage.list_names(spark, raw_folder) if re.fullmatch(_DAY_FOLDER, name)]
-    else:
-        folders = sorted({f"{day:%Y%m%d}" for day in days})
-    return [f"{day}/{name}" for day in folders for name in storage.list_names(spark, f"{raw_folder}/{day}")]
-
-
-def files_of_parameters(names: Sequence[str], parameters: Sequence[str] | None = None) -> list[str]:
-    """Those of ``names`` that are named as files of ``parameters``, by default of any parameter."""
-    matches = filter(None, (re.fullmatch(_FILE_NAME, name) for name in names))
-    return [match[0] for match in matches if parameters is None or match[1] in parameters]
-
-
-def read_forecast_files(
-    spark: SparkSession,
-    raw_folder: str,
-    names: Sequence[str],
-    dialect: CsvDialect = WEATHER_DIALECT,
-    describe: Callable[[DataFrame], DataFrame] = with_issue,
-) -> DataFrame:
-    """The rows of the files ``names``, read by position and with ``Date`` as text.
-
-    Each row also gets its ``source_file`` and the columns that ``describe`` adds to a table of those. They
-    are worked out once per file rather than once per row.
-    """
-    if names:
-        paths = [f"{raw_folder}/{name}" for name in names]
-        listing = list_files(spark, paths)
-        text = csv_reader(listing, paths, dialect).schema(_TEXT_SCHEMA).csv(paths).select("*", "_metadata.file_path")
-    else:
-        listing = literal_rows(spark, [], "file_path string")
-        text = literal_rows(spark, [], f"{_TEXT_SCHEMA}, file_path string")
-    files = describe(listing.withColumn("source_file", _name_in(F.col("file_path"))))
-    return lookup_join(_typed(text, dialect), files, ["file_path"]).drop("file_path")
+def with_value_column(files: CsvFiles) -> CsvFiles:
+    """The ``files``, with the first column that is neither a key nor ``Date`` called ``forecast_value``."""
 
+    def renamed(header: Header) -> Header:
+        parameter = VALUE if VALUE in header else next((name for name in header if name not in LEADING_TYPES), None)
+        return tuple(VALUE if name == parameter else name for name in header)
 
-def stream_forecast_files(spark: SparkSession, raw_folder: str, dialect: CsvDialect = WEATHER_DIALECT) -> DataFrame:
-    """The rows of all well-named files as a stream, like those of ``read_forecast_files``."""
-    reader = spark.readStream.schema(_TEXT_SCHEMA).options(recursiveFileLookup=True, **dialect.reader_options())
-    text = reader.csv(f"{raw_folder}/{'[0-9]' * 8}/{FILE_PREFIX}*.csv")
-    named = text.withColumn("source_file", _name_in(F.col("_metadata.file_path")))
-    return with_issue(_typed(named, dialect)).dropna(subset="issued_at")
+    return files.renamed(renamed)
 
 
-def _name_in(file_uri: Column) -> Column:
-    encoded = F.regexp_extract(file_uri, rf".*/({_DAY_FOLDER}/{re.escape(FILE_PREFIX)}[^/]+)", 1)
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+def issue_columns(spark: SparkSession, raw_folder: str) -> dict[str, Column]:
+    """The ``parameter``, ``issued_at`` and ``issue_day`` of a well-named file, from a row's ``_source_file``."""
+    depth = storage.qualified(spark, raw_folder).rstrip("/").count("/")
+    name = F.substring_index(SOURCE_FILE, "/", depth + 3)
+    issued_at = issue_part_of(name)
+    return {"parameter": parameter_part_of(name), "issued_at": issued_at, "issue_day": issued_at.cast("date")}
 
 
-def _typed(text: DataFrame, dialect: CsvDialect) -> DataFrame:
-    present = nullify_missing(text, dialect.missing_words)
-    return present.withColumns({name: F.col(name).try_cast(kind) for name, kind in _COLUMN_TYPES.items()})
+def forecast_rows(files: CsvFiles, raw_folder: str) -> DataFrame:
+    """The records of well-named ``files`` with their issue and lineage. ``Date`` and further columns stay text."""
+    if files.unreadable_files or files.overlong_records:
+        figures = files.unreadable_files, files.overlong_records, files.left_out().take(5)
+        log.warning("Left out %d unreadable files and %d overlong records, such as %s", *figures)
+    files, issue = with_value_column(files), issue_columns(files.spark, raw_folder)
+    text = files.text(files.column_names(list(FORECAST_TYPES), list(issue)))
+    return add_lineage(cast_columns(text, FORECAST_TYPES, files.dialect.parsers).withColumns(issue), F.col(SOURCE_FILE))
 
 
 def land_forecast_files(rows: DataFrame, raw_folder: str, dialect: CsvDialect = WEATHER_DIALECT) -> None:
     """Write forecast rows to the raw zone under their ``source_file`` names, which must be new there.
 
-    Each name becomes a folder with one part per input split, so a huge file is written and later read by
-    many tasks. Rows whose name is no safe path are kept together in ``unnamed/rows.csv``.
+    Each name becomes a folder with one part per input split, and no row is shuffled. Spark gives all files of a
+    write the same header, so there is one write per parameter, with its names as a filter on the scan. A
+    well-formed name that the file system cannot hold raises. Rows with a malformed name that is no safe path
+    are kept together in ``unnamed/rows.csv``.
     """
-    spark, name = rows.sparkSession, F.col("source_file")
-    parts = rows.withColumns(
-        {
-            "source_file": F.when(name.rlike(_STORABLE_NAME), name).otherwise(_UNSTORABLE_NAMES_FILE),
-            "part": F.spark_partition_id(),
-            "date_text": dialect.encodable(F.col("date_text")),
-        }
-    )
-    writer = _with_own_headers(parts).write.options(**dialect.writer_options()).option("header", False)
-    with storage.temporary_folder(spark, raw_folder, "_incoming") as incoming:
-        writer.partitionBy(*_PART_KEYS).csv(incoming)
-        for folder in storage.list_names(spark, incoming):
-            if folder.startswith("source_file="):
-                final_name = unquote(folder.removeprefix("source_file="))
-                storage.move(spark, f"{incoming}/{folder}", f"{raw_folder}/{final_name}")
-
-
-def _with_own_headers(parts: DataFrame) -> DataFrame:
-    """The fields of each part as text, after a first record that is its header. Spark's own is the same for all."""
-
-    def line(number: Column, *fields: Column) -> Column:
-        texts = [text.cast("string").alias(column) for text, column in zip(fields, _COLUMN_TYPES, strict=True)]
-        return F.struct(number.alias("line"), *texts)
-
-    parameter = parameter_part_of(F.col("source_file"))
-    header = line(F.lit(0), *map(F.lit, ("point_id", "point_type_id", "Date")), parameter)
-    record = line(*map(F.col, ("line", "point_id", "point_type_id", "date_text", "forecast_value")))
-    lines = F.when(F.col("line") == 1, F.array(header, record)).otherwise(F.array(record))
-    numbered = parts.withColumn("line", F.row_number().over(Window.partitionBy(*_PART_KEYS).orderBy("part")))
-    return numbered.select(*_PART_KEYS, F.inline(lines)).sortWithinPartitions(*_PART_KEYS, "line").drop("line")
+    spark, name, any_feed = rows.sparkSession, F.col("source_file"), FeedNames()
+    storage.make_folder(spark, raw_folder)
+    is_storable = name.rlike(any_feed.pattern) | name.rlike(_STORABLE_NAME)
+    stored_name = F.when(is_storable, name).otherwise(_UNSTORABLE_NAMES_FILE)
+    names = collect_names(rows.select(name).distinct().select(stored_name).distinct())
+    if taken := set(names).intersection(landed_files(spark, raw_folder)):
+        raise FileExistsError(f"{raw_folder} already holds {min(taken)}")
+    by_parameter = defaultdict(list)
+    for one in names:
+        by_parameter[any_feed.parameter_of(one)].append(one)
+
+    def land(parameter: str | None) -> None:
+        own = by_parameter[parameter]
+        named = rows.withColumn("source_file", stored_name) if _UNSTORABLE_NAMES_FILE in own else rows
+        heading = VALUE if parameter in (None, "source_file", *map(str.lower, LEADING_TYPES)) else parameter
+        _write_to_folders(named.where(name.isin(own)), heading, raw_folder, own, dialect)
+
+    concurrently(spark, land, by_parameter, at_once=8)
+
+
+def _write_to_folders(rows: DataFrame, heading: str, raw_folder: str, names: list[str], dialect: CsvDialect) -> None:
+    """Write to folders of any ``names`` at once, as the partitions of an external table that is dropped afterwards."""
+    spark, table = rows.sparkSession, f"spark_catalog.default.lakesmelt_landing_{uuid.uuid4().hex}"
+    columns = ", ".join(f"{quoted(name)} {kind}" for name, kind in {**LEADING_TYPES, heading: "double"}.items())
+    options = {**dialect.spark_options(), "lineSep": "\n"}
+    settings = ", ".join(f"{key} = :v{place}" for place, key in enumerate(options, start=1))
+    definition = f"({columns}, source_file string) USING csv PARTITIONED BY (source_file) OPTIONS ({settings})"
+    partitions = [f"PARTITION (source_file = :v{2 * place}) LOCATION :v{2 * place + 1}" for place in range(len(names))]
+    root = storage.qualified(spark, raw_folder)
+    with storage.temporary_folder(spark, root, "_incoming") as incoming:
+        execute(spark, f"CREATE TABLE {table} {definition} LOCATION :v0", [incoming, *map(str, options.values())])
+        try:
+            places = [value for name in names for value in (name, f"{root}/{name}")]
+            execute(spark, f"ALTER TABLE {table} ADD {' '.join(partitions)}", places)
+            date_text = dialect.encodable(F.col("date_text"))
+            rows.select("point_id", "point_type_id", date_text, VALUE, "source_file").write.insertInto(table)
+        finally:
+            spark.sql(f"DROP TABLE {table}")
+
+
+def _path_depth(spark: SparkSession, folder: str) -> int:
+    """The number of folders from the root of the file system down to ``folder``."""
+    path = storage.qualified(spark, folder).rstrip("/")
+    return path.count("/") - 2 * ("://" in path)

@@ -3,14 +3,18 @@
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+
+def literal_value(value: object, kind: str | DataType) -> Column:
+    """Nested lists and dicts as one constant of ``kind``. ``lit`` would make a call to the JVM for each element."""
+    return F.from_json(F.lit(json.dumps(value, default=lambda moment: moment.isoformat())), kind)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """``rows`` as one partition. Unlike ``createDataFrame``, this starts no Python worker."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    text = json.dumps(records, default=lambda moment: moment.isoformat())
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(fields))))
+    return spark.range(1, numPartitions=1).select(F.inline(literal_value(records, ArrayType(fields))))

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -28,6 +29,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from its root, as Spark reports the paths of files."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def without_wildcards(path: str) -> str:
+    """The pattern under which Spark's readers find exactly ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _resolve(spark, path)
@@ -35,30 +52,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make ``text`` the content of a small UTF-8 file."""
-    file_system, location = _resolve(spark, path)
-    with closing(file_system.create(location)) as stream:
-        stream.write(text.encode())
-
-
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents where they are missing."""
     file_system, location = _resolve(spark, folder)
     file_system.mkdirs(location)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give ``source`` the path ``target``, which must be free."""
-    file_system, origin = _resolve(spark, source)
-    _, destination = _resolve(spark, target)
-    if file_system.exists(destination):
-        raise FileExistsError(target)
-    file_system.mkdirs(destination.getParent())
-    if not file_system.rename(origin, destination):
-        raise OSError(f"Could not move {source} to {target}")
-
-
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
     """Yield a new path inside ``parent`` for the block to write to, and remove it once the block succeeds.

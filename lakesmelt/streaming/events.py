@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesmelt.functions.times import minutes, seconds_in
-from lakesmelt.operators.joins import join_null_safe
 from lakesmelt.plans.events import RUN_KEYS, SUCCESS, completions, last_refreshes, parse_messages
+from lakesmelt.storage import staged_copy
 from lakesmelt.streaming.sinks import append_stream, for_each_batch, keep_totals
 from lakesmelt.tables.loads import LOAD_COLUMN, append_load, load_table
-from lakesmelt.tables.merge import staged_merge
+from lakesmelt.tables.merge import merge
 from lakesmelt.tables.table import Table
+from lakesmelt.workspace import collect_names
 
 # An announcement is in time from this many minutes before to this many minutes after the end of its run.
 EARLY_MINUTES, LATE_MINUTES = 1, 15
 
+_COUNTS = ("run_count", "repeat_messages")
+
 
 def consume_messages(messages: DataFrame, namespace: str, progress: str) -> Table:
     """Append one typed row for each new message, whether or not it can be understood."""
@@ -29,41 +32,58 @@ def follow_freshness(messages: DataFrame, namespace: str, progress: str) -> Tabl
     return freshness
 
 
-def follow_completion_counts(messages: DataFrame, namespace: str, progress: str) -> Table:
+def follow_completion_counts(messages: DataFrame, namespace: str, progress: str, buckets: int = 32) -> Table:
     """Keep the completed runs and their repeated messages per flow and day of a run's earliest message.
 
-    Every announced run is stored, so a repeat is recognised however late it comes.
+    Every announced run is stored, so a repeat is recognised however late it comes. The runs lie in ``buckets`` by
+    the hash of their key, a number that must stay the same. A batch reads only its own buckets and rewrites none.
     """
-    runs = Table(messages.sparkSession, f"{namespace}.announced_runs", ("completed_day",))
-    counts = Table(messages.sparkSession, f"{namespace}.completion_counts", runs.partition_by)
+    spark = messages.sparkSession
+    runs = Table(spark, f"{namespace}.announced_runs", ("bucket",))
+    counts = Table(spark, f"{namespace}.completion_counts", ("completed_day",))
 
     def store(batch: DataFrame, number: int) -> None:
         announced = batch.groupBy(*RUN_KEYS).agg(
-            F.count("*").alias("message_count"),
-            F.lit(None).cast("bigint").alias("counted_through"),
-            F.min("msg_time").cast("date").alias("completed_day"),
+            F.count("*").alias("messages"),
+            F.min("msg_time").cast("date").alias("day"),
+            F.lit(number).cast("bigint").alias("batch"),
+            F.pmod(F.xxhash64(*RUN_KEYS), F.lit(buckets)).alias("bucket"),
         )
-        with staged_merge(runs, announced, lambda rows: _add_batch(rows, number), RUN_KEYS) as pending:
-            counts.overwrite_partitions(_count_runs(pending.after), pending.partitions)
+        with staged_copy(spark, runs.fitted(announced), "announced") as (_, announced):
+            changes = count_changes(announced, earlier_announcements(runs, announced, number))
+            merge(counts, changes, lambda rows: _add_changes(rows, number))
+            runs.append(announced)
 
     for_each_batch(completions(messages).select(*RUN_KEYS, "msg_time"), progress, store)
     return counts
 
 
-def _add_batch(rows: DataFrame, number: int) -> DataFrame:
-    """Add a batch's counts to the stored ones, except to those that are ``counted_through`` it already."""
-    already_counted = F.max(F.when(F.col("counted_through") >= number, F.col("message_count")))
-    return rows.groupBy(*RUN_KEYS).agg(
-        F.coalesce(already_counted, F.sum("message_count")).alias("message_count"),
-        F.lit(number).cast("bigint").alias("counted_through"),
-        F.min("completed_day").alias("completed_day"),
-    )
+def earlier_announcements(runs: Table, announced: DataFrame, number: int) -> DataFrame:
+    """Per run that is ``announced`` again, its ``old_messages`` and ``old_day`` before batch ``number``."""
+    nearby = runs.read().where(runs.within(runs.partitions_of(announced)) & (F.col("batch") < number))
+    # A batch that was repeated after a stop may have been appended twice.
+    own = nearby.join(announced, RUN_KEYS, "left_semi").distinct()
+    return own.groupBy(*RUN_KEYS).agg(F.sum("messages").alias("old_messages"), F.min("day").alias("old_day"))
 
 
-def _count_runs(runs: DataFrame) -> DataFrame:
-    return runs.groupBy("dag_id", "completed_day").agg(
-        F.count("*").alias("run_count"), F.sum(F.col("message_count") - 1).alias("repeat_messages")
+def count_changes(announced: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What a batch adds to the counts: each of its runs leaves its old day, if any, and joins its earliest."""
+    moves = announced.join(earlier, RUN_KEYS, "left").selectExpr(
+        "dag_id",
+        """stack(2, least(day, old_day), 1L, messages + zeroifnull(old_messages) - 1, old_day, -1L, 1 - old_messages)
+           AS (completed_day, run_count, repeat_messages)""",
     )
+    totals = [F.sum(name).alias(name) for name in _COUNTS]
+    changes = moves.dropna(subset="completed_day").groupBy("dag_id", "completed_day").agg(*totals)
+    return changes.withColumn("counted_through", F.lit(None).cast("bigint"))
+
+
+def _add_changes(rows: DataFrame, number: int) -> DataFrame:
+    """Add a batch's changes to the stored counts, except to those that are ``counted_through`` it already."""
+    is_counted = F.col("counted_through") >= number
+    totals = [F.coalesce(F.max(F.when(is_counted, F.col(name))), F.sum(name)).alias(name) for name in _COUNTS]
+    summed = rows.groupBy("dag_id", "completed_day").agg(*totals, F.lit(number).cast("bigint").alias("counted_through"))
+    return summed.where(F.col("run_count") > 0)
 
 
 def match_runs(runs: DataFrame, messages: DataFrame, namespace: str, progress: str) -> Table:
@@ -71,33 +91,37 @@ def match_runs(runs: DataFrame, messages: DataFrame, namespace: str, progress: s
 
     A run that has no match when it arrives is appended with nulls; ``current_matches`` hides that row once a
     match follows. A stream-to-stream join would have to drop late rows or hold both streams as state for
-    good. Here they are stored, and a batch reads only the stretch of time that it can match.
+    good. Here they are stored by day, and a batch reads only the days that it can match.
     """
-    seen = load_table(runs.sparkSession, f"{namespace}.runs_and_messages")
+    seen = Table(runs.sparkSession, f"{namespace}.runs_and_messages", ("day", LOAD_COLUMN))
     matches = load_table(runs.sparkSession, f"{namespace}.run_matches")
     ended = runs.where((F.col("run_state") == SUCCESS) & F.col("ended_at").isNotNull())
     sent = completions(messages).select(*RUN_KEYS, F.col("msg_time").alias("time"), "msg_partition", "msg_offset")
     arrivals = sent.unionByName(ended.select(*RUN_KEYS, F.col("ended_at").alias("time")), allowMissingColumns=True)
 
     def store(batch: DataFrame, number: int) -> None:
-        append_load(seen, batch, number)
-        append_load(matches, _new_matches(seen.read(), number), number)
+        places = {"day": F.col("time").cast("date"), LOAD_COLUMN: F.lit(number)}
+        seen.overwrite_filled_partitions(batch.withColumns(places))
+        append_load(matches, new_matches(seen.read(), number), number)
 
     for_each_batch(arrivals, progress, store)
     return matches
 
 
-def _new_matches(seen: DataFrame, number: int) -> DataFrame:
+def new_matches(seen: DataFrame, number: int) -> DataFrame:
+    """The pairs that load ``number`` completes, and its runs that have no match yet."""
     time, is_new, is_run = F.col("time"), F.col(LOAD_COLUMN) == number, F.col("msg_offset").isNull()
     margin = minutes(max(EARLY_MINUTES, LATE_MINUTES))
-    limits = seen.where(is_new).agg((F.min(time) - margin).cast("string"), (F.max(time) + margin).cast("string"))
-    nearby = seen.where(time.between(*[F.lit(limit).cast("timestamp_ntz") for limit in limits.first()]))
+    reached = F.explode(F.array(time - margin, time + margin).cast("array<date>").cast("array<string>"))
+    nearby = seen.where(F.col("day").cast("string").isin(collect_names(seen.where(is_new).select(reached).distinct())))
 
     runs = nearby.where(is_run).select(*RUN_KEYS, time.alias("ended_at"), is_new.alias("is_new_run"))
+    sent = nearby.where(~is_run).withColumnsRenamed({key: f"sent_{key}" for key in RUN_KEYS})
     delay = time - F.col("ended_at")
-    pairs = (
-        join_null_safe(runs, nearby.where(~is_run), RUN_KEYS, "inner")
-        .where((F.col("is_new_run") | is_new) & delay.between(minutes(-EARLY_MINUTES), minutes(LATE_MINUTES)))
+    same_run = [F.col(key) == F.col(f"sent_{key}") for key in RUN_KEYS]
+    return (
+        runs.join(sent, [*same_run, delay.between(minutes(-EARLY_MINUTES), minutes(LATE_MINUTES))], "left")
+        .where(F.col("is_new_run") | is_new)
         .select(
             *RUN_KEYS,
             "msg_partition",
@@ -106,8 +130,6 @@ def _new_matches(seen: DataFrame, number: int) -> DataFrame:
             seconds_in(delay).cast("double").alias("delay_seconds"),
         )
     )
-    unmatched = runs.where("is_new_run").join(pairs.select(*RUN_KEYS).distinct(), RUN_KEYS, "left_anti")
-    return pairs.unionByName(unmatched.drop("is_new_run"), allowMissingColumns=True)
 
 
 def current_matches(matches: Table) -> DataFrame:

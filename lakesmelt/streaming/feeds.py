@@ -1,7 +1,7 @@
 """Folders that receive deliveries, and replaying a stored table through one."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,17 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakesmelt import storage
+from lakesmelt.session import shuffle_partitions, with_shuffle_partitions
 from lakesmelt.tables.table import Table
 from lakesmelt.workspace import scratch_path
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder in which Parquet files of a declared ``schema`` land."""
+    """A folder in which Parquet files of a declared ``schema`` land.
+
+    With ``state_partitions``, its stream runs in a session of its own that shuffles into so many partitions.
+    """
 
     spark: SparkSession
     folder: str
     schema: StructType | str
+    state_partitions: int | None = None
 
     def deliver(self, rows: DataFrame) -> None:
         """Land ``rows`` as new files."""
@@ -28,7 +33,8 @@ class Feed:
     def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The files as a stream. A limit spreads a large backlog over several batches."""
         storage.make_folder(self.spark, self.folder)
-        reader = self.spark.readStream.schema(self.schema)
+        spark = with_shuffle_partitions(self.spark, self.state_partitions) if self.state_partitions else self.spark
+        reader = spark.readStream.schema(self.schema)
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         return reader.parquet(self.folder)
@@ -38,9 +44,9 @@ class Feed:
 StreamingJob = Callable[[Feed, str], Table]
 
 
-def scratch_feed(rows: DataFrame) -> Feed:
+def scratch_feed(rows: DataFrame, state_partitions: int | None = None) -> Feed:
     """A new, empty feed for rows like these."""
-    return Feed(rows.sparkSession, scratch_path(rows.sparkSession, "feed"), rows.schema)
+    return Feed(rows.sparkSession, scratch_path(rows.sparkSession, "feed"), rows.schema, state_partitions)
 
 
 def split_by_arrival(rows: DataFrame, arrival: str, count: int = 2) -> list[DataFrame]:
@@ -55,13 +61,20 @@ def split_by_arrival(rows: DataFrame, arrival: str, count: int = 2) -> list[Data
     return [rows.where(start & ~end) for start, end in bounds]
 
 
-def replay(rows: DataFrame, arrival: str, job: StreamingJob, deliveries: int = 2) -> DataFrame:
+def few_state_partitions(spark: SparkSession) -> int:
+    """Enough for the short-lived totals of a replay. Each partition commits in every batch, however little it holds."""
+    return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
+def replay(
+    rows: DataFrame, arrival: str, job: StreamingJob, deliveries: int = 2, state_partitions: int | None = None
+) -> DataFrame:
     """The table that a streaming ``job`` would have made of stored ``rows``, had it run as they arrived.
 
     After each delivery the job is started anew with the feed and the same progress folder.
     """
-    feed, progress = scratch_feed(rows), scratch_path(rows.sparkSession, "progress")
+    feed, progress = scratch_feed(rows, state_partitions), scratch_path(rows.sparkSession, "progress")
     for delivery in split_by_arrival(rows, arrival, deliveries):
         feed.deliver(delivery)
         table = job(feed, progress)
-    return table.read()
+    return replace(table, spark=rows.sparkSession).read()

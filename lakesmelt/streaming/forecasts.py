@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakesmelt import storage
 from lakesmelt.functions.numbers import is_finite
 from lakesmelt.functions.times import month_of, parse_compact_time, seconds_in
-from lakesmelt.operators.cleaning import add_lineage, stamp
+from lakesmelt.operators.cleaning import INGESTED_AT, stamp
 from lakesmelt.plans.weather.forecasts import (
     FEED_SCHEMA,
     clean_forecasts,
@@ -15,31 +16,52 @@ from lakesmelt.plans.weather.forecasts import (
 )
 from lakesmelt.plans.weather.loads import current_by_day, current_table
 from lakesmelt.plans.weather.points import POINT_KEYS
-from lakesmelt.sources.csv_files import CsvDialect
-from lakesmelt.sources.forecast_files import WEATHER_DIALECT, is_file_of, stream_forecast_files, with_issue
+from lakesmelt.sources.csv_dialect import CsvDialect
+from lakesmelt.sources.csv_files import exact_paths, open_files
+from lakesmelt.sources.forecast_files import WEATHER_DIALECT, forecast_rows, names_in, report_skipped
+from lakesmelt.sources.forecast_names import FeedNames, is_file_of, with_issue
 from lakesmelt.streaming.feeds import Feed
 from lakesmelt.streaming.sinks import append_stream, for_each_batch, keep_totals
-from lakesmelt.tables.loads import append_load, load_table
+from lakesmelt.tables.loads import append_batch, append_load, batch_table, load_table
 from lakesmelt.tables.merge import staged_merge
 from lakesmelt.tables.table import Table
+from lakesmelt.workspace import collect_names
 
 STORM_GUST = 70.0
+FILES_PER_BATCH = 50_000
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def ingest_new_files(raw_folder: str, bronze: Table, progress: str) -> Table:
     """Append the Parquet files in ``raw_folder`` that no earlier run has loaded."""
     feed = Feed(bronze.spark, raw_folder, FEED_SCHEMA).stream()
-    append_stream(stamp(feed, "_ingested_at"), bronze, progress)
+    append_stream(stamp(feed, INGESTED_AT), bronze, progress)
     return bronze
 
 
 def ingest_new_csv_files(
-    raw_folder: str, bronze: Table, progress: str, dialect: CsvDialect = WEATHER_DIALECT
+    raw_folder: str, bronze: Table, progress: str, feed: FeedNames = FeedNames(), dialect: CsvDialect = WEATHER_DIALECT
 ) -> Table:
-    """Like ``ingest_new_files``, for a raw zone that holds the forecast files as they were issued."""
-    rows = stream_forecast_files(bronze.spark, raw_folder, dialect)
-    traced = add_lineage(rows, F.concat(F.lit(f"{raw_folder}/"), "source_file")).drop("source_file")
-    append_stream(traced, bronze, progress)
+    """Like ``ingest_new_files``, for a raw zone that holds the forecast files as they were issued.
+
+    The stream carries only the paths. The files of a batch are then read like any others, by many tasks each.
+    """
+    spark = bronze.spark
+
+    def rows_of(file_uris: list[str]) -> DataFrame:
+        return forecast_rows(open_files(spark, exact_paths(file_uris), dialect), raw_folder)
+
+    def store(listed: DataFrame, number: int) -> None:
+        uris = collect_names(listed)
+        names = dict(zip(uris, names_in(spark, raw_folder, uris), strict=True))
+        skipped = set(report_skipped(list(names.values()), feed))
+        append_batch(bronze, rows_of([uri for uri, name in names.items() if name not in skipped]), number)
+
+    reader = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH)
+    files = reader.schema(_FILE_SCHEMA).load(f"{storage.without_wildcards(raw_folder)}/{'[0-9]' * 8}")
+    batch_table(bronze, rows_of([]))
+    for_each_batch(files.select("_metadata.file_path"), progress, store)
     return bronze
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakesmelt.operators.ranking import keep_greatest
-from lakesmelt.session import at_most_shuffle_partitions
-from lakesmelt.tables.catalog import create_namespace
+from lakesmelt.sources.literals import literal_rows
+from lakesmelt.tables.loads import append_batch, batch_table
 from lakesmelt.tables.merge import merge
 from lakesmelt.tables.table import Table
 
@@ -20,9 +20,9 @@ def _up_to_now(stream: DataFrame, progress: str) -> DataStreamWriter:
 
 
 def append_stream(stream: DataFrame, table: Table, progress: str) -> None:
-    """Append the new rows to ``table`` exactly once, through the commit log of Spark's file sink."""
-    create_namespace(table.spark, table.namespace)
-    _up_to_now(stream, progress).toTable(table.name, format="parquet").awaitTermination()
+    """Append the new rows to ``table`` exactly once. It stays an ordinary table, which other jobs may compact."""
+    batch_table(table, literal_rows(table.spark, [], stream.schema.toDDL()))
+    for_each_batch(stream, progress, lambda rows, number: append_batch(table, rows, number))
 
 
 def for_each_batch(stream: DataFrame, progress: str, handle: Callable[[DataFrame, int], None]) -> None:
@@ -33,14 +33,11 @@ def for_each_batch(stream: DataFrame, progress: str, handle: Callable[[DataFrame
 def keep_totals(totals: DataFrame, table: Table, keys: Sequence[str], counter: str, progress: str) -> None:
     """Keep the rows of a streaming aggregation in ``table``.
 
-    ``counter`` is a total that grows with every update of a row, so it tells the newer of two versions.
+    ``counter`` is a total that grows with every update of a row, so it tells the newer of two versions. The state
+    keeps, for good, as many partitions as the stream's session has for a shuffle at the first start.
     """
 
     def store(changed: DataFrame, _: int) -> None:
         merge(table, changed, lambda rows: keep_greatest(rows, keys, [counter]))
 
-    # Every shuffle partition becomes a state store that commits in every batch, however little it holds.
-    spark = totals.sparkSession
-    with at_most_shuffle_partitions(spark, spark.sparkContext.defaultParallelism):
-        query = _up_to_now(totals, progress).outputMode("update").foreachBatch(store).start()
-    query.awaitTermination()
+    _up_to_now(totals, progress).outputMode("update").foreachBatch(store).start().awaitTermination()

@@ -2,20 +2,40 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmelt.functions.columns import quoted
+from lakesmelt.operators.joins import union_all
 from lakesmelt.sources.literals import literal_rows
 from lakesmelt.workspace import scratch_path
 
+SESSION_CATALOG = "spark_catalog"
+
+_BUILT_IN = "builtin"
 _INVENTORY_SCHEMA = (
     "namespace_name string, table_name string, column_count int, column_names string, row_count bigint"
 )
 
 
+def namespace_of(spark: SparkSession, table_name: str) -> str:
+    """The namespace in the name, with its catalog if it has one, or else the session's current namespace."""
+    return table_name.rpartition(".")[0] or spark.catalog.currentDatabase()
+
+
+def is_in_plugin_catalog(spark: SparkSession, table_name: str) -> bool:
+    """Whether the name leads into a catalog that is configured as ``spark.sql.catalog.<name>``."""
+
+    def implementation(catalog: str) -> str | None:
+        return spark.conf.get(f"spark.sql.catalog.{catalog}", _BUILT_IN if catalog == SESSION_CATALOG else None)
+
+    first, dot, _ = table_name.partition(".")
+    stated = implementation(first) if dot else None
+    return (stated or implementation(spark.catalog.currentCatalog())) != _BUILT_IN
+
+
 def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create the namespace if it is missing; without a ``location`` it lies in the warehouse."""
     statement = f"CREATE NAMESPACE IF NOT EXISTS {name}"
@@ -40,8 +60,12 @@ def scratch_namespace(spark: SparkSession, label: str, prefix: str | None = None
 def list_tables(spark: SparkSession, prefix: str = "") -> dict[str, list[str]]:
     """The names of the tables in each namespace that starts with ``prefix``."""
     namespaces = [name for (name,) in spark.sql("SHOW NAMESPACES").collect() if name.startswith(prefix)]
-    listings = {namespace: spark.sql(f"SHOW TABLES IN {namespace}").collect() for namespace in namespaces}
-    return {namespace: [row.tableName for row in rows if not row.isTemporary] for namespace, rows in listings.items()}
+    return {namespace: table_names(spark, namespace) for namespace in namespaces}
+
+
+def table_names(spark: SparkSession, namespace: str) -> list[str]:
+    """The names of the tables in ``namespace``."""
+    return [row.tableName for row in spark.sql(f"SHOW TABLES IN {namespace}").collect() if not row.isTemporary]
 
 
 def describe_table(spark: SparkSession, name: str) -> dict:
@@ -50,6 +74,12 @@ def describe_table(spark: SparkSession, name: str) -> dict:
     return {"partition_columns": [], **json.loads(description)}
 
 
+def set_properties(spark: SparkSession, table_name: str, properties: Mapping[str, str]) -> None:
+    """Record ``properties`` with the table."""
+    for key, value in properties.items():
+        spark.sql(f"ALTER TABLE {table_name} SET TBLPROPERTIES (? = ?)", args=[key, value])
+
+
 def take_inventory(spark: SparkSession, prefix: str = "") -> DataFrame:
     """One row per table, with its columns and exact row count, in the namespaces that start with ``prefix``.
 
@@ -61,7 +91,7 @@ def take_inventory(spark: SparkSession, prefix: str = "") -> DataFrame:
         described += [_count(spark.table(f"{namespace}.{quoted(name)}"), label, name) for name in tables]
         if not tables:
             vacant.append((label, None, None, None, None))
-    return _union([literal_rows(spark, vacant, _INVENTORY_SCHEMA), *described])
+    return union_all([literal_rows(spark, vacant, _INVENTORY_SCHEMA), *described])
 
 
 def _count(rows: DataFrame, namespace: str, table: str) -> DataFrame:
@@ -72,9 +102,3 @@ def _count(rows: DataFrame, namespace: str, table: str) -> DataFrame:
         F.lit(",".join(rows.columns)).alias("column_names"),
         F.count("*").alias("row_count"),
     )
-
-
-def _union(parts: Sequence[DataFrame]) -> DataFrame:
-    """Unite by halves: one by one, planning time would grow with the square of the number of tables."""
-    middle = len(parts) // 2
-    return _union(parts[:middle]).unionByName(_union(parts[middle:])) if middle else parts[0]

@@ -1,13 +1,15 @@
 """Merging the small files that frequent loads leave in a partitioned table."""
 
 import logging
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakesmelt import storage
 from lakesmelt.sources.literals import literal_rows
-from lakesmelt.tables.table import Layout, Partition, Table
+from lakesmelt.tables.catalog import describe_table, is_in_plugin_catalog
+from lakesmelt.tables.table import Layout, Table
+from lakesmelt.tables.writers import Partition
 
 log = logging.getLogger(__name__)
 
@@ -26,15 +28,16 @@ def file_statistics(table: Table) -> DataFrame:
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> list[Partition]:
     """Rewrite the partitions that have more files than their size calls for, and return them.
 
-    The rows stay exactly the same, also if the rewrite stops midway and ``compact`` is run again.
+    The rows stay exactly the same, also if the rewrite stops midway and ``compact`` is run again. Tables that keep
+    a list of their files, those of Spark's streaming file sink and of catalog plugins, are refused.
     """
+    if _lists_its_files(table):
+        raise ValueError(f"{table.name} keeps its own list of files, which only its writer may change")
+    table = Table.from_catalog(table.spark, table.name)
     table.recover()
-    wanted_files = {}
-    statistics = file_statistics(table).select(table.partition_name(), "files", "bytes")
-    for partition, files, size in statistics.collect():
-        wanted = math.ceil(size / target_file_bytes)
-        if files > wanted:
-            wanted_files[tuple(partition)] = wanted
+    wanted = F.ceil(F.col("bytes") / target_file_bytes)
+    crowded = file_statistics(table).where(F.col("files") > wanted).select(table.partition_name(), wanted)
+    wanted_files = {tuple(partition): files for partition, files in crowded.collect()}
     partitions = list(wanted_files)
     if partitions:
         rows = table.read().where(table.within(partitions))
@@ -43,6 +46,12 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> list[Pa
     return partitions
 
 
+def _lists_its_files(table: Table) -> bool:
+    if is_in_plugin_catalog(table.spark, table.name):
+        return True
+    return storage.exists(table.spark, f"{describe_table(table.spark, table.name)['location']}/_spark_metadata")
+
+
 def _one_task_per_file(table: Table, wanted_files: dict[Partition, int]) -> Layout:
     shares, tasks = [], 0
     for partition, files in wanted_files.items():

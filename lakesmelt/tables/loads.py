@@ -11,6 +11,9 @@ from lakesmelt.tables.table import Table, as_read
 log = logging.getLogger(__name__)
 
 LOAD_COLUMN = "load_no"
+BATCH_COLUMNS = _BATCH, _BATCH_GROUP = "_batch", "_batch_group"
+
+_BATCHES_PER_GROUP = 100
 
 
 def load_table(spark: SparkSession, name: str) -> Table:
@@ -20,10 +23,7 @@ def load_table(spark: SparkSession, name: str) -> Table:
 
 def has_load(table: Table, number: int) -> bool:
     """Whether the load is stored. The catalog lists a partition only once all its files are in place."""
-    if not table.exists():
-        return False
-    listing = f"SHOW PARTITIONS {table.name} PARTITION ({LOAD_COLUMN} = {number:d})"
-    return bool(table.spark.sql(listing).collect())
+    return table.exists() and not table.read().where(F.col(LOAD_COLUMN) == number).isEmpty()
 
 
 def append_load(table: Table, rows: DataFrame, number: int) -> bool:
@@ -40,6 +40,35 @@ def append_load(table: Table, rows: DataFrame, number: int) -> bool:
     return True
 
 
+def batch_table(table: Table, like: DataFrame) -> Table:
+    """``table``, ready for ``append_batch`` with rows ``like`` these: created if missing, and given new columns."""
+    grouped = Table(table.spark, table.name, (_BATCH_GROUP,))
+    if grouped.exists():
+        grouped.add_columns(dict(like.dtypes))
+    grouped.fitted(_in_batch(like, 0))
+    return grouped
+
+
+def append_batch(table: Table, rows: DataFrame, number: int) -> None:
+    """Add ``rows`` as batch ``number``, in place of whatever an earlier attempt at that batch stored.
+
+    Unlike loads, many successive batches share a partition, so that compaction can merge their files.
+    """
+    grouped, group = batch_table(table, rows), number // _BATCHES_PER_GROUP
+    stored = grouped.read().where(F.col(_BATCH_GROUP) == group)
+    others, batch = stored.where(F.col(_BATCH) != number), _in_batch(rows, number)
+    if others.isEmpty():
+        grouped.overwrite_filled_partitions(batch, as_read)
+    elif stored.where(F.col(_BATCH) == number).isEmpty():
+        grouped.append(batch, as_read)
+    else:
+        grouped.rewrite_partitions(others.unionByName(batch, allowMissingColumns=True), [(str(group),)])
+
+
+def _in_batch(rows: DataFrame, number: int) -> DataFrame:
+    return rows.withColumns({_BATCH: F.lit(number).cast("bigint"), _BATCH_GROUP: F.lit(number // _BATCHES_PER_GROUP)})
+
+
 def offer_overwrite(table: Table, rows: DataFrame) -> bool:
     """Replace the table's rows if ``rows`` fit its schema, and tell whether they did."""
     try:

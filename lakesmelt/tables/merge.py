@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from lakesmelt.operators.joins import join_null_safe
 from lakesmelt.storage import staged_copy
-from lakesmelt.tables.table import Partition, Table
+from lakesmelt.tables.table import Table
+from lakesmelt.tables.writers import Partition
 
 # Gets the stored rows of the touched partitions together with the changes, and returns the rows to keep.
 Resolver = Callable[[DataFrame], DataFrame]

@@ -1,11 +1,11 @@
-"""A Parquet table in the session catalog, and the ways in which a load may change it."""
+"""A table in a catalog, and the ways in which a load may change it."""
 
 import json
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Literal, Self
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +15,19 @@ from lakesmelt.functions.columns import named, quoted
 from lakesmelt.functions.text import empty_to_null
 from lakesmelt.session import shuffle_partitions
 from lakesmelt.storage import staged_copy
-from lakesmelt.tables.catalog import create_namespace, describe_table
+from lakesmelt.tables.catalog import create_namespace, is_in_plugin_catalog, namespace_of, set_properties
 from lakesmelt.tables.schemas import conform
+from lakesmelt.tables.writers import Audit, ParquetWriter, Partition, PluginWriter
 from lakesmelt.workspace import collect_names
 
 log = logging.getLogger(__name__)
 
-# The values of a table's partition columns, as text. An unpartitioned table has the one partition ().
-Partition = tuple[str | None, ...]
 # Distributes rows over the tasks that write them.
 Layout = Callable[[DataFrame], DataFrame]
 
-_PENDING_REWRITE = "lakesmelt.pending_rewrite"
+# The beginning of the properties in which jobs note the state of one particular table.
+OWN_PROPERTIES = "lakesmelt."
+_PENDING_REWRITE = f"{OWN_PROPERTIES}pending_rewrite"
 
 
 def as_read(rows: DataFrame) -> DataFrame:
@@ -45,11 +46,10 @@ class TableReport:
 
 @dataclass(frozen=True)
 class Table:
-    """A handle on ``namespace.table``. The table and its namespace are created by the first write.
+    """A handle on ``[catalog.]namespace.table``. The table and its namespace are created by the first write.
 
-    A table has one writer at a time. Full refreshes are not atomic: one that stops is run again from its
-    source. Changes that depend on the table's own rows go through ``rewrite_partitions``, which survives
-    a stop at any point.
+    A table has one writer at a time. A full refresh that fails leaves the old rows. Changes that depend on the
+    table's own rows go through ``rewrite_partitions``, which survives a stop at any point.
     """
 
     spark: SparkSession
@@ -59,12 +59,12 @@ class Table:
     @classmethod
     def from_catalog(cls, spark: SparkSession, name: str) -> Self:
         """An existing table, with the partitioning that the catalog records."""
-        return cls(spark, name, tuple(describe_table(spark, name)["partition_columns"]))
+        return cls(spark, name, tuple(column.name for column in spark.catalog.listColumns(name) if column.isPartition))
 
     @property
     def namespace(self) -> str:
         """The namespace in the name, or else the session's current one."""
-        return self.name.rpartition(".")[0] or self.spark.catalog.currentDatabase()
+        return namespace_of(self.spark, self.name)
 
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
@@ -77,37 +77,49 @@ class Table:
 
     def report(self) -> TableReport:
         """Log and return the stored schema and row count."""
-        rows = self.read()
-        report = TableReport(self.name, rows.schema, rows.count())
-        log.info("%s holds %d rows of %s", self.name, report.row_count, report.schema.simpleString())
-        return report
+        return self._reported(self.read().count())
 
     def fitted(self, rows: DataFrame) -> DataFrame:
         """Get the table ready for ``rows`` and return them in its schema. A missing table is created, empty."""
         if self.exists():
             self.recover()
         else:
-            self._create_like(rows)
+            create_namespace(self.spark, self.namespace)
+            self._writer().create(rows.limit(0), {}, None)
         return conform(rows, self.read().schema, self.name)
 
-    def replace(self, rows: DataFrame, layout: Layout | None = None) -> None:
-        """Drop the table if it exists and create it from ``rows``, so that their schema wins."""
-        self._create_like(rows)
-        self._insert((layout or self._by_partition)(rows), "static")
-
-    def overwrite(self, rows: DataFrame, *, drop_if_exists: bool = False) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        layout: Layout | None = None,
+        *,
+        properties: Mapping[str, str] | None = None,
+        audit: Audit | None = None,
+    ) -> TableReport:
+        """Create the table anew from ``rows``, so that their schema wins, unless the ``audit`` refuses them."""
+        create_namespace(self.spark, self.namespace)
+        write = self._writer().replace if self.exists() else self._writer().create
+        return self._refresh(rows, layout, lambda counted: write(counted, properties or {}, audit))
+
+    def overwrite(
+        self,
+        rows: DataFrame,
+        layout: Layout | None = None,
+        *,
+        drop_if_exists: bool = False,
+        audit: Audit | None = None,
+    ) -> TableReport:
         """Replace all rows and keep the stored schema, unless the caller opts to drop the table.
 
         Raises ``SchemaMismatch`` before any stored row is touched if ``rows`` do not fit.
         """
-        if drop_if_exists:
-            self.replace(rows)
-        else:
-            self._insert(self._by_partition(self.fitted(rows)), "static")
+        if drop_if_exists or not self.exists():
+            return self.replace(rows, layout, audit=audit)
+        return self._refresh(self.fitted(rows), layout, lambda counted: self._writer().overwrite(counted, audit))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Add ``rows`` and leave the stored ones as they are."""
-        self._by_partition(self.fitted(rows)).write.insertInto(self.name)
+        self._writer().append((layout or self._by_partition)(self.fitted(rows)))
 
     def add_columns(self, types: Mapping[str, str]) -> None:
         """Add those of the columns that the table lacks. Stored rows are not rewritten; they read as null there."""
@@ -118,8 +130,7 @@ class Table:
 
     def set_properties(self, properties: Mapping[str, str]) -> None:
         """Record ``properties`` with the table in the catalog."""
-        for key, value in properties.items():
-            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES (? = ?)", args=[key, value])
+        set_properties(self.spark, self.name, properties)
 
     def properties(self) -> dict[str, str]:
         """The properties recorded with the table."""
@@ -133,7 +144,7 @@ class Table:
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` fall in. Only their names are fetched, one per table folder."""
         names = rows.select(*map(named, self.partition_by)).distinct().select(self.partition_name())
-        return [tuple(name) for name in collect_names(names, f"partitions for {self.name}")]
+        return [tuple(name) for name in collect_names(names)]
 
     def within(self, partitions: Sequence[Partition]) -> Column:
         """The condition that a row lies in one of ``partitions``. Scans prune by it."""
@@ -142,7 +153,7 @@ class Table:
 
     def overwrite_filled_partitions(self, rows: DataFrame, layout: Layout | None = None) -> None:
         """Replace the partitions that ``rows`` fall in. All others stay untouched."""
-        self._insert((layout or self._by_partition)(self.fitted(rows)), "dynamic")
+        self._writer().overwrite_partitions((layout or self._by_partition)(self.fitted(rows)))
 
     def overwrite_partitions(
         self, rows: DataFrame, partitions: Sequence[Partition], layout: Layout | None = None
@@ -156,11 +167,7 @@ class Table:
     def drop_partitions(self, partitions: Sequence[Partition]) -> None:
         """Remove ``partitions`` from the table."""
         if self.partition_by and partitions:
-            clause = "PARTITION (" + ", ".join(f"{quoted(name)} = ?" for name in self.partition_by) + ")"
-            self.spark.sql(
-                f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join([clause] * len(partitions))}",
-                args=[value for partition in partitions for value in partition],
-            )
+            self._writer().drop_partitions(partitions)
 
     def rewrite_partitions(
         self, rows: DataFrame, partitions: Sequence[Partition], layout: Layout | None = None
@@ -198,15 +205,24 @@ class Table:
 
     def _swap(self, rows: DataFrame, partitions: Sequence[Partition], layout: Layout) -> None:
         written = Observation()
-        self._insert(layout(rows).observe(written, F.collect_set(self.partition_name()).alias("names")), "dynamic")
+        names = F.collect_set(self.partition_name()).alias("names")
+        self._writer().overwrite_partitions(layout(rows).observe(written, names))
         filled = set(map(tuple, written.get["names"]))
         self.drop_partitions([partition for partition in partitions if partition not in filled])
 
-    def _create_like(self, rows: DataFrame) -> None:
-        """Register the table before filling it, so that a stopped first load leaves no orphan folder."""
-        create_namespace(self.spark, self.namespace)
-        writer = rows.limit(0).write.format("parquet").mode("overwrite")
-        writer.partitionBy(*self.partition_by).saveAsTable(self.name)
+    def _writer(self) -> ParquetWriter | PluginWriter:
+        kind = PluginWriter if is_in_plugin_catalog(self.spark, self.name) else ParquetWriter
+        return kind(self.spark, self.name, self.partition_by)
+
+    def _refresh(self, rows: DataFrame, layout: Layout | None, write: Callable[[DataFrame], None]) -> TableReport:
+        written = Observation()
+        write((layout or self._by_partition)(rows).observe(written, F.count("*").alias("rows")))
+        return self._reported(written.get["rows"])
+
+    def _reported(self, row_count: int) -> TableReport:
+        report = TableReport(self.name, self.read().schema, row_count)
+        log.info("%s holds %d rows of %s", self.name, row_count, report.schema.simpleString())
+        return report
 
     def _by_partition(self, rows: DataFrame) -> DataFrame:
         """The default layout: few files per partition, yet a large partition is split over many tasks."""
@@ -218,18 +234,3 @@ class Table:
             return rows
         splits = rows.withColumn("_split", F.spark_partition_id())
         return splits.repartitionByRange(shuffle_partitions(self.spark), *self.partition_by, "_split").drop("_split")
-
-    def _check_partitioning(self) -> None:
-        """On any other kind of table, replacing some partitions could reach beyond those that are meant."""
-        stored = describe_table(self.spark, self.name)
-        if (stored.get("provider"), stored["partition_columns"]) != ("parquet", list(self.partition_by)):
-            raise ValueError(f"{self.name} is not a Parquet table partitioned by {list(self.partition_by)}")
-
-    def _insert(self, rows: DataFrame, overwrite_mode: Literal["static", "dynamic"]) -> None:
-        if overwrite_mode == "dynamic":
-            self._check_partitioning()
-        rows.sparkSession.sql(
-            f"INSERT OVERWRITE {self.name} WITH ('partitionOverwriteMode' = '{overwrite_mode}') "
-            "BY NAME SELECT * FROM {rows}",
-            rows=rows,
-        )

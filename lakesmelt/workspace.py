@@ -2,11 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from lakesmelt.session import shuffle_partitions
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MOST_NAMES = 100_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,7 +29,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/lakesmelt/{label}-{uuid.uuid4().hex}"
 
 
-def materialise(rows: DataFrame, label: str) -> DataFrame:
+def materialise(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into Parquet and continue from there.
 
     Unlike a checkpoint, the files tell the planner their true size, which keeps join choices sound in
@@ -34,10 +37,32 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialise_counted(rows: DataFrame, label: str, counted: Column | None = None) -> tuple[DataFrame, int]:
+    """Like ``materialise``, and the number of rows, or of the ``counted`` ones, as observed during the write."""
+    written = Observation()
+    total = F.count("*") if counted is None else F.count_if(counted)
+    return materialise(rows.observe(written, total.alias("rows")), label), written.get["rows"]
+
+
+def materialise_in_buckets(rows: DataFrame, key: str, label: str) -> DataFrame:
+    """Like ``materialise``, in one bucket of ``key`` per shuffle partition.
+
+    Neither storing the rows nor any later grouping or join by ``key`` shuffles them.
+    """
+    spark = rows.sparkSession
+    name = f"spark_catalog.default.lakesmelt_{label}_{uuid.uuid4().hex}"
+    writer = rows.write.format("parquet").bucketBy(shuffle_partitions(spark), key)
+    writer.saveAsTable(name, path=scratch_path(spark, label), compression="zstd")
+    stored = spark.table(name)
+    # The plan has taken the layout from the catalog by now, and the files of an external table outlive it.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """A reliable checkpoint of ``rows``, for when their partitions and order must stay as they are."""
     spark = rows.sparkSession
@@ -46,12 +71,6 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def collect_names(names: DataFrame, what: str) -> list:
-    """Fetch the one column of ``names`` that a job plans with, such as those of columns or files.
-
-    So many that they can only be data raise an error, rather than being fetched or cut short.
-    """
-    fetched = [name for (name,) in names.limit(MOST_NAMES + 1).collect()]
-    if len(fetched) > MOST_NAMES:
-        raise ValueError(f"Found more than {MOST_NAMES} {what}")
-    return fetched
+def collect_names(names: DataFrame) -> list:
+    """Fetch the one column of ``names`` that Spark needs to plan a job, such as those of partitions or files."""
+    return [name for (name,) in names.collect()]

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from lakesmelt.session import build_session
 from lakesmelt.tables.catalog import scratch_namespace
 from tests.awkward_data import awkward_tables, write_data_folder
+from tests.sessions import with_settings
 
 
 @pytest.fixture(scope="session")
@@ -32,12 +33,8 @@ def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with with_settings(spark, settings):
+        yield
 
 
 @pytest.fixture
@@ -45,14 +42,20 @@ def namespace(spark: SparkSession) -> str:
     return scratch_namespace(spark, "test")
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

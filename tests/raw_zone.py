@@ -4,14 +4,19 @@ from datetime import date
 from pathlib import Path
 
 from lakesmelt.plans.weather.points import POINT_TYPES
+from lakesmelt.sources.forecast_names import FeedNames
 
+FEED = FeedNames("valley.model-2", "0600")
 FIRST_DAY, SECOND_DAY = date(2026, 3, 28), date(2026, 3, 29)
 
 
-def write_forecast_file(folder: Path, day: date, parameter: str, *records: str, ending: str = "csv") -> None:
-    path = folder / f"{day:%Y%m%d}" / f"locfc.demo.{day:%Y%m%d}1000.{parameter}.{ending}"
+def write_forecast_file(
+    folder: Path, day: date, parameter: str, *records: str, ending: str = "csv", more_columns: str = ""
+) -> None:
+    path = folder / f"{day:%Y%m%d}" / f"{FEED.prefix}.{day:%Y%m%d}{FEED.issue_time}.{parameter}.{ending}"
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes("\r\n".join([f"point_id;point_type_id;Date;{parameter}", *records]).encode("latin-1"))
+    header = f"point_id;point_type_id;Date;{parameter}{more_columns}"
+    path.write_bytes("\r\n".join([header, *records]).encode("latin-1"))
 
 
 def write_raw_zone(folder: Path) -> str:

@@ -9,7 +9,7 @@ import pytest
 
 from lakesmelt.cli import main
 from tests.comparison import rows_of
-from tests.raw_zone import write_raw_zone
+from tests.raw_zone import FEED, write_raw_zone
 
 CUSTOMER_HEADER = "id,name,email,age,country,revenue,signup_date"
 
@@ -29,6 +29,13 @@ def test_import_preview_and_inventory(spark, tmp_path, namespace, capsys):
     assert "code,n,_ingested_at,_source_file" in shown
 
 
+def test_import_takes_reader_options_and_missing_words(spark, tmp_path, namespace):
+    (tmp_path / "rows.csv").write_text("# exported today\ncountry,name\nNA,'Oake, Tam'\n - ,Ona\n")
+    options = ("--missing", "-", "--comment", "#", "--quote", "'", "--trim")
+    run("import", tmp_path / "rows.csv", "--table", f"{namespace}.rows", *options)
+    assert rows_of(spark.table(f"{namespace}.rows")["country", "name"]) == [("NA", "Oake, Tam"), (None, "Ona")]
+
+
 def test_customer_commands(spark, tmp_path, namespace):
     export = tmp_path / "customers.csv"
     export.write_text(f"{CUSTOMER_HEADER}\n1,Ona,ona@x.test,30,CH,5,2023-01-15\n")
@@ -66,12 +73,20 @@ def test_weather_commands(spark, tmp_path, namespace):
     run("weather", raw, "--namespace", namespace, "--topic", tmp_path / "topic", "--run-id", "nightly")
     run("points", f"{raw}/points.csv", "--namespace", namespace)
     run("forecasts", raw, "--namespace", namespace, "--parameter", "temp_h")
-    run("fetch", raw, "--table", f"{namespace}.fetched", "--day", "2026-03-29")
+    names = ("--file-prefix", FEED.prefix, "--issue-time", FEED.issue_time)
+    run("fetch", raw, "--table", f"{namespace}.fetched", "--day", "2026-03-29", *names)
     run("compact", "--table", f"{namespace}.fetched")
     run("sync", raw, "--table", f"{namespace}.synced", "--progress", tmp_path / "progress")
     assert [spark.table(f"{namespace}.{name}").count() for name in ("forecast_gold", "fetched", "synced")] == [3, 1, 4]
 
 
+def test_parameter_tables_are_built_and_published(spark, tmp_path, namespace):
+    raw = write_raw_zone(tmp_path / "raw")
+    run("parameters", f"{raw}/20260329", "--namespace", namespace, "--catalogue", f"{raw}/parameters.csv")
+    run("publish", "--namespace", namespace, "--target", f"{namespace}_copy")
+    assert rows_of(spark.table(f"{namespace}_copy.silver_temp_h").select("temp_h")) == [(3.0,)]
+
+
 def test_queries_are_listed_and_run(spark, small_dir, tmp_path, capsys):
     run("queries")
     assert "order_total: " in capsys.readouterr().out

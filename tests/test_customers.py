@@ -8,9 +8,9 @@ from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from lakesmelt.operators.stored_models import load_newest_model
 from lakesmelt.plans.customers import layers
 from lakesmelt.plans.customers.identity import likely_duplicates
 from lakesmelt.plans.customers.job import CustomerJob, land_export
@@ -18,7 +18,7 @@ from lakesmelt.plans.customers.reports import export_sorted
 from lakesmelt.plans.customers.revenue_model import estimate_revenue, revenue_examples
 from lakesmelt.plans.customers.updates import apply_updates
 from lakesmelt.queries import customer_loads, customer_reports
-from lakesmelt.sources.datasets import read_dataset
+from lakesmelt.queries.inputs import read_dataset
 from lakesmelt.sources.topics import FileTopic
 from tests.comparison import assert_matches_sql, assert_same_rows, groups_of, rows_of
 from tests.stops import stop_at
@@ -63,6 +63,16 @@ def test_a_second_run_replaces_all_layers_and_each_run_is_announced(spark, job):
     assert (second["run_id"], second["logical_date"]) == ("two", None)
 
 
+def test_a_run_that_cannot_write_gold_leaves_the_old_one_and_is_not_announced(spark, job):
+    job.run("good", interval_start=datetime(2026, 3, 1))
+    unstorable = [(5, "Eli Dunn", "eli@x.test", "20", "x" * 300, "1", "2023-01-15")]
+    with pytest.raises(Exception, match="x" * 300):
+        job.run("bad", export=spark.createDataFrame(unstorable, EXPORT_SCHEMA))
+    assert_same_rows(summary(job.gold), GOLD)
+    announced = [json.loads(row.msg_value) for row in job.topic.read().collect()]
+    assert [(event["run_id"], event["logical_date"]) for event in announced] == [("good", "2026-03-01T00:00:00+00:00")]
+
+
 def test_a_run_that_stops_in_gold_resumes_there_and_is_announced_once(job):
     def files(*tables):
         return [sorted(table.read().inputFiles()) for table in tables]
@@ -168,17 +178,25 @@ def test_the_stored_revenue_model_beats_the_median_on_held_out_rows(spark, mediu
     held_out = [row for row in rows if row.role == "test"]
     error = statistics.median(abs(row.estimated_revenue - row.known_revenue) for row in held_out)
     assert error <= 0.9 * statistics.median(abs(median - row.known_revenue) for row in held_out)
-    reloaded = PipelineModel.load(str(tmp_path / "model")).transform(revenue_examples(export))
+    reloaded = load_newest_model(spark, str(tmp_path / "model")).transform(revenue_examples(export))
     assert_same_rows(reloaded.select(*estimates.columns), rows)
 
 
 def test_held_out_revenue_does_not_reach_the_model(spark, small_dir, tmp_path):
     export = read_dataset(spark, small_dir, "raw_customers")
     altered = export.withColumn("revenue", F.when(F.col("id") % 5 == 0, "1e6").otherwise(F.col("revenue")))
-    one, other = (estimate_revenue(rows, str(tmp_path / name)) for name, rows in (("a", export), ("b", altered)))
+    one, other = (estimate_revenue(rows, str(tmp_path / "model")) for rows in (export, altered))
     assert_same_rows(one["id", "estimated_revenue"], other["id", "estimated_revenue"])
 
 
+def test_unusual_ages_and_dates_are_inputs_like_any_other(spark, small_dir, tmp_path):
+    inputs = [("-1", "2023-01-15"), ("130", "2023-01-15"), (None, "2023-01-15"), ("30", "1960-01-01"), ("30", None)]
+    added = [(-key, "Eli Dunn", "eli@x.test", age, "CH", None, day) for key, (age, day) in enumerate(inputs, start=1)]
+    export = read_dataset(spark, small_dir, "raw_customers").where("id > 0")
+    estimates = estimate_revenue(export.union(spark.createDataFrame(added, EXPORT_SCHEMA)), str(tmp_path))
+    assert estimates.where("id < 0").select("estimated_revenue").distinct().count() == len(inputs)
+
+
 def test_every_customer_gets_a_finite_estimate(spark, data_dir):
     rows = customer_reports.customer_revenue_estimate(spark, data_dir).collect()
     assert len(rows) == layers.identified(read_dataset(spark, data_dir, "raw_customers")).count()

@@ -17,8 +17,9 @@ from lakesmelt.operators.joins import lookup_join
 from lakesmelt.operators.nearest import nearest_neighbours
 from lakesmelt.operators.proximity import group_by_proximity
 from lakesmelt.operators.ranking import sort_rows
-from lakesmelt.operators.sequencing import exact_median, in_sequence, with_position
+from lakesmelt.operators.sequencing import as_of_join, exact_median, in_sequence, with_position
 from tests.comparison import assert_same_rows, groups_of, physical_plan, rows_of
+from tests.sessions import watching_writes
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -72,6 +73,24 @@ def test_positions_spread_equal_rows_over_tasks(spark):
     assert largest_task_share(numbered) < 0.3
 
 
+def test_an_as_of_join_carries_a_state_across_slices(spark):
+    states = [(1, None, 0), (1, 50, 2), (1, 50, 1), (2, 10, 3), (None, 5, 4), (4, 0, 5)]
+    facts = [(number, 1 if number % 2 else [None, 2, 3][number % 3], number % 100 or None) for number in range(900)]
+
+    def serial(key, time):
+        known = [(at or 0, number) for own, at, number in states if own == key and (at is None or at <= (time or -1))]
+        return max(known)[1] if known else None
+
+    joined = as_of_join(
+        spark.createDataFrame(facts, "number int, key int, time int"),
+        spark.createDataFrame(states, "key int, time int, serial int"),
+        ["key"],
+        "time",
+        ["serial"],
+    )
+    assert_same_rows(joined.select("number", "state.serial"), [(fact[0], serial(*fact[1:])) for fact in facts])
+
+
 def test_neighbours_and_medians_across_slices(spark):
     random = Random(2)
     keys = [random.choice([None, "hot", "hot", str(random.randrange(40))]) for _ in range(500)]
@@ -153,6 +172,19 @@ def test_connected_groups_of_a_chain_a_star_and_loners(spark, chain):
     assert_same_rows(graphs.label_groups(spark.range(505), "id", "id", links), expected)
 
 
+def test_the_greatest_upstream_value_crosses_a_long_chain_in_few_small_passes(spark):
+    links = [*pairwise(range(300)), (299, 298), (400, 150), (401, 400), (5, 5), (None, 5)]
+    values = {**{node: node for node in range(300)}, 0: 1000, 400: 1, 401: 2000, 500: 7}
+    sizes = []
+    with watching_writes(lambda rows: sizes.append(rows.count())):
+        found = graphs.greatest_upstream(
+            spark.createDataFrame(links, "source int, target int"),
+            spark.createDataFrame(list(values.items()), "node int, value int"),
+        )
+    assert dict(rows_of(found)) == {node: 7 if node == 500 else 1000 if node < 150 else 2000 for node in values}
+    assert len(sizes) < 30 and max(sizes) <= len(links)
+
+
 def test_shortest_paths_with_cycles_and_shortcuts(spark):
     links = [*pairwise(range(25)), (24, 10), (3, 7), (5, 5), (0, 1)]
     expected = []
@@ -220,6 +252,12 @@ def test_every_cluster_is_used_if_enough_rows_differ(spark, values, clusters):
     assert rows.select(model.nearest()["cluster"]).distinct().count() == clusters
 
 
+def test_clusters_that_have_not_settled_raise(spark):
+    rows = spark.range(200).selectExpr("exp(id / 10) AS value")
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit_clusters(rows, ["value"], 5, ["value"], max_steps=2)
+
+
 def test_a_time_column_may_differ_from_its_text_only_in_case(spark):
     rows = spark.createDataFrame([("202603290200", 1)], "Date string, n int")
     parsed = cleaning.parse_time_column(rows, "Date", "date")

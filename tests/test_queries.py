@@ -6,9 +6,27 @@ import pytest
 
 from lakesmelt.queries.registry import all_queries
 from tests.comparison import AUDIT_COLUMNS, assert_matches_sql, physical_plan
+from tests.sessions import watching_writes
 
 QUERIES = all_queries()
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+STREAMS = ("stream_", "incremental_", "completion_event_consume")
+
+LINEAGE = {"_ingested_at": "timestamp", "_source_file": "string"}
+AUDITED = {
+    "customer_bronze_ingest": LINEAGE,
+    "customer_csv_to_gold": {"_aggregated_at": "timestamp"},
+    "customer_silver_clean": {"_cleaned_at": "timestamp"},
+    "incremental_csv_ingest": LINEAGE,
+    "incremental_file_ingest": {"_ingested_at": "timestamp"},
+    "ingest_lineage": LINEAGE,
+    "stage_stamp": {"_cleaned_at": "timestamp"},
+}
+
+
+def assert_scalable(rows):
+    plan = physical_plan(rows)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
 @pytest.fixture(scope="module")
@@ -17,8 +35,8 @@ def results(request, spark, data_dir):
     tests = [item for item in request.session.items if item.function is test_query_matches_its_sql]
     names = sorted({test.callspec.params["name"] for test in tests})
     # PySpark sets up its callbacks for streams on first use and without a lock, so streams take turns.
-    with ThreadPoolExecutor(3) as batches, ThreadPoolExecutor(1) as streams:
-        pools = {name: streams if name.startswith("stream_") else batches for name in names}
+    with watching_writes(assert_scalable), ThreadPoolExecutor(3) as batches, ThreadPoolExecutor(1) as streams:
+        pools = {name: streams if name.startswith(STREAMS) else batches for name in names}
         return {name: pool.submit(QUERIES[name].run, spark, data_dir) for name, pool in pools.items()}
 
 
@@ -26,9 +44,13 @@ def results(request, spark, data_dir):
 def test_query_matches_its_sql(results, data_dir, name):
     result = results[name].result()
     assert_matches_sql(result, QUERIES[name].sql, data_dir)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in physical_plan(result)]
-    for column in AUDIT_COLUMNS.intersection(result.columns):
-        assert result.where(result[column].isNull()).isEmpty()
+    assert_scalable(result)
+    audited = AUDITED.get(name, {})
+    assert {column: kind for column, kind in result.dtypes if column in AUDIT_COLUMNS} == audited
+    for column, kind in audited.items():
+        values = [value for (value,) in result.select(column).distinct().collect()]
+        loads = 2 if name.startswith("incremental_") else 1
+        assert None not in values and (kind != "timestamp" or len(values) <= loads)
 
 
 def test_every_query_says_what_it_does():

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from lakesmelt.plans.events import announce_runs, reconcile_runs
 from lakesmelt.queries import storage_steps
-from lakesmelt.sources.csv_files import CsvDialect, land_csv, read_csv
-from lakesmelt.sources.datasets import read_dataset, read_datasets
-from lakesmelt.sources.topics import MESSAGE_SCHEMA, FileTopic, from_kafka_records
+from lakesmelt.queries.inputs import read_dataset, read_datasets
+from lakesmelt.sources.csv_dialect import CsvDialect
+from lakesmelt.sources.csv_files import land_csv, read_csv
+from lakesmelt.sources.topics import MESSAGE_SCHEMA, FileTopic, KafkaTopic, from_kafka_records
 from tests.comparison import assert_same_rows, rows_of
 from tests.plain_csv import MISSING
 
@@ -36,26 +37,18 @@ def test_any_text_survives_landing_and_reading(spark, tmp_path, separator, encod
 def test_types_are_inferred_from_all_values_past_missing_words(spark, tmp_path):
     lines = ["whole,real,day,word,blank,code", *["1,1,2026-03-01,1,,007"] * 500, "NA,1.5,N/A,x,NULL,008"]
     (tmp_path / "rows.csv").write_text("\n".join(lines))
-    rows = read_csv(spark, str(tmp_path), CsvDialect(multi_line=False), {"code": "string"})
+    rows = read_csv(spark, str(tmp_path), CsvDialect(), {"code": "string"})
     assert [kind for _, kind in rows.dtypes] == ["bigint", "double", "date", "string", "string", "string"]
     assert rows_of(rows.where("word = 'x'")) == [(None, 1.5, None, "x", None, "008")]
 
 
-@pytest.mark.parametrize(("last_note", "is_split"), [('say ""hi"", go', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_record_spans_lines(spark, tmp_path, monkeypatch, last_note, is_split):
-    monkeypatch.setattr("lakesmelt.sources.csv_files.WHOLE_FILE_BYTES", 1000)
-    (tmp_path / "rows.csv").write_text("\n".join(["n,note", *['1,a 5" nail'] * 200_000, f'2,"{last_note}"']))
-    rows = read_csv(spark, str(tmp_path))
-    assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
-    expected = [(1, 'a 5" nail', 200_000), (2, last_note.replace('""', '"'), 1)]
-    assert_same_rows(rows.groupBy("n", "note").count(), expected)
-
-
-def test_a_file_with_another_header_fails_instead_of_shifting_columns(spark, tmp_path):
+def test_columns_match_by_name_and_an_unreadable_file_fails_the_read(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, str(tmp_path)).collect()
+    assert rows_of(read_csv(spark, str(tmp_path))) == [(1, 2), (1, 2)]
+    (tmp_path / "three.csv").write_text('a,b\n"1,2\n')
+    with pytest.raises(ValueError, match="three.csv: malformed"):
+        read_csv(spark, str(tmp_path))
 
 
 def test_only_a_fixed_type_keeps_the_zeros_of_postal_codes(spark, small_dir):
@@ -78,6 +71,15 @@ def test_announcing_again_publishes_nothing_and_keeps_earlier_messages(spark, aw
     assert reconcile_runs(runs, topic.read()).where("status = 'unannounced'").isEmpty()
 
 
+def test_send_settings_reach_the_kafka_producer(spark):
+    def settings(**given):
+        options = KafkaTopic(spark, "broker.test:9092", **given).producer_options()
+        return options["kafka.retries"], options["kafka.request.timeout.ms"]
+
+    assert settings() == ("5", "30000")
+    assert settings(retries=1, timeout_seconds=2.5) == ("1", "2500")
+
+
 def test_kafka_records_become_messages(spark):
     record = (b"k", b"v", "events", 2, 17, datetime(2026, 3, 29, 2, 30, tzinfo=UTC))
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
@@ -86,12 +88,12 @@ def test_kafka_records_become_messages(spark):
     assert rows_of(messages) == [(2, 17, datetime(2026, 3, 29, 2, 30), b"k", b"v")]
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize("text", ["é", "é\nè"])
 @pytest.mark.parametrize(("encoding", "written_as"), [("utf-8", "utf-8-sig"), ("latin-1", "latin-1")])
-def test_a_header_may_have_a_byte_order_mark_or_latin1_letters(spark, tmp_path, multi_line, encoding, written_as):
-    (tmp_path / "rows.csv").write_bytes("Höhe,a.b\r\n007,é\r\n".encode(written_as))
-    rows = read_csv(spark, str(tmp_path), CsvDialect(encoding=encoding, multi_line=multi_line), {"Höhe": "string"})
-    assert (rows.columns, rows_of(rows)) == (["Höhe", "a.b"], [("007", "é")])
+def test_a_header_may_have_a_byte_order_mark_or_latin1_letters(spark, tmp_path, text, encoding, written_as):
+    (tmp_path / "rows.csv").write_bytes(f'Höhe,a.b\r\n007,"{text}"\r\n'.encode(written_as))
+    rows = read_csv(spark, str(tmp_path), CsvDialect(encoding=encoding), {"Höhe": "string"})
+    assert (rows.columns, rows_of(rows)) == (["Höhe", "a.b"], [("007", text)])
 
 
 def test_a_file_without_a_header_is_refused(spark, tmp_path):

@@ -2,6 +2,8 @@
 
 import json
 from datetime import date, datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -11,6 +13,7 @@ from lakesmelt.streaming import events, forecasts
 from lakesmelt.streaming.feeds import Feed, split_by_arrival
 from lakesmelt.streaming.orders import follow_daily_totals
 from lakesmelt.streaming.uploads import sync_uploads
+from lakesmelt.tables.compaction import compact
 from lakesmelt.tables.table import Table
 from tests.awkward_data import file_name
 from tests.comparison import assert_same_rows, rows_of
@@ -71,6 +74,40 @@ def test_only_new_csv_files_are_loaded(spark, tmp_path, namespace, progress):
     assert_same_rows(loaded.groupBy("parameter").count(), [("temp_h", 3), ("rain_h", 1), ("snow_d", 1)])
 
 
+@pytest.mark.parametrize("with_stops", [False, True])
+def test_a_synced_table_can_be_compacted_between_syncs(spark, deliver, tmp_path, namespace, progress, with_stops):
+    bronze = Table(spark, f"{namespace}.bronze")
+
+    def attempt(step, method, afterwards):
+        if with_stops:
+            with stop_at(method, "bronze", afterwards=afterwards):
+                step()
+        step()
+
+    def sync(value, method):
+        deliver(FEED_SCHEMA, gust(MARCH, 11, value))
+        attempt(lambda: forecasts.ingest_new_files(str(tmp_path / "feed"), bronze, progress), method, True)
+
+    sync(1.0, "overwrite_filled_partitions")
+    sync(2.0, "append")
+    sync(3.0, "append")
+    assert len(bronze.read().inputFiles()) > 1
+    attempt(lambda: compact(bronze), "_swap", False)
+    assert len(bronze.read().inputFiles()) == 1
+    sync(4.0, "append")
+    assert_same_rows(bronze.read().select("forecast_value"), [(1.0,), (2.0,), (3.0,), (4.0,)])
+
+
+def test_one_streamed_file_is_read_by_several_tasks_and_may_bring_a_column(spark, tmp_path, namespace, progress):
+    folder, bronze = write_raw_zone(tmp_path / "raw"), Table(spark, f"{namespace}.bronze")
+    forecasts.ingest_new_csv_files(folder, bronze, progress)
+    records = ["1;1;202603290000;2;good"] * 100_000
+    write_forecast_file(tmp_path / "raw", FIRST_DAY, "snow_d", *records, more_columns=";quality")
+    loaded = forecasts.ingest_new_csv_files(folder, bronze, progress).read()
+    assert_same_rows(loaded.groupBy("quality").count(), [(None, 4), ("good", len(records))])
+    assert loaded.where("quality = 'good'").select("_metadata.file_path").distinct().count() > 1
+
+
 def test_a_repeated_batch_is_not_appended_twice(spark, deliver, namespace, progress):
     points = spark.createDataFrame([(1, 1, "here")], "point_id bigint, point_type_id bigint, point_name string")
     with stop_at("overwrite_filled_partitions", "forecast_gold_live", afterwards=True):
@@ -91,17 +128,48 @@ def test_a_withdrawn_warning_is_not_revived_by_an_older_issue(deliver, namespace
 
 
 @pytest.mark.parametrize(
-    ("method", "afterwards"), [("set_properties", False), ("_swap", False), ("drop_partitions", True)]
+    ("method", "table", "afterwards"),
+    [
+        ("set_properties", "completion_counts", False),
+        ("_swap", "completion_counts", False),
+        ("drop_partitions", "completion_counts", True),
+        ("append", "announced_runs", True),
+    ],
 )
-def test_a_late_earlier_message_moves_its_run_despite_a_stop(deliver, namespace, progress, method, afterwards):
+def test_a_late_earlier_message_moves_its_run_despite_a_stop(deliver, namespace, progress, method, table, afterwards):
     def follow(*messages):
         return events.follow_completion_counts(deliver(MESSAGE_SCHEMA, *messages), namespace, progress)
 
     follow(message(0, MARCH, "a"))
-    with stop_at(method, "announced_runs", afterwards=afterwards):
+    with stop_at(method, table, afterwards=afterwards):
         follow(message(1, FEBRUARY, "a"))
     counts = follow().read()["dag_id", "completed_day", "run_count", "repeat_messages"]
     assert rows_of(counts) == [("flow", FEBRUARY.date(), 1, 1)]
+    assert rows_of(follow(message(2, MARCH, "a")).read()["run_count", "repeat_messages"]) == [(1, 2)]
+
+
+def test_a_small_batch_reads_only_the_stored_state_that_it_can_concern(spark, deliver, tmp_path, namespace):
+    def follow(*messages):
+        runs = deliver("dag_id string, run_id string, run_state string, ended_at timestamp_ntz", name="runs")
+        events.match_runs(runs, deliver(MESSAGE_SCHEMA, *messages), namespace, str(tmp_path / "matched"))
+        return events.follow_completion_counts(deliver(MESSAGE_SCHEMA), namespace, str(tmp_path / "counted"))
+
+    follow(message(0, FEBRUARY, "a"))
+    # These files are corrupted on purpose: reading any of them would fail the next batch.
+    for name in ("announced_runs", "runs_and_messages"):
+        for uri in spark.table(f"{namespace}.{name}").inputFiles():
+            Path(urlparse(uri).path).write_bytes(b"unreadable")
+    assert follow(message(1, MARCH, "b")).read().count() == 2
+
+
+def test_the_number_of_state_partitions_is_an_argument_and_leaves_the_session_alone(spark, tmp_path, namespace):
+    feed = Feed(spark, str(tmp_path / "feed"), MESSAGE_SCHEMA, state_partitions=3)
+    feed.deliver(spark.createDataFrame([message(0, MARCH, "a")], MESSAGE_SCHEMA))
+    stream, before = feed.stream(), spark.conf.getAll
+    events.follow_freshness(stream, namespace, str(tmp_path / "progress"))
+    assert len(list((tmp_path / "progress/state/0").glob("[0-9]"))) == 3
+    assert spark.conf.getAll == before
+    assert stream.sparkSession.conf.get("spark.sql.session.timeZone") == before["spark.sql.session.timeZone"]
 
 
 def test_totals_count_a_repeated_batch_once(deliver, namespace, progress):

@@ -1,5 +1,6 @@
 """Schema policies, partial rewrites and what survives a stop."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,14 +10,13 @@ from pyspark.sql import functions as F
 
 from lakesmelt.operators.ranking import keep_greatest
 from lakesmelt.plans.weather.loads import landing_day_table, store_by_landing_hour
-from lakesmelt.queries.tables import table_snapshot_expiry
+from lakesmelt.queries.inputs import read_dataset
 from lakesmelt.queries.weather_loads import forecast_table_compaction
-from lakesmelt.sources.datasets import read_dataset
+from lakesmelt.tables.catalog import table_names
 from lakesmelt.tables.compaction import compact, file_statistics
-from lakesmelt.tables.loads import append_load, load_table
+from lakesmelt.tables.loads import BATCH_COLUMNS, append_batch, append_load, load_table
 from lakesmelt.tables.merge import merge
 from lakesmelt.tables.schemas import SchemaMismatch
-from lakesmelt.tables.snapshots import VersionedTable
 from lakesmelt.tables.table import Table, as_read
 from lakesmelt.workspace import scratch_path, shared_folder
 from tests.comparison import assert_same_rows, connect
@@ -58,10 +58,74 @@ def test_a_refused_overwrite_names_the_columns_and_changes_nothing(spark, table)
     assert_same_rows(table.read(), ROWS)
 
 
-def test_a_table_cannot_be_replaced_by_a_plan_that_reads_it(table):
-    with pytest.raises(Exception, match="UNSUPPORTED_OVERWRITE"):
-        table.replace(table.read())
+def test_a_table_can_be_replaced_by_a_plan_that_reads_it(table):
+    assert table.replace(table.read().drop("version")).row_count == len(ROWS)
+    assert_same_rows(table.read(), [(key, part) for key, _, part in ROWS])
+
+
+@pytest.mark.parametrize("refresh", [Table.replace, Table.overwrite])
+def test_a_refresh_that_fails_leaves_the_old_rows_and_no_other_table(spark, namespace, table, rows, refresh):
+    failing = rows(ROWS).withColumn("version", F.raise_error("failed on purpose").cast("int"))
+    for load, error in ((failing, "failed on purpose"), (rows([(5, 1, "x" * 300)]), "TASK_WRITE_FAILED|Mkdirs")):
+        with pytest.raises(Exception, match=error):
+            refresh(table, load)
+    with pytest.raises(ZeroDivisionError):
+        refresh(table, rows(ROWS[:1]), audit=lambda: 1 / 0)
     assert_same_rows(table.read(), ROWS)
+    assert table_names(spark, namespace) == ["things"]
+
+
+def test_a_first_load_that_fails_leaves_no_table_and_can_be_repeated(spark, namespace, rows):
+    table = Table(spark, f"{namespace}.things")
+    with pytest.raises(Exception, match="failed on purpose"):
+        table.overwrite(rows(ROWS).withColumn("version", F.raise_error("failed on purpose").cast("int")))
+    assert not table.exists()
+    assert table.overwrite(rows(ROWS)).row_count == len(ROWS)
+
+
+def test_overwrite_keeps_properties_and_partitioning(spark, table, rows):
+    table.set_properties({"team": "crm"})
+    Table(spark, table.name).overwrite(rows(ROWS[2:]))
+    assert (Table.from_catalog(spark, table.name), table.properties()) == (table, {"team": "crm"})
+    assert_same_rows(table.read(), ROWS[2:])
+
+
+@pytest.mark.parametrize("refresh", [Table.replace, Table.overwrite])
+def test_an_external_table_keeps_its_place(spark, namespace, rows, tmp_path, refresh):
+    table = Table(spark, f"{namespace}.things", ("part",))
+    rows(ROWS).write.partitionBy("part").saveAsTable(table.name, path=str(tmp_path / "things"))
+    refresh(table, rows(ROWS[:2]))
+    assert_same_rows(table.read(), ROWS[:2])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "things")), ROWS[:2])
+
+
+def test_exactly_the_named_partitions_are_dropped_however_many(spark, namespace):
+    table = Table(spark, f"{namespace}.grid", ("across", "down"))
+    table.replace(spark.range(16).selectExpr("id", "id div 4 AS across", "id % 4 AS down"))
+    dropped = [1, 2, 7, 8, 13, 15]
+    table.drop_partitions([(str(key // 4), str(key % 4)) for key in dropped])
+    assert_same_rows(table.read().select("id"), [(key,) for key in range(16) if key not in dropped])
+
+
+def test_a_batch_replaces_its_earlier_attempt_and_ignores_leftover_task_files(spark, namespace, rows):
+    table = Table(spark, f"{namespace}.batches")
+    for number, batch in ((0, ROWS), (0, ROWS[:1]), (1, ROWS[:3]), (1, ROWS[1:2]), (100, ROWS[2:3])):
+        append_batch(table, rows(batch), number)
+    stored = Path(urlparse(min(files_of(table))).path)
+    shutil.copytree(stored.parent, stored.parents[1] / "_temporary/0/task_0_0000_m_000000" / stored.parent.name)
+    for left in stored.parents[1].glob("_temporary/**/*.parquet"):
+        left.rename(left.with_name("part-left-behind.parquet"))
+    append_batch(table, rows(ROWS[3:]), 2)
+    assert_same_rows(table.read().drop(*BATCH_COLUMNS), ROWS)
+
+
+def test_a_table_of_the_file_sink_is_not_compacted(spark, namespace, rows, tmp_path):
+    rows(ROWS).write.parquet(str(tmp_path / "feed"))
+    stream = spark.readStream.schema(rows([]).schema).parquet(str(tmp_path / "feed"))
+    sink = stream.writeStream.option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True)
+    sink.toTable(f"{namespace}.sunk").awaitTermination()
+    with pytest.raises(ValueError, match="its own list of files"):
+        compact(Table(spark, f"{namespace}.sunk"))
 
 
 def test_a_merge_moves_keys_and_touches_only_their_partitions(spark, table, rows):
@@ -139,45 +203,6 @@ def test_no_hourly_file_holds_two_landing_hours(spark, small_dir, namespace):
     assert files.count() == len(files_of(table))
 
 
-def test_expiry_removes_only_files_that_no_kept_version_uses(spark, namespace, rows):
-    table = VersionedTable(spark, f"{namespace}.things")
-    table.refresh(rows(ROWS[:1]))
-    first_files = [Path(urlparse(path).path) for path in files_of(table.loads)]
-    table.refresh(rows(ROWS[1:3]))
-    table.append(rows(ROWS[3:]))
-    assert_same_rows(table.read(1), ROWS[:1])
-
-    report = table.expire(keep_last=1).select("load_no", "row_count", "status")
-    assert_same_rows(report, [(1, 1, "removed"), (2, 2, "kept"), (3, 1, "kept")])
-    assert first_files and not any(path.exists() for path in first_files)
-    assert_same_rows(table.read(), ROWS[1:])
-    with pytest.raises(LookupError):
-        table.read(2)
-
-
-def test_expiry_leaves_the_versions_of_other_runs_and_reports_them(spark, namespace, rows):
-    VersionedTable(spark, f"{namespace}.things").refresh(rows(ROWS[:1]))
-    table = VersionedTable(spark, f"{namespace}.things")
-    table.refresh(rows(ROWS))
-    assert_same_rows(table.expire(keep_last=1).select("load_no", "status"), [(1, "reclaimable"), (2, "kept")])
-    assert_same_rows(table.read(1), ROWS[:1])
-
-
-def test_a_refresh_that_stops_is_never_seen(spark, namespace, rows):
-    table = VersionedTable(spark, f"{namespace}.things")
-    table.refresh(rows(ROWS))
-    with stop_at("overwrite_filled_partitions", "things_versions"):
-        table.refresh(rows(ROWS[:1]))
-    assert_same_rows(table.read(), ROWS)
-    table.refresh(rows([]))
-    assert table.read().isEmpty()
-
-
-def test_expiring_versions_of_the_feed_keeps_one_whole_copy(spark, data_dir):
-    kept = table_snapshot_expiry(spark, data_dir).where("status = 'kept'")
-    assert sum(row.row_count for row in kept.collect()) == read_dataset(spark, data_dir, "raw_forecasts").count()
-
-
 def test_scratch_paths_lie_in_the_configured_folder(spark):
     assert scratch_path(spark, "any").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -6,15 +6,18 @@ from random import Random
 
 import pytest
 
-from lakesmelt.plans.imports import bronze_table_name, import_csv, import_datasets, import_uploads
+from lakesmelt.plans.imports import ImportRules, import_csv, import_datasets, import_uploads, layer_table_name
+from lakesmelt.plans.weather.parameter_tables import refresh_parameter_tables
 from lakesmelt.queries import uploads as queries
-from lakesmelt.sources.csv_files import CsvDialect
+from lakesmelt.queries.inputs import read_dataset
+from lakesmelt.sources.csv_dialect import CsvDialect
+from lakesmelt.sources.csv_files import open_files
 from lakesmelt.sources.csv_uploads import all_records, open_uploads, read_uploads, readable
-from lakesmelt.sources.datasets import read_dataset
 from lakesmelt.tables.schemas import SchemaMismatch
 from lakesmelt.tables.table import Table
 from tests import plain_csv as plain
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan, rows_of
+from tests.sessions import watching_writes
 
 
 @pytest.fixture
@@ -155,11 +158,47 @@ def test_importing_again_adds_nothing_and_reports_what_was_left_out(spark, awkwa
         assert report.overlong_records == sum(len(upload.records) for upload in newest) - loaded
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_bodies_are_read_and_split_once_and_never_shuffled(spark, small_dir):
+    plans = []
+    with watching_writes(lambda rows: plans.append(physical_plan(rows))):
+        queries.bronze_import(spark, small_dir)
+    (splitting,) = [plan for plan in plans if "body#" in plan or "regexp_extract_all" in plan]
+    assert ") Exchange" not in splitting
+
+
+def test_parameter_tables(spark, data_dir, uploads):
+    codes = {code for code, *_ in rows_of(read_dataset(spark, data_dir, "forecast_parameters"))}
+    starts = [["point_id", "point_type_id", "Date", code] for code in codes]
+    parsers = (plain.integer, plain.integer, plain.compact_time, plain.number)
+    expected = []
+    for upload in plain.newest(uploads):
+        for record in upload.records if upload.dataset == "forecasts" and upload.header[:4] in starts else []:
+            fields = dict(zip(upload.header, record, strict=False))
+            values = [parse(fields.get(name)) for parse, name in zip(parsers, upload.header, strict=False)]
+            if len(record) <= len(upload.header):
+                expected.append((upload.header[3], *values, fields.get("quality") or None))
+    assert_same_rows(queries.forecast_parameter_tables(spark, data_dir), expected)
+
+
+def test_parameter_tables_follow_new_columns_and_report_other_files(spark, tmp_path, namespace):
+    catalogue, dialect = spark.createDataFrame([("temp_h",)], "code string"), CsvDialect(missing_words=())
+    (tmp_path / "any name").write_text("point_id,point_type_id,Date,temp_h\n1,1,202603290200,2\n")
+    refresh_parameter_tables(open_files(spark, str(tmp_path), dialect), catalogue, namespace)
+    (tmp_path / "wider").write_text("point_id,point_type_id,Date,temp_h,quality,members\n2,1,soon,NA,NA,21\n")
+    (tmp_path / "unknown").write_text("point_id,point_type_id,Date,fog_h\n1,1,202603290200,2\n")
+    stored = refresh_parameter_tables(open_files(spark, str(tmp_path), dialect), catalogue, namespace)
+    silver = spark.table(stored.silver["temp_h"].name)
+    assert silver.columns == ["point_id", "point_type_id", "temp_h", "quality", "members", "date"]
+    assert_same_rows(silver, [(1, 1, 2.0, None, None, datetime(2026, 3, 29, 2)), (2, 1, None, "NA", 21, None)])
+    assert rows_of(stored.left_out) == [(f"file:{tmp_path}/unknown", "other_header", 0)]
+
+
 def test_files_with_differing_headers_load_by_name(spark, tmp_path, namespace):
     (tmp_path / "one.csv").write_bytes("code;Date;n\n0071;x;1\nZü;y;2\n".encode("latin-1"))
     (tmp_path / "two.csv").write_bytes(b"n;date;code\n2.5;2026-03-01;0072\n")
     table = Table(spark, f"{namespace}.mixed")
-    import_uploads(read_uploads(spark, str(tmp_path)), table, separator=";", encoding="latin-1")
+    import_uploads(read_uploads(spark, str(tmp_path), ";", "latin-1"), table)
     stored = table.read()
     assert dict(stored.dtypes).items() >= {"code": "string", "n": "double", "date_2": "date"}.items()
     assert_same_rows(stored.select("code", "n", "Date"), [("0071", 1.0, "x"), ("Zü", 2.0, "y"), ("0072", 2.5, None)])
@@ -168,12 +207,12 @@ def test_files_with_differing_headers_load_by_name(spark, tmp_path, namespace):
 def test_a_wider_file_needs_the_drop_option(spark, tmp_path, namespace):
     path, table, dialect = tmp_path / "rows.csv", Table(spark, f"{namespace}_new.rows"), CsvDialect(";")
     path.write_text("a;code\n1;007\n")
-    import_csv(str(path), table, dialect, {"code": "string"})
+    import_csv(str(path), table, dialect, ImportRules({"code": "string"}))
     path.write_text("a;code;extra\n2;008;x\n")
     with pytest.raises(SchemaMismatch, match="extra"):
-        import_csv(str(path), table, dialect, {"code": "string"})
+        import_csv(str(path), table, dialect, ImportRules({"code": "string"}))
     assert_same_rows(table.read().drop("_ingested_at"), [(1, "007", f"file:{path}")])
-    import_csv(str(path), table, dialect, {"code": "string"}, drop_if_exists=True)
+    import_csv(str(path), table, dialect, ImportRules({"code": "string"}, drop_if_exists=True))
     assert_same_rows(table.read().drop("_ingested_at"), [(2, "008", "x", f"file:{path}")])
 
 
@@ -189,7 +228,7 @@ def test_a_later_file_is_read_in_the_stored_types_if_its_values_allow(spark, tmp
 
 
 def test_datasets_that_differ_only_in_case_or_signs_get_different_tables():
-    names = [bronze_table_name(dataset) for dataset in ("a_b", "a-b", "A_B", "a.b")]
+    names = [layer_table_name("bronze", dataset) for dataset in ("a_b", "a-b", "A_B", "a.b")]
     assert names[0] == "bronze_a_b"
     assert len(set(names)) == len(names)
     assert all(name.isidentifier() and name.islower() for name in names)

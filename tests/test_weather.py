@@ -4,6 +4,7 @@ import json
 import math
 from collections import Counter
 from datetime import date, datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,18 +15,21 @@ from lakesmelt.plans.events import completions
 from lakesmelt.plans.weather.forecasts import FEED_SCHEMA
 from lakesmelt.plans.weather.jobs import MissingLayer, RawZone, WeatherJobs
 from lakesmelt.plans.weather.loads import ingest_days, issue_day_table, reload_days, store_punctual_rows, with_issue_day
+from lakesmelt.plans.weather.models import correct_drift, drift_examples
 from lakesmelt.plans.weather.points import POINT_TYPES
 from lakesmelt.plans.weather.reports import daily_wind
 from lakesmelt.plans.weather.sketches import sample_points
 from lakesmelt.queries import sql_parts as sql
-from lakesmelt.queries import weather_checks, weather_maps, weather_reports
-from lakesmelt.sources.datasets import read_dataset
+from lakesmelt.queries import weather_checks, weather_loads, weather_maps, weather_reports
+from lakesmelt.queries.inputs import read_dataset
 from lakesmelt.sources.forecast_files import land_forecast_files
+from lakesmelt.sources.forecast_names import FeedNames, with_issue
 from lakesmelt.sources.topics import FileTopic
 from lakesmelt.tables.schemas import SchemaMismatch
 from tests.awkward_data import file_name
-from tests.comparison import assert_same_rows, connect, rows_of
-from tests.raw_zone import FIRST_DAY, SECOND_DAY, write_raw_zone
+from tests.comparison import assert_same_rows, connect, physical_plan, rows_of
+from tests.raw_zone import FEED, FIRST_DAY, SECOND_DAY, write_forecast_file, write_raw_zone
+from tests.sessions import watching_writes
 
 
 @pytest.fixture
@@ -52,27 +56,91 @@ def test_gold_needs_the_locations_and_only_chosen_files_are_read(spark, raw, nam
     with pytest.raises(MissingLayer, match="points_silver"):
         jobs.refresh_forecasts(raw.folder, [FIRST_DAY], ["rain_h"])
     assert not jobs.forecast_gold.exists()
-    issue = datetime(2026, 3, 28, 10)
-    assert rows_of(jobs.forecast_silver.read()) == [("rain_h", issue, 1, 1, 0.5, datetime(2026, 3, 29, 2))]
+    issue = datetime(2026, 3, 28, 6)
+    assert rows_of(jobs.forecast_silver.read()) == [("rain_h", issue, 1, 1, 0.5, datetime(2026, 3, 29, 2), FIRST_DAY)]
 
 
-def test_a_location_file_with_new_columns_is_refused(spark, raw, namespace, tmp_path):
-    jobs = WeatherJobs(spark, namespace)
+def test_location_files_that_do_not_fit_are_refused_and_the_old_rows_stay(spark, raw, namespace, tmp_path):
+    jobs, header = WeatherJobs(spark, namespace), ";".join(POINT_TYPES)
+    jobs.refresh_points(raw.points)
+    before = [rows_of(table.read()) for table in (jobs.points_bronze, jobs.points_silver)]
+    loads = {
+        "district": [f"{header}\n2;1\n", f"{header};district\n3;1\n"],
+        "point_id has no value": [f"{header}\nP-1;1;Bern;3000;540;2'600'000;1200000\n"],
+        "in none of the files": [header.replace(";", ",")],
+    }
+    for number, (reason, bodies) in enumerate(loads.items()):
+        (tmp_path / str(number)).mkdir()
+        for part, body in enumerate(bodies):
+            (tmp_path / str(number) / f"{part}.csv").write_text(body)
+        with pytest.raises(SchemaMismatch, match=reason):
+            jobs.refresh_points(str(tmp_path / str(number)))
+    assert [rows_of(table.read()) for table in (jobs.points_bronze, jobs.points_silver)] == before
+
+
+def test_a_run_that_finds_no_forecasts_changes_and_announces_nothing(spark, raw, namespace, tmp_path):
+    jobs, topic = WeatherJobs(spark, namespace, feed=FEED), FileTopic(spark, str(tmp_path / "topic"))
+    names = [report.name for report in jobs.refresh_all(raw, topic, "good", interval_start=datetime(2026, 4, 1))]
+    files = [sorted(spark.table(name).inputFiles()) for name in names]
+    with pytest.raises(FileNotFoundError, match="does not exist"):
+        jobs.run_forecasts(f"{raw.folder}-missing", topic, "bad")
+    for feed in (FeedNames("other"), FeedNames(FEED.prefix, "1000")):
+        with pytest.raises(FileNotFoundError, match="4 were skipped"):
+            WeatherJobs(spark, namespace, feed=feed).refresh_all(raw, topic, "bad")
+    assert [sorted(spark.table(name).inputFiles()) for name in names] == files
+    assert rows_of(completions(topic.read())["run_id", "logical_date"]) == [("good", datetime(2026, 4, 1))] * 2
+
+
+def test_long_names_new_columns_and_infinities_are_loaded_and_the_rest_reported(spark, raw, namespace):
+    folder, jobs, long = Path(raw.folder), WeatherJobs(spark, namespace), "p" * 100
+    write_forecast_file(folder, FIRST_DAY, "wind_h", "1;1;202603290200;-inf;good", more_columns=";quality")
+    write_forecast_file(folder, FIRST_DAY, "gust_h", '1;1;"202603290200;5')
+    issue = datetime(2026, 3, 28, 10)
+    feed = spark.createDataFrame([(1, 1, "", 2.0, file_name(issue, long), issue)], FEED_SCHEMA)
+    land_forecast_files(feed, raw.folder)
     jobs.refresh_points(raw.points)
-    (tmp_path / "wider.csv").write_text(";".join([*POINT_TYPES, "district"]) + "\n")
-    with pytest.raises(SchemaMismatch, match="district"):
-        jobs.refresh_points(str(tmp_path / "wider.csv"))
-    assert jobs.points_bronze.read().count() == jobs.points_silver.read().count() == 1
+    report = jobs.refresh_forecasts(raw.folder)
+    assert report.skipped_files == ["20260328/valley.model-2.202603280600.rain_h.csv.1"]
+    assert (report.bronze.unreadable_files, report.gold.row_count) == (1, 6)
+    assert rows_of(jobs.forecast_bronze.read()["forecast_value", "quality"].dropna()) == [(-math.inf, "good")]
+    assert (long, "Zürich") in rows_of(jobs.forecast_gold.read()["parameter", "point_name"])
+
+
+def test_a_name_that_the_file_system_cannot_hold_raises(spark, tmp_path):
+    issue = datetime(2026, 3, 28, 10)
+    feed = spark.createDataFrame([(1, 1, "", 2.0, file_name(issue, "p" * 300), issue)], FEED_SCHEMA)
+    with pytest.raises(Exception, match="p" * 300):
+        land_forecast_files(feed, str(tmp_path))
+
+
+def test_any_prefix_is_well_formed_until_the_feed_is_declared(spark):
+    names = [file_name(datetime(2026, 3, 28, 10), "temp_h"), "20260328/valley.model-2.202603280600.rain_h.csv"]
+    feed = spark.createDataFrame([(name,) for name in [*names, f"{names[1]}\n"]], "source_file string")
+    assert rows_of(with_issue(feed).select("parameter")) == [("temp_h",), ("rain_h",), (None,)]
+    assert rows_of(with_issue(FEED.declare(feed)).select("parameter")) == [(None,), ("rain_h",), (None,)]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_no_write_from_landing_to_gold_shuffles_the_feed(spark, small_dir):
+    plans = []
+    with watching_writes(lambda rows: plans.append(physical_plan(rows))):
+        weather_loads.forecast_csv_to_gold(spark, small_dir)
+    of_feed = [plan for plan in plans if "forecast_value" in plan]
+    assert len(of_feed) > 3 and not any(") Exchange" in plan for plan in of_feed)
+    assert sum("Join" in plan for plan in of_feed) == 1
 
 
 def test_loading_a_day_again_replaces_only_that_day(spark, raw, namespace):
     table = issue_day_table(spark, f"{namespace}.long")
     catalogue = spark.createDataFrame([("temp_h",), ("rain_h",)], "any_name string")
-    absent = ingest_days(table, raw.folder, catalogue, [FIRST_DAY, SECOND_DAY])
-    assert absent == ["20260329/locfc.demo.202603291000.rain_h.csv"]
-    ingest_days(table, raw.folder, catalogue, [FIRST_DAY])
+    absent = ingest_days(table, raw.folder, catalogue, [FIRST_DAY, SECOND_DAY], FEED)
+    assert rows_of(absent.select("source_file")) == [("20260329/valley.model-2.202603290600.rain_h.csv",)]
+    ingest_days(table, raw.folder, catalogue, [FIRST_DAY], FEED)
+    ingest_days(table, raw.folder, catalogue, [FIRST_DAY], FeedNames("other", "0600"))
+    with pytest.raises(FileNotFoundError):
+        ingest_days(table, f"{raw.folder}-missing", catalogue, [FIRST_DAY], FEED)
     assert_same_rows(table.read().groupBy("issue_day").count(), [(FIRST_DAY, 3), (SECOND_DAY, 1)])
-    ingest_days(table, raw.folder, catalogue.limit(0), [SECOND_DAY])
+    ingest_days(table, raw.folder, catalogue.limit(0), [SECOND_DAY], FEED, allow_empty=True)
     assert table.read().count() == 3
 
 
@@ -93,10 +161,10 @@ def test_each_landed_part_is_headed_by_its_own_parameter(spark, tmp_path):
     feed = spark.createDataFrame([(1, 1, "é", 0.5, name, issue) for name in names * 20], FEED_SCHEMA)
     land_forecast_files(feed, str(tmp_path / "raw"))
     assert [path.name for path in tmp_path.iterdir()] == ["raw"]
-    for name in [*names[:2], "unnamed/rows.csv"]:
+    for name, heading in {names[0]: "temp_h", names[1]: "rain_h", "unnamed/rows.csv": "forecast_value"}.items():
         parts = [path.read_text("latin-1").splitlines() for path in (tmp_path / "raw" / name).rglob("*.csv")]
         assert len(parts) > 1
-        assert {lines[0] for lines in parts} == {f"point_id;point_type_id;Date;{name.split('.')[-2]}"}
+        assert {lines[0] for lines in parts} == {f"point_id;point_type_id;Date;{heading}"}
         assert [line for lines in parts for line in lines[1:]] == ["1;1;é;0.5"] * 20
 
 
@@ -208,6 +276,15 @@ def test_the_correction_is_as_good_as_a_line_on_the_lead(spark, larger_dir):
         assert np.linalg.norm(corrected - label) <= 1.05 * np.linalg.norm(raw + line(lead) - label)
 
 
+def test_the_correction_takes_any_finite_height_and_can_be_stored_twice(spark, small_dir, tmp_path):
+    feed, points = (read_dataset(spark, small_dir, name) for name in ("raw_forecasts", "raw_points"))
+    wild = points.withColumn("point_height_masl", F.lit([-1e308, 9500.0, 1e308])[F.pmod("point_id", F.lit(3))])
+    assert {-1e308, 9500.0, 1e308} <= {height for (height,) in rows_of(drift_examples(feed, wild).select("height"))}
+    for _ in range(2):
+        corrected = correct_drift(feed, wild, date(2026, 3, 30), str(tmp_path))
+    assert all(abs(row.corrected_value - row.raw_value) < 10 for row in corrected.collect())
+
+
 def test_zones_are_settled_and_tighter_than_equal_groups(spark, larger_dir):
     means = connect(larger_dir).sql(
         f"""WITH {sql.CURRENT_VALUES}
