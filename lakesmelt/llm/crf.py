@@ -47,6 +47,31 @@ class ChainModel:
         marginals *= present[:, None, :]
         return marginals, expected * moves
 
+    def messages(self, potentials: np.ndarray, items: np.ndarray, goes_on: np.ndarray) -> list[np.ndarray]:
+        """For chains that are cut into sections, the factors that all before and all after a section put on its ends.
+
+        ``items`` has, by step and section, a column of ``potentials``, or -1 for padding. ``goes_on`` tells which
+        sections the next one continues. With these factors, each section has the marginals of its whole chain.
+        """
+        moves = np.exp(self.transitions - self.transitions.max())
+        before = _passed_on(moves.T, potentials, items, goes_on)
+        after = _passed_on(moves, potentials, items[::-1, ::-1], np.roll(goes_on, 1)[::-1])
+        return [before, after[:, ::-1]]
+
+
+def _passed_on(moves: np.ndarray, potentials: np.ndarray, items: np.ndarray, goes_on: np.ndarray) -> np.ndarray:
+    """All sections pass on at once, and again if what they get has changed. A chain soon forgets, so few do."""
+    entering, senders = np.ones((len(moves), len(goes_on))), np.flatnonzero(goes_on)
+    while len(senders):
+        message = entering[:, senders]
+        for step in items[:, senders]:
+            moved = moves @ (message * potentials.take(step, axis=1))
+            message = np.where(step >= 0, moved / moved.sum(axis=0), message)
+        has_changed = ~np.isclose(message, entering[:, senders + 1], rtol=1e-12, atol=0).all(axis=0)
+        entering[:, senders + 1] = message
+        senders = senders[has_changed & goes_on[senders + 1]] + 1
+    return entering
+
 
 class Trainer:
     """Raises a model's conditional log-likelihood by AdaGrad steps with weight decay."""

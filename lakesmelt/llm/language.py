@@ -24,7 +24,7 @@ UNDETERMINED = "und"
 _RESULT = "struct<lang_pred:string,score:double,segments:array<struct<start:bigint,end:bigint,lang:string>>>"
 _HASH_BITS = 18
 _LONGEST_GRAM = 4
-_CHAIN_WORDS = 128
+_SECTION_WORDS = 128
 # Label probabilities that are held at once while predicting.
 _CELLS = 2**22
 
@@ -72,7 +72,7 @@ def identify_languages(documents: DataFrame, model: "LanguageModel") -> DataFram
 
     The score is the expected share of the words in that language; ties go to the first in alphabetical order. A
     segment is a run of words of one ``lang``, from ``start`` to ``end`` in code points. A text that is null or has
-    no letter is ``und`` with score 0. A long text is labelled to its end, as consecutive chains of 128 words.
+    no letter is ``und`` with score 0. A text of any length is one chain, and an empty table stays empty.
     Nothing but the text is read, so repeated rows agree. Input columns with the three names are replaced.
     """
     return with_fields(documents, apply_kernel(documents.sparkSession, model, F.make_valid_utf8("text"), _RESULT))
@@ -151,20 +151,23 @@ class LanguageModel:
 
     def _label(self, words: _Spellings) -> tuple[np.ndarray, np.ndarray]:
         """The likeliest label of each word, and per text and label the expected number of words."""
-        chain_counts = -(-np.diff(words.bounds) // _CHAIN_WORDS)
-        labels, totals = [np.empty(0, np.int64)], np.zeros((len(chain_counts), max(len(self.languages), 1)))
+        counts = -(-np.diff(words.bounds) // _SECTION_WORDS)
+        labels, totals = [np.empty(0, np.int64)], np.zeros((len(counts), max(len(self.languages), 1)))
         if len(words.codes) == 0:
             return labels[0], totals
-        text = owners(bounds_of(chain_counts))
-        first = words.bounds[text] + ranges(np.zeros_like(chain_counts), chain_counts) * _CHAIN_WORDS
+        text = owners(bounds_of(counts))
+        first = words.bounds[text] + ranges(np.zeros_like(counts), counts) * _SECTION_WORDS
+        places, ends = first + np.arange(_SECTION_WORDS)[:, None], words.bounds[text + 1]
+        items = np.where(places < ends, words.codes.take(places, mode="clip"), -1)
         potentials = self.chains.potentials(*self.features(words.distinct)).astype(np.float64)
-        for chains in slices(np.full(len(first), _CHAIN_WORDS * len(self.languages)), _CELLS):
-            places = first[chains] + np.arange(_CHAIN_WORDS)[:, None]
-            present = places < words.bounds[text[chains] + 1]
-            by_step = potentials.take(words.codes.take(places, mode="clip"), axis=1).transpose(1, 0, 2)
+        before, after = self.chains.messages(potentials, items, first + _SECTION_WORDS < ends)
+        for sections in slices(np.full(len(first), _SECTION_WORDS * len(self.languages)), _CELLS):
+            by_step, present = potentials.take(items[:, sections], axis=1).transpose(1, 0, 2), items[:, sections] >= 0
+            by_step[0] *= before[:, sections]
+            by_step[-1] *= after[:, sections]
             marginals, _ = self.chains.forward_backward(by_step, present)
             labels.append(marginals.argmax(axis=1).T[present.T])
-            np.add.at(totals, text[chains], marginals.sum(axis=0).T)
+            np.add.at(totals, text[sections], marginals.sum(axis=0).T)
         return np.concatenate(labels), totals
 
 

@@ -1,10 +1,11 @@
 import math
 import zlib
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from lakesmelt.llm.crf import ChainModel
 from lakesmelt.llm.language import Training, fit_language_model, identify_languages
@@ -47,6 +48,18 @@ def test_forward_backward_matches_summing_over_all_labellings():
     assert np.allclose(found[0], marginals) and np.allclose(found[1], expected)
 
 
+@pytest.mark.parametrize("evidence", [1, 0.02])
+def test_cutting_texts_into_sections_changes_no_probability(model, monkeypatch, evidence):
+    unsure = replace(model, chains=ChainModel(model.chains.weights * evidence, model.chains.transitions))
+    texts = pa.array([GERMAN + ENGLISH * 3 + GERMAN * 2, None, "the", ENGLISH + "der " + ENGLISH, GERMAN * 3])
+
+    def labelled(section_words):
+        monkeypatch.setattr("lakesmelt.llm.language._SECTION_WORDS", section_words)
+        return unsure(texts).to_pylist()
+
+    assert labelled(1) == labelled(3) == labelled(1000)
+
+
 def test_a_switch_of_language_is_located(spark, model):
     first, second = "😀 " + GERMAN * 3, ENGLISH * 5
     row = identify_languages(documents_of(spark, [(1, first + second)]), model).first()
@@ -77,5 +90,6 @@ def test_the_model_does_not_depend_on_partitions_or_copies(spark, small_dir):
 def test_without_labels_everything_is_undetermined(spark, model):
     documents = spark.createDataFrame([(ENGLISH, None), (None, "en"), ("123", "en")], "text string, lang string")
     for labelled in (documents, documents.limit(0)):
-        assert rows_of(identify_languages(documents, fit_language_model(labelled)).select("lang_pred")) == [("und",)] * 3
+        identified = identify_languages(documents, fit_language_model(labelled))
+        assert rows_of(identified.select("lang_pred")) == [("und",)] * 3
     assert identify_languages(documents.limit(0), model).collect() == []
