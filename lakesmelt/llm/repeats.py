@@ -4,30 +4,41 @@ A window can only repeat if both its halves do. So all windows are compared at o
 level compares only those of twice the length whose halves survived (Karp, Miller and Rosenberg, "Rapid
 Identification of Repeated Patterns in Strings, Trees and Arrays", 1972).
 
-The texts are shuffled once, into blocks of a few megabytes. At each level a block sends the hashes of its candidate
-windows to buckets, packed into one row per bucket, and the buckets answer with the places that repeat. A block
-sends at most two occurrences of a window, so a passage that fills the corpus overloads no bucket.
+The texts are stored once, in blocks of a few megabytes, and never shuffled. At each level a block sends the hashes
+of its candidate windows to buckets, packed into one row per bucket, and the buckets answer with the places that
+repeat. A block sends at most two occurrences of a window, so a passage that fills the corpus overloads no bucket.
+The survivors of a level are stored as one bit per word, so a lost executor costs no more than that level.
 """
 
 import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lakesmelt.llm.kernels import SLICE_BYTES
+from lakesmelt.llm.kernels import SLICE_BYTES, byte_sizes
 from lakesmelt.llm.ragged import binary_array, bounds_of, covered, flat_bytes, list_array, owners, runs, struct_array
 from lakesmelt.llm.words import Words, split_words, window_hashes
+from lakesmelt.operators.joins import union_all
 from lakesmelt.session import shuffle_partitions
+from lakesmelt.sources.literals import literal_rows
+from lakesmelt.workspace import materialise_counted, materialise_in_buckets
 
 # A place is the number of a word in its block. Its halves travel apart, since the upper ones compress to nothing.
-_PLACES = "block int, upper binary, lower binary"
+_PLACES = "block bigint, upper binary, lower binary"
 _WINDOWS = f"{_PLACES}, bucket int, key binary, proof binary, doc_ids binary"
+_SURVIVORS = "block bigint, marks binary"
 _RESULT = "doc_id bigint, text string, n_words bigint, n_removed bigint, removed array<struct<start:bigint,end:bigint>>"
 _LAST_ID = np.iinfo(np.int64).max
+_ROW_BYTES = 16
+# A bucket gets as many windows as a block has words, whatever the corpus. Of these, a few in a hundred collide.
+_KEY_BYTES = 3
 
 
 def remove_repeats(
@@ -40,30 +51,81 @@ def remove_repeats(
     the ``removed`` ranges of word numbers. Other input columns are ignored.
 
     Lengths double from ``first_length`` until no candidate survives or they reach ``window``; a longer repeat
-    consists of repeats of that length. Windows of the last level count as equal if over 96 bits of hash agree.
+    consists of repeats of that length. Windows of the last level count as equal if their bucket and 88 more bits
+    of hash agree. Before it, a short hash is enough, since a collision only adds a candidate.
 
-    A null text stays null and has no words. Null ids come last. Rows that share an id are taken in a fixed order,
-    so of two equal rows the second is a repeat. A text is never split, and needs some 40 times its size in memory.
+    A null text stays null and has no words. Null ids come last. Of two equal rows the second is a repeat. An empty
+    table gives an empty result. A text is never split, and needs some 40 times its size in memory.
     """
     if not 0 < first_length <= window:
         raise ValueError("The first length must lie between 1 and the window")
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    total_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 16)).first()[0] or 0
-    tasks = shuffle_partitions(documents.sparkSession)
-    count = max(math.ceil(total_bytes / block_bytes), tasks)
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int"))
+    corpus = _Corpus.of(documents, block_bytes)
+    *_, repeated = corpus.levels(first_length, window)
+    return corpus.per_block(repeated, partial(_without_repeats, window), _RESULT)
 
-    def blocks_with(places: DataFrame):
-        return dealt.repartition(tasks, "block").groupBy("block").cogroup(places.groupBy("block"))
 
-    repeated, known = documents.sparkSession.createDataFrame([], _PLACES).limit(0), 0
-    while known < window:
-        length = min(2 * known, window) or first_length
-        propose = partial(_candidate_windows, known, length, length == window, count)
-        windows = blocks_with(repeated).applyInArrow(propose, _WINDOWS)
-        repeated = windows.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(_repeated_places, _PLACES)
-        known = length
-    return blocks_with(repeated).applyInArrow(partial(_without_repeats, window), _RESULT)
+def longest_repeats(documents: DataFrame, first_length: int = 5, block_bytes: int = 2 * SLICE_BYTES) -> DataFrame:
+    """Per input row, the ``doc_id`` and the ``repeat_length``: the last level at which one of its windows repeats.
+
+    Lengths double until no candidate survives, so the longest passage that also occurs elsewhere has at least that
+    many words and fewer than twice as many. This shows what a ``window`` would remove. The length is 0 if no level
+    is reached, as for a null text. Ids play no part, and other input columns are ignored.
+    """
+    corpus = _Corpus.of(documents, block_bytes)
+    survivors = union_all(list(corpus.levels(first_length)))
+    return corpus.per_block(survivors, _last_levels, "doc_id bigint, repeat_length bigint")
+
+
+@dataclass(frozen=True)
+class _Level:
+    """The step from repeats of ``known`` words to those of ``length``."""
+
+    known: int
+    length: int
+    is_exact: bool
+    spares_first: bool
+
+
+@dataclass(frozen=True)
+class _Corpus:
+    """The stored ``texts`` with their ``block``, and the number of ``buckets`` that their windows are dealt to."""
+
+    texts: DataFrame
+    buckets: int
+
+    @classmethod
+    def of(cls, documents: DataFrame, block_bytes: int) -> "_Corpus":
+        stored, total = Observation(), F.zeroifnull(F.sum(F.octet_length("text"))).alias("bytes")
+        texts = documents.select(F.col("doc_id").cast("bigint"), "text")
+        blocks = texts.mapInArrow(partial(_in_blocks, block_bytes), "doc_id bigint, text string, block bigint")
+        blocks = materialise_in_buckets(blocks.observe(stored, total), "block", "texts")
+        return cls(blocks, max(math.ceil(stored.get["bytes"] / block_bytes), shuffle_partitions(texts.sparkSession)))
+
+    def per_block(self, survivors: DataFrame, kernel: Callable[..., pa.Table], returns: str) -> DataFrame:
+        return self.texts.groupBy("block").cogroup(survivors.groupBy("block")).applyInArrow(kernel, returns)
+
+    def levels(self, first_length: int, last_length: float = math.inf) -> Iterator[DataFrame]:
+        """The survivors of each length. The last is exact and spares first occurrences; without one, all are exact."""
+        spark = self.texts.sparkSession
+        survivors, known, any_left = literal_rows(spark, [], _SURVIVORS), 0, True
+        while any_left and known < last_length:
+            length = min(2 * known, last_length) or first_length
+            level = _Level(known, length, last_length in (length, math.inf), length == last_length)
+            windows = self.per_block(survivors, partial(_candidate_windows, level, self.buckets), _WINDOWS)
+            buckets = windows.repartition(shuffle_partitions(spark), "bucket").groupBy("bucket")
+            answers = buckets.applyInArrow(_repeated_places, _PLACES).groupBy("block")
+            marked = answers.applyInArrow(_marked, _SURVIVORS).withColumn("length", F.lit(length))
+            survivors, any_left = materialise_counted(marked, "survivors")
+            known = length
+            yield survivors
+
+
+def _in_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first_block, filled = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        offsets = filled + bounds_of(byte_sizes(batch["text"]) + _ROW_BYTES)
+        yield batch.append_column("block", pa.array(first_block + offsets[:-1] // block_bytes))
+        filled = offsets[-1]
 
 
 def _in_order(block: pa.Table) -> tuple[pa.Table, Words]:
@@ -72,22 +134,18 @@ def _in_order(block: pa.Table) -> tuple[pa.Table, Words]:
     return block, split_words(block["text"])
 
 
-def _candidate_windows(
-    known: int, length: int, final: bool, buckets: int, block: pa.Table, repeated: pa.Table
-) -> pa.Table:
-    """The block's windows of ``length`` that start and end with a ``repeated`` one of length ``known``."""
+def _candidate_windows(level: _Level, buckets: int, block: pa.Table, survivors: pa.Table) -> pa.Table:
+    """The block's windows of the level's length that start and end with one of the ``survivors``."""
     number = block["block"][0].as_py()
-    block, words = _in_order(block if len(repeated) or not known else block.slice(0, 0))
-    starts = np.flatnonzero(words.remaining() >= length)
-    if known:
-        survived = np.zeros(len(words), bool)
-        survived[_unpacked_places(repeated)[1]] = True
-        starts = starts[survived[starts] & survived[starts + length - known]]
+    block, words = _in_order(block if len(survivors) or not level.known else block.slice(0, 0))
+    starts = np.flatnonzero(words.remaining() >= level.length)
+    if level.known:
+        survived = _marks(survivors, len(words))
+        starts = starts[survived[starts] & survived[starts + level.length - level.known]]
 
     spellings, codes = words.distinct()
     hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, spellings)), np.uint64).reshape(-1, 2)
-    # A collision before the last level only adds a candidate, so half the hash is enough there.
-    lanes = [window_hashes(hashes[:, lane][codes], length)[starts] for lane in range(1 + final)]
+    lanes = [window_hashes(hashes[:, lane][codes], level.length)[starts] for lane in range(1 + level.is_exact)]
     copies, ranks = _copies(lanes, [starts])
     settled = np.zeros(len(starts), bool)
     settled[copies[ranks >= 2]] = True
@@ -97,37 +155,66 @@ def _candidate_windows(
     bounds = runs(bucket[sent])
     rows = _packed_places(np.full(len(bounds) - 1, number), starts[sent], bounds)
     rows["bucket"] = bucket[sent[bounds[:-1]]].astype(np.int32)
-    rows["key"] = binary_array(lanes[0][sent].astype(np.uint32), bounds)
+    key_bytes = lanes[0][sent].astype("<u4").view(np.uint8).reshape(-1, 4)[:, :_KEY_BYTES]
+    rows["key"] = binary_array(key_bytes.ravel(), bounds * _KEY_BYTES)
     rows["proof"] = rows["doc_ids"] = pa.nulls(len(bounds) - 1, pa.binary())
-    if final:
-        doc_ids = block["doc_id"].fill_null(_LAST_ID).to_numpy()[owners(words.bounds)[starts[sent]]]
-        rows["proof"], rows["doc_ids"] = binary_array(lanes[1][sent], bounds), binary_array(doc_ids, bounds)
-    # Third and later occurrences are known to repeat. They pass through the block's own bucket, without a key.
+    if level.is_exact:
+        rows["proof"] = binary_array(lanes[1][sent], bounds)
+    if level.spares_first:
+        doc_ids = block["doc_id"].fill_null(_LAST_ID).to_numpy()
+        rows["doc_ids"] = binary_array(doc_ids[owners(words.bounds)[starts[sent]]], bounds)
+    # Third and later occurrences are known to repeat. They pass through any one bucket, without a key.
     own = _packed_places(np.array([number]), starts[settled], np.array([0, settled.sum()]))
-    return pa.concat_tables([pa.table(rows), pa.table(own | {"bucket": own["block"]})], promote_options="default")
+    own["bucket"] = np.array([xxhash.xxh32_intdigest(str(number).encode()) % buckets], np.int32)
+    return pa.concat_tables([pa.table(rows), pa.table(own)], promote_options="default")
 
 
 def _repeated_places(windows: pa.Table) -> pa.Table:
-    """Per block, the places of a bucket's windows that repeat. The last level spares each first occurrence."""
+    """Per block, the places of a bucket's windows that repeat. Where ids come along, first occurrences are spared."""
     settled = windows.filter(windows["key"].is_null()).select(["block", "upper", "lower"])
     windows = windows.filter(windows["key"].is_valid())
-    blocks, places = _unpacked_places(windows)
-    keys = flat_bytes(windows["key"])[0].view(np.uint32)
+    blocks, (places, bounds) = windows["block"].to_numpy(), _unpacked_places(windows)
+    key_bytes = flat_bytes(windows["key"])[0].reshape(-1, _KEY_BYTES)
+    keys = np.pad(key_bytes, ((0, 0), (0, 4 - _KEY_BYTES))).view("<u4").ravel()
     proofs, doc_ids = (flat_bytes(windows[name])[0].view(np.int64) for name in ("proof", "doc_ids"))
-    if len(proofs):
-        copies, ranks = _copies([proofs, keys], [doc_ids, blocks, places])
-        found = copies[ranks > 0]
+    if len(doc_ids):
+        copies, ranks = _copies([proofs, keys], [doc_ids, blocks[owners(bounds)], places])
+        found = np.sort(copies[ranks > 0])
+    elif len(proofs):
+        copies, ranks = _copies([proofs, keys], [])
+        found = np.sort(copies[(ranks > 0) | (np.roll(ranks, -1) > 0)])
     else:
-        found = _shared(keys)
-    addresses = np.sort(blocks[found] << 32 | places[found])
-    bounds = runs(addresses >> 32)
-    return pa.concat_tables([pa.table(_packed_places(addresses[bounds[:-1]] >> 32, addresses, bounds)), settled])
+        found = np.sort(_shared(keys))
+    answers = pa.concat_tables([pa.table(_packed_places(blocks, places[found], found.searchsorted(bounds))), settled])
+    return answers.filter(byte_sizes(answers["lower"]) > 0)
+
+
+def _marked(answers: pa.Table) -> pa.Table:
+    """All places of one block as a bit per word."""
+    places, _ = _unpacked_places(answers)
+    marks = np.zeros(places.max() + 1, bool)
+    marks[places] = True
+    return pa.table({"block": answers["block"][:1], "marks": [np.packbits(marks).tobytes()]})
+
+
+def _marks(survivors: pa.Table, words: int) -> np.ndarray:
+    """Which of a block's ``words`` start a repeat, from its one row of ``survivors``, if it has any."""
+    bits = np.unpackbits(flat_bytes(survivors["marks"])[0])[:words]
+    return np.pad(bits, (0, words - len(bits))).view(bool)
+
+
+def _last_levels(block: pa.Table, survivors: pa.Table) -> pa.Table:
+    block, words = _in_order(block)
+    lengths, document = np.zeros(len(block), np.int64), owners(words.bounds)
+    for row, length in enumerate(survivors["length"].to_pylist()):
+        np.maximum.at(lengths, document[_marks(survivors.slice(row, 1), len(words))], length)
+    return pa.table({"doc_id": block["doc_id"], "repeat_length": lengths})
 
 
 def _without_repeats(window: int, block: pa.Table, repeated: pa.Table) -> pa.Table:
     """The block's documents without the ``repeated`` windows. White space outside the removed ranges stays."""
     block, words = _in_order(block)
-    starts = _unpacked_places(repeated)[1]
+    starts = np.flatnonzero(_marks(repeated, len(words)))
     gone, document = covered(starts, starts + window, len(words)), owners(words.bounds)
     edges = runs(gone, document)
     first, stop = edges[:-1][gone[edges[:-1]]], edges[1:][gone[edges[:-1]]]
@@ -165,7 +252,7 @@ def _copies(keys: list[np.ndarray], order: list[np.ndarray]) -> tuple[np.ndarray
 
 def _packed_places(blocks: np.ndarray, places: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
     return {
-        "block": blocks.astype(np.int32),
+        "block": blocks,
         "upper": binary_array((places >> 16).astype(np.uint16), bounds),
         "lower": binary_array(places.astype(np.uint16), bounds),
     }
@@ -173,5 +260,4 @@ def _packed_places(blocks: np.ndarray, places: np.ndarray, bounds: np.ndarray) -
 
 def _unpacked_places(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     (upper, bounds), (lower, _) = flat_bytes(rows["upper"]), flat_bytes(rows["lower"])
-    blocks = np.repeat(rows["block"].to_numpy().astype(np.int64), np.diff(bounds) // 2)
-    return blocks, upper.view(np.uint16).astype(np.int64) << 16 | lower.view(np.uint16)
+    return upper.view(np.uint16).astype(np.int64) << 16 | lower.view(np.uint16), bounds // 2

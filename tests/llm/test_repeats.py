@@ -1,10 +1,11 @@
 import pytest
 
 from lakesmelt.llm.queries import repeated_passages
-from lakesmelt.llm.repeats import remove_repeats
+from lakesmelt.llm.repeats import longest_repeats, remove_repeats
 from tests.comparison import assert_same_rows, physical_plan, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, stored_rows
 from tests.llm.plain import kept_words, sha256, words_of
+from tests.sessions import watching_writes
 
 
 def assert_like_plain(spark, texts, window, **options):
@@ -28,7 +29,7 @@ def test_digests_of_the_corpus(spark, medium_dir):
     result = repeated_passages(spark, medium_dir)
     assert_same_rows(result.collect(), expected)
     final_plan = physical_plan(result).split("Initial Plan")[0]
-    assert final_plan.count("Scan parquet") == 1, "all levels share one shuffle of the texts"
+    assert final_plan.count("Exchange") == 1, "the survivors come to the texts, which stay where they are"
 
 
 def test_odd_very_long_and_self_repeating_texts(spark, as_on_a_cluster):
@@ -45,6 +46,20 @@ def test_many_chance_repeats_in_many_blocks(spark, window, first_length):
     assert_like_plain(spark, texts, window, first_length=first_length, block_bytes=1000)
 
 
+def test_doubling_ends_when_no_candidate_survives(spark):
+    writes = []
+    with watching_writes(writes.append):
+        assert_like_plain(spark, [f"{prose(seed, 700)} {prose(0, 12)}" for seed in (1, 2)], 640)
+    assert sum("marks" in rows.columns for rows in writes) == len([5, 10, 20])
+
+
+def test_doubling_without_a_last_length_finds_the_longest_repeats(spark):
+    shared = [f"{prose(seed, 30)} {prose(0, length)}" for seed, length in enumerate([4, 5, 19, 20, 170, 170], start=1)]
+    rows = [*enumerate([*shared, None, "", "la " * 12]), (None, "one")]
+    expected = zip([key for key, _ in rows], [0, 5, 10, 20, 160, 160, 0, 0, 10, 0], strict=True)
+    assert_same_rows(longest_repeats(documents_of(spark, rows, "repeat_length"), block_bytes=500), expected)
+
+
 def test_a_passage_in_every_document(spark):
     assert_like_plain(spark, [f"{prose(seed, 9)} {prose(0, 60)} {seed}" for seed in range(1, 2000)], 20)
 
@@ -56,4 +71,4 @@ def test_null_ids_come_last_and_a_repeated_row_is_a_repeat(spark):
 
 
 def test_an_empty_table_stays_empty(spark):
-    assert remove_repeats(documents_of(spark, [])).collect() == []
+    assert remove_repeats(documents_of(spark, [])).collect() == longest_repeats(documents_of(spark, [])).collect() == []
