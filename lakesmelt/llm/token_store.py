@@ -24,34 +24,46 @@ from tokenizers import Tokenizer
 
 from lakesmelt.llm.kernels import byte_sizes, share, slices
 from lakesmelt.llm.patched_blocks import pack, unpack
-from lakesmelt.llm.ragged import bounds_of, list_array
-from lakesmelt.llm.words import TokenCache, split_words
+from lakesmelt.llm.ragged import binary_array, bounds_of, list_array
+from lakesmelt.llm.words import TokenCache, split_words, stops_after_letters
 from lakesmelt.sources.literals import literal_rows
 
 _SEGMENTS = """
     part int, offset bigint, n_tokens bigint, first_id bigint, last_id bigint, doc_ids array<bigint>,
     lengths array<bigint>, block_starts array<bigint>, blocks binary"""
 _PARTS = "part int, first_token bigint"
-_WORDS_PER_CALL = 500
+_PROBE = "Words, and\tmore  Words: it's Zürich's 12th (really)...\n"
 
 
 class TextTokenizer:
     """Encodes texts by the JSON ``definition`` of a ``tokenizers`` model, adding no special tokens.
 
-    Set ``by_word`` for a model that drops white space and forms no token across it. The ids are then the same,
-    but the library sees a word only the first time that a worker meets it.
+    Set ``by_word`` for a model that folds case, drops white space and forms no token across it or from a letter to
+    the punctuation after it; one that visibly does otherwise is refused. The ids are then the same, but the library
+    sees a word only the first time that a worker meets it.
     """
 
     def __init__(self, definition: str, by_word: bool = False) -> None:
         self._definition = definition
         self._cache = TokenCache() if by_word else None
+        if by_word and self(pa.array([_PROBE])).to_pylist() != [self._whole_text_ids(_PROBE)]:
+            raise ValueError("This model gives other ids for a text than for its words")
+
+    def __getstate__(self) -> dict:
+        return {"_definition": self._definition, "_cache": self._cache}
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if self._cache is None:
-            encodings = (self._model.encode(text or "", add_special_tokens=False) for text in texts.to_pylist())
-            return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+            return pa.array(map(self._whole_text_ids, texts.to_pylist()), pa.list_(pa.int32()))
         words = split_words(texts)
-        return self._cache.encode(words.to_arrow(), words.bounds, self._encode_words)
+        content, word_bounds = words.content[words.in_word], bounds_of(words.ends - words.starts)
+        # A capital before a small letter can have no accent that would make it fold to something else.
+        first = word_bounds[:-1][words.ends - words.starts > 1]
+        content[first[(content[first] - ord("A") < 26) & (content[first + 1] - ord("a") < 26)]] += ord("a") - ord("A")
+        is_cut = np.zeros(len(content) + 1, bool)
+        is_cut[word_bounds] = is_cut[stops_after_letters(content)] = True
+        cuts = np.flatnonzero(is_cut)
+        return self._cache.encode(binary_array(content, cuts), cuts.searchsorted(word_bounds[words.bounds]), self._ids)
 
     @cached_property
     def _model(self) -> Tokenizer:
@@ -60,14 +72,17 @@ class TextTokenizer:
         model.no_padding()
         return model
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        ids, lengths = [], np.zeros(len(words), np.int64)
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._model.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            lengths[first : first + len(some)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
-        return list_array(np.array(ids, np.int32), bounds_of(lengths))
+    def _whole_text_ids(self, text: str | None) -> list[int]:
+        return self._model.encode(text or "", add_special_tokens=False).ids
+
+    def _ids(self, words: list[str]) -> pa.ListArray:
+        """Small ASCII letters need neither normalising nor splitting, which take the library longer than merging."""
+        merged, ids, bounds = self._model.model.tokenize, [], [0]
+        for word in words:
+            is_plain = word.isascii() and word.isalpha() and word.islower()
+            ids += [token.id for token in merged(word)] if is_plain else self._whole_text_ids(word)
+            bounds.append(len(ids))
+        return list_array(np.array(ids, np.int32), np.array(bounds))
 
 
 def write_token_store(
@@ -136,5 +151,5 @@ def _documents(id_range: tuple[int, int] | None, batches: Iterator[pa.RecordBatc
                 doc_ids, bounds = doc_ids[first:stop], bounds[first : max(first, stop) + 1]
             blocks, block_starts = segment["blocks"].as_buffer(), segment["block_starts"].values.to_numpy()
             ids = unpack(blocks, block_starts, bounds[0], bounds[-1]).view(np.int32)
-            starts = segment["offset"].as_py() + bounds[:-1]
-            yield pa.record_batch({"doc_id": doc_ids, "start": starts, "token_ids": list_array(ids, bounds - bounds[0])})
+            starts, lists = segment["offset"].as_py() + bounds[:-1], list_array(ids, bounds - bounds[0])
+            yield pa.record_batch({"doc_id": doc_ids, "start": starts, "token_ids": lists})

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,9 @@ WHITE_SPACE = b" \t\n\v\f\r"
 ASCII_NON_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 ASCII_NON_ALPHANUMERICS = bytes(code for code in range(128) if not chr(code).isalnum())
 
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_IS_STOP = bytes(code in b".,;:!?" for code in range(256))
+
 # Odd multipliers with well-spread bits, from the SplitMix64 generator.
 _MULTIPLIERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -61,6 +65,12 @@ def split_words(texts: pa.Array | pa.ChunkedArray, separators: bytes = WHITE_SPA
     return Words(np.frombuffer(raw, np.uint8), text_bounds, in_word, starts, ends, starts.searchsorted(text_bounds))
 
 
+def stops_after_letters(content: np.ndarray) -> np.ndarray:
+    """Where a full stop, comma or the like follows an ASCII letter. Cutting there leaves far fewer distinct words."""
+    stops = np.flatnonzero(np.frombuffer(content[1:].tobytes().translate(_IS_STOP), bool)) + 1
+    return stops[_IS_LETTER[content[stops - 1]]]
+
+
 def combine_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each ordered pair of unsigned 64-bit numbers."""
     mixed = first * _MULTIPLIERS[0] + second

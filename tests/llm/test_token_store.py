@@ -1,6 +1,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +15,8 @@ from lakesmelt.storage import read_text
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import documents_of, prose, stored_rows, with_odd_rows
 
+PIECES = [*" \n\u00a0\x1c'stAJIΣé9.,!?<|_\u030c\u0307", "The", "<|endoftext|>"]
+
 
 @pytest.fixture(scope="module")
 def definition(spark):
@@ -47,6 +50,22 @@ def test_odd_rows_form_one_gapless_stream(spark, tmp_path, definition, whole_tex
     assert_same_rows(read_token_store(spark, path, (3, 9)), [row for row in stored if row[0] in range(3, 10)])
 
 
+@pytest.fixture(scope="module")
+def word_tokenizer(definition):
+    return TextTokenizer(definition, by_word=True)
+
+
+@settings(max_examples=400, deadline=None)
+@given(texts=st.lists(st.lists(st.sampled_from(PIECES), max_size=14).map("".join), max_size=4))
+def test_any_text_gets_the_same_ids_word_by_word(word_tokenizer, whole_text_ids, texts):
+    assert word_tokenizer(pa.array(texts, pa.string())).to_pylist() == [whole_text_ids(text)[:-1] for text in texts]
+
+
+def test_a_model_whose_tokens_keep_spaces_cannot_go_word_by_word(spark):
+    with pytest.raises(ValueError, match="other ids"):
+        TextTokenizer(read_text(spark, vocabulary_path("byte_bpe_50k.json")), by_word=True)
+
+
 def test_an_empty_store_reads_as_empty_and_is_not_overwritten(spark, tmp_path, definition):
     arguments = documents_of(spark, []), str(tmp_path / "store"), TextTokenizer(definition), 1
     write_token_store(*arguments)
