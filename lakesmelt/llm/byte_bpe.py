@@ -17,9 +17,10 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesmelt.llm.documents import with_fields
 from lakesmelt.llm.kernels import apply_kernel
-from lakesmelt.llm.ragged import binary_array, bounds_of, flat_bytes, list_array
-from lakesmelt.llm.words import WHITE_SPACE, TokenCache
+from lakesmelt.llm.ragged import binary_array, bounds_of, flat_bytes, list_array, struct_array
+from lakesmelt.llm.words import WHITE_SPACE, TokenCache, stops_after_letters
 from lakesmelt.storage import read_text
 
 # Contractions, words, numbers, punctuation and white space. No token spans two matches.
@@ -48,16 +49,34 @@ def encode_texts(documents: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
 def decode_tokens(documents: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` stand for: none for null, and null if an id is null or unknown."""
-    tokens = {rank: token for token, rank in ranks.items()}
-    table = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
+    decoded = apply_kernel(documents.sparkSession, Decoder(ranks), F.col("token_ids"), "binary")
+    return documents.withColumn("decoded", decoded)
 
-    def decode(lists: pa.ListArray) -> pa.Array:
+
+def encode_and_decode(documents: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """``encode_texts`` and then ``decode_tokens``, in one Python worker per task instead of two."""
+    encoder, decoder = Encoder(ranks), Decoder(ranks)
+
+    def round_trip(texts: pa.Array) -> pa.StructArray:
+        ids = encoder(texts)
+        return struct_array(token_ids=ids, decoded=decoder(ids))
+
+    returns = "token_ids array<int>, decoded binary"
+    return with_fields(documents, apply_kernel(documents.sparkSession, round_trip, F.col("text"), returns))
+
+
+class Decoder:
+    """Turns lists of token ids into bytes."""
+
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        tokens = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
+
+    def __call__(self, lists: pa.ListArray) -> pa.BinaryArray:
         ids = lists.flatten().fill_null(-1).to_numpy()
-        pieces = table.take(pa.array(ids, mask=(ids < 0) | (ids >= len(table))))
+        pieces = self._tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._tokens))))
         return pc.binary_join(list_array(pieces, bounds_of(lists.value_lengths().fill_null(0).to_numpy())), b"")
 
-    return documents.withColumn("decoded", apply_kernel(documents.sparkSession, decode, F.col("token_ids"), "binary"))
-
 
 class Encoder:
     """Turns texts into token ids. Bytes are held as Latin-1 strings, which is what the automaton searches."""
@@ -71,13 +90,14 @@ class Encoder:
         self._cache = TokenCache()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        # A space before anything but white space always starts a match, so texts can be cut there into phrases,
-        # most of which have been seen before.
+        # A space before anything but white space always starts a match, and so does a stop after a letter. So texts
+        # can be cut there into phrases, most of which have been seen before.
         content, text_bounds = flat_bytes(texts)
         spaces = np.flatnonzero(content[:-1] == ord(" "))
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[text_bounds] = True
         is_cut[spaces[~_MAY_START_WHITE_SPACE[content[spaces + 1]] & ~is_cut[spaces + 1]]] = True
+        is_cut[stops_after_letters(content)] = True
         cuts = np.flatnonzero(is_cut)
         return self._cache.encode(binary_array(content, cuts), cuts.searchsorted(text_bounds), self._encode_phrases)
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesmelt.llm.byte_bpe import decode_tokens, encode_texts, read_ranks
+from lakesmelt.llm.byte_bpe import encode_and_decode, read_ranks
 from lakesmelt.llm.decontamination import find_contamination
 from lakesmelt.llm.kernels import apply_kernel
 from lakesmelt.llm.language import fit_language_model, identify_languages
@@ -47,7 +47,7 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number and digest of its byte-level BPE ids, and the digest of what they decode to."""
     ranks = read_ranks(spark, vocabulary_path(BYTE_VOCABULARY))
-    decoded = decode_tokens(encode_texts(read_table(spark, data_dir, "documents"), ranks), ranks)
+    decoded = encode_and_decode(read_table(spark, data_dir, "documents"), ranks)
     return decoded.select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),

@@ -8,7 +8,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lakesmelt.llm.byte_bpe import SPLIT_PATTERN, Encoder, decode_tokens, encode_texts
+from lakesmelt.llm.byte_bpe import SPLIT_PATTERN, Encoder, decode_tokens, encode_and_decode, encode_texts
 from lakesmelt.llm.queries import byte_bpe_round_trip
 from lakesmelt.llm.words import TokenCache, split_words
 from tests.comparison import assert_same_rows, physical_plan
@@ -30,15 +30,15 @@ def test_digests_of_the_corpus(spark, small_dir, merging_encoder):
         expected.append((doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(text)))
     result = byte_bpe_round_trip(spark, small_dir)
     assert_same_rows(result, expected)
-    assert "Exchange" not in physical_plan(result)
+    assert "Exchange" not in physical_plan(result) and physical_plan(result).count(") ArrowEvalPython") == 1
 
 
 def test_odd_and_very_long_rows_round_trip(spark, ranks, merging_encoder):
     rows = with_odd_rows(["plain text", prose(1, 450_000), "a" * 20_001, " " * 3000 + "x", "=-" * 5000])
-    encoded = encode_texts(documents_of(spark, rows, "token_ids", "decoded", "other"), ranks)
-    result = decode_tokens(encoded, ranks).select("doc_id", "token_ids", "decoded", "other")
-    expected = [(key, merging_encoder.encode_ordinary(text or ""), (text or "").encode(), "extra") for key, text in rows]
-    assert_same_rows(result, expected)
+    documents, ids_of = documents_of(spark, rows, "token_ids", "decoded", "other"), merging_encoder.encode_ordinary
+    expected = [(key, ids_of(text or ""), (text or "").encode(), "extra") for key, text in rows]
+    for result in (decode_tokens(encode_texts(documents, ranks), ranks), encode_and_decode(documents, ranks)):
+        assert_same_rows(result.select("doc_id", "token_ids", "decoded", "other"), expected)
 
 
 def test_an_empty_table_stays_empty(spark, ranks):
