@@ -18,6 +18,8 @@ from lakesmelt.llm.documents import with_fields
 from lakesmelt.llm.kernels import apply_kernel, slices
 from lakesmelt.llm.ragged import bounds_of, flat_bytes, list_array, owners, ranges, runs, struct_array
 from lakesmelt.llm.words import ASCII_NON_LETTERS, combine_hashes, split_words
+from lakesmelt.operators.joins import lookup_join
+from lakesmelt.workspace import materialise
 
 UNDETERMINED = "und"
 
@@ -25,6 +27,7 @@ _RESULT = "struct<lang_pred:string,score:double,segments:array<struct<start:bigi
 _HASH_BITS = 18
 _LONGEST_GRAM = 4
 _SECTION_WORDS = 128
+_SPARE_LOTS = 30
 # Label probabilities that are held at once while predicting.
 _CELLS = 2**22
 
@@ -175,9 +178,13 @@ def _sample(labelled: DataFrame, training: Training) -> DataFrame:
     """Per language, an excerpt from a hashed place of each of the distinct texts with the smallest hashes."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = usable.select(F.col("lang").cast("string"), "text", F.xxhash64("text", F.lit(training.seed)).alias("draw"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    # The lots are drawn without the texts. Taking the languages in turn leaves what a rare one lacks to the others.
-    lots = drawn.select("lang", "draw").distinct().withColumn("turn", turn)
+    # The lots are drawn without the texts. Hashes are spread evenly, so a language's size tells how small its
+    # smallest are, and only about twice as many as it needs meet in one task to be ranked.
+    lots = materialise(drawn.select("lang", "draw").distinct(), "lots")
+    is_near_the_top = (F.col("draw") / 2.0**64 + 0.5) * F.col("count") < 2 * training.per_language + _SPARE_LOTS
+    lots = lookup_join(lots, lots.groupBy("lang").count(), ["lang"]).where(is_near_the_top)
+    # Taking the languages in turn leaves what a rare one lacks to the others.
+    lots = lots.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
     lots = lots.where(F.col("turn") <= training.per_language).orderBy("turn", "draw").limit(training.documents)
     room = F.greatest(F.length("text") - training.excerpt_chars, F.lit(0))
     excerpt = F.substring("text", (F.pmod("draw", room + 1) + 1).cast("int"), training.excerpt_chars)
