@@ -6,27 +6,29 @@ enough of them must contain one of the window's few rarest, its prefix. So a fir
 shingles in all documents, and a second joins the documents' shingles to the prefixes alone. A candidate pair must
 fit its document by length and position, and is then verified word by word.
 
-The documents are not shuffled. The benchmark side is broadcast, in as many parts of bounded size as it needs.
+The benchmark side is broadcast, in as many parts of bounded size as it needs. With one part, no document is
+shuffled, however many are hit.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lakesmelt.functions.columns import once
-from lakesmelt.llm.documents import document_key, with_finding
+from lakesmelt.llm.documents import document_key, with_fields, with_finding
 from lakesmelt.llm.kernels import apply_kernel, byte_sizes, share, slices
 from lakesmelt.llm.ragged import bounds_of, covered, list_array, owners, ranges, struct_array
 from lakesmelt.llm.words import ASCII_NON_ALPHANUMERICS, Words, split_words, window_hashes
+from lakesmelt.operators.joins import union_all
 from lakesmelt.workspace import materialise
 
 _UNKNOWN, _PADDING = -1, -2
@@ -59,32 +61,34 @@ def find_contamination(
     total_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     parts = math.ceil((total_bytes or 1) / part_bytes)
 
-    def hits_of(part: int) -> DataFrame:
+    def search(part: int) -> Column:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
         index = BenchmarkIndex(rows, window, shingle_words)
         index.choose_prefixes(_shingle_counts(documents, index), containment)
-        found = apply_kernel(spark, index, F.col("text"), "struct<words:array<int>,items:array<string>>")
-        hits = documents.select("doc_id", "text", once(found).alias("found")).where(F.size("found.words") > 0)
-        return materialise(hits.select(document_key().alias("key"), "found.*"), "hits")
-
-    hits = reduce(DataFrame.unionByName, map(hits_of, range(parts)))
-    united = [F.array_distinct(F.flatten(F.collect_set(name))).alias(name) for name in ("words", "items")]
-    findings = materialise(hits.groupBy("key").agg(F.struct(*united).alias("finding")), "findings")
-    marked, name = with_finding(documents, findings)
-    added = {
-        "n_words": apply_kernel(spark, _word_counts, F.col("text"), "bigint"),
-        "hit_words": F.sort_array(F.coalesce(F.col(name)["words"], F.array())),
-        "item_ids": F.sort_array(F.coalesce(F.col(name)["items"], F.array()).cast(ids_type)),
-    }
-    return marked.withColumns(added).drop(name)
+        return apply_kernel(spark, index, F.col("text"), "n_words bigint, hit_words array<int>, item_ids array<string>")
 
+    found = with_fields(documents, search(0))
+    if parts > 1:
+        found = _with_further_hits(found, [_hits(documents, search(part)) for part in range(1, parts)])
+    return found.withColumn("item_ids", F.sort_array(F.array_distinct("item_ids").cast(ids_type)))
+
+
+def _hits(documents: DataFrame, found: Column) -> DataFrame:
+    hits = documents.select("doc_id", "text", once(found).alias("found")).where(F.size("found.hit_words") > 0)
+    return materialise(hits.select(document_key().alias("key"), "found.*"), "hits")
 
-def _words(texts: pa.Array) -> Words:
-    return split_words(texts, ASCII_NON_ALPHANUMERICS, lower=True)
 
+def _with_further_hits(found: DataFrame, hits: Sequence[DataFrame]) -> DataFrame:
+    """Unite each document's result with its ``hits`` in the other parts of the benchmark."""
+    lists = ("hit_words", "item_ids")
+    united = F.struct(*[F.flatten(F.collect_set(column)).alias(column) for column in lists]).alias("finding")
+    marked, name = with_finding(found, materialise(union_all(hits).groupBy("key").agg(united), "findings"))
+    further = {column: F.coalesce(F.col(name)[column], F.array()) for column in lists}
+    return marked.withColumns({own: F.sort_array(F.array_union(own, more)) for own, more in further.items()}).drop(name)
 
-def _word_counts(texts: pa.Array) -> pa.Array:
-    return pa.array(_words(texts).counts())
+
+def _words(texts: pa.Array) -> Words:
+    return split_words(texts, ASCII_NON_ALPHANUMERICS, lower=True)
 
 
 def _shingle_counts(documents: DataFrame, index: "BenchmarkIndex") -> np.ndarray:
@@ -182,8 +186,9 @@ class BenchmarkIndex:
         listed = np.unique(np.repeat(occurring >> 32, stop - first) << 32 | self._items[ranges(first, stop - first)])
         per_text = bounds_of(np.bincount(listed >> 32, minlength=len(texts)))
         return struct_array(
-            words=list_array((hit - words.bounds[text[hit]]).astype(np.int32), hit.searchsorted(words.bounds)),
-            items=list_array(self._item_ids.take(listed & 0xFFFFFFFF), per_text),
+            n_words=words.counts(),
+            hit_words=list_array((hit - words.bounds[text[hit]]).astype(np.int32), hit.searchsorted(words.bounds)),
+            item_ids=list_array(self._item_ids.take(listed & 0xFFFFFFFF), per_text),
         )
 
     def _occurrences(self, words: Words, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,7 @@ import pytest
 
 from lakesmelt.llm.decontamination import find_contamination
 from lakesmelt.llm.queries import benchmark_overlap
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 from tests.llm.corpus import documents_of, prose, stored_rows, with_odd_rows
 from tests.llm.plain import contamination, sha256
 
@@ -11,7 +11,8 @@ def assert_like_plain(spark, rows, items, containment=1.0, **options):
     documents = documents_of(spark, rows, "n_words", "hit_words", "item_ids", "found", "_key", "_finding")
     benchmark = spark.createDataFrame(items, "item_id bigint, text string").coalesce(1)
     result = find_contamination(documents, benchmark, containment=containment, **options)
-    assert_same_rows(result.select("doc_id", "n_words", "hit_words", "item_ids"), contamination(rows, items, containment))
+    expected = contamination(rows, items, containment)
+    assert_same_rows(result.select("doc_id", "n_words", "hit_words", "item_ids"), expected)
     assert result.columns == documents.columns
 
 
@@ -22,7 +23,9 @@ def test_digests_of_the_corpus(spark, medium_dir):
         for doc_id, n_words, hit, items in contamination(rows, stored_rows(medium_dir, "benchmark", "item_id", "text"))
     ]
     assert any(row[-1] for row in expected)
-    assert_same_rows(benchmark_overlap(spark, medium_dir), expected)
+    result = benchmark_overlap(spark, medium_dir)
+    assert_same_rows(result, expected)
+    assert "Exchange" not in physical_plan(result)
 
 
 def test_odd_documents_and_odd_items(spark, as_on_a_cluster):
