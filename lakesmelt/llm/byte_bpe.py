@@ -6,6 +6,7 @@ So the encoder need not replay merges. It tries the longest token at each positi
 """
 
 import base64
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import cached_property
 
@@ -86,7 +87,8 @@ class Encoder:
             raise ValueError("A byte-level vocabulary needs a token for every single byte")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self._pattern = regex.compile(SPLIT_PATTERN)
-        self._compatibility: dict[tuple[str, str], bool] = {}
+        self._compatibility: dict[str, dict[str, bool]] = defaultdict(dict)
+        self._judged_pairs = 0
         self._cache = TokenCache()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
@@ -150,11 +152,12 @@ class Encoder:
         return tokens
 
     def _compatible(self, left: str, right: str) -> bool:
-        known = self._compatibility.get((left, right))
+        known = self._compatibility[left].get(right)
         if known is None:
-            if len(self._compatibility) >= _REMEMBERED_PAIRS:
+            self._judged_pairs += 1
+            if self._judged_pairs % _REMEMBERED_PAIRS == 0:
                 self._compatibility.clear()
-            known = self._compatibility[left, right] = self._merged(left + right) == [left, right]
+            known = self._compatibility[left][right] = self._merged(left + right) == [left, right]
         return known
 
     def _merged(self, pair: str) -> list[str]:

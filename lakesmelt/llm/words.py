@@ -91,32 +91,40 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 
 
 class TokenCache:
-    """The token ids of pieces of text that were seen before. It starts afresh once it takes ``limit`` bytes."""
+    """The token ids of pieces of text that were seen before, in about ``limit`` bytes.
 
-    def __init__(self, limit: int = 72 * 2**20) -> None:
+    Most rare words never come again. So when it is full, it keeps only pieces that were reused since the last time.
+    """
+
+    def __init__(self, limit: int = 32 * 2**20) -> None:
         self._limit = limit
-        self._forget()
+        self._pieces, self._ids, self._reused = pa.array([], pa.binary()), pa.array([], pa.binary()), np.zeros(0, bool)
 
-    def _forget(self) -> None:
-        self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], pa.binary())
+    def _make_room(self) -> None:
+        kept = np.flatnonzero(self._reused)[: len(self._reused) // 2]
+        self._pieces, self._ids, self._reused = self._pieces.take(kept), self._ids.take(kept), np.zeros(len(kept), bool)
 
     def encode(
         self, pieces: pa.BinaryArray, bounds: np.ndarray, encode_new: Callable[[list[str]], pa.ListArray]
     ) -> pa.ListArray:
         """The ids of the texts that consist of ``pieces``. ``encode_new`` sees each unknown piece once."""
         if self._pieces.nbytes + self._ids.nbytes > self._limit:
-            self._forget()
+            self._make_room()
         encoded = pieces.dictionary_encode()
         wanted = pc.index_in(self._pieces, value_set=encoded.dictionary)
         entries = np.full(len(encoded.dictionary), -1)
         entries[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
 
         unknown = np.flatnonzero(entries < 0)
+        self._reused[entries[entries >= 0]] = True
+        self._reused = np.pad(self._reused, (0, len(unknown)))
         entries[unknown] = len(self._pieces) + np.arange(len(unknown))
         new_pieces = encoded.dictionary.take(unknown)
         new_ids = encode_new([piece.decode(errors="replace") for piece in new_pieces.to_numpy(zero_copy_only=False)])
         self._pieces = pa.concat_arrays([self._pieces, new_pieces])
         self._ids = pa.concat_arrays([self._ids, binary_array(new_ids.values.to_numpy(), new_ids.offsets.to_numpy())])
+        # Arrow's allocator would hold on to every outgrown copy.
+        pa.default_memory_pool().release_unused()
 
         content, piece_bounds = flat_bytes(self._ids.take(entries).take(encoded.indices))
         return list_array(content.view(np.int32), piece_bounds[bounds] // 4)
