@@ -9,6 +9,7 @@ of its first token within the part. ``parts`` has the ``first_token`` of each pa
 written last, so a store that has it is complete.
 """
 
+import re
 from collections.abc import Callable, Iterator
 from functools import cached_property, partial
 
@@ -32,7 +33,8 @@ _SEGMENTS = """
     part int, offset bigint, n_tokens bigint, first_id bigint, last_id bigint, doc_ids array<bigint>,
     lengths array<bigint>, block_starts array<bigint>, blocks binary"""
 _PARTS = "part int, first_token bigint"
-_PROBE = "Words, and\tmore  Words: it's Zürich's 12th (really)...\n"
+_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PROBE = "Words, and\tmore  Words: it's Zürich, Öl's 12th (really)...\n"
 
 
 class TextTokenizer:
@@ -75,12 +77,25 @@ class TextTokenizer:
     def _whole_text_ids(self, text: str | None) -> list[int]:
         return self._model.encode(text or "", add_special_tokens=False).ids
 
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """What the model is given for each of the Latin letters, none of which depends on its neighbours."""
+        normalizer, splitter = self._model.normalizer, self._model.pre_tokenizer
+        letters = {code: chr(code) for code in range(256) if _LATIN_WORD.match(chr(code))}
+        if normalizer:
+            letters = {code: normalizer.normalize_str(letter) for code, letter in letters.items()}
+        if splitter:
+            letters = {code: splitter.pre_tokenize_str(letter)[0][0] for code, letter in letters.items()}
+        return letters
+
     def _ids(self, words: list[str]) -> pa.ListArray:
-        """Small ASCII letters need neither normalising nor splitting, which take the library longer than merging."""
+        """A Latin word needs no splitting, which together with normalising takes the library longer than merging."""
         merged, ids, bounds = self._model.model.tokenize, [], [0]
         for word in words:
-            is_plain = word.isascii() and word.isalpha() and word.islower()
-            ids += [token.id for token in merged(word)] if is_plain else self._whole_text_ids(word)
+            if _LATIN_WORD.fullmatch(word):
+                ids += [token.id for token in merged(word.translate(self._spellings))]
+            else:
+                ids += self._whole_text_ids(word)
             bounds.append(len(ids))
         return list_array(np.array(ids, np.int32), np.array(bounds))
 

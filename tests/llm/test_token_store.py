@@ -15,7 +15,7 @@ from lakesmelt.storage import read_text
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import documents_of, prose, stored_rows, with_odd_rows
 
-PIECES = [*" \n\u00a0\x1c'stAJIΣé9.,!?<|_\u030c\u0307", "The", "<|endoftext|>"]
+PIECES = [*" \n\u00a0\x1c'stAJIΣéÉßÿ×9.,!?<|_\u030c\u0307", "The", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
