@@ -123,6 +123,18 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, col
     return with_fields(records, choice.withField("turns", F.coalesce(*cases)))
 
 
+def gather_turns(rows: DataFrame, turns_per_part: int = 64) -> DataFrame:
+    """The canonical ``turns`` per ``conv_id`` and ``part``, from one row per ``turn`` with its ``role`` and ``text``.
+
+    A long conversation lies in several parts, so no task gathers all of it. A null role or text counts as empty, null
+    ids form one conversation, and turns without a number come first. Rows with the same number are all kept, in
+    order of role and text. Other columns are ignored.
+    """
+    said = F.struct("turn", _turn(F.col("role"), F.coalesce("text", F.lit(""))).alias("said"))
+    parts = rows.groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part"))
+    return parts.agg(F.sort_array(F.collect_list(said))["said"].alias("turns"))
+
+
 def field_paths(record: dict) -> set[str]:
     """The paths to all values in ``record`` that are neither objects nor arrays."""
     paths, waiting = set(), list(record.items())

@@ -72,7 +72,7 @@ def read_turns(formatted: Column) -> Column:
 
 def text_under_mask(formatted: Column, loss_spans: Column) -> Column:
     """All that the loss covers, unescaped and with nothing between the spans."""
-    pieces = F.transform(loss_spans, lambda span: F.substring(formatted, span["start"] + 1, span["end"] - span["start"]))
+    pieces = F.transform(loss_spans, lambda span: F.substring(formatted, span.start + 1, span.end - span.start))
     return F.array_join(F.transform(pieces, unescape), "")
 
 

@@ -21,7 +21,8 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """``rows`` with each field of the struct ``result`` as a column."""
     name = unused_name(rows, "_result")
     extended = rows.withColumn(name, result)
-    return extended.withColumns({field: F.col(name)[field] for field in extended.schema[name].dataType.names}).drop(name)
+    fields = extended.schema[name].dataType.names
+    return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def document_key() -> Column:

@@ -1,6 +1,7 @@
 """The corpus operators with their production settings, bound to a data folder.
 
 Texts, ids and spans are reported as digests, so that two runs can be compared without moving the corpus.
+Where SQL can state the result, the constant ``<QUERY>_SQL`` beside the query does so for DuckDB.
 """
 
 import os
@@ -63,6 +64,26 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), places AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), windows AS (
+    SELECT *, CASE WHEN count(*) OVER ahead = 20 THEN string_agg(word, ' ') OVER ahead END AS passage
+    FROM places WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+), repeats AS (
+    SELECT *, passage IS NOT NULL AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS is_repeat
+    FROM windows
+), kept AS (
+    SELECT doc_id, place, word FROM repeats
+    QUALIFY NOT bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING))
+SELECT doc_id, n_words, n_words - count(word) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place), '')) AS kept_sha256
+FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN kept USING (doc_id) GROUP BY doc_id, n_words
+"""
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, where it has credentials, and how many of them are specific to a few owners."""
     secrets, kinds = F.col("secrets"), [rule.kind for rule in RULES if rule.certain]
@@ -90,6 +111,18 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 20 = 0)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
+FROM scores QUALIFY rank <= 20
+"""
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its SimHash fingerprint and the smallest id in its group of near-duplicates."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=3, radius=2)
@@ -127,13 +160,38 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_WORDS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+BENCHMARK_OVERLAP_SQL = f"""
+WITH items AS (
+    SELECT item_id, {_WORDS} AS words, least(len(words), 10) AS length FROM benchmark WHERE length > 0
+), windows AS (
+    SELECT item_id, length, unnest([words[i + 1 : i + length] FOR i IN range(len(words) - length + 1)]) AS passage
+    FROM items
+), texts AS (
+    SELECT doc_id, {_WORDS} AS words FROM documents
+), ahead AS (
+    SELECT doc_id, place,
+           list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+), hits AS (
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + length)) AS hit
+    FROM (SELECT doc_id, place, words[:length] AS passage FROM ahead, (SELECT DISTINCT length FROM items))
+    JOIN windows USING (passage))
+SELECT doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words
+"""
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its shard and slot among 40 shards, and its shard if there were one more."""
     text = F.coalesce("text", F.lit(""))
     size = F.octet_length(text).cast("bigint") + RECORD_HEADER_BYTES
     documents = read_table(spark, data_dir, "documents")
-    records = documents.select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"))
-    placed = assign_shards(records, Topology.even(SHARDS))
+    records = documents.select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = assign_shards(records.withColumn("law", F.lit("key")), Topology.even(SHARDS))
     return placed.withColumn("grown_shard", shard_of(F.col("doc_id"), Topology.even(SHARDS + 1)))
 
 

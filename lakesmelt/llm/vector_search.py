@@ -68,7 +68,7 @@ def top_inner_products(
     while searched < shards:
         if best is not None:
             best = materialise(best, "best")
-            kth = best.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
+            kth = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
             floored = queries.join(kth, "vec_id", "left")
         stop = min(searched * _WAVE_GROWTH, shards) or 1
         wave = in_cells(candidates.where(F.col("shard").between(searched, stop - 1)), "block", 0, blocks)

@@ -31,7 +31,8 @@ def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
 def with_odd_rows(texts: list[str]) -> list[tuple[int | None, str | None]]:
     """Numbered ``texts`` and odd ones, then a repeated row, a repeated id, a negative id and null ids."""
     rows = list(enumerate([*texts, *ODD_TEXTS]))
-    return [*rows, rows[0], (1, prose(-1, 30)), (-5, prose(-2, 30)), (None, texts[0]), (None, prose(-3, 30)), (None, None)]
+    without_id = [(None, texts[0]), (None, prose(-3, 30)), (None, None)]
+    return [*rows, rows[0], (1, prose(-1, 30)), (-5, prose(-2, 30)), *without_id]
 
 
 def documents_of(spark: SparkSession, rows: list[tuple], *clashing: str) -> DataFrame:

@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from lakesmelt.llm.chat_layouts import Layout, TurnList, canonical_turns
+from lakesmelt.llm.chat_layouts import Layout, TurnList, canonical_turns, gather_turns
 from lakesmelt.llm.chat_template import conversation_digests, format_chats, read_turns, text_under_mask
 from tests.comparison import assert_same_rows, physical_plan, rows_of
 from tests.llm.corpus import ODD_TEXTS, prose
@@ -26,13 +26,15 @@ def converted(spark, records, **options):
 
 def test_every_layout_gives_canonical_turns(spark):
     in_parts = [{"role": "user", "content": [{"type": "text", "text": "h"}, {"type": "image"}, {"text": "i"}]}]
+    spoken = [{"from": "human", "value": "hi"}, {"from": "gpt", "value": "hello"}]
+    added = [("user", "add\n\n1 2"), ("assistant", "3")]
     cases = [
         ({"messages": [{"role": role, "content": text} for role, text in EXCHANGE]}, "messages", EXCHANGE),
         ({"messages": in_parts}, "message_parts", EXCHANGE[:1]),
-        ({"conversations": [{"from": "human", "value": "hi"}, {"from": "gpt", "value": "hello"}]}, "speakers", EXCHANGE),
+        ({"conversations": spoken}, "speakers", EXCHANGE),
         ({"prompt": "hi", "completion": "hello", "meta": {"votes": [1]}}, "completion", EXCHANGE),
         ({"system": "be kind", "prompt": "hi", "response": "hello"}, "response", [("system", "be kind"), *EXCHANGE]),
-        ({"instruction": "add", "input": "1 2", "output": 3}, "instruction", [("user", "add\n\n1 2"), ("assistant", "3")]),
+        ({"instruction": "add", "input": "1 2", "output": 3}, "instruction", added),
         ({"instruction": "hi", "input": "", "output": "hello", "system": None}, "instruction", EXCHANGE),
         ({"question": "hi", "answer": None}, "question", [("user", "hi"), ("assistant", "")]),
         ({"messages": [{"role": None, "content": None}, None]}, "messages", [("", ""), ("", "")]),
@@ -58,6 +60,14 @@ def test_a_new_layout_is_only_declared(spark):
     assert converted(spark, [record], layouts=[layout]) == [("log", EXCHANGE[1:])]
 
 
+def test_rows_of_single_turns_are_gathered_in_order_and_in_parts(spark):
+    rows = [(1, 2, "user", "bye"), (1, 1, "assistant", None), (1, 0, None, "hi"), (1, 2, "user", "bye"), (None,) * 4]
+    single = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string").withColumn("part", F.lit(9))
+    gathered = [(conv_id, part, list(map(tuple, turns))) for conv_id, part, turns in gather_turns(single, 2).collect()]
+    expected = [(1, 0, [("", "hi"), ("assistant", "")]), (1, 1, [("user", "bye")] * 2), (None, None, [("", "")])]
+    assert_same_rows(gathered, expected)
+
+
 def test_the_template_and_its_mask(spark):
     row = format_chats(spark.createDataFrame([(EXCHANGE,)], TURNS)).first()
     assert row.formatted == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nhello<|im_end|>\n"

@@ -16,7 +16,8 @@ OPAQUE_KEY = "MadeUp_Key9" * 3
 
 
 def sourced(spark, rows):
-    return spark.createDataFrame([(number, *row) for number, row in enumerate(rows)], "doc_id int, text string, source string")
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    return spark.createDataFrame(numbered, "doc_id int, text string, source string")
 
 
 def test_digests_of_the_corpus(spark, medium_dir):
