@@ -1,7 +1,8 @@
 """From raw documents to training tokens: language, near-duplicates, benchmark text, secrets, then encoding.
 
 Every stage takes all that the one before it kept, and is stored before the next starts. All but the last return
-the columns that they were given.
+the columns that they were given. Further columns pass through whatever they are called, texts of any length are
+processed whole, and an empty table stays empty.
 """
 
 from collections.abc import Callable
@@ -16,31 +17,46 @@ from lakesmelt.llm.language import UNDETERMINED, fit_language_model, identify_la
 from lakesmelt.llm.queries import BYTE_VOCABULARY, read_table, vocabulary_path
 from lakesmelt.llm.secrets import find_secrets, redact
 from lakesmelt.llm.simhash import drop_near_duplicates
+from lakesmelt.storage import discard
 from lakesmelt.workspace import materialise
 
 LEAST_LANGUAGE_SHARE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those in which no language has two fifths of the words."""
+    """Drop the documents without a letter, and those in which no language has two fifths of the words.
+
+    The languages are learned from the documents' own ``lang``, which may be null in any but not in all of them. Null
+    and empty texts have no letter. Repeated rows stay or go together.
+    """
     identified = identify_languages(_carrying(docs), fit_language_model(docs))
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SHARE)
     return identified.where(accepted).select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    One row stays even if that id is repeated, and a null id only if the group has no other. All texts without words,
+    null among them, form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have ten consecutive words of a benchmark item."""
+    """Drop the documents that have ten consecutive words of a benchmark item, or all words of a shorter one.
+
+    Null and empty texts stay. Only the text counts, so repeated rows stay or go together.
+    """
     found = find_contamination(_carrying(docs), read_table(spark, sf_dir, "benchmark"), window=10)
     return found.where(F.size("hit_words") == 0).select("row.*")
 
 
 def redact_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the credentials that belong to a few owners, and adjust ``n_chars``. Widely copied examples stay."""
+    """Replace the credentials that belong to a few owners, and adjust ``n_chars``. Widely copied examples stay.
+
+    No row is dropped, and one without such a credential is unchanged. A null ``source`` counts as one owner.
+    """
     found = find_secrets(_carrying(docs, "source"))
     found = found.withColumn("live", F.filter("secrets", lambda secret: secret["live"]))
     found = found.withColumn("text", redact(F.col("text"), F.col("live")))
@@ -50,7 +66,10 @@ def redact_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's byte-level BPE ``token_ids`` and their number, ``n_tokens``."""
+    """Add each document's byte-level BPE ``token_ids`` and their number, ``n_tokens``.
+
+    A null or empty text has no tokens. No row is dropped, and input columns with the two names are replaced.
+    """
     encoded = encode_texts(docs, read_ranks(spark, vocabulary_path(BYTE_VOCABULARY)))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
@@ -65,10 +84,12 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The documents of the data folder after all stages."""
+    """The documents of the data folder after all stages. Only the result of the last one stays stored."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
+    for number, (name, stage) in enumerate(STAGES):
+        spent, docs = docs, materialise(stage(spark, docs, sf_dir), name)
+        if number:
+            discard(spent)
     return docs
 
 
