@@ -54,9 +54,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _namespace_prefix(spark: SparkSession, options: argparse.Namespace) -> str:
     """How the names of all namespaces start that the command may use."""
-    if "table" in options:
-        return Table(spark, options.table).namespace
-    return "" if "target" in options else getattr(options, "namespace", None) or options.prefix
+    if "target" in options or "prefix" in options:
+        return getattr(options, "prefix", "")
+    namespace = Table(spark, options.table).namespace if "table" in options else options.namespace
+    return namespace.lower().removeprefix(f"{SESSION_CATALOG}.")
 
 
 def _topic(spark: SparkSession, options: argparse.Namespace) -> Topic:

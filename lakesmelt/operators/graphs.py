@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakesmelt.operators.joins import lookup_join
 from lakesmelt.session import shuffle_partitions
+from lakesmelt.storage import discard
 from lakesmelt.workspace import materialise, materialise_counted
 
 
@@ -28,7 +29,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
         roots = materialise(_follow_to_roots(hooks), "roots")
         groups = roots if groups is None else _moved(groups, "group", roots).unionByName(roots)
         contracted = _moved(_moved(remaining, "source", roots), "target", roots)
-        remaining, count = materialise_counted(_simplified(contracted), "links")
+        spent, (remaining, count) = remaining, materialise_counted(_simplified(contracted), "links")
+        discard(spent)
     return groups
 
 
@@ -40,7 +42,8 @@ def _follow_to_roots(hooks: DataFrame) -> DataFrame:
         farther = inner
         for _ in range(3):
             farther = _moved(farther, "group", inner)
-        inner = materialise(farther, "hooks")
+        spent, inner = inner, materialise(farther, "hooks")
+        discard(spent)
     return _moved(hooks, "group", inner)
 
 
@@ -105,7 +108,8 @@ def shortest_paths(links: DataFrame) -> DataFrame:
         longer = lookup_join(heads, tails, ["via"], "inner").drop("via").where(different)
         shortest = paths.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
         known *= 2
-        paths, longest = materialise_counted(shortest, "paths", F.col("hops") == known)
+        spent, (paths, longest) = paths, materialise_counted(shortest, "paths", F.col("hops") == known)
+        discard(spent)
     return paths
 
 
@@ -113,20 +117,21 @@ def greatest_upstream(links: DataFrame, values: DataFrame) -> DataFrame:
     """For each ``node`` of ``values``, the greatest ``value`` among itself and all nodes that lead to it.
 
     Values are handed along the links until none changes, so no pass holds more rows than nodes and links. Each
-    node also has one shortcut from further upstream, which reaches four times as far after every pass.
+    node also has one shortcut from further upstream. It reaches twice as far after every pass, and starts short
+    again once it could span all links, for the sake of values that have entered a chain from the side.
     """
-    links = materialise(links.where(F.col("source") != F.col("target")).distinct(), "links")
-    origins = links.groupBy(F.col("target").alias("node")).agg(F.min("source").alias("group"))
-    state, changes = values.join(origins, "node", "left"), 1
+    links, count = materialise_counted(links.where(F.col("source") != F.col("target")).distinct(), "links")
+    nearest = links.groupBy(F.col("target").alias("node")).agg(F.min("source").alias("shortcut"))
+    stored, changes, reach = materialise(values, "values"), 1, 1
     while changes:
-        shortcuts = state.select("node", "group").dropna()
-        routes = links.unionByName(shortcuts.toDF("target", "source"))
-        offers = routes.join(state.select(F.col("node").alias("source"), "value"), "source")
-        best = offers.groupBy(F.col("target").alias("node")).agg(F.max("value").alias("offer"))
-        for _ in range(3):
-            state = _moved(state, "group", shortcuts)
-        improved = state.join(best, "node", "left").select(
-            "node", "group", F.greatest("value", "offer").alias("value"), (F.col("offer") > F.col("value")).alias("new")
-        )
-        state, changes = materialise_counted(improved, "upstream", F.col("new"))
-    return state.select("node", "value")
+        state = stored if reach > 1 else stored.select("node", "value").join(nearest, "node", "left")
+        offers = links.join(state.select(F.col("node").alias("source"), "value"), "source")
+        direct = offers.groupBy(F.col("target").alias("node")).agg(F.max("value").alias("direct"))
+        distant = state.select("node", "value", "shortcut").toDF("shortcut", "distant", "farther")
+        greatest = F.greatest("value", "direct", "distant")
+        offered = state.join(direct, "node", "left").join(distant, "shortcut", "left")
+        improved = offered.select("node", greatest, "farther", "value").toDF("node", "value", "shortcut", "old")
+        spent, (stored, changes) = stored, materialise_counted(improved, "values", F.col("value") > F.col("old"))
+        discard(spent)
+        reach = 2 * reach if 2 * reach <= count else 1
+    return stored.select("node", "value")

@@ -165,7 +165,7 @@ class WeatherJobs:
         """A file holds one issue, so the rows come grouped by day and no layer needs a shuffle."""
         files = with_value_column(open_named_files(self.spark, raw_folder, names, self.dialect))
         rules = ImportRules(FORECAST_TYPES, list(FORECAST_TYPES), drop_if_exists=True, allow_empty=self.allow_empty)
-        issue = issue_columns(self.spark, raw_folder)
+        issue = issue_columns(self.spark, raw_folder, self.feed)
         bronze = import_files(files, self.forecast_bronze, rules, issue, as_read)
         stored = self.forecast_bronze.read().select(*issue, *FORECAST_TYPES)
         silver = self.forecast_silver.overwrite(parse_time_column(stored, "Date", "date"), as_read)

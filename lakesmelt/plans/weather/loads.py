@@ -67,10 +67,10 @@ def ingest_days(
     """
     spark, expected = bronze.spark, feed.expected_files(catalogue, days)
     names = landed_files(spark, raw_folder, days)
-    report_skipped(names, feed)
     landed = literal_rows(spark, [(name,) for name in names], "source_file string")
     present = collect_names(landed.join(expected, "source_file", "left_semi"))
-    rows = forecast_rows(open_named_files(spark, raw_folder, present, dialect), raw_folder)
+    report_skipped(sorted({*names} - {*present}), feed)
+    rows = forecast_rows(open_named_files(spark, raw_folder, present, dialect), raw_folder, feed)
     if bronze.exists():
         bronze.add_columns(dict(rows.dtypes))
     if allow_empty:

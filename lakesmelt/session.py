@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A forecast row takes about four bytes of Parquet, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # A task of a load meets only a few days, and need not sort its rows to write them to their partitions.
+    "spark.sql.maxConcurrentOutputFileWriters": "10",
 }
 
 

@@ -22,7 +22,7 @@ from lakesmelt.operators.cleaning import LINEAGE_COLUMNS, SOURCE_FILE, cast_colu
 from lakesmelt.operators.inference import infer_types
 from lakesmelt.operators.joins import union_all
 from lakesmelt.sources.csv_dialect import CsvDialect
-from lakesmelt.sources.csv_lines import read_lines, split_into_parts, survey
+from lakesmelt.sources.csv_lines import plain_headers, read_lines, split_into_parts
 from lakesmelt.sources.literals import literal_rows, literal_value
 from lakesmelt.storage import without_wildcards
 
@@ -168,7 +168,7 @@ def open_files(spark: SparkSession, paths: str | Sequence[str], dialect: CsvDial
     if not paths:
         return CsvFiles(spark, dialect, [], {}, None)
     lines = read_lines(spark, paths, dialect)
-    headers = dict(survey(lines, dialect).collect())
+    headers = dict(plain_headers(lines, dialect).collect())
     plain = {file: tuple(header) for file, header in sorted(headers.items()) if header}
     blank = sorted({re.sub(r"\A(\w+):///", r"\1:/", file) for file in lines.inputFiles()} - headers.keys())
     tallies = [Tally(header, 1, 0) for header in plain.values()] + [Tally(None, len(blank), 0)]

@@ -20,7 +20,7 @@ from lakesmelt.operators.cleaning import SOURCE_FILE, add_lineage, cast_columns
 from lakesmelt.session import concurrently, execute
 from lakesmelt.sources.csv_dialect import CsvDialect
 from lakesmelt.sources.csv_files import CsvFiles, Header, open_files
-from lakesmelt.sources.forecast_names import FeedNames, is_day_folder, issue_part_of, parameter_part_of
+from lakesmelt.sources.forecast_names import FeedNames, is_day_folder, is_file_of
 from lakesmelt.workspace import collect_names
 
 log = logging.getLogger(__name__)
@@ -30,8 +30,9 @@ LEADING_TYPES = {"point_id": "bigint", "point_type_id": "bigint", "Date": "strin
 VALUE = "forecast_value"
 FORECAST_TYPES = {**LEADING_TYPES, VALUE: "double"}
 
-# Other names that a file system holds, and that cannot leave their day folder, hide or be taken for a pattern.
-_STORABLE_NAME = r"\A[0-9]{8}/(?![._])[\p{Print}&&[^/\\:*?\[\]{}]]{1,255}\z"
+# Other names that cannot leave their day folder, hide from a reader or be taken for a pattern.
+_SAFE_NAME = r"\A[0-9]{8}/(?![._])[^/\\:*?\[\]{}\p{Cntrl}]+\z"
+_LONGEST_NAME_BYTES = len("yyyyMMdd/") + 255
 _UNSTORABLE_NAMES_FILE = "unnamed/rows.csv"
 
 
@@ -76,20 +77,27 @@ def with_value_column(files: CsvFiles) -> CsvFiles:
     return files.renamed(renamed)
 
 
-def issue_columns(spark: SparkSession, raw_folder: str) -> dict[str, Column]:
-    """The ``parameter``, ``issued_at`` and ``issue_day`` of a well-named file, from a row's ``_source_file``."""
+def issue_columns(spark: SparkSession, raw_folder: str, feed: FeedNames) -> dict[str, Column]:
+    """The ``parameter``, ``issued_at`` and ``issue_day`` of a file of ``feed``, from a row's ``_source_file``."""
     depth = storage.qualified(spark, raw_folder).rstrip("/").count("/")
-    name = F.substring_index(SOURCE_FILE, "/", depth + 3)
-    issued_at = issue_part_of(name)
-    return {"parameter": parameter_part_of(name), "issued_at": issued_at, "issue_day": issued_at.cast("date")}
+    issued_at, encoded = feed.parts_of(F.substring_index(F.substring_index(SOURCE_FILE, "/", depth + 3), "/", -1))
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    parameter = F.when(encoded.contains("%"), decoded).otherwise(encoded)
+    return {"parameter": parameter, "issued_at": issued_at, "issue_day": issued_at.cast("date")}
 
 
-def forecast_rows(files: CsvFiles, raw_folder: str) -> DataFrame:
-    """The records of well-named ``files`` with their issue and lineage. ``Date`` and further columns stay text."""
+def forecast_rows(files: CsvFiles, raw_folder: str, feed: FeedNames) -> DataFrame:
+    """The records of well-named ``files`` with their issue and lineage. ``Date`` and further columns stay text.
+
+    What cannot be read is left out and logged, and so are files without the keys and ``Date``.
+    """
     if files.unreadable_files or files.overlong_records:
         figures = files.unreadable_files, files.overlong_records, files.left_out().take(5)
         log.warning("Left out %d unreadable files and %d overlong records, such as %s", *figures)
-    files, issue = with_value_column(files), issue_columns(files.spark, raw_folder)
+    is_forecast = set(LEADING_TYPES).issubset
+    if foreign := [header for header in files.headers if not is_forecast(header)]:
+        log.warning("Left out the files with %d other headers, such as %s", len(foreign), foreign[0])
+    files, issue = with_value_column(files.only(is_forecast)), issue_columns(files.spark, raw_folder, feed)
     text = files.text(files.column_names(list(FORECAST_TYPES), list(issue)))
     return add_lineage(cast_columns(text, FORECAST_TYPES, files.dialect.parsers).withColumns(issue), F.col(SOURCE_FILE))
 
@@ -104,9 +112,9 @@ def land_forecast_files(rows: DataFrame, raw_folder: str, dialect: CsvDialect =
     """
     spark, name, any_feed = rows.sparkSession, F.col("source_file"), FeedNames()
     storage.make_folder(spark, raw_folder)
-    is_storable = name.rlike(any_feed.pattern) | name.rlike(_STORABLE_NAME)
-    stored_name = F.when(is_storable, name).otherwise(_UNSTORABLE_NAMES_FILE)
-    names = collect_names(rows.select(name).distinct().select(stored_name).distinct())
+    is_safe = name.rlike(_SAFE_NAME) & (F.octet_length(name) <= _LONGEST_NAME_BYTES)
+    stored_name = F.when(is_safe | name.rlike(any_feed.pattern), name).otherwise(_UNSTORABLE_NAMES_FILE)
+    names = sorted(set(collect_names(rows.select(name).distinct().select(stored_name))))
     if taken := set(names).intersection(landed_files(spark, raw_folder)):
         raise FileExistsError(f"{raw_folder} already holds {min(taken)}")
     by_parameter = defaultdict(list)
@@ -117,6 +125,7 @@ def land_forecast_files(rows: DataFrame, raw_folder: str, dialect: CsvDialect =
         own = by_parameter[parameter]
         named = rows.withColumn("source_file", stored_name) if _UNSTORABLE_NAMES_FILE in own else rows
         heading = VALUE if parameter in (None, "source_file", *map(str.lower, LEADING_TYPES)) else parameter
+        named = named.where(is_file_of(name, parameter)) if parameter else named
         _write_to_folders(named.where(name.isin(own)), heading, raw_folder, own, dialect)
 
     concurrently(spark, land, by_parameter, at_once=8)

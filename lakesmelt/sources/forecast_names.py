@@ -38,6 +38,15 @@ class FeedNames:
         match = re.match(self.pattern, name)
         return match[2] if match and _is_real_time(match[1]) else None
 
+    def parts_of(self, name: Column) -> tuple[Column, Column]:
+        """The time of issue and the parameter in a name of this feed. With a prefix, the parameter may be any text."""
+        if self.prefix is None:
+            return issue_part_of(name), parameter_part_of(name)
+        head = F.substring_index(name, ".", self.prefix.count(".") + 2)
+        start = F.octet_length(head) + 2
+        parameter = name.cast("binary").substr(start, F.octet_length(name) - len(".csv") - start + 1)
+        return time_of_digits(F.substring_index(head, ".", -1)), parameter.cast("string")
+
     def declare(self, feed: DataFrame) -> DataFrame:
         """``feed`` with a note on ``source_file`` that makes all other names count as malformed."""
         return feed.withMetadata("source_file", {_PATTERN_KEY: self.pattern})

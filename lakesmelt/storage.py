@@ -7,7 +7,7 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakesmelt.workspace import shared_folder
+from lakesmelt.workspace import own_folder, shared_folder
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -66,8 +66,7 @@ def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[s
     """
     folder = f"{parent}/{label}-{uuid.uuid4().hex}"
     yield folder
-    file_system, location = _resolve(spark, folder)
-    file_system.delete(location, True)
+    _remove(spark, folder)
 
 
 @contextmanager
@@ -76,3 +75,13 @@ def staged_copy(spark: SparkSession, rows: DataFrame, label: str) -> Iterator[tu
     with temporary_folder(spark, shared_folder(spark), label) as folder:
         rows.write.parquet(folder)
         yield folder, spark.read.schema(rows.schema).parquet(folder)
+
+
+def discard(stored: DataFrame) -> None:
+    """Free the storage of a result of ``materialise`` that no plan will read again."""
+    _remove(stored.sparkSession, own_folder(stored))
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, location = _resolve(spark, folder)
+    file_system.delete(location, True)

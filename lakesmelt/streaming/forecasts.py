@@ -50,7 +50,7 @@ def ingest_new_csv_files(
     spark = bronze.spark
 
     def rows_of(file_uris: list[str]) -> DataFrame:
-        return forecast_rows(open_files(spark, exact_paths(file_uris), dialect), raw_folder)
+        return forecast_rows(open_files(spark, exact_paths(file_uris), dialect), raw_folder, feed)
 
     def store(listed: DataFrame, number: int) -> None:
         uris = collect_names(listed)

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from lakesmelt.session import shuffle_partitions
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -38,7 +41,14 @@ def materialise(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _FOLDERS[stored] = path
+    return stored
+
+
+def own_folder(stored: DataFrame) -> str:
+    """The folder that ``materialise`` made for this very result. Any other DataFrame raises ``KeyError``."""
+    return _FOLDERS[stored]
 
 
 def materialise_counted(rows: DataFrame, label: str, counted: Column | None = None) -> tuple[DataFrame, int]:

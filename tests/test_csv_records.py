@@ -125,6 +125,12 @@ def test_a_load_with_nothing_usable_is_refused_unless_it_is_asked_for(spark, tmp
     assert report.table.row_count == table.read().count() == 0
 
 
+def test_a_file_of_only_a_header_gives_an_empty_partitioned_table(spark, tmp_path, namespace):
+    table = Table(spark, f"{namespace}.rows", ("part",))
+    report = import_csv(land(tmp_path, [b"id,part\n"]), table, rules=ImportRules({"id": "bigint"}))
+    assert (report.table.row_count, report.misfits, table.read().columns[-1]) == (0, {}, "part")
+
+
 @pytest.mark.parametrize("encoding", ["utf-16", "utf-16-be", "latin-1"])
 def test_other_encodings_follow_the_same_rule(spark, tmp_path, encoding):
     folder = land(tmp_path, ['Höhe,b\r\n"x\né",1\nü,2'.encode(encoding)])

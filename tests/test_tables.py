@@ -12,13 +12,14 @@ from lakesmelt.operators.ranking import keep_greatest
 from lakesmelt.plans.weather.loads import landing_day_table, store_by_landing_hour
 from lakesmelt.queries.inputs import read_dataset
 from lakesmelt.queries.weather_loads import forecast_table_compaction
+from lakesmelt.storage import discard
 from lakesmelt.tables.catalog import table_names
 from lakesmelt.tables.compaction import compact, file_statistics
 from lakesmelt.tables.loads import BATCH_COLUMNS, append_batch, append_load, load_table
 from lakesmelt.tables.merge import merge
 from lakesmelt.tables.schemas import SchemaMismatch
 from lakesmelt.tables.table import Table, as_read
-from lakesmelt.workspace import scratch_path, shared_folder
+from lakesmelt.workspace import materialise, own_folder, scratch_path, shared_folder
 from tests.comparison import assert_same_rows, connect
 from tests.stops import stop_at
 
@@ -203,6 +204,15 @@ def test_no_hourly_file_holds_two_landing_hours(spark, small_dir, namespace):
     assert files.count() == len(files_of(table))
 
 
+def test_only_a_stored_intermediate_result_can_be_discarded(spark, rows):
+    stored = materialise(rows(ROWS), "test")
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(own_folder(stored)))
+    assert_same_rows(stored, ROWS)
+    discard(stored)
+    assert not Path(own_folder(stored)).exists()
+
+
 def test_scratch_paths_lie_in_the_configured_folder(spark):
     assert scratch_path(spark, "any").startswith(spark.conf.get("spark.checkpoint.dir"))
 

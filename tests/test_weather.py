@@ -22,6 +22,7 @@ from lakesmelt.plans.weather.sketches import sample_points
 from lakesmelt.queries import sql_parts as sql
 from lakesmelt.queries import weather_checks, weather_loads, weather_maps, weather_reports
 from lakesmelt.queries.inputs import read_dataset
+from lakesmelt.sources.csv_dialect import CsvDialect
 from lakesmelt.sources.forecast_files import land_forecast_files
 from lakesmelt.sources.forecast_names import FeedNames, with_issue
 from lakesmelt.sources.topics import FileTopic
@@ -137,6 +138,7 @@ def test_loading_a_day_again_replaces_only_that_day(spark, raw, namespace):
     assert rows_of(absent.select("source_file")) == [("20260329/valley.model-2.202603290600.rain_h.csv",)]
     ingest_days(table, raw.folder, catalogue, [FIRST_DAY], FEED)
     ingest_days(table, raw.folder, catalogue, [FIRST_DAY], FeedNames("other", "0600"))
+    ingest_days(table, raw.folder, catalogue, [FIRST_DAY], FEED, CsvDialect(","))
     with pytest.raises(FileNotFoundError):
         ingest_days(table, f"{raw.folder}-missing", catalogue, [FIRST_DAY], FEED)
     assert_same_rows(table.read().groupBy("issue_day").count(), [(FIRST_DAY, 3), (SECOND_DAY, 1)])
