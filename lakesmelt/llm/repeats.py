@@ -37,6 +37,7 @@ _SURVIVORS = "block bigint, marks binary"
 _RESULT = "doc_id bigint, text string, n_words bigint, n_removed bigint, removed array<struct<start:bigint,end:bigint>>"
 _LAST_ID = np.iinfo(np.int64).max
 _ROW_BYTES = 16
+_SETTLED_PER_ROW = 4096
 # A bucket gets as many windows as a block has words, whatever the corpus. Of these, a few in a hundred collide.
 _KEY_BYTES = 3
 
@@ -112,7 +113,7 @@ class _Corpus:
             length = min(2 * known, last_length) or first_length
             level = _Level(known, length, last_length in (length, math.inf), length == last_length)
             windows = self.per_block(survivors, partial(_candidate_windows, level, self.buckets), _WINDOWS)
-            buckets = windows.repartition(shuffle_partitions(spark), "bucket").groupBy("bucket")
+            buckets = windows.repartitionById(shuffle_partitions(spark), "bucket").groupBy("bucket")
             answers = buckets.applyInArrow(_repeated_places, _PLACES).groupBy("block")
             marked = answers.applyInArrow(_marked, _SURVIVORS).withColumn("length", F.lit(length))
             survivors, any_left = materialise_counted(marked, "survivors")
@@ -163,9 +164,10 @@ def _candidate_windows(level: _Level, buckets: int, block: pa.Table, survivors:
     if level.spares_first:
         doc_ids = block["doc_id"].fill_null(_LAST_ID).to_numpy()
         rows["doc_ids"] = binary_array(doc_ids[owners(words.bounds)[starts[sent]]], bounds)
-    # Third and later occurrences are known to repeat. They pass through any one bucket, without a key.
-    own = _packed_places(np.array([number]), starts[settled], np.array([0, settled.sum()]))
-    own["bucket"] = np.array([xxhash.xxh32_intdigest(str(number).encode()) % buckets], np.int32)
+    # Third and later occurrences are known to repeat. They pass through any buckets, in small lots and without a key.
+    lots = np.append(np.arange(0, settled.sum(), _SETTLED_PER_ROW), settled.sum())
+    own = _packed_places(np.full(len(lots) - 1, number), starts[settled], lots)
+    own["bucket"] = np.random.default_rng(number).integers(buckets, size=len(lots) - 1, dtype=np.int32)
     return pa.concat_tables([pa.table(rows), pa.table(own)], promote_options="default")
 
 
