@@ -21,7 +21,7 @@ class Rule:
     """The leftmost, non-overlapping matches of ``pattern`` whose value matches ``accepts`` are candidates.
 
     The value is ``group``, which must end the match. A candidate of a ``certain`` rule is always reported;
-    any other is reported only if it is specific to a few owners.
+    any other is reported only if it is live.
     """
 
     kind: str
@@ -45,6 +45,9 @@ RULES = (
     Rule("opaque", "[A-Za-z0-9_+-]{32,}", accepts="^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])", certain=False),
 )
 
+# What people write in place of a credential: telltale words, or one character throughout.
+PLACEHOLDER = r"(?i)example|changeme|placeholder|your[_-]|x{6}|\A(.)\1*+\z"
+
 
 def find_secrets(
     documents: DataFrame,
@@ -57,11 +60,13 @@ def find_secrets(
 
     A finding has its ``kind``, the ``start`` and ``end`` of the match and the ``value_start``, in code points, the
     numbers of ``repositories`` and ``owners`` that have its value anywhere in the corpus, and ``live``: whether
-    those are fewer than ``example_owners``. ``repository`` and ``owner`` name columns. Without the second, the
-    owner is what the repository has before its first slash, as in ``owner/name``, or all of it.
+    those are fewer than ``example_owners`` and the value does not look like a ``PLACEHOLDER``. ``repository`` and
+    ``owner`` name columns. Without the second, the owner is what the repository has before its first slash, as in
+    ``owner/name``, or all of it.
 
     A null or empty text has no findings. A null owner or repository counts as one. Repeated rows, and rows with a
-    null or repeated id, each get their own text's findings. An input column called ``secrets`` is replaced.
+    null or repeated id, each get their own text's findings. An input column called ``secrets`` is replaced, and an
+    empty table stays empty.
     """
     held_by = named(owner) if owner else F.substring_index(named(repository).cast("string"), "/", 1)
     candidates = materialise(_candidates(documents, named(repository), held_by, rules), "secrets")
@@ -71,7 +76,7 @@ def find_secrets(
     # Most values are in one repository, and leaving them out keeps the lookup small.
     spread = materialise(spread.where(F.col("repositories") > 1), "owners")
     counted = lookup_join(candidates, spread, ["value_hash"]).fillna(1, ["repositories", "owners"])
-    judged = counted.withColumn("live", F.col("owners") < example_owners)
+    judged = counted.withColumn("live", (F.col("owners") < example_owners) & F.col("looks_live"))
 
     certain = F.lit([rule.certain for rule in rules])[F.col("rule")]
     kind = F.lit([rule.kind for rule in rules])[F.col("rule")].alias("kind")
@@ -111,7 +116,7 @@ def _candidates(documents: DataFrame, repository: Column, owner: Column, rules:
     end = F.sum(F.col("gap") + F.col("length")).over(along).cast("int")
     positions = {"start": end - F.col("length"), "value_start": end - F.col("value_length"), "end": end}
     located = found.withColumns(positions).where(F.col("value_hash").isNotNull())
-    return located.select("key", "owner", "repository", "rule", *positions, "value_hash")
+    return located.select("key", "owner", "repository", "rule", *positions, "value_hash", "looks_live")
 
 
 def _matches(text: Column, rule_number: int, rule: Rule) -> Column:
@@ -125,6 +130,7 @@ def _matches(text: Column, rule_number: int, rule: Rule) -> Column:
             F.length(pair["match"]).alias("length"),
             F.length(pair["value"]).alias("value_length"),
             F.when(pair["value"].rlike(rule.accepts), F.unhex(F.sha2(pair["value"], 256))).alias("value_hash"),
+            (~pair["value"].rlike(PLACEHOLDER)).alias("looks_live"),
         )
 
     def described(values: Column) -> Column:

@@ -63,6 +63,13 @@ def test_owners_separate_examples_from_live_credentials(spark):
     )
 
 
+def test_a_placeholder_is_not_live_even_under_one_owner(spark):
+    values = {"YOUR_KEY_HERE": False, "changeme": False, "000000": False, "sk-xxxxxxxx": False, "madeup99": True}
+    found = find_secrets(sourced(spark, [(f"token={value}", "solo") for value in values]))
+    expected = [(f"token={value}", [live]) for value, live in values.items()]
+    assert_same_rows(found.select("text", "secrets.live"), expected)
+
+
 def test_redaction_replaces_the_values_and_nothing_else(spark):
     cases = [
         (None, None),
