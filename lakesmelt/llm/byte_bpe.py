@@ -42,7 +42,7 @@ def encode_texts(documents: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text``, without a shuffle.
 
     A null or empty text has no tokens. Special tokens are ordinary text. Every row is encoded on its own,
-    whatever its other columns hold; one called ``token_ids`` is replaced.
+    whatever its other columns hold; one called ``token_ids`` is replaced. An empty table stays empty.
     """
     ids = apply_kernel(documents.sparkSession, Encoder(ranks), F.col("text"), "array<int>")
     return documents.withColumn("token_ids", ids)

@@ -114,7 +114,7 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, col
 
     No row is dropped, and each is converted on its own. A record that no layout fits keeps its fingerprint, so the
     unknown schemas can be counted, and has null for the rest. One that is null or not a JSON object has three
-    nulls. Input columns with the three names are replaced.
+    nulls. Input columns with the three names are replaced, and an empty table stays empty.
     """
     by_demand = sorted(layouts, key=lambda layout: -len(layout.required()))
     chooser = _Chooser([(layout.name, layout.required(), layout.paths()) for layout in by_demand])

@@ -51,7 +51,7 @@ def find_contamination(
     Null and empty texts, on either side, have no words and match nothing. Repeated rows, and rows with a null or
     repeated id, each get their own text's result. An item is listed once; one with a null id hits words but is
     not listed. Input columns with the three names are replaced. A benchmark of over ``part_bytes`` is joined in
-    parts of about that size, at two passes over the documents each, with the same result.
+    parts of about that size, at two passes over the documents each, with the same result. Either table may be empty.
     """
     if not 0 < containment <= 1:
         raise ValueError("The containment must be above 0 and at most 1")

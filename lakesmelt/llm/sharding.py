@@ -88,6 +88,7 @@ def assign_shards(rows: DataFrame, topology: Topology, key: str = "doc_id") -> D
 
     No task holds a whole shard. Rows with a null or repeated key share a shard and get consecutive slots, null
     first. Input columns called ``shard`` or ``slot`` are replaced, and all others pass through, whatever they hold.
+    An empty table stays empty.
     """
     whole = F.struct(*map(named, rows.columns)).alias("row")
     placed = rows.select(shard_of(named(key), topology).alias("shard"), named(key).alias("key"), whole)

@@ -36,7 +36,8 @@ def near_duplicate_groups(
     are reduced to one fingerprint first. ``bucket_limit`` bounds the work per bucket and never changes the result.
 
     Texts without words, null among them, have fingerprint zero and are linked like any other. Rows with a null or
-    repeated id take part too; a group with only null ids has a null ``component_id``. Other columns are ignored.
+    repeated id take part too; a group with only null ids has a null ``component_id``. Other columns are ignored,
+    and an empty table gives no rows.
     """
     prints = documents.select("doc_id", _fingerprint(documents, shingle_words))
     return _grouped(prints, radius, bucket_limit).select("doc_id", "fingerprint", "component_id")
