@@ -53,7 +53,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the credentials that belong to a few owners, and adjust ``n_chars``. Widely copied examples stay.
+    """Replace the credentials that belong to a few owners, and adjust ``n_chars``. Examples and placeholders stay.
 
     No row is dropped, and one without such a credential is unchanged. A null ``source`` counts as one owner.
     """
