@@ -5,18 +5,13 @@ Where SQL can state the result, the constant ``<QUERY>_SQL`` beside the query do
 """
 
 import os
-import zlib
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmelt.llm.byte_bpe import encode_and_decode, read_ranks
 from lakesmelt.llm.decontamination import find_contamination
-from lakesmelt.llm.kernels import apply_kernel
 from lakesmelt.llm.language import fit_language_model, identify_languages
-from lakesmelt.llm.ragged import bounds_of
 from lakesmelt.llm.repeats import remove_repeats
 from lakesmelt.llm.secrets import RULES, find_secrets
 from lakesmelt.llm.sharding import Topology, assign_shards, shard_of
@@ -134,8 +129,12 @@ def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = TextTokenizer(read_text(spark, vocabulary_path(WORD_VOCABULARY)), by_word=True)
     path = scratch_path(spark, "tokens")
     write_token_store(read_table(spark, data_dir, "documents"), path, tokenizer, END_OF_DOCUMENT)
-    checksum = apply_kernel(spark, _checksums, F.col("token_ids"), "bigint").alias("ids_crc32")
-    return read_token_store(spark, path).select("doc_id", "start", _count("token_ids").alias("n_tokens"), checksum)
+    return read_token_store(spark, path, as_bytes=True).select(
+        "doc_id",
+        "start",
+        (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
+    )
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,9 +196,3 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("bigint")
-
-
-def _checksums(token_ids: pa.ListArray) -> pa.Array:
-    ids = token_ids.flatten().to_numpy().astype("<u4")
-    bounds = bounds_of(token_ids.value_lengths().to_numpy())
-    return pa.array([zlib.crc32(ids[first:stop]) for first, stop in pairwise(bounds)], pa.int64())

@@ -126,10 +126,13 @@ def write_token_store(
     literal_rows(spark, parts, _PARTS).write.parquet(f"{path}/parts")
 
 
-def read_token_store(spark: SparkSession, path: str, id_range: tuple[int, int] | None = None) -> DataFrame:
+def read_token_store(
+    spark: SparkSession, path: str, id_range: tuple[int, int] | None = None, *, as_bytes: bool = False
+) -> DataFrame:
     """Per document, the ``doc_id``, the number of tokens before it as ``start``, and its ``token_ids``.
 
-    With an inclusive ``id_range``, only the segments and blocks of those documents are decoded.
+    With an inclusive ``id_range``, only the segments and blocks of those documents are decoded. ``as_bytes`` gives
+    the ids as little-endian unsigned 32-bit integers, the way a training loader maps them, instead of as an array.
     """
     segments = spark.read.schema(_SEGMENTS).parquet(f"{path}/segments")
     if id_range:
@@ -137,7 +140,8 @@ def read_token_store(spark: SparkSession, path: str, id_range: tuple[int, int] |
     # One row per file of the store.
     parts = F.broadcast(spark.read.schema(_PARTS).parquet(f"{path}/parts"))
     located = segments.join(parts, "part").withColumn("offset", F.col("first_token") + F.col("offset"))
-    return located.mapInArrow(partial(_documents, id_range), "doc_id bigint, start bigint, token_ids array<int>")
+    wrap, kind = (binary_array, "binary") if as_bytes else (list_array, "array<int>")
+    return located.mapInArrow(partial(_documents, id_range, wrap), f"doc_id bigint, start bigint, token_ids {kind}")
 
 
 def _segments(
@@ -156,7 +160,9 @@ def _segments(
             offset += len(ids)
 
 
-def _documents(id_range: tuple[int, int] | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _documents(
+    id_range: tuple[int, int] | None, wrap: Callable[..., pa.Array], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for segment in batch.to_struct_array():
             doc_ids, bounds = segment["doc_ids"].values, bounds_of(segment["lengths"].values.to_numpy())
@@ -166,5 +172,5 @@ def _documents(id_range: tuple[int, int] | None, batches: Iterator[pa.RecordBatc
                 doc_ids, bounds = doc_ids[first:stop], bounds[first : max(first, stop) + 1]
             blocks, block_starts = segment["blocks"].as_buffer(), segment["block_starts"].values.to_numpy()
             ids = unpack(blocks, block_starts, bounds[0], bounds[-1]).view(np.int32)
-            starts, lists = segment["offset"].as_py() + bounds[:-1], list_array(ids, bounds - bounds[0])
+            starts, lists = segment["offset"].as_py() + bounds[:-1], wrap(ids, bounds - bounds[0])
             yield pa.record_batch({"doc_id": doc_ids, "start": starts, "token_ids": lists})
