@@ -136,14 +136,14 @@ def gather_turns(rows: DataFrame, turns_per_part: int = 64) -> DataFrame:
 
 
 def field_paths(record: dict) -> set[str]:
-    """The paths to all values in ``record`` that are neither objects nor arrays."""
+    """The paths to all values in ``record`` that are neither objects nor arrays. A null element has no path."""
     paths, waiting = set(), list(record.items())
     while waiting:
         path, value = waiting.pop()
         if isinstance(value, dict):
             waiting += ((f"{path}.{name}", inner) for name, inner in value.items())
         elif isinstance(value, list):
-            waiting += ((f"{path}[]", inner) for inner in value)
+            waiting += ((f"{path}[]", inner) for inner in value if inner is not None)
         else:
             paths.add(path)
     return paths
