@@ -36,9 +36,11 @@ class CsvSyntax:
         quoteless = F.split(line, _pattern(_SEP, separator))
         return F.when(line.contains(self.quote), F.transform(fields, self._unquote)).otherwise(quoteless)
 
-    def is_record(self, line: Column, separator: Column) -> Column:
-        """Whether the line, without its ending, is one whole record."""
-        return F.regexp_like(line, _pattern(rf"\A{self._record}\z", separator))
+    def without_quoted_fields(self, line: Column, separator: Column) -> Column:
+        """The line, without its ending, with every well-quoted field emptied."""
+        quote = _literal(self.quote)
+        field = _pattern(f"{quote}(?<![^{_SEP}]{quote}){self._inside}{quote}(?![^{_SEP}])", separator)
+        return F.when(line.contains(self.quote), F.regexp_replace(line, field, "")).otherwise(line)
 
     def ending(self, text: Column, separator: Column) -> Column:
         """Whether text that starts at the start of a line ends ``CLOSED``, ``OPEN`` or ``BROKEN``."""

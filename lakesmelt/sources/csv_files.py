@@ -211,9 +211,9 @@ def exact_paths(file_uris: Sequence[str]) -> list[str]:
 
 
 def with_overlong_records(parts: DataFrame) -> DataFrame:
-    """Add the number of ``overlong_records`` of each part; null if its file has a problem."""
-    overlong = F.array_size(F.filter("records", lambda fields: F.size(fields) > F.size("header")))
-    return parts.withColumn("overlong_records", F.when(F.col("problem").isNull(), overlong))
+    """Replace the ``widths`` of each part by its number of ``overlong_records``; null if its file has a problem."""
+    overlong = F.array_size(F.filter("widths", lambda width: width > F.size("header")))
+    return parts.withColumn("overlong_records", F.when(F.col("problem").isNull(), overlong)).drop("widths")
 
 
 def _per_file(parts: DataFrame) -> DataFrame:

@@ -81,7 +81,8 @@ def split_uploads(uploads: DataFrame, dialect: CsvDialect, *kept: str) -> DataFr
     records = F.transform("lines", lambda line: dialect.syntax.split_fields(line, F.col("csv_sep")))
     opened = open_uploads(uploads, dialect.syntax)
     split = opened.withColumn("records", once(F.when(F.col("problem").isNull(), records)))
-    return with_overlong_records(split.select(F.col("object_key").alias("file"), "problem", "header", "records", *kept))
+    parts = split.select(F.col("object_key").alias("file"), "problem", "header", "records", *kept)
+    return with_overlong_records(parts.withColumn("widths", F.transform("records", F.size)))
 
 
 def uploaded_files(uploads: DataFrame, dialect: CsvDialect = CsvDialect()) -> CsvFiles:
