@@ -114,7 +114,7 @@ class WeatherJobs:
         missing = [table.name for table in (self.forecast_silver, self.points_silver) if not table.exists()]
         if missing:
             raise MissingLayer(f"{self.forecast_gold.name} needs {' and '.join(missing)}")
-        return denormalise(self.forecast_silver.read(), self.points_silver.read())
+        return denormalise(self.forecast_silver.read(), self.points_silver.read(), self.forecast_gold.partition_by)
 
     def refresh_gold(self) -> TableReport:
         """Store the ``gold_rows``."""
