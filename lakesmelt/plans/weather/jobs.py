@@ -14,6 +14,7 @@ from lakesmelt.plans.imports import ImportReport, ImportRules, NothingToLoad, im
 from lakesmelt.plans.weather.forecasts import denormalise
 from lakesmelt.plans.weather.loads import issue_day_table
 from lakesmelt.plans.weather.points import EAST, NORTH, POINT_KEYS, POINT_TYPES, clean_points
+from lakesmelt.session import TEXT_SPLIT_BYTES, with_small_splits
 from lakesmelt.sources.forecast_files import (
     FORECAST_TYPES,
     WEATHER_DIALECT,
@@ -114,7 +115,8 @@ class WeatherJobs:
         missing = [table.name for table in (self.forecast_silver, self.points_silver) if not table.exists()]
         if missing:
             raise MissingLayer(f"{self.forecast_gold.name} needs {' and '.join(missing)}")
-        return denormalise(self.forecast_silver.read(), self.points_silver.read(), self.forecast_gold.partition_by)
+        forecasts = self.forecast_silver.read_in_small_splits()
+        return denormalise(forecasts, self.points_silver.read(), self.forecast_gold.partition_by)
 
     def refresh_gold(self) -> TableReport:
         """Store the ``gold_rows``."""
@@ -162,12 +164,16 @@ class WeatherJobs:
         return chosen, skipped
 
     def _load_forecasts(self, raw_folder: str, names: list[str], skipped: list[str]) -> ForecastReport:
-        """A file holds one issue, so the rows come grouped by day and no layer needs a shuffle."""
-        files = with_value_column(open_named_files(self.spark, raw_folder, names, self.dialect))
+        """A file holds one issue, so the rows come grouped by day and no layer needs a shuffle.
+
+        Each task sorts what it writes. All layers are read in small splits, so that it can do so in memory.
+        """
+        session = with_small_splits(self.spark, TEXT_SPLIT_BYTES)
+        files = with_value_column(open_named_files(session, raw_folder, names, self.dialect))
         rules = ImportRules(FORECAST_TYPES, list(FORECAST_TYPES), drop_if_exists=True, allow_empty=self.allow_empty)
         issue = issue_columns(self.spark, raw_folder, self.feed)
         bronze = import_files(files, self.forecast_bronze, rules, issue, as_read)
-        stored = self.forecast_bronze.read().select(*issue, *FORECAST_TYPES)
+        stored = self.forecast_bronze.read_in_small_splits().select(*issue, *FORECAST_TYPES)
         silver = self.forecast_silver.overwrite(parse_time_column(stored, "Date", "date"), as_read)
         return ForecastReport(bronze, silver, self.refresh_gold(), skipped)
 

@@ -1,10 +1,14 @@
 """What keeps the tasks and files of a large feed small. All rows are made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from lakesmelt import session
 from lakesmelt.operators import joins
 from lakesmelt.plans.weather.forecasts import denormalise
+from lakesmelt.plans.weather.jobs import WeatherJobs
 from tests.comparison import physical_plan, rows_of
+from tests.sessions import with_settings
 
 
 def points_of(spark, rows, points, splits=1):
@@ -13,6 +17,17 @@ def points_of(spark, rows, points, splits=1):
     )
 
 
+def task_sizes(rows):
+    return [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+
+
+@pytest.fixture
+def bulky(spark):
+    """About 20 MB of Parquet, in a session that would hand all of it to one task."""
+    with with_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        yield points_of(spark, 2_400_000, 10, splits=8).withColumn("forecast_value", F.rand(1))
+
+
 def test_a_feed_is_not_shuffled_for_locations_that_fit_the_memory(spark, monkeypatch):
     feed = points_of(spark, 2 * 10**7, 4000)
     points = points_of(spark, 4000, 4000).withColumn("point_name", F.rpad("point_id", 10_000, "x"))
@@ -26,3 +41,21 @@ def test_the_gold_rows_of_a_point_lie_together(spark):
     points = points_of(spark, 7, 7).withColumn("height", F.col("point_id") * 10)
     heights = rows_of(denormalise(points_of(spark, 70, 7), points).select("height"))
     assert heights == [(number // 10 * 10,) for number in range(70)]
+
+
+def test_gold_is_built_from_small_splits_and_the_session_stays_as_it_is(spark, namespace, bulky):
+    jobs, settings = WeatherJobs(spark, namespace), spark.conf.getAll
+    silver = bulky.withColumn("issue_day", F.lit("2026-03-28").cast("date"))
+    silver.write.partitionBy("issue_day").saveAsTable(jobs.forecast_silver.name)
+    jobs.points_silver.replace(points_of(spark, 10, 10))
+    gold = jobs.gold_rows()
+    sizes = task_sizes(gold)
+    assert sum(sizes) == 2_400_000 and max(sizes) <= 1_000_000
+    assert gold.sparkSession is spark and spark.conf.getAll == settings
+
+
+def test_rows_stay_cached_when_another_session_takes_them(spark):
+    rows = points_of(spark, 5, 5).cache()
+    assert rows_of(session.in_session(rows, session.derived_session(spark, {}))) == rows_of(rows)
+    assert rows.storageLevel.useMemory
+    rows.unpersist()
