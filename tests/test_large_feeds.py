@@ -7,6 +7,7 @@ from lakesmelt import session
 from lakesmelt.operators import joins
 from lakesmelt.plans.weather.forecasts import denormalise
 from lakesmelt.plans.weather.jobs import WeatherJobs
+from lakesmelt.queries.inputs import read_dataset
 from tests.comparison import physical_plan, rows_of
 from tests.sessions import with_settings
 
@@ -59,3 +60,9 @@ def test_rows_stay_cached_when_another_session_takes_them(spark):
     assert rows_of(session.in_session(rows, session.derived_session(spark, {}))) == rows_of(rows)
     assert rows.storageLevel.useMemory
     rows.unpersist()
+
+
+def test_the_feed_is_read_in_small_splits(spark, tmp_path, bulky):
+    bulky.write.parquet(str(tmp_path / "raw_forecasts.parquet"))
+    sizes = task_sizes(read_dataset(spark, str(tmp_path), "raw_forecasts"))
+    assert sum(sizes) == 2_400_000 and max(sizes) <= 1_000_000
