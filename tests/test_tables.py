@@ -21,6 +21,7 @@ from lakesmelt.tables.schemas import SchemaMismatch
 from lakesmelt.tables.table import Table, as_read
 from lakesmelt.workspace import materialise, own_folder, scratch_path, shared_folder
 from tests.comparison import assert_same_rows, connect
+from tests.sessions import with_settings
 from tests.stops import stop_at
 
 ROWS = [(1, 1, "a"), (2, 1, "b"), (3, 1, None), (4, 1, "it's c/d")]
@@ -185,6 +186,16 @@ def test_compaction_keeps_all_rows_even_after_a_stop(spark, namespace, partition
     assert compact(table) == []
 
 
+def test_compaction_deals_a_partition_evenly_however_it_is_split(spark, namespace):
+    table = Table(spark, f"{namespace}.small", ("part",))
+    content = spark.range(9000, numPartitions=6).selectExpr("id", "'a' AS part")
+    table.replace(content, as_read)
+    with with_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        compact(table, file_statistics(table).first().bytes // 3 + 1)
+    assert_same_rows(spark.table(table.name), content)
+    assert_same_rows(table.read().groupBy("_metadata.file_path").count().select("count"), [(3000,)] * 3)
+
+
 def test_compacting_the_feed(spark, data_dir):
     result = forecast_table_compaction(spark, data_dir)
     expected = connect(data_dir).sql(
