@@ -18,7 +18,7 @@ from lakesmelt.operators.joins import join_null_safe, lookup_join
 from lakesmelt.operators.ranking import keep_greatest
 from lakesmelt.plans.weather.points import POINT_KEYS
 from lakesmelt.sources.datasets import SCHEMAS
-from lakesmelt.sources.forecast_names import is_file_of, issue_time_in, parameter_part_of, with_issue
+from lakesmelt.sources.forecast_names import is_file_of, parameter_part_of, with_issue, with_issue_time
 
 FEED_SCHEMA = SCHEMAS["raw_forecasts"]
 HOURLY_PARAMETERS = ("temp_h", "rain_h", "wind_h", "gust_h", "wdir_h")
@@ -65,9 +65,7 @@ def usable_forecasts(feed: DataFrame, parameters: Sequence[str] | None = None) -
     rows = drop_null_keys(feed, POINT_KEYS).where(is_finite(F.col("forecast_value")))
     if parameters is not None:
         rows = rows.where(any_of(is_file_of(name, parameter) for parameter in parameters))
-    dated = rows.withColumn("issued_at", once(issue_time_in(feed))).withColumn(
-        "date", once(parse_compact_time(F.col("date_text")))
-    )
+    dated = with_issue_time(rows).withColumn("date", once(parse_compact_time(F.col("date_text"))))
     complete = drop_null_keys(dated, ["issued_at", "date"]).withColumn("parameter", parameter_part_of(name))
     return complete.select(*SLOT_KEYS, "forecast_value", "issued_at", "landed_at")
 

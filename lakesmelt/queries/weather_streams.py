@@ -9,9 +9,8 @@ from lakesmelt.queries import sql_parts as sql
 from lakesmelt.queries.inputs import FEED, read_dataset
 from lakesmelt.queries.scratch import scratch_table
 from lakesmelt.sources.forecast_files import FORECAST_TYPES, land_forecast_files
-from lakesmelt.sources.forecast_names import with_issue
 from lakesmelt.streaming import forecasts
-from lakesmelt.streaming.feeds import StreamingJob, few_state_partitions, replay, split_by_arrival
+from lakesmelt.streaming.feeds import StreamingJob, few_state_partitions, replay
 from lakesmelt.tables.catalog import scratch_namespace
 from lakesmelt.tables.loads import BATCH_COLUMNS, LOAD_COLUMN
 from lakesmelt.workspace import scratch_path
@@ -36,7 +35,7 @@ def incremental_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table after the issues landed as Latin-1 files in two deliveries, each loaded on arrival."""
     raw_folder, progress = scratch_path(spark, "raw"), scratch_path(spark, "progress")
     bronze = scratch_table(spark, "forecast_bronze")
-    for issues in split_by_arrival(with_issue(read_dataset(spark, data_dir, "raw_forecasts")), "issued_at"):
+    for issues in forecasts.split_by_issue(read_dataset(spark, data_dir, "raw_forecasts")):
         land_forecast_files(issues, raw_folder)
         forecasts.ingest_new_csv_files(raw_folder, bronze, progress, FEED)
     stored = bronze.read().select(*FORECAST_TYPES, "issued_at", "parameter", *LINEAGE_COLUMNS)

@@ -16,16 +16,17 @@ from lakesmelt.plans.weather.forecasts import (
 )
 from lakesmelt.plans.weather.loads import current_by_day, current_table
 from lakesmelt.plans.weather.points import POINT_KEYS
+from lakesmelt.session import TEXT_SPLIT_BYTES, with_small_splits
 from lakesmelt.sources.csv_dialect import CsvDialect
 from lakesmelt.sources.csv_files import exact_paths, open_files
 from lakesmelt.sources.forecast_files import WEATHER_DIALECT, forecast_rows, names_in, report_skipped
 from lakesmelt.sources.forecast_names import FeedNames, is_file_of, with_issue
-from lakesmelt.streaming.feeds import Feed
+from lakesmelt.streaming.feeds import Feed, split_by_arrival
 from lakesmelt.streaming.sinks import append_stream, for_each_batch, keep_totals
 from lakesmelt.tables.loads import append_batch, append_load, batch_table, load_table
 from lakesmelt.tables.merge import staged_merge
 from lakesmelt.tables.table import Table
-from lakesmelt.workspace import collect_names
+from lakesmelt.workspace import collect_names, materialise
 
 STORM_GUST = 70.0
 FILES_PER_BATCH = 50_000
@@ -33,6 +34,18 @@ FILES_PER_BATCH = 50_000
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def split_by_issue(feed: DataFrame, count: int = 2) -> list[DataFrame]:
+    """All rows of ``feed`` in ``count`` successive deliveries of whole files. Malformed names come first.
+
+    Each name is parsed once, not once per row, and a delivery is a filter by name that a scan can apply itself.
+    """
+    files = materialise(with_issue(feed.select("source_file").distinct()), "files")
+    names = [collect_names(part.select("source_file")) for part in split_by_arrival(files, "issued_at", count)]
+    storage.discard(files)
+    name = F.col("source_file")
+    return [feed.where(name.isin(own) | name.isNull() if None in own else name.isin(own)) for own in names]
+
+
 def ingest_new_files(raw_folder: str, bronze: Table, progress: str) -> Table:
     """Append the Parquet files in ``raw_folder`` that no earlier run has loaded."""
     feed = Feed(bronze.spark, raw_folder, FEED_SCHEMA).stream()
@@ -50,7 +63,8 @@ def ingest_new_csv_files(
     spark = bronze.spark
 
     def rows_of(file_uris: list[str]) -> DataFrame:
-        return forecast_rows(open_files(spark, exact_paths(file_uris), dialect), raw_folder, feed)
+        session = with_small_splits(spark, TEXT_SPLIT_BYTES)
+        return forecast_rows(open_files(session, exact_paths(file_uris), dialect), raw_folder, feed)
 
     def store(listed: DataFrame, number: int) -> None:
         uris = collect_names(listed)

@@ -1,14 +1,19 @@
 """What keeps the tasks and files of a large feed small. All rows are made up for the tests."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from lakesmelt import session
 from lakesmelt.operators import joins
-from lakesmelt.plans.weather.forecasts import denormalise
+from lakesmelt.plans.weather.forecasts import FEED_SCHEMA, denormalise
 from lakesmelt.plans.weather.jobs import WeatherJobs
 from lakesmelt.queries.inputs import read_dataset
-from tests.comparison import physical_plan, rows_of
+from lakesmelt.sources.forecast_names import with_issue
+from lakesmelt.streaming.forecasts import split_by_issue
+from tests.awkward_data import file_name
+from tests.comparison import assert_same_rows, physical_plan, rows_of
 from tests.sessions import with_settings
 
 
@@ -29,6 +34,14 @@ def bulky(spark):
         yield points_of(spark, 2_400_000, 10, splits=8).withColumn("forecast_value", F.rand(1))
 
 
+@pytest.fixture
+def issues(spark):
+    """Four issues for the same 30 points and time, each with its day as the value."""
+    times = [datetime(2026, 3, day, 10) for day in range(24, 28)]
+    rows = [(point, 1, "202603280000", at.day / 1, file_name(at, "temp_h"), at) for at in times for point in range(30)]
+    return spark.createDataFrame(rows, FEED_SCHEMA)
+
+
 def test_a_feed_is_not_shuffled_for_locations_that_fit_the_memory(spark, monkeypatch):
     feed = points_of(spark, 2 * 10**7, 4000)
     points = points_of(spark, 4000, 4000).withColumn("point_name", F.rpad("point_id", 10_000, "x"))
@@ -66,3 +79,15 @@ def test_the_feed_is_read_in_small_splits(spark, tmp_path, bulky):
     bulky.write.parquet(str(tmp_path / "raw_forecasts.parquet"))
     sizes = task_sizes(read_dataset(spark, str(tmp_path), "raw_forecasts"))
     assert sum(sizes) == 2_400_000 and max(sizes) <= 1_000_000
+
+
+def test_the_time_of_issue_is_cut_out_of_a_name_once(issues):
+    assert physical_plan(with_issue(issues).select("issued_at")).count("substring_index") == 1
+
+
+def test_deliveries_hold_whole_files_and_parse_no_name_per_row(spark, issues):
+    odd = spark.createDataFrame([(1, 1, "", 0.0, name, None) for name in ("notes.txt", None)], FEED_SCHEMA)
+    first, second = split_by_issue(issues.unionByName(odd))
+    assert_same_rows(first, issues.where("forecast_value <= 25").unionByName(odd))
+    assert_same_rows(second, issues.where("forecast_value > 25"))
+    assert "RLIKE" not in physical_plan(second)
