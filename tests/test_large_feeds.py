@@ -42,6 +42,13 @@ def issues(spark):
     return spark.createDataFrame(rows, FEED_SCHEMA)
 
 
+@pytest.fixture
+def ten_rows_per_task(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 def test_a_feed_is_not_shuffled_for_locations_that_fit_the_memory(spark, monkeypatch):
     feed = points_of(spark, 2 * 10**7, 4000)
     points = points_of(spark, 4000, 4000).withColumn("point_name", F.rpad("point_id", 10_000, "x"))
@@ -91,3 +98,11 @@ def test_deliveries_hold_whole_files_and_parse_no_name_per_row(spark, issues):
     assert_same_rows(first, issues.where("forecast_value <= 25").unionByName(odd))
     assert_same_rows(second, issues.where("forecast_value > 25"))
     assert "RLIKE" not in physical_plan(second)
+
+
+@pytest.mark.usefixtures("ten_rows_per_task")
+def test_a_join_by_shuffle_gets_more_tasks_for_more_forecasts(spark, monkeypatch):
+    monkeypatch.setattr(joins, "measured_bytes", lambda _: 2**40)
+    points = points_of(spark, 200, 200).withColumn("height", F.col("point_id"))
+    sizes = task_sizes(denormalise(points_of(spark, 200, 200, splits=2), points))
+    assert sum(sizes) == 200 and max(sizes) <= 25
