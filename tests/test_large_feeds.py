@@ -10,11 +10,12 @@ from lakesmelt.operators import joins
 from lakesmelt.plans.weather.forecasts import FEED_SCHEMA, denormalise
 from lakesmelt.plans.weather.jobs import WeatherJobs
 from lakesmelt.queries.inputs import read_dataset
+from lakesmelt.sources.forecast_files import land_forecast_files
 from lakesmelt.sources.forecast_names import with_issue
 from lakesmelt.streaming.forecasts import split_by_issue
 from tests.awkward_data import file_name
 from tests.comparison import assert_same_rows, physical_plan, rows_of
-from tests.sessions import with_settings
+from tests.sessions import watching_writes, with_settings
 
 
 def points_of(spark, rows, points, splits=1):
@@ -106,3 +107,15 @@ def test_a_join_by_shuffle_gets_more_tasks_for_more_forecasts(spark, monkeypatch
     points = points_of(spark, 200, 200).withColumn("height", F.col("point_id"))
     sizes = task_sizes(denormalise(points_of(spark, 200, 200, splits=2), points))
     assert sum(sizes) == 200 and max(sizes) <= 25
+
+
+def test_no_layer_shuffles_the_feed_when_the_locations_are_not_small(spark, namespace, tmp_path, issues, monkeypatch):
+    monkeypatch.setattr(joins, "measured_bytes", lambda _: joins.BROADCAST_LIMIT_BYTES + 1)
+    monkeypatch.setattr(joins, "_BYTES_PER_FIELD", 2**20)
+    jobs, plans = WeatherJobs(spark, namespace), []
+    jobs.points_silver.replace(points_of(spark, 30, 30).withColumn("height", F.col("point_id")))
+    land_forecast_files(issues, str(tmp_path))
+    with watching_writes(lambda rows: plans.append(physical_plan(rows))):
+        jobs.refresh_forecasts(str(tmp_path))
+    assert len(plans) == 3 and not any(") Exchange" in plan for plan in plans)
+    assert_same_rows(jobs.forecast_gold.read()["height", "forecast_value"], issues["point_id", "forecast_value"])
