@@ -13,6 +13,7 @@ from lakesmelt.operators.joins import lookup_join
 from lakesmelt.plans.weather.forecasts import current_at_full_hours, lacks_key, value_of
 from lakesmelt.plans.weather.loads import PUNCTUAL_MINUTES
 from lakesmelt.plans.weather.points import POINT_KEYS
+from lakesmelt.session import in_session, sized_for
 from lakesmelt.sources.forecast_names import FeedNames, with_issue
 from lakesmelt.tables.table import Table
 from lakesmelt.workspace import materialise
@@ -38,8 +39,10 @@ def check_deliveries(feed: DataFrame, catalogue: DataFrame, run_dates: Sequence[
 def file_quality(feed: DataFrame) -> DataFrame:
     """Per file, how many rows are faulty, surplus, conflicting or late.
 
-    A slot is a point and time among the sound rows of a file; it should have exactly one row.
+    A slot is a point and time among the sound rows of a file; it should have exactly one row. So there are
+    about as many slots as rows, and they are grouped by as many tasks as that calls for.
     """
+    feed = in_session(feed, sized_for(feed.sparkSession, feed.count()))
     value = F.col("forecast_value")
     due = (F.min("landed_at") + minutes(PUNCTUAL_MINUTES)).alias("due")
     deadlines = materialise(feed.groupBy("source_file").agg(due), "deadlines")

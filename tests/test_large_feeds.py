@@ -1,5 +1,6 @@
 """What keeps the tasks and files of a large feed small. All rows are made up for the tests."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -9,6 +10,7 @@ from lakesmelt import session
 from lakesmelt.operators import joins
 from lakesmelt.plans.weather.forecasts import FEED_SCHEMA, denormalise
 from lakesmelt.plans.weather.jobs import WeatherJobs
+from lakesmelt.plans.weather.quality import file_quality
 from lakesmelt.queries.inputs import read_dataset
 from lakesmelt.sources.forecast_files import land_forecast_files
 from lakesmelt.sources.forecast_names import with_issue
@@ -28,6 +30,10 @@ def task_sizes(rows):
     return [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
 
 
+def tasks_by_point(rows):
+    return [int(count) for count in re.findall(r"hashpartitioning\(.*point_id.*, (\d+)\), ENSURE", physical_plan(rows))]
+
+
 @pytest.fixture
 def bulky(spark):
     """About 20 MB of Parquet, in a session that would hand all of it to one task."""
@@ -119,3 +125,10 @@ def test_no_layer_shuffles_the_feed_when_the_locations_are_not_small(spark, name
         jobs.refresh_forecasts(str(tmp_path))
     assert len(plans) == 3 and not any(") Exchange" in plan for plan in plans)
     assert_same_rows(jobs.forecast_gold.read()["height", "forecast_value"], issues["point_id", "forecast_value"])
+
+
+@pytest.mark.usefixtures("ten_rows_per_task")
+def test_more_slots_are_checked_by_more_tasks(issues):
+    report = file_quality(issues)
+    assert tasks_by_point(report) == [12]
+    assert rows_of(report["row_count", "slot_count", "surplus_rows"]) == [(30, 30, 0)] * 4
