@@ -3,6 +3,7 @@
 import logging
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from itertools import accumulate
 
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from lakesmelt.functions.times import minutes
 from lakesmelt.operators.cleaning import drop_null_keys
-from lakesmelt.plans.weather.forecasts import current_forecasts, newest_per_slot
+from lakesmelt.plans.weather.forecasts import current_forecasts, newest_per_slot, usable_forecasts
+from lakesmelt.session import in_session, sized_for
 from lakesmelt.sources.csv_dialect import CsvDialect
 from lakesmelt.sources.forecast_files import (
     WEATHER_DIALECT,
@@ -118,12 +120,22 @@ def count_by_issue_day(rows: DataFrame) -> DataFrame:
 
 def current_by_day(feed: DataFrame, parameters: Sequence[str] | None = None) -> DataFrame:
     """The current values of ``feed`` with the ``valid_day`` that they are for."""
-    return current_forecasts(feed, parameters).withColumn("valid_day", F.col("date").cast("date"))
+    return _with_valid_day(current_forecasts(feed, parameters))
+
+
+def _with_valid_day(forecasts: DataFrame) -> DataFrame:
+    return forecasts.withColumn("valid_day", F.col("date").cast("date"))
 
 
 def merge_current(table: Table, feed: DataFrame) -> None:
-    """Merge a load into the current values. An older issue that lands late never replaces a newer one."""
-    merge(table, current_by_day(feed), newest_per_slot)
+    """Merge a load into the current values. An older issue that lands late never replaces a newer one.
+
+    The rows of the load and the stored ones are settled together, in one shuffle that is sized for both.
+    """
+    session = sized_for(table.spark, feed.count() + (table.read().count() if table.exists() else 0))
+    changes = _with_valid_day(usable_forecasts(in_session(feed, session)))
+    merge(replace(table, spark=session), changes, newest_per_slot)
+    table.spark.catalog.refreshTable(table.name)
 
 
 def store_by_landing_hour(table: Table, feed: DataFrame) -> None:

@@ -10,6 +10,7 @@ from lakesmelt import session
 from lakesmelt.operators import joins
 from lakesmelt.plans.weather.forecasts import FEED_SCHEMA, denormalise
 from lakesmelt.plans.weather.jobs import WeatherJobs
+from lakesmelt.plans.weather.loads import current_table, merge_current
 from lakesmelt.plans.weather.quality import file_quality
 from lakesmelt.queries.inputs import read_dataset
 from lakesmelt.sources.forecast_files import land_forecast_files
@@ -132,3 +133,13 @@ def test_more_slots_are_checked_by_more_tasks(issues):
     report = file_quality(issues)
     assert tasks_by_point(report) == [12]
     assert rows_of(report["row_count", "slot_count", "surplus_rows"]) == [(30, 30, 0)] * 4
+
+
+@pytest.mark.usefixtures("ten_rows_per_task")
+def test_a_later_load_is_settled_in_one_shuffle_sized_for_all_its_rows(spark, namespace, issues):
+    table, shuffles = current_table(spark, f"{namespace}.current"), []
+    merge_current(table, issues.where("forecast_value = 26"))
+    with watching_writes(lambda rows: shuffles.extend(tasks_by_point(rows))):
+        merge_current(table, issues.where("forecast_value != 26"))
+    assert shuffles == [12]
+    assert_same_rows(spark.table(table.name)["point_id", "forecast_value"], [(point, 27.0) for point in range(30)])
