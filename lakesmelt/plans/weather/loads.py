@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakesmelt.functions.times import minutes
 from lakesmelt.operators.cleaning import drop_null_keys
 from lakesmelt.plans.weather.forecasts import current_forecasts, newest_per_slot, usable_forecasts
-from lakesmelt.session import in_session, sized_for
+from lakesmelt.session import TASK_ROWS, in_session, sized_for
 from lakesmelt.sources.csv_dialect import CsvDialect
 from lakesmelt.sources.forecast_files import (
     WEATHER_DIALECT,
@@ -144,10 +144,9 @@ def store_by_landing_hour(table: Table, feed: DataFrame) -> None:
     Each hour of the day gets tasks of its own, more of them the busier it is.
     """
     hour = F.hour("landed_at")
-    hours = feed.withColumn("split", F.spark_partition_id()).groupBy(hour).agg(F.count("*"), F.max("split")).collect()
-    total, tasks = sum(count for _, count, _ in hours), [1] * 24
-    for number, count, last_split in hours:
-        tasks[number] = math.ceil(count / total * (last_split + 1))
+    tasks = [1] * 24
+    for number, count in feed.groupBy(hour).count().collect():
+        tasks[number] = math.ceil(count / TASK_ROWS)
     first_task = F.lit(list(accumulate(tasks, initial=0)))[hour]
     task = first_task + F.pmod(F.hash(*feed.columns, F.spark_partition_id()), F.lit(tasks)[hour])
 

@@ -215,6 +215,13 @@ def test_no_hourly_file_holds_two_landing_hours(spark, small_dir, namespace):
     assert files.count() == len(files_of(table))
 
 
+def test_hourly_files_go_by_the_rows_and_not_by_their_splits(spark, namespace):
+    table = landing_day_table(spark, f"{namespace}.hourly")
+    feed = spark.range(100, numPartitions=5).selectExpr("id", "TIMESTAMP_NTZ '2026-03-28 10:00:00' AS landed_at")
+    store_by_landing_hour(table, feed)
+    assert len(files_of(table)) == 1
+
+
 def test_only_a_stored_intermediate_result_can_be_discarded(spark, rows):
     stored = materialise(rows(ROWS), "test")
     with pytest.raises(KeyError):
