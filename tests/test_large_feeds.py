@@ -143,3 +143,12 @@ def test_a_later_load_is_settled_in_one_shuffle_sized_for_all_its_rows(spark, na
         merge_current(table, issues.where("forecast_value != 26"))
     assert shuffles == [12]
     assert_same_rows(spark.table(table.name)["point_id", "forecast_value"], [(point, 27.0) for point in range(30)])
+
+
+def test_a_session_can_be_derived_after_a_second_builder_named_another_shared_folder(spark, tmp_path):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    spark.builder.config("spark.checkpoint.dir", str(tmp_path)).getOrCreate()
+    try:
+        assert session.shuffle_partitions(session.with_shuffle_partitions(spark, 3)) == 3
+    finally:
+        spark.builder.config("spark.checkpoint.dir", shared).getOrCreate()
