@@ -53,10 +53,11 @@ def clean_forecasts(feed: DataFrame) -> DataFrame:
 def denormalise(forecasts: DataFrame, points: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """The gold rows: each forecast with every location row of its point, or with nulls if there is none.
 
-    Each task puts the rows of a point together, so that the repeated location takes little storage. Name the
-    ``partition_by`` of the table that they go to, and its write needs no second sort.
+    The rows of a point are put together, across tasks if the points are many, so that the repeated location takes
+    little storage. Name the ``partition_by`` of the table that they go to, and its write needs no second sort.
     """
-    return lookup_join(forecasts, points, POINT_KEYS).sortWithinPartitions(*partition_by, *POINT_KEYS)
+    joined = lookup_join(forecasts, points, POINT_KEYS, gather_within=partition_by)
+    return joined.sortWithinPartitions(*partition_by, *POINT_KEYS)
 
 
 def usable_forecasts(feed: DataFrame, parameters: Sequence[str] | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from lakesmelt.plans.imports import ImportReport, ImportRules, NothingToLoad, im
 from lakesmelt.plans.weather.forecasts import denormalise
 from lakesmelt.plans.weather.loads import issue_day_table
 from lakesmelt.plans.weather.points import EAST, NORTH, POINT_KEYS, POINT_TYPES, clean_points
-from lakesmelt.session import TEXT_SPLIT_BYTES, with_small_splits
+from lakesmelt.session import PARQUET_SPLIT_BYTES, for_text_loads
 from lakesmelt.sources.forecast_files import (
     FORECAST_TYPES,
     WEATHER_DIALECT,
@@ -31,6 +31,10 @@ from lakesmelt.tables.table import Table, TableReport, as_read
 POINT_FLOW_ID = "point_refresh"
 FORECAST_FLOW_ID = "forecast_refresh"
 
+# Each layer holds the whole feed. Sorted and under this codec it takes half the usual bytes, so its splits do too.
+_LAYER_CODEC = "zstd"
+_LAYER_SPLIT_BYTES = PARQUET_SPLIT_BYTES // 2
+
 
 class MissingLayer(LookupError):
     """A table is asked for before those that it is built from are stored."""
@@ -86,9 +90,9 @@ class WeatherJobs:
         self.parameters_bronze = Table(spark, f"{namespace}.parameters_bronze")
         self.points_bronze = Table(spark, f"{namespace}.points_bronze")
         self.points_silver = Table(spark, f"{namespace}.points_silver")
-        self.forecast_bronze = issue_day_table(spark, f"{namespace}.forecast_bronze")
-        self.forecast_silver = issue_day_table(spark, f"{namespace}.forecast_silver")
-        self.forecast_gold = issue_day_table(spark, f"{namespace}.forecast_gold")
+        self.forecast_bronze = issue_day_table(spark, f"{namespace}.forecast_bronze", _LAYER_CODEC)
+        self.forecast_silver = issue_day_table(spark, f"{namespace}.forecast_silver", _LAYER_CODEC)
+        self.forecast_gold = issue_day_table(spark, f"{namespace}.forecast_gold", _LAYER_CODEC)
 
     def refresh_parameters(self, path: str) -> TableReport:
         """Load the parameter catalogue, following its columns as they change."""
@@ -115,7 +119,7 @@ class WeatherJobs:
         missing = [table.name for table in (self.forecast_silver, self.points_silver) if not table.exists()]
         if missing:
             raise MissingLayer(f"{self.forecast_gold.name} needs {' and '.join(missing)}")
-        forecasts = self.forecast_silver.read_in_small_splits()
+        forecasts = self.forecast_silver.read_in_small_splits(_LAYER_SPLIT_BYTES)
         return denormalise(forecasts, self.points_silver.read(), self.forecast_gold.partition_by)
 
     def refresh_gold(self) -> TableReport:
@@ -164,17 +168,20 @@ class WeatherJobs:
         return chosen, skipped
 
     def _load_forecasts(self, raw_folder: str, names: list[str], skipped: list[str]) -> ForecastReport:
-        """A file holds one issue, so the rows come grouped by day and no layer needs a shuffle.
+        """A file holds one issue, so the rows come grouped by day and reach silver without a shuffle.
 
-        Each task sorts what it writes. All layers are read in small splits, so that it can do so in memory.
+        Bronze rows are wide with their lineage, and are written as they come. Silver is sorted by point in each
+        task, which shrinks its files and a shuffle of them. Small splits let a task do so in memory.
         """
-        session = with_small_splits(self.spark, TEXT_SPLIT_BYTES)
+        session = for_text_loads(self.spark)
         files = with_value_column(open_named_files(session, raw_folder, names, self.dialect))
         rules = ImportRules(FORECAST_TYPES, list(FORECAST_TYPES), drop_if_exists=True, allow_empty=self.allow_empty)
         issue = issue_columns(self.spark, raw_folder, self.feed)
         bronze = import_files(files, self.forecast_bronze, rules, issue, as_read)
-        stored = self.forecast_bronze.read_in_small_splits().select(*issue, *FORECAST_TYPES)
-        silver = self.forecast_silver.overwrite(parse_time_column(stored, "Date", "date"), as_read)
+        stored = self.forecast_bronze.read_in_small_splits(_LAYER_SPLIT_BYTES).select(*issue, *FORECAST_TYPES)
+        order = [*self.forecast_silver.partition_by, *POINT_KEYS, "parameter", "date"]
+        parsed = parse_time_column(stored, "Date", "date")
+        silver = self.forecast_silver.overwrite(parsed, lambda rows: rows.sortWithinPartitions(*order))
         return ForecastReport(bronze, silver, self.refresh_gold(), skipped)
 
     def _announce(self, topic: Topic, flow_id: str, run_id: str, *times: datetime | None) -> None:

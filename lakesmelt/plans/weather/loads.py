@@ -34,9 +34,9 @@ log = logging.getLogger(__name__)
 PUNCTUAL_MINUTES = 60
 
 
-def issue_day_table(spark: SparkSession, name: str) -> Table:
+def issue_day_table(spark: SparkSession, name: str, compression: str | None = None) -> Table:
     """A table of forecast rows with one partition per day of issue."""
-    return Table(spark, name, ("issue_day",))
+    return Table(spark, name, ("issue_day",), compression)
 
 
 def current_table(spark: SparkSession, name: str) -> Table:

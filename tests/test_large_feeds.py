@@ -72,6 +72,47 @@ def test_the_gold_rows_of_a_point_lie_together(spark):
     assert heights == [(number // 10 * 10,) for number in range(70)]
 
 
+def test_tasks_share_one_of_many_locations_only_at_their_borders(spark):
+    points = points_of(spark, 20_000, 20_000).withColumn("height", F.col("point_id") * 10)
+    gold = denormalise(points_of(spark, 1_200_000, 24_000, splits=6), points).withColumn("task", F.spark_partition_id())
+    expected = [(point, point * 10 if point < 20_000 else None, 50) for point in range(24_000)]
+    assert_same_rows(gold.groupBy("point_id", "height").count(), expected)
+    shares = rows_of(gold.select("point_id", "task").distinct())
+    assert len(shares) < 24_000 + len({task for _, task in shares})
+
+
+@pytest.mark.parametrize(("forecasts", "locations"), [(600_000, 1), (12_000, 100)])
+def test_gathering_leaves_a_key_that_is_frequent_on_either_side_spread_out(spark, monkeypatch, forecasts, locations):
+    def with_null_keys(rows, count, splits):
+        return rows.unionByName(points_of(spark, count, 1, splits).withColumn("point_id", F.lit(None).cast("bigint")))
+
+    monkeypatch.setattr(joins, "TASK_ROWS", 100_000)
+    feed = with_null_keys(points_of(spark, 600_000, 20_000, splits=4), forecasts, splits=40)
+    gold = denormalise(feed, with_null_keys(points_of(spark, 20_000, 20_000), locations, splits=1))
+    sizes = task_sizes(gold)
+    assert "rangepartitioning" in physical_plan(gold)
+    assert sum(sizes) == 600_000 + forecasts * locations and max(sizes) < 0.3 * sum(sizes)
+
+
+def test_the_layers_are_stored_compactly_and_the_wide_bronze_rows_are_not_sorted(spark, namespace, tmp_path, issues):
+    jobs, plans = WeatherJobs(spark, namespace), []
+    jobs.points_silver.replace(points_of(spark, 30, 30))
+    land_forecast_files(issues.coalesce(1).sortWithinPartitions("source_file", F.desc("point_id")), str(tmp_path))
+    writers = "spark.sql.maxConcurrentOutputFileWriters"
+
+    def note(rows):
+        plans.append((") Sort" in physical_plan(rows), rows.sparkSession.conf.get(writers)))
+
+    with with_settings(spark, {writers: "0"}), watching_writes(note):
+        for _ in range(2):
+            jobs.refresh_forecasts(str(tmp_path))
+            for table in (jobs.forecast_bronze, jobs.forecast_silver, jobs.forecast_gold):
+                assert {path.split(".")[-2] for path in table.read().inputFiles()} == {"zstd"}
+    assert plans == [(False, "10"), (True, "0"), (True, "0")] * 2
+    for path in jobs.forecast_silver.read().inputFiles():
+        assert rows_of(spark.read.parquet(path).select("point_id")) == [(point,) for point in range(30)]
+
+
 def test_gold_is_built_from_small_splits_and_the_session_stays_as_it_is(spark, namespace, bulky):
     jobs, settings = WeatherJobs(spark, namespace), spark.conf.getAll
     silver = bulky.withColumn("issue_day", F.lit("2026-03-28").cast("date"))
